@@ -1,0 +1,26 @@
+"""Blocked Bloom filters kept as ordinary rows, one 64-bit ``bloom_word`` per ``bloom_block``.
+
+As rows, a filter is built by a grouped ``bit_or`` and probed by an equi-join, so no task ever
+assembles a whole one. A filter never denies a key that was added to it.
+"""
+
+# At this load about one in two hundred foreign keys passes.
+KEYS_PER_BLOCK = 4
+
+_BITS_PER_KEY = 5
+
+
+def block_of(key_hash: str, blocks: str | int) -> str:
+    """The block that a 64-bit hash belongs to, chosen by the bits that :func:`mask_of` leaves."""
+    return f"shiftrightunsigned({key_hash}, {6 * _BITS_PER_KEY}) % {blocks}"
+
+
+def mask_of(key_hash: str) -> str:
+    """The bits that a 64-bit hash sets in its block."""
+    places = (f"int(shiftright({key_hash}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+    return "(" + " | ".join(f"shiftleft(1L, {place})" for place in places) + ")"
+
+
+def might_hold(word: str, key_hash: str) -> str:
+    """Whether a block's word, null for an empty block, has all the bits of a hash."""
+    return f"(({mask_of(key_hash)} & ~coalesce({word}, 0L)) = 0)"
