@@ -50,6 +50,7 @@ def erase_runs(
     """
     schema = f"raw_line string, {RUN_FOLDER_KEY} string"
     runs = PartitionedTable(spark, archive, schema, RUN_FOLDER_KEY, "text")
+    runs.recover()
     return _delete_matched(runs, Matcher(criteria).flag(runs.read()), maximum)
 
 
@@ -79,6 +80,7 @@ class TypedEventTable(PartitionedTable):
 
         Finding them reads only the columns that the criteria name.
         """
+        self.recover()
         matcher = Matcher(criteria)
         rows = self.read().selectExpr("*", f"{_as_line(matcher.fields)} AS raw_line")
         return _delete_matched(self, matcher.flag(rows), maximum)

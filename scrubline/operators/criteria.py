@@ -129,6 +129,13 @@ def distinct_rules(criteria: DataFrame, *aggregates: Column) -> DataFrame:
     return criteria.groupBy(*RULE_COLUMNS).agg(*aggregates)
 
 
+def with_rule_id(rows: DataFrame) -> DataFrame:
+    """Criteria or rules with ``rule_id``, a digest that is equal exactly for equal rules."""
+    return rows.selectExpr(
+        "*", f"unhex(sha2(to_json(array({', '.join(RULE_COLUMNS)})), 256)) AS rule_id"
+    )
+
+
 def criterion_line(schema: str = CRITERIA_SCHEMA) -> Column:
     """The one-line criterion that states the rule in a row's rule columns."""
     body = {

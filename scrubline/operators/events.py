@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from scrubline.functions import documents, fields, schema_keys
-from scrubline.functions.sql import all_of, let, struct
-from scrubline.layout import FIELD_BY_NAME, JSON_FIELDS, Field, FieldType
+from scrubline.functions.sql import all_of, let, once, struct
+from scrubline.layout import FIELD_BY_NAME, FIELDS, IDENTIFIER_FIELDS, JSON_FIELDS, Field, FieldType
 from scrubline.session import prepare_session
 
 _MATCHABLE = "_matchable"
@@ -65,17 +65,67 @@ def well_formed_events(lines: DataFrame, *columns: str) -> DataFrame:
     return parse_events(lines, columns).where("well_formed").selectExpr(*columns)
 
 
+def json_field_rows(lines: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``field_name`` and the array ``entities`` for each JSON field that has any."""
+    by_field = ", ".join(f"'{name}', {column}" for name, column in _ENTITY_COLUMNS.items())
+    return (
+        well_formed_events(lines, *columns, *_ENTITY_COLUMNS.values())
+        .selectExpr(*columns, f"stack({len(JSON_FIELDS)}, {by_field}) AS (field_name, entities)")
+        .where("size(entities) > 0")
+    )
+
+
 def entity_rows(lines: DataFrame, *columns: str) -> DataFrame:
     """One row per element of the three JSON fields of the well-formed lines.
 
     Besides ``columns`` it has ``field_name``, ``entity_index``, the variant ``entity`` and
     ``schema_key``, which is null if the element has no readable key.
     """
-    by_field = ", ".join(f"'{name}', {column}" for name, column in _ENTITY_COLUMNS.items())
-    schema_key = schema_keys.readable_key(schema_keys.declared_schema("entity"))
+    schema_key = schema_keys.readable_key("declared")
     return (
-        well_formed_events(lines, *columns, *_ENTITY_COLUMNS.values())
-        .selectExpr(*columns, f"stack({len(JSON_FIELDS)}, {by_field}) AS (field_name, entities)")
+        json_field_rows(lines, *columns)
         .selectExpr(*columns, "field_name", "posexplode(entities) AS (entity_index, entity)")
-        .selectExpr("*", f"{schema_key} AS schema_key")
+        .selectExpr("*", once(schema_keys.declared_schema("entity"), "declared"))
+        .selectExpr(*columns, "field_name", "entity_index", "entity", once(schema_key, "schema_key"))
+    )
+
+
+def identifier_rows(lines: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``field_name`` and ``identifier_text`` for each non-empty identifier field."""
+    by_field = ", ".join(f"'{name}', {name}" for name in IDENTIFIER_FIELDS)
+    pairs = f"stack({len(IDENTIFIER_FIELDS)}, {by_field}) AS (field_name, identifier_text)"
+    return (
+        well_formed_events(lines, *columns, *IDENTIFIER_FIELDS)
+        .selectExpr(*columns, pairs)
+        .where("identifier_text IS NOT NULL")
+    )
+
+
+def string_rows(lines: DataFrame) -> DataFrame:
+    """Every non-empty string of the well-formed lines: string fields and string leaves of payloads.
+
+    The columns are ``line_id``, ``field_name``, ``leaf_path`` (empty for a field) and ``text``.
+    """
+    json_leaves = [
+        f"flatten(transform({column}, entity -> coalesce({documents.leaves('entity')}, array())))"
+        for column in _ENTITY_COLUMNS.values()
+    ]
+    names = (f"'{field.name}'" if field.type is FieldType.STRING else "NULL" for field in FIELDS)
+    sources = [
+        "NULL, NULL, fields",
+        *(f"'{name}', {name}.leaf_path, {name}.leaf_text" for name in JSON_FIELDS),
+    ]
+    return (
+        well_formed_events(lines, "line_id", "fields", *_ENTITY_COLUMNS.values())
+        .selectExpr("line_id", "fields", *map("{} AS {}".format, json_leaves, JSON_FIELDS))
+        .selectExpr("line_id", f"stack({len(sources)}, {', '.join(sources)}) AS (json, paths, texts)")
+        .selectExpr("*", "posexplode_outer(texts) AS (place, text)")
+        .where("text <> ''")
+        .selectExpr(
+            "line_id",
+            f"coalesce(json, get(array({', '.join(names)}), place)) AS field_name",
+            "coalesce(get(paths, place), '') AS leaf_path",
+            "text",
+        )
+        .where("field_name IS NOT NULL")
     )

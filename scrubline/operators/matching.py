@@ -8,6 +8,7 @@ from scrubline.operators.events import matchable_column, parse_events
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.predicate import RulePredicate
 from scrubline.operators.rule_index import RuleIndex
+from scrubline.sources.scratch import checkpoint
 
 
 class Matcher:
@@ -51,3 +52,14 @@ class Matcher:
         else:
             judged = self._index.hit_kinds(lines, *columns)
         return judged.selectExpr("*", "pojo_hit OR json_hit AS matched")
+
+
+def on_retained_lines(findings: DataFrame, lines: DataFrame, criteria: DataFrame) -> DataFrame:
+    """The findings whose ``line_id`` belongs to a line that no criterion hits.
+
+    Only the lines with a finding are parsed for this.
+    """
+    findings = checkpoint(findings)
+    concerned = Lookup(findings.select("line_id").distinct(), ["line_id"]).join(lines, "left_semi")
+    matching = RuleIndex(distinct_rules(criteria)).hits(concerned, "line_id")
+    return findings.join(matching, "line_id", "left_anti")

@@ -13,8 +13,12 @@ from pyspark.sql import SparkSession
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _hadoop_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,21 +34,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside a folder that match a glob; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    listing = file_system.listStatus(location, _hadoop_class(spark, "GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in listing)
 
 
 def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
     """The paths of the ``column=value`` folders inside a folder by value; null is the empty text."""
     paths = {}
-    for name in list_names(spark, folder):
-        found, _, value = name.partition("=")
-        if found == column and value:
-            paths["" if value == _NULL_PARTITION else unquote(value)] = f"{folder}/{name}"
+    for name in list_names(spark, folder, f"{column}=*"):
+        value = name.partition("=")[2]
+        paths["" if value == _NULL_PARTITION else unquote(value)] = f"{folder}/{name}"
     return paths
 
 

@@ -1,12 +1,12 @@
 """A folder of partitioned files whose partitions can be replaced safely.
 
 Spark's partition overwrite swaps one folder after another, so a crash in between could lose one.
-The new content is therefore written to a journal folder first, and published from there; whoever
-opens the table next finishes a publication that was cut short. A table has one writer at a time.
+The new content is therefore written to a journal folder first, and published from there; the next
+writer finishes a publication that was cut short. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from scrubline.session import prepare_session
 from scrubline.sources import files
+from scrubline.sources.literals import literal_rows
 
 _log = logging.getLogger(__name__)
 
@@ -22,12 +23,6 @@ _PENDING = "pending.json"
 _PUBLISHED = "published.json"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
-
 class PartitionedTable:
     """Rows in ``<partition_column>=<value>`` folders, as Parquet or as text.
 
@@ -47,7 +42,6 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema)
         self._column = partition_column
         self._format = file_format
-        self._recover()
 
     @property
     def partition(self) -> Column:
@@ -58,12 +52,18 @@ class PartitionedTable:
         """The partitions that ``rows`` belong to: no more values than the table has folders."""
         return rows.agg(F.collect_set(self.partition)).collect()[0][0]
 
+    def folders(self) -> dict[str, str]:
+        """The folder of each stored partition."""
+        return files.partition_folders(self.spark, self.path, self._column)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions; the other folders are not even listed."""
-        folders = files.partition_folders(self.spark, self.path, self._column)
+        if any(files.exists(self.spark, f"{journal}/{_PENDING}") for journal in self._journals()):
+            raise RuntimeError(f"{self.path} is in the middle of a replacement")
+        folders = self.folders()
         paths = [folders[name] for name in folders if partitions is None or name in partitions]
         if not paths:
-            return no_rows(self.spark, self.schema)
+            return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).format(self._format)
         rows = reader.load(paths, basePath=self.path, pathGlobFilter="[!_]*")
         return rows.fillna("", [self._column]).select(*self.schema.names)
@@ -95,19 +95,12 @@ class PartitionedTable:
             if not files.exists(self.spark, f"{journal.path}/{_PENDING}"):
                 journal.remove()
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        change_id: str | None = None,
-    ) -> None:
-        """Upsert: ``combine`` reduces the stored and the new rows of the touched partitions.
-
-        ``changes`` is read twice, so it should be stored or cheap.
-        """
-        touched = self.partitions_of(changes)
-        together = self.read(touched).unionByName(changes.select(*self.schema.names))
-        self.replace(touched, self.clustered(combine(together)), change_id)
+    def recover(self) -> None:
+        """Finish a replacement that was cut short. A writer calls this before it reads."""
+        for journal in self._journals():
+            if change := files.read_note(self.spark, f"{journal}/{_PENDING}"):
+                self._publish(journal, **change)
+            _log.warning("an interrupted run left copies of rows in %s; remove it", journal)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """``rows`` regrouped to give few files per partition; a large partition is still split."""
@@ -116,6 +109,10 @@ class PartitionedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).write.format(self._format).partitionBy(self._column)
 
+    def _journals(self) -> list[str]:
+        names = files.list_names(self.spark, self.path, f"{_JOURNAL_PREFIX}-*")
+        return [f"{self.path}/{name}" for name in names]
+
     def _mark(self, change_id: str) -> str:
         return f"{self.path}/_applied/{change_id}"
 
@@ -123,18 +120,10 @@ class PartitionedTable:
         rows = self.spark.read.schema(self.schema).parquet(f"{journal}/rows")
         self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
         # The overwrite passes over partitions for which there are no rows.
-        folders = files.partition_folders(self.spark, self.path, self._column)
-        for emptied in folders.keys() & set(partitions) - set(self.partitions_of(rows)):
-            nothing = no_rows(self.spark, self.schema).drop(self._column)
+        folders = self.folders()
+        for emptied in (folders.keys() & partitions).difference(self.partitions_of(rows)):
+            nothing = literal_rows(self.spark, [], self.schema).drop(self._column)
             nothing.write.format(self._format).mode("overwrite").save(folders[emptied])
         if change_id and not files.exists(self.spark, self._mark(change_id)):
             files.write_note(self.spark, self._mark(change_id), {})
         files.rename(self.spark, f"{journal}/{_PENDING}", f"{journal}/{_PUBLISHED}")
-
-    def _recover(self) -> None:
-        for name in files.list_names(self.spark, self.path):
-            if name.startswith(_JOURNAL_PREFIX):
-                journal = f"{self.path}/{name}"
-                if change := files.read_note(self.spark, f"{journal}/{_PENDING}"):
-                    self._publish(journal, **change)
-                _log.warning("an interrupted run left copies of rows in %s; remove it", journal)

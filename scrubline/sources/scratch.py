@@ -28,6 +28,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and read that table.
+
+    Loops use this instead of :func:`checkpoint`, which inherits the size estimate of the plan
+    before it; estimates multiply at each join, and would grow without bound.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """Yield a new folder that is removed when the block ends."""
