@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scrubline.jobs import criteria_files
 from scrubline.operators.criteria import MEMBER_NAMES, parse_criteria, valid_criteria
 from scrubline.plans import criteria_checks
+from scrubline.plans.conformance import check_conformance
+from scrubline.schemas import published_schemas
 from scrubline.sources.scratch import session_folder
 from scrubline.sources.tables import Warehouse
 
@@ -15,6 +17,12 @@ def criteria_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("criterion_id", "error_kind", "kind", *MEMBER_NAMES)
 
 
+def criteria_registry_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per filed line everything that the published JSON Schema it declares finds wrong with it."""
+    checked = check_conformance(Warehouse(spark, tables_dir).backlog, published_schemas())
+    return checked.select("criterion_id", "declared_schema", "is_valid", "messages")
+
+
 def criteria_value_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one set of values per target; gives each target with the size of its set."""
     criteria = valid_criteria(Warehouse(spark, tables_dir).backlog)

@@ -1,11 +1,9 @@
 """The erasure job from end to end, on text copies of the warehouse tables."""
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 from hashlib import sha256
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +13,13 @@ from scrubline.jobs.launches import launch
 from scrubline.jobs.resumable import resume_erasure
 from scrubline.operators.criteria import valid_criteria
 from scrubline.queries.staging import TextCopies, count_lines, read_sides, text_copies
+from scrubline.session import side_by_side
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.scratch import checkpoint, session_folder
 from scrubline.sources.tables import Warehouse
 from scrubline.sources.text import write_lines
 
-_CONCURRENT_LAUNCHES = 4
-
 
 def _new_outputs(spark: SparkSession, *sides: str) -> dict[str, str]:
     folder = session_folder(spark)
@@ -166,11 +163,9 @@ def erase_configured_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         folders = (arguments[f"{side}_output_directory"] for side in (MATCHING, NON_MATCHING))
         return config_id, outcome, *(count_lines(spark, folder) for folder in folders)
 
-    with text_copies(spark, tables_dir) as text, ThreadPoolExecutor(_CONCURRENT_LAUNCHES) as pool:
-        launches = [
-            pool.submit(inheritable_thread_target(spark)(run), config.config_id, _resolved(config, text))
-            for config in text.warehouse.table("job_configs").collect()
-        ]
-        rows = [started.result() for started in launches]
+    with text_copies(spark, tables_dir) as text:
+        configs = text.warehouse.table("job_configs").collect()
+        launches = (partial(run, config.config_id, _resolved(config, text)) for config in configs)
+        rows = side_by_side(spark, launches)
     schema = "config_id bigint, outcome string, matching_written bigint, non_matching_written bigint"
     return literal_rows(spark, rows, schema)

@@ -11,11 +11,13 @@ from scrubline.jobs.backlog import cut_into_batches, erase_week_by_week, write_b
 from scrubline.jobs.erasure import MATCHING, NON_MATCHING
 from scrubline.jobs.in_place import TypedEventTable, erase_runs
 from scrubline.jobs.incremental import IncrementalErasure
+from scrubline.jobs.live import LiveArchive, Snapshot
 from scrubline.jobs.restore import SplitStores
 from scrubline.jobs.widened import erase_selected, match_with_hashes, match_with_linked
 from scrubline.operators.criteria import valid_criteria
 from scrubline.operators.matching import Matcher
 from scrubline.queries.staging import text_copies
+from scrubline.session import side_by_side
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.scratch import checkpoint, session_folder, temporary_folder
 from scrubline.sources.tables import Warehouse
@@ -50,6 +52,37 @@ def erase_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read().select("line_id", "event_day", "event_id", "user_id")
 
 
+def erase_during_live_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the backlog from a live copy of the archive while the feed is loaded, then catch up.
+
+    Either pass is behind a guard of one half. Gives per ``load_name`` and run the lines that a
+    reader still finds who began before its erasure, and the lines that a new reader finds.
+    """
+    warehouse = Warehouse(spark, tables_dir)
+    matcher = Matcher(valid_criteria(warehouse.backlog))
+    records = warehouse.incoming.dropDuplicates(["record_id"]).hint("rebalance", "run_id")
+    with temporary_folder(spark) as folder:
+        archive = LiveArchive(spark, folder)
+
+        def erase(snapshot: Snapshot) -> None:
+            with suppress(GuardViolationError):
+                archive.erase(snapshot, matcher, 0.5)
+
+        archive.load(warehouse.archive, "archive")
+        at_start = archive.snapshot()
+        side_by_side(spark, [lambda: erase(at_start), lambda: archive.load(records, "incoming")])
+        loaded_meanwhile = archive.snapshot().since(at_start)
+        erase(loaded_meanwhile)
+
+        def lines_per_run(lines: DataFrame, name: str) -> DataFrame:
+            return lines.groupBy("load_name", "run_id").agg(F.count("*").alias(name))
+
+        old = archive.read(at_start).union(archive.read(loaded_meanwhile))
+        before = lines_per_run(old, "lines_before")
+        after = lines_per_run(archive.read(archive.snapshot()), "lines_after")
+        return checkpoint(before.join(after, ["load_name", "run_id"], "left").fillna(0))
+
+
 def erase_new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three passes by ``extended``: over the archive, then twice over the archive and the feed.
 

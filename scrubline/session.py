@@ -1,7 +1,16 @@
-"""Session settings that the library needs, and the two size limits that it reads from there."""
+"""The Spark session: the settings that the library needs or reads, and concurrent actions."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_CONCURRENT_ACTIONS = 6
+
 INLINE_CRITERIA_KEY = "spark.scrubline.maxInlineCriteria"
 BROADCAST_BYTES_KEY = "spark.scrubline.maxBroadcastBytes"
 
@@ -38,3 +47,13 @@ def max_inline_criteria(spark: SparkSession) -> int:
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which the library broadcasts a table."""
     return int(spark.conf.get(BROADCAST_BYTES_KEY, str(128 * 1024 * 1024)))
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent actions at the same time, so that none leaves the cluster idle for the rest.
+
+    All of them have ended when this returns their results, or raises the first one's error.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
