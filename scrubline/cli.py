@@ -1,61 +1,109 @@
-"""The command line of the erasure job."""
+"""The command line. Each command prints its outcome as one line of JSON.
+
+The exit status is 0 for the outcome ``done``, 1 for any other, and 2 for wrong arguments.
+"""
 
-import argparse
 import json
 import sys
-from collections.abc import Sequence
-from dataclasses import asdict
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from scrubline.errors import BadArgumentsError, CriteriaError, ErasureError
-from scrubline.jobs.erasure import ErasureConfig, run_erasure
+from scrubline.errors import CriteriaError, ErasureError
+from scrubline.jobs.erasure import ErasureConfig, run_erasure, split_lines
+from scrubline.jobs.in_place import erase_runs
 from scrubline.jobs.resumable import resume_erasure
-from scrubline.operators.criteria import CRITERIA_SCHEMA
+from scrubline.operators.criteria import CRITERIA_SCHEMA, require_valid
+from scrubline.operators.guard import parse_maximum
+from scrubline.plans.reconciliation import reconcile
+from scrubline.queries.catalog import QUERIES, summary
+from scrubline.sources.scratch import stored
+from scrubline.sources.text import read_lines
+
+
+def _criteria(spark: SparkSession, options: Namespace) -> DataFrame:
+    return require_valid(read_lines(spark, options.removal_criteria), options.criteria_schema)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> dict:
+    """Split an archive into the lines that match a criteria file and those that do not."""
+    config = ErasureConfig(**{f.name: getattr(options, f.name) for f in fields(ErasureConfig)})
+    if options.progress_file:
+        return {"written": resume_erasure(spark, config, options.progress_file)}
+    return asdict(run_erasure(spark, config))
+
+
+def _rehearse(spark: SparkSession, options: Namespace) -> dict:
+    """Validate the criteria, count the matching lines and check the guard, but write nothing."""
+    criteria = _criteria(spark, options)
+    lines = read_lines(spark, options.input_directory)
+    return asdict(split_lines(lines, criteria, {}, options.maximum_matching_proportion))
+
+
+def _erase_in_place(spark: SparkSession, options: Namespace) -> dict:
+    """Rewrite, without the matching lines, those run=<id> folders of an archive that have any."""
+    criteria, maximum = _criteria(spark, options), options.maximum_matching_proportion
+    return asdict(erase_runs(spark, options.input_directory, criteria, maximum))
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> dict:
+    """Check that a finished erasure lost, doubled, altered and misplaced no line."""
+    criteria = _criteria(spark, options)
+    faults = reconcile(
+        read_lines(spark, options.input_directory),
+        criteria,
+        read_lines(spark, options.matching_output_directory),
+        read_lines(spark, options.non_matching_output_directory),
+    ).count()
+    return {"outcome": "outputs_differ" if faults else "done", "differing_texts": faults}
+
+
+def _query(spark: SparkSession, options: Namespace) -> dict:
+    """Run a ready-made query over a folder of warehouse tables and store its result."""
+    result = QUERIES[options.name](spark, options.tables)
+    return {"rows": stored(result, options.output_directory).count()}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="scrubline", description="Erase people from event archives.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, **settings: object) -> Callable:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **settings)
+        subparser.set_defaults(run=run)
+        return subparser.add_argument
 
+    def archive_command(name: str, run: Callable, guarded: bool = True) -> Callable:
+        add = command(name, run)
+        add("--removal-criteria", required=True, help="file or folder with one criterion per line")
+        add("--criteria-schema", default=CRITERIA_SCHEMA, help="schema that the criteria declare")
+        add("--input-directory", required=True, help="folder with the event lines")
+        if guarded:
+            limit = "refuse to erase this share of the lines, or more"
+            add("--maximum-matching-proportion", required=True, type=parse_maximum, help=limit)
+        return add
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="scrubline", description="Split an archive of event lines by a criteria file."
-    )
-    add = parser.add_argument
-    add("--removal-criteria", required=True, help="file or folder with one criterion per line")
-    add("--input-directory", required=True, help="folder with the event lines, at any depth")
+    add = archive_command("erase", _erase)
     add("--non-matching-output-directory", required=True, help="new folder for the retained lines")
-    add("--matching-output-directory", help="new folder for the erased lines; else they are dropped")
-    add(
-        "--maximum-matching-proportion",
-        required=True,
-        help="write nothing if this share of the lines, or more, would be erased",
-    )
+    add("--matching-output-directory", help="new folder for the erased lines; else none is kept")
     add("--quarantine-directory", help="new folder for malformed lines; else they are retained")
-    add("--criteria-schema", default=CRITERIA_SCHEMA, help="schema that criterion lines declare")
     add("--progress-file", help="make the job resumable, and record its progress in this file")
-    return parser
 
+    archive_command("rehearse", _rehearse)
+    archive_command("erase-in-place", _erase_in_place)
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one erasure and print its outcome as JSON. The exit status is 1 if it was refused."""
-    parser = _parser()
-    options = vars(parser.parse_args(arguments))
-    progress_file = options.pop("progress_file")
-    try:
-        config = ErasureConfig.from_arguments(**options)
-    except BadArgumentsError as error:
-        parser.error(str(error))
+    add = archive_command("reconcile", _reconcile, guarded=False)
+    add("--non-matching-output-directory", required=True, help="folder with the retained lines")
+    add("--matching-output-directory", required=True, help="folder with the erased lines")
 
-    spark = SparkSession.builder.appName("scrubline").getOrCreate()
-    try:
-        if progress_file:
-            details = {"written": resume_erasure(spark, config, progress_file)}
-        else:
-            details = asdict(run_erasure(spark, config))
-    except ErasureError as error:
-        _explain(error)
-        print(json.dumps({"outcome": error.outcome}))
-        return 1
-    print(json.dumps({"outcome": "done", **details}))
-    return 0
+    listing = "\n".join(f"{name}\n    {summary(query)}" for name, query in QUERIES.items())
+    add = command("query", _query, epilog=listing, formatter_class=RawDescriptionHelpFormatter)
+    add("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    add("--tables", required=True, help="folder with one <name>.parquet per table")
+    add("--output-directory", required=True, help="new folder for the result, as Parquet")
+    return parser
 
 
 def _explain(error: ErasureError) -> None:
@@ -64,3 +112,16 @@ def _explain(error: ErasureError) -> None:
             print(f"{line.error_kind}: {line.raw_line}", file=sys.stderr)
     else:
         print(error, file=sys.stderr)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    options = _parser().parse_args(arguments)
+    spark = SparkSession.builder.appName("scrubline").getOrCreate()
+    try:
+        result = {"outcome": "done", **options.run(spark, options)}
+    except ErasureError as error:
+        _explain(error)
+        result = {"outcome": error.outcome}
+    print(json.dumps(result))
+    return int(result["outcome"] != "done")

@@ -12,7 +12,7 @@ class ErasureError(Exception):
     outcome = "refused"
 
 
-class BadArgumentsError(ErasureError):
+class BadArgumentsError(ErasureError, ValueError):
     """A required argument is missing, or the maximum proportion is not a number."""
 
     outcome = "bad_arguments"

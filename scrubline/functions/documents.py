@@ -1,5 +1,6 @@
 """Reading self-describing JSON as variants: documents, entities, nodes and leaves."""
 
+from scrubline.functions import paths
 from scrubline.functions.sql import let, struct
 
 # Spark's parser stops after the first value and ignores what follows it. Parsing the text as the
@@ -44,6 +45,16 @@ def entities(text: str) -> str:
     return f"IF({text} <> '', {let('framed', _framed(text), elements)}, array())"
 
 
+def without_escapes(text: str) -> str:
+    """A JSON text in which each string stands between two quotes as it is; null if it cannot.
+
+    Only a text with escapes is parsed, to write it again with as few of them as possible.
+    """
+    rewritten = f"CAST(try_parse_json({text}) AS STRING)"
+    if_plain = let("rewritten", rewritten, "IF(contains(rewritten, '\\\\'), NULL, rewritten)")
+    return f"IF(contains({text}, '\\\\'), {if_plain}, {text})"
+
+
 def members(node: str, path: str = "$") -> str:
     """The object at ``path`` as a map from member name to variant; null if there is no object."""
     return f"try_variant_get({node}, '{path}', 'map<string, variant>')"
@@ -74,41 +85,54 @@ def node_kind(node: str) -> str:
         END"""
 
 
-def _open_item(path: str, node: str) -> str:
-    return struct(leaf_path=path, node=node, leaf_text="CAST(NULL AS STRING)")
+def _item(steps: str, leaf_path: str, node: str) -> str:
+    """A finished leaf for a scalar; for an array or object, ``inner`` is what is left to open."""
+    item = struct(
+        steps=steps,
+        leaf_path=leaf_path,
+        leaf_text=f"IF(node_type = 'STRING', CAST({node} AS STRING), NULL)",
+        inner=f"IF(endswith(node_type, '>'), {node}, NULL)",
+    )
+    return let("node_type", f"schema_of_variant({node})", item)
 
 
-def _member_items(path: str, member_map: str) -> str:
-    item = _open_item(f"concat({path}, '.', member.key)", "member.value")
+def _member_items(steps: str, leaf_path: str, member_map: str) -> str:
+    item = _item(
+        f"concat({steps}, {paths.member_step('member.key')})",
+        f"concat({leaf_path}, '.', member.key)",
+        "member.value",
+    )
     return f"transform(map_entries({member_map}), member -> {item})"
 
 
 def _open_one_level(items: str) -> str:
-    """Replace each container by its children and turn each scalar into a finished leaf."""
-    element = _open_item("concat(item.leaf_path, '[*]')", "element")
-    leaf = struct(leaf_path="item.leaf_path", node="NULL", leaf_text=string_of("item.node"))
+    """Replace each array and object by its children."""
+    element = _item(
+        f"concat(item.steps, {paths.element_step('number')})",
+        "concat(item.leaf_path, '[*]')",
+        "element",
+    )
     return f"""
-        flatten(transform({items}, item -> IF(item.node IS NULL, array(item), coalesce(
-            {_member_items("item.leaf_path", members("item.node"))},
-            transform(try_cast(item.node AS array<variant>), element -> {element}),
-            array({leaf})))))"""
+        flatten(transform({items}, item -> IF(item.inner IS NULL, array(item), coalesce(
+            {_member_items("item.steps", "item.leaf_path", members("item.inner"))},
+            transform(CAST(item.inner AS array<variant>), (element, number) -> {element})))))"""
 
 
 def leaves(entity: str) -> str:
-    """All leaves of an entity's payload, at any depth, as structs of leaf_path and leaf_text.
+    """All leaves of an entity's payload, at any depth; none for an entity without a payload.
 
-    A leaf path is ``$``, then ``.name`` per member and ``[*]`` per array. ``leaf_text`` is null for
-    leaves that are not strings. The result is null for an entity without a payload.
+    A leaf has ``steps``, its exact place as :func:`paths.steps_of` spells it; ``leaf_path``, which
+    is ``$``, then ``.name`` per member and ``[*]`` per array; and ``leaf_text``, which is null for
+    leaves that are not strings.
     """
     return f"""
         aggregate(
             array{_WALK_STRETCHES},
-            {_member_items("'$'", members(entity, "$.data"))},
+            coalesce({_member_items("''", "'$'", members(entity, "$.data"))}, array()),
             (reached, levels) -> IF(
-                exists(reached, item -> item.node IS NOT NULL),
+                exists(reached, item -> item.inner IS NOT NULL),
                 aggregate(sequence(1, levels), reached, (items, level) -> IF(
-                    exists(items, item -> item.node IS NOT NULL),
+                    exists(items, item -> item.inner IS NOT NULL),
                     {_open_one_level("items")},
                     items)),
-                reached),
-            items -> transform(items, item -> struct(item.leaf_path, item.leaf_text)))"""
+                reached))"""

@@ -1,8 +1,11 @@
-"""Checking, typing and comparing the fields of an event line."""
+"""Checking, typing and comparing the fields of an event line.
+
+Expressions that take no line read the split line from the variable ``fields``.
+"""
 
 from scrubline.functions.documents import is_document
-from scrubline.functions.sql import all_of, has_form, let, literal
-from scrubline.layout import FIELD_BY_NAME, FIELDS, JSON_FIELDS, FieldType, field_names
+from scrubline.functions.sql import all_of, array, has_form, let, literal
+from scrubline.layout import FIELDS, Field, FieldType, positions_of
 
 DOUBLE_FORM = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INTEGER_FORM = r"[+-]?[0-9]+"
@@ -16,7 +19,7 @@ _DAY_OF_EVERY_YEAR = (
 
 # Forms that fit their type on sight, with no range or calendar left to check.
 _EVERYDAY_FORMS = {
-    FieldType.INTEGER: r"-?[0-9]{1,9}",
+    FieldType.INTEGER: r"[+-]?(?=[0-9])0*+1?[0-9]{0,9}",
     FieldType.DOUBLE: r"-?[0-9]{1,20}(?:\.[0-9]+)?",
     FieldType.BOOLEAN: r"[01]",
     FieldType.TIME: rf"{_YEAR}-(?:{_DAY_OF_EVERY_YEAR}) {_TIME_OF_DAY}",
@@ -35,9 +38,22 @@ def split_line(line: str, limit: int = -1) -> str:
     return f"split({line}, '\\t', {limit})"
 
 
-def raw_text(fields: str, name: str) -> str:
-    """A named field of a split line as the line has it; null if the line is too short."""
-    return f"get({fields}, {FIELD_BY_NAME[name].position})"
+def raw_text(field: Field) -> str:
+    """A field of the split line as the line has it; null if the line is too short."""
+    return f"get(fields, {field.position})"
+
+
+def cut_field(line: str, field: Field) -> str:
+    """One field of a line of full width, counted from the nearer end instead of splitting all."""
+    if field.position < len(FIELDS) // 2:
+        return f"substring_index(substring_index({line}, '\\t', {field.position + 1}), '\\t', -1)"
+    tail = f"substring_index({line}, '\\t', {field.position - len(FIELDS)})"
+    return f"substring_index({tail}, '\\t', 1)"
+
+
+def name_at(position: str) -> str:
+    """The name of the field at a position."""
+    return f"get(split('{' '.join(field.name for field in FIELDS)}', ' '), {position})"
 
 
 def sql_type(field_type: FieldType) -> str:
@@ -52,7 +68,7 @@ def typed_value(field_type: FieldType, text: str) -> str:
 
 
 def fits(field_type: FieldType, text: str) -> str:
-    """Whether a non-empty field fits its type. Casts alone would forgive padding and loose forms."""
+    """Whether a non-empty field fits its type. A cast alone forgives padding and loose forms."""
     value = typed_value(field_type, text)
     conditions = {
         FieldType.STRING: [],
@@ -65,30 +81,28 @@ def fits(field_type: FieldType, text: str) -> str:
     return all_of(conditions[field_type])
 
 
-def misfit_positions(fields: str, field_type: FieldType) -> str:
+def misfit_positions(field_type: FieldType) -> str:
     """The positions of the non-empty fields of one type that do not fit it."""
-    positions = tuple(FIELD_BY_NAME[name].position for name in field_names(field_type))
-    text = f"get({fields}, place)"
-    return f"filter(array{positions}, place -> {text} <> '' AND NOT {fits(field_type, text)})"
+    positions = array(positions_of(field_type))
+    text = "get(fields, place)"
+    return f"filter({positions}, place -> {text} <> '' AND NOT {fits(field_type, text)})"
 
 
-def scalar_misfit_positions(fields: str) -> str:
+def scalar_misfit_positions() -> str:
     """The positions of the integer, double, boolean and time fields that do not fit their type.
 
     One pattern over all these fields clears nearly every line; only the rest is checked field by
     field.
     """
     scalars = [field for field in FIELDS if field.type in _EVERYDAY_FORMS]
-    positions = tuple(field.position for field in scalars)
-    joined = f"concat_ws('\\t', transform(array{positions}, place -> get({fields}, place)))"
+    joined = f"concat_ws('\\t', {', '.join(map(raw_text, scalars))})"
     everyday = has_form(joined, r"\t".join(f"(?:{_EVERYDAY_FORMS[f.type]})?+" for f in scalars))
-    misfits = ", ".join(misfit_positions(fields, field_type) for field_type in _EVERYDAY_FORMS)
-    return f"IF({everyday}, array(), concat({misfits}))"
+    return f"IF({everyday}, array(), concat({', '.join(map(misfit_positions, _EVERYDAY_FORMS))}))"
 
 
-def has_sound_scalars(fields: str) -> str:
-    """Whether a split line has the full width, and all its fields other than JSON fit."""
-    return f"(size({fields}) = {len(FIELDS)} AND size({scalar_misfit_positions(fields)}) = 0)"
+def has_sound_scalars() -> str:
+    """Whether the split line has the full width, and all its fields other than JSON fit."""
+    return f"(size(fields) = {len(FIELDS)} AND size({scalar_misfit_positions()}) = 0)"
 
 
 def is_empty_or_document(text: str) -> str:
@@ -96,10 +110,14 @@ def is_empty_or_document(text: str) -> str:
     return f"({text} = '' OR {is_document(text)})"
 
 
+def all_fit() -> str:
+    """Whether the split line has exactly 131 fields and all the non-empty ones fit their types."""
+    return f"({has_sound_scalars()} AND size({misfit_positions(FieldType.JSON)}) = 0)"
+
+
 def is_well_formed(line: str) -> str:
-    """Whether a line has exactly 131 fields and all the non-empty ones fit their types."""
-    documents = [is_empty_or_document(raw_text("fields", name)) for name in JSON_FIELDS]
-    return let("fields", split_line(line), all_of([has_sound_scalars("fields"), *documents]))
+    """Whether a raw line is well-formed: :func:`all_fit` for a line that is not split yet."""
+    return let("fields", split_line(line), all_fit())
 
 
 def _shortest_digits(value: str) -> str:

@@ -28,6 +28,24 @@ def leads_into_payload(path: str) -> str:
     return has_form(path, _INTO_PAYLOAD)
 
 
+def member_step(name: str) -> str:
+    """The step to a member. Doubling its quotes keeps a name from passing for several steps."""
+    return f"""concat("['", replace({name}, "'", "''"), "']")"""
+
+
+def element_step(number: str) -> str:
+    """The step to an element of an array."""
+    return f"concat('[', string({number}), ']')"
+
+
+def steps_of(path: str) -> str:
+    """A definite path in its one standard spelling: ``$.a[01]`` becomes ``['a'][1]``."""
+    name = literal(r"\.([A-Za-z0-9_-]+)|\['([^']*)'\]")
+    bracketed = f"regexp_replace(substr({path}, 2), {name}, {literal("['$1$2']")})"
+    name_or_zeros = literal(r"(\['[^']*'\])|(\[)0+(?=[0-9])")
+    return f"regexp_replace({bracketed}, {name_or_zeros}, {literal('$1$2')})"
+
+
 def most_used(path: str) -> str:
     """An aggregate of bounded size: the most frequent paths, to pass to :func:`node_at`."""
     return f"array_compact(approx_top_k({path}, {_COMMON_PATHS}, {16 * _COMMON_PATHS}).item)"

@@ -4,9 +4,7 @@ A schema criterion is a key in which any of the three version numbers may be ``*
 the version (vendor, name and format) is called the family.
 """
 
-import re
-
-from scrubline.functions.sql import all_of, has_form, literal
+from scrubline.functions.sql import all_of, has_form
 
 # The forms of the parts of a schema key.
 _FAMILY = r"iglu:([A-Za-z0-9_.-]+)/([A-Za-z0-9_-]+)/([A-Za-z0-9_-]+)"
@@ -56,12 +54,10 @@ def accepts_version(criterion: str, key: str) -> str:
     return all_of(f"{wanted} IN ('*', {found})" for wanted, found in pairs)
 
 
-def is_accepted_by(text: str, known_criterion: str) -> str:
-    """Whether ``text`` is a key that a schema criterion, given as a Python string, accepts."""
-    head, version = known_criterion.rsplit("/", 1)
-    wildcards = (_MODEL, _NUMBER, _NUMBER)
-    numbers = [f"(?:{form})" if n == "*" else n for n, form in zip(version.split("-"), wildcards)]
-    return has_form(text, f"{re.escape(head)}/{'-'.join(numbers)}")
+def accepts(criterion: str, text: str) -> str:
+    """Whether ``text`` is a schema key that the schema criterion accepts."""
+    same_family = f"{family(criterion)} = {family(text)}"
+    return all_of([same_family, accepts_version(criterion, text), has_form(text, KEY_FORM)])
 
 
 def widenings(criterion: str) -> str:

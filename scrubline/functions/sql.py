@@ -1,7 +1,7 @@
 """Helpers for composing Spark SQL expression text."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 # Backslash and quote delimit a literal; a dollar sign could start a variable substitution.
 _SPECIAL = re.compile(r"[\\'$]")
@@ -13,8 +13,9 @@ def literal(text: str) -> str:
 
 
 def is_in(text: str, values: Iterable[str]) -> str:
-    """Whether ``text`` equals one of at least one Python string."""
-    return f"({text} IN ({', '.join(map(literal, sorted(set(values))))}))"
+    """Whether ``text`` equals one of some Python strings."""
+    listed = ", ".join(map(literal, sorted(set(values))))
+    return f"({text} IN ({listed}))" if listed else "false"
 
 
 def has_form(text: str, pattern: str) -> str:
@@ -43,6 +44,16 @@ def let(name: str, value: str, body: str) -> str:
     return f"aggregate(array(), {value}, (bound, unused) -> bound, {name} -> {body})"
 
 
+def array(items: Iterable[object]) -> str:
+    """An array of the given expressions or numbers."""
+    return f"array({', '.join(map(str, items))})"
+
+
+def concatenated(arrays: Sequence[str], item_type: str) -> str:
+    """The items of any number of arrays, in one array."""
+    return f"concat({', '.join(arrays)})" if arrays else f"CAST(array() AS array<{item_type}>)"
+
+
 def struct(**members: str) -> str:
     """A struct with the given member names and values."""
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in members.items()) + ")"

@@ -1,34 +1,25 @@
-"""Other spellings of an identifier: folded, and percent-encoded. These work on columns."""
+"""Other spellings of an identifier: folded, and percent-encoded."""
 
-from unicodedata import normalize
+from scrubline.functions.sql import literal
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+# url_encode follows the rules for HTML forms, which differ from those for URLs in these three.
+_URL_SPELLINGS = {"+": "%20", "*": "%2A", "%7E": "~"}
 
 
-def fold(text: Column) -> Column:
+def fold(text: str) -> str:
     """``text`` without leading and trailing spaces, in Unicode form NFC, in lower case.
 
-    Spark cannot normalise Unicode, so texts beyond ASCII, and only those, are sent to Python.
+    Spark has no function to normalise Unicode, but ships the ICU library, which has. The collation
+    keeps the executor's locale out of the change of case.
     """
+    composed = f"reflect('com.ibm.icu.text.Normalizer', 'compose', trim({text}), false)"
+    beyond_ascii = f"lower({composed} COLLATE UNICODE) COLLATE UTF8_BINARY"
+    return f"IF(octet_length({text}) > length({text}), {beyond_ascii}, lower(trim({text})))"
 
-    @F.arrow_udf(StringType())
-    def fold_unicode(texts: pa.Array) -> pa.Array:
-        folded = [normalize("NFC", given).lower() for given in texts.drop_null().to_pylist()]
-        return pc.replace_with_mask(texts, texts.is_valid(), pa.array(folded, texts.type))
 
-    trimmed = F.trim(text)
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(trimmed)).otherwise(fold_unicode(F.when(~is_ascii, trimmed)))
-
-
-def percent_encode(text: Column) -> Column:
+def percent_encode(text: str) -> str:
     """``text`` with every UTF-8 byte but ASCII letters, digits and ``-._~`` written as ``%XX``."""
-    encoded = F.url_encode(text)
-    # url_encode follows the rules for HTML forms, which differ in these three characters.
-    for form_spelling, url_spelling in {"+": "%20", "*": "%2A", "%7E": "~"}.items():
-        encoded = F.replace(encoded, F.lit(form_spelling), F.lit(url_spelling))
+    encoded = f"url_encode({text})"
+    for form_spelling, url_spelling in _URL_SPELLINGS.items():
+        encoded = f"replace({encoded}, {literal(form_spelling)}, {literal(url_spelling)})"
     return encoded

@@ -3,17 +3,20 @@
 import json
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.errors import GuardViolationError
 from scrubline.jobs.erasure import require_new_folders
-from scrubline.operators.criteria import RULE_COLUMNS, distinct_rules
+from scrubline.operators.criteria import RULE_COLUMNS
 from scrubline.operators.guard import passes_guard
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.ordering import with_running_total
+from scrubline.operators.precedence import first_hits
 from scrubline.operators.rule_index import RuleIndex
+from scrubline.session import side_by_side
 from scrubline.sources.scratch import checkpoint, stored, temporary_folder
 
 
@@ -60,9 +63,11 @@ def erase_week_by_week(
 
     removals = hit_lines.select("line_id", _first_among(finished).alias("week_start")).dropna()
     removed = Lookup(removals, ["line_id"])
-    removed.join(lines).write.partitionBy("week_start").parquet(removed_folder)
-    retained_lines = removed.flag(lines, "is_removed").where("NOT is_removed").drop("is_removed")
-    retained_lines.write.parquet(retained_folder)
+    writes = [
+        partial(removed.join(lines).write.partitionBy("week_start").parquet, removed_folder),
+        partial(removed.unpartnered(lines).write.parquet, retained_folder),
+    ]
+    side_by_side(lines.sparkSession, writes)
     return report
 
 
@@ -70,17 +75,6 @@ def _first_among(weeks: list[date]) -> Column:
     return F.array_min(F.array_intersect("weeks", F.lit(weeks).cast("array<date>")))
 
 
-def first_hits(lines: DataFrame, criteria: DataFrame, *columns: str) -> DataFrame:
-    """Per matching line the ``filed_at`` and ``criterion_id`` of the earliest criterion to hit it.
-
-    ``columns`` must identify a line. Ties go to the smallest id.
-    """
-    earliest = F.expr("min(struct(filed_at, criterion_id)) AS earliest")
-    rules = distinct_rules(criteria, earliest).select(*RULE_COLUMNS, "earliest.*")
-    per_line = RuleIndex(rules).hits(lines, *columns).groupBy(*columns).agg(earliest)
-    return per_line.select(*columns, "earliest.*")
-
-
 @dataclass(frozen=True)
 class _Cut:
     """The criterion that starts a batch, known by the lines charged before it and through it."""

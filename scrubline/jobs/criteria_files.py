@@ -52,7 +52,7 @@ def shorten_list(criteria: DataFrame, folder: str) -> DataFrame:
 
 
 def file_missing_criteria(changes: DataFrame, criteria: DataFrame, folder: str) -> DataFrame:
-    """Write the criteria that verified requests call for but do not have; return them by request."""
+    """Write the criteria that verified requests call for but lack; return them by request."""
     targets = ", ".join(
         ", ".join([values, *map(literal, target)]) for values, target in SUBJECT_TARGETS.items()
     )

@@ -4,8 +4,6 @@ The job reads the input twice and shuffles nothing for a short list. The first p
 and caches only those that leave the archive; the second streams the retained lines to their folder.
 """
 
-import math
-import re
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubline.errors import BadArgumentsError, OutputExistsError
-from scrubline.functions.fields import DOUBLE_FORM, is_well_formed
+from scrubline.functions.fields import is_well_formed
 from scrubline.functions.sql import any_of
 from scrubline.operators import guard
 from scrubline.operators.criteria import CRITERIA_SCHEMA, require_valid
@@ -57,10 +55,8 @@ class ErasureConfig:
         given = {name: text for name, text in typed.items() if text}
         if missing := [name for name in _REQUIRED_ARGUMENTS if name not in given]:
             raise BadArgumentsError(f"missing argument(s): {', '.join(missing)}")
-        maximum = given.pop("maximum_matching_proportion")
-        if not re.fullmatch(DOUBLE_FORM, maximum) or math.isinf(float(maximum)):
-            raise BadArgumentsError(f"the maximum proportion is not a number: {maximum!r}")
-        return cls(maximum_matching_proportion=float(maximum), **given)
+        maximum = guard.parse_maximum(given.pop("maximum_matching_proportion"))
+        return cls(maximum_matching_proportion=maximum, **given)
 
     @property
     def outputs(self) -> dict[str, str]:
@@ -70,7 +66,7 @@ class ErasureConfig:
             QUARANTINE: self.quarantine_directory,
             NON_MATCHING: self.non_matching_output_directory,
         }
-        return {side: folder for side, folder in folders.items() if folder is not None}
+        return {side: folder for side, folder in folders.items() if folder}
 
 
 @dataclass(frozen=True)
@@ -92,18 +88,21 @@ class ErasureReport:
         return guard.proportion(self.removed_lines, self.total_lines)
 
 
+def with_side(lines: DataFrame, matcher: Matcher, sides: Collection[str]) -> DataFrame:
+    """``side`` and ``raw_line``. Malformed lines are retained unless ``sides`` has a quarantine."""
+    unjudged = f"NOT {is_well_formed('raw_line')}" if QUARANTINE in sides else "false"
+    side = f"""
+        CASE WHEN matched THEN '{MATCHING}' WHEN {unjudged} THEN '{QUARANTINE}'
+        ELSE '{NON_MATCHING}' END AS side"""
+    return matcher.flag(lines.select("raw_line")).selectExpr(side, "raw_line")
+
+
 @contextmanager
 def guarded_split(
-    lines: DataFrame, matcher: Matcher, sides: Collection[str], maximum: float
+    sided: DataFrame, sides: Collection[str], maximum: float
 ) -> Iterator[tuple[ErasureReport, dict[str, DataFrame]]]:
     """Yield the counts and the lines of each wanted side, if the counts pass the guard."""
     set_aside = any_of(f"side = '{side}'" for side in sides if side != NON_MATCHING)
-    unjudged = f"NOT {is_well_formed('raw_line')}" if QUARANTINE in sides else "false"
-    sided = matcher.flag(lines.select("raw_line")).selectExpr(
-        f"""CASE WHEN matched THEN '{MATCHING}' WHEN {unjudged} THEN '{QUARANTINE}'
-            ELSE '{NON_MATCHING}' END AS side""",
-        "raw_line",
-    )
     removed = sided.selectExpr("side", f"IF({set_aside}, raw_line, NULL) AS raw_line").persist()
     try:
         counts = removed.selectExpr(
@@ -132,7 +131,8 @@ def split_lines(
 
     Nothing is written unless the guard passes and all folders are new.
     """
-    with guarded_split(lines, Matcher(criteria), outputs, maximum) as (report, sides):
+    sided = with_side(lines, Matcher(criteria), outputs)
+    with guarded_split(sided, outputs, maximum) as (report, sides):
         require_new_folders(lines.sparkSession, outputs.values())
         for side, folder in outputs.items():
             write_lines(sides[side], folder)

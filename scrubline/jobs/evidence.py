@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from scrubline.operators.criteria import (
     RULE_COLUMNS,
+    count_by_validity,
     distinct_rules,
-    parse_criteria,
     valid_criteria,
     with_rule_id,
 )
@@ -100,11 +100,7 @@ def write_receipts(
 ) -> DataFrame:
     """Store and return, for every known request, counts and times that name no person."""
     requests = current_changes(changes).select("request_id", "request_status", "opened_at")
-    filed = (
-        parse_criteria(criterion_lines.where("request_id IS NOT NULL"))
-        .groupBy("request_id")
-        .agg(F.count("kind").alias("valid_criteria"), F.count("error_kind").alias("invalid_criteria"))
-    )
+    filed = count_by_validity(criterion_lines.where("request_id IS NOT NULL"), "request_id")
     erased = _erased_per_request(lines, valid_criteria(criterion_lines))
     receipts = requests.join(filed.join(erased, "request_id", "left"), "request_id", "full")
     return stored(receipts.fillna(0), folder)

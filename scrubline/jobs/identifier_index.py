@@ -5,12 +5,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.layout import IDENTIFIER_FIELDS
 from scrubline.operators.deliveries import DeliveryLedger, first_deliveries
-from scrubline.operators.events import identifier_rows
+from scrubline.operators.events import by_identifier, parse_events, well_formed_events
 from scrubline.operators.upserts import merge, with_bucket
 from scrubline.sources.partitioned import PartitionedTable
-from scrubline.sources.scratch import checkpoint
+from scrubline.sources.scratch import measured
 
+_EVENT = ("collector_tstamp", *IDENTIFIER_FIELDS)
 _KEYS = ("field_name", "identifier_text")
 _SCHEMA = (
     "field_name string, identifier_text string, line_count bigint, run_ids array<string>, "
@@ -18,9 +20,9 @@ _SCHEMA = (
 )
 
 
-def _entries(lines: DataFrame) -> DataFrame:
+def _entries(events: DataFrame) -> DataFrame:
     entries = (
-        identifier_rows(lines, "run_id", "collector_tstamp")
+        by_identifier(events, "run_id", "collector_tstamp")
         .groupBy(*_KEYS)
         .agg(
             F.count("*").alias("line_count"),
@@ -51,7 +53,8 @@ class IdentifierIndex:
         """Index an archive, as the first content of the index."""
         if self.table.folders():
             raise ValueError(f"the index in {self.table.path} is built already")
-        self.table.append(self.table.clustered(_entries(lines)))
+        entries = _entries(well_formed_events(lines, "run_id", *_EVENT))
+        self.table.append(self.table.clustered(entries))
 
     def merge_records(self, records: DataFrame) -> None:
         """Add the feed records that no earlier merge has counted.
@@ -61,11 +64,13 @@ class IdentifierIndex:
         """
         self.table.recover()
         applied = F.col("batch").isin(self.table.applied_changes())
-        fresh = checkpoint(first_deliveries(records, self._ledger.taken(records, applied)))
-        if not fresh.isEmpty():
+        taken = self._ledger.taken(records, applied)
+        identifiers = parse_events(records, *_EVENT).select("record_id", "run_id", *_EVENT)
+        fresh, (count,) = measured(first_deliveries(identifiers, taken), "count(*)")
+        if count:
             change_id = uuid.uuid4().hex
             self._ledger.enter(fresh, change_id)
-            merge(self.table, checkpoint(_entries(fresh)), _combined, change_id)
+            merge(self.table, *self.table.prepared(_entries(fresh)), _combined, change_id)
 
     def entries(self) -> DataFrame:
         """The whole index."""

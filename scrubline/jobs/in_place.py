@@ -25,7 +25,7 @@ class RewriteReport:
 
 
 def _delete_matched(table: PartitionedTable, flagged: DataFrame, maximum: float) -> RewriteReport:
-    per_partition = flagged.groupBy(table.partition.alias("name")).agg(
+    per_partition = flagged.groupBy(F.expr(table.partition).alias("name")).agg(
         F.count("*").alias("total"), F.count_if("matched").alias("matching")
     )
     overall = per_partition.selectExpr(
@@ -35,7 +35,7 @@ def _delete_matched(table: PartitionedTable, flagged: DataFrame, maximum: float)
     )
     report = RewriteReport(*overall.collect()[0])
     check_guard(report.matching_lines, report.total_lines, maximum)
-    affected = flagged.where(table.partition.isin(report.rewritten))
+    affected = flagged.where(F.expr(table.partition).isin(report.rewritten))
     table.replace(report.rewritten, affected.where("NOT matched"))
     return report
 

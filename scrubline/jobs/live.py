@@ -81,7 +81,8 @@ class LiveArchive:
         counts = per_folder.collect()
         check_guard(sum(c.matching for c in counts), sum(c.total for c in counts), maximum)
         if affected := [(c.load_name, c.run_id) for c in counts if c.matching]:
-            is_affected = F.array("load_name", "run_id").isin([F.lit(list(run)) for run in affected])
+            names = [F.lit(list(run)) for run in affected]
+            is_affected = F.array("load_name", "run_id").isin(names)
             retained = flagged.where(is_affected).where("NOT matched")
             writer = retained.selectExpr("raw_line", "load_name", "run_id AS run").write
             edition = f"{self._path}/edition={snapshot.edition + 1}"
@@ -94,16 +95,18 @@ class LiveArchive:
 
         An erasure is complete once they are deleted, which has to wait for the longest reader.
         """
-        stored = [run for path in self._editions().values() for run in self._run_folders(path).values()]
-        return sorted(set(stored) - set(self.snapshot().folders.values()))
+        editions = self._editions().values()
+        stored = {path for edition in editions for path in self._run_folders(edition).values()}
+        return sorted(stored.difference(self.snapshot().folders.values()))
 
     def _editions(self) -> dict[int, str]:
         paths = files.partition_folders(self._spark, self._path, "edition")
         return {int(number): paths[number] for number in sorted(paths, key=int)}
 
     def _run_folders(self, edition: str) -> dict[tuple[str, str], str]:
+        loads = files.partition_folders(self._spark, edition, "load_name")
         return {
             (load_name, run_id): path
-            for load_name, load in files.partition_folders(self._spark, edition, "load_name").items()
+            for load_name, load in loads.items()
             for run_id, path in list_runs(self._spark, load).items()
         }

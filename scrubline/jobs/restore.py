@@ -1,13 +1,17 @@
 """Putting erased lines back when the request behind their erasure is withdrawn or rejected."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.operators.criteria import distinct_rules
+from scrubline.operators.lookup import Lookup
 from scrubline.operators.matching import Matcher
 from scrubline.operators.requests import with_revoked
 from scrubline.operators.rule_index import RuleIndex
-from scrubline.operators.upserts import delete_keys, insert_missing
+from scrubline.operators.upserts import move
+from scrubline.session import side_by_side
 from scrubline.sources.partitioned import PartitionedTable
 from scrubline.sources.scratch import checkpoint
 
@@ -23,9 +27,12 @@ class SplitStores:
 
     def fill(self, lines: DataFrame, criteria: DataFrame) -> None:
         """Add lines to the store that the criteria assign them to."""
-        flagged = Matcher(criteria).flag(lines)
-        self.removed.append(flagged.where("matched"))
-        self.retained.append(flagged.where("NOT matched"))
+        matching = Lookup(Matcher(criteria).matching(lines), ["line_id"])
+        writes = [
+            partial(self.removed.append, matching.join(lines, "left_semi")),
+            partial(self.retained.append, matching.unpartnered(lines)),
+        ]
+        side_by_side(lines.sparkSession, writes)
 
     def restore(self, criteria: DataFrame, changes: DataFrame) -> DataFrame:
         """Move back the removed lines that only revoked criteria hit.
@@ -40,7 +47,7 @@ class SplitStores:
             F.bool_or("revoked").alias("revoked"),
             F.expr("min(criterion_id) FILTER (WHERE NOT revoked) AS standing_id"),
         )
-        line = self.removed.schema.names
+        line = ("line_id", "run_id")
         concerned = checkpoint(
             RuleIndex(rules)
             .hits(self.removed.read(), *line)
@@ -51,11 +58,7 @@ class SplitStores:
             )
             .where("revoked")
         )
-        move_lines(concerned.where("blocking_criterion_id IS NULL"), self.removed, self.retained)
+        unblocked = concerned.where("blocking_criterion_id IS NULL").select(*line)
+        returning = Lookup(unblocked, ["line_id"], [self.removed.partition_set])
+        move(returning, *returning.summary, self.removed, self.retained)
         return concerned.select("line_id", "blocking_criterion_id")
-
-
-def move_lines(lines: DataFrame, source: PartitionedTable, target: PartitionedTable) -> None:
-    """Copy first and delete then, so that a stop loses nothing and a repeat doubles nothing."""
-    insert_missing(target, lines, ["line_id"])
-    delete_keys(source, lines, ["line_id"])

@@ -1,12 +1,13 @@
 """An erasure that can be stopped at any point and started again with the same arguments."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.errors import ResumeMismatchError
-from scrubline.jobs.erasure import ErasureConfig, guarded_split, require_new_folders
+from scrubline.jobs.erasure import ErasureConfig, guarded_split, require_new_folders, with_side
 from scrubline.operators.criteria import require_valid
 from scrubline.operators.matching import Matcher
 from scrubline.sources import files
@@ -19,6 +20,19 @@ def _fingerprint(rows: DataFrame) -> str:
     return ":".join(map(str, rows.agg(F.count("*"), total).collect()[0]))
 
 
+def _write_in_turn(
+    sides: Mapping[str, DataFrame], folders: Mapping[str, str], stop_after: str | None
+) -> list[str]:
+    written = []
+    for side, folder in folders.items():
+        with files.appearing_whole(sides[side].sparkSession, folder) as draft:
+            write_lines(sides[side], draft)
+        written.append(side)
+        if side == stop_after:
+            break
+    return written
+
+
 def resume_erasure(
     spark: SparkSession, config: ErasureConfig, progress_file: str, stop_after: str | None = None
 ) -> list[str]:
@@ -38,25 +52,19 @@ def resume_erasure(
         "criteria": _fingerprint(criterion_lines),
         "input files": _fingerprint(list_files(spark, config.input_directory)),
     }
-    pending = config.outputs
-    if started:
-        if changed := [part for part in launch if launch[part] != started[part]]:
-            raise ResumeMismatchError(f"the erasure was started with other {' and '.join(changed)}")
-        pending = {side: path for side, path in pending.items() if not files.exists(spark, path)}
-        if not pending:
-            return []
+    if started and (changed := [part for part in launch if launch[part] != started[part]]):
+        raise ResumeMismatchError(f"the erasure was started with other {' and '.join(changed)}")
+    outputs = config.outputs
+    pending = {side: folder for side, folder in outputs.items() if not files.exists(spark, folder)}
+    if started and not pending:
+        return []
 
-    written = []
-    lines = read_lines(spark, config.input_directory)
-    maximum = config.maximum_matching_proportion
-    with guarded_split(lines, Matcher(criteria), config.outputs, maximum) as (_, sides):
-        if not started:
-            require_new_folders(spark, pending.values())
-            files.write_note(spark, progress_file, launch)
-        for side, folder in pending.items():
-            with files.appearing_whole(spark, folder) as draft:
-                write_lines(sides[side], draft)
-            written.append(side)
-            if side == stop_after:
-                break
-    return written
+    sided = with_side(read_lines(spark, config.input_directory), Matcher(criteria), outputs)
+    if started:
+        # The same criteria have passed the guard on the same files, so nothing is counted again.
+        sides = {side: sided.where(F.col("side") == side) for side in pending}
+        return _write_in_turn(sides, pending, stop_after)
+    with guarded_split(sided, outputs, config.maximum_matching_proportion) as (_, sides):
+        require_new_folders(spark, outputs.values())
+        files.write_note(spark, progress_file, launch)
+        return _write_in_turn(sides, pending, stop_after)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.functions import bloom
 from scrubline.layout import IDENTIFIER_FIELDS
-from scrubline.operators import bloom
 from scrubline.operators.events import identifier_rows
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.matching import Matcher
@@ -18,14 +18,13 @@ _FILE = ("run_id", "file_name")
 
 def sketch_erased_visitors(lines: DataFrame, criteria: DataFrame, folder: str) -> DataFrame:
     """Store per run the number of matching lines and a HyperLogLog sketch of their visitors."""
-    visitor = F.when(F.col("matched"), F.col("domain_userid"))
+    matching = Matcher(criteria).matching(lines, "run_id", "domain_userid")
     sketches = (
-        Matcher(criteria)
-        .judge(lines, "run_id", "domain_userid")
+        matching.unionByName(lines.select("run_id"), allowMissingColumns=True)
         .groupBy("run_id")
         .agg(
-            F.count_if("matched").alias("matching_lines"),
-            F.hll_sketch_agg(visitor, _SKETCH_PRECISION).alias("sketch"),
+            F.count("line_id").alias("matching_lines"),
+            F.hll_sketch_agg("domain_userid", _SKETCH_PRECISION).alias("sketch"),
         )
     )
     return stored(sketches, folder)
@@ -54,15 +53,15 @@ def summarise_files(lines: DataFrame, folder: str) -> DataFrame:
     size = f"shiftleft(1L, greatest(int(ceil(log2(count(*) / {bloom.KEYS_PER_BLOCK}))), 0))"
     sizes = Lookup(hashes.groupBy(*_FILE).agg(F.expr(size).alias("bloom_blocks")), _FILE)
     block = F.expr(bloom.block_of("key_hash", "bloom_blocks")).alias("bloom_block")
-    word = F.bit_or(F.expr(bloom.mask_of("key_hash"))).alias("bloom_word")
-    words = sizes.join(hashes, "left").groupBy(*_FILE, "bloom_blocks", block).agg(word)
-    return stored(words.sortWithinPartitions(*_FILE, "bloom_block"), folder)
+    words = map(F.expr, bloom.word_aggregates("key_hash"))
+    blocks = sizes.join(hashes, "left").groupBy(*_FILE, "bloom_blocks", block).agg(*words)
+    return stored(blocks.sortWithinPartitions(*_FILE, "bloom_block"), folder)
 
 
 def candidate_files(summaries: DataFrame, criteria: DataFrame) -> DataFrame:
     """For each plain criterion on an identifier field, the files that it may hit.
 
-    No file with a hit is missed; about one in two hundred of the others is named too.
+    No file with a hit is missed; about one in a thousand of the others is named too.
     """
     sizes = summaries.agg(F.collect_set("bloom_blocks")).collect()[0][0]
     probes = (
@@ -75,4 +74,4 @@ def candidate_files(summaries: DataFrame, criteria: DataFrame) -> DataFrame:
         .withColumn("bloom_block", F.expr(bloom.block_of("key_hash", "bloom_blocks")))
     )
     probed = Lookup(probes, ["bloom_blocks", "bloom_block"]).join(summaries)
-    return probed.where(bloom.might_hold("bloom_word", "key_hash")).select("criterion_id", *_FILE)
+    return probed.where(bloom.might_hold("key_hash")).select("criterion_id", *_FILE)

@@ -1,5 +1,7 @@
 """The standing table of erasure rules in force, kept up to date load by load."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,12 @@ from scrubline.operators.criteria import RULE_COLUMNS, invalid_criteria, valid_c
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.requests import current_changes, with_revoked
 from scrubline.operators.upserts import insert_missing, merge, with_bucket
+from scrubline.session import side_by_side
 from scrubline.sources.partitioned import PartitionedTable
-from scrubline.sources.scratch import checkpoint
 
 _RULE = ", ".join(f"{name} string" for name in RULE_COLUMNS)
 _FILING = "criterion_id bigint, request_id bigint, filed_at timestamp"
+_RULE_KEY = (*RULE_COLUMNS, "bucket")
 
 
 class SuppressionList:
@@ -37,32 +40,47 @@ class SuppressionList:
 
     def apply_load(self, criterion_lines: DataFrame, changes: DataFrame) -> None:
         """Take in new criterion lines and request changes, and revise the rules that they touch."""
-        invalid = checkpoint(with_bucket(invalid_criteria(criterion_lines), "error_kind"))
-        insert_missing(self.quarantine, invalid, ["criterion_id"])
-        filed = checkpoint(with_bucket(valid_criteria(criterion_lines), *RULE_COLUMNS))
-        insert_missing(self._filings, filed, ["criterion_id"])
-        merge(
-            self._requests,
-            with_bucket(changes, "request_id"),
-            lambda rows: with_bucket(current_changes(rows), "request_id"),
-        )
+        invalid = with_bucket(invalid_criteria(criterion_lines), "error_kind")
+        valid = with_bucket(valid_criteria(criterion_lines), *RULE_COLUMNS)
+        intakes = [
+            partial(self._file, self.quarantine, invalid),
+            partial(self._file, self._filings, valid),
+            partial(self._update_requests, changes),
+        ]
+        _, filed, changed_requests = side_by_side(self.rules.spark, intakes)
+        of_changed = changed_requests.join(self._filings.read(), "left_semi")
+        self._revise(filed.select(*_RULE_KEY).union(of_changed.select(*_RULE_KEY)).distinct())
+
+    @staticmethod
+    def _file(table: PartitionedTable, criteria: DataFrame) -> DataFrame:
+        criteria, buckets = table.prepared(table.clustered(criteria.select(*table.schema.names)))
+        insert_missing(table, criteria, buckets, ["criterion_id"])
+        return criteria
+
+    def _update_requests(self, changes: DataFrame) -> Lookup:
+        """Keep the current change of each request; returns the requests that had a change."""
+
+        def current(rows: DataFrame) -> DataFrame:
+            return with_bucket(current_changes(rows), "request_id")
+
+        changed = Lookup(current(changes), ["request_id"], [self._requests.partition_set])
+        merge(self._requests, changed.rows, *changed.summary, current)
+        return changed
 
-        filings = self._filings.read()
-        changed_requests = Lookup(changes.select("request_id").distinct(), ["request_id"])
-        of_changed = changed_requests.join(filings, "left_semi")
-        rule = [*RULE_COLUMNS, "bucket"]
-        touched = Lookup(of_changed.select(*rule).union(filed.select(*rule)).distinct(), rule)
+    def _revise(self, rules: DataFrame) -> None:
+        """Insert, update or delete some rules, according to their filings that are in force."""
+        touched = Lookup(rules, _RULE_KEY, [self.rules.partition_set])
         revised = (
-            with_revoked(touched.join(filings, "left_semi"), self._requests.read())
+            with_revoked(touched.join(self._filings.read(), "left_semi"), self._requests.read())
             .where("NOT revoked")
-            .groupBy(*rule)
+            .groupBy(*_RULE_KEY)
             .agg(
                 F.count("*").alias("filings"),
                 F.min("filed_at").alias("first_filed_at"),
                 F.max("filed_at").alias("last_filed_at"),
             )
         )
+        (buckets,) = touched.summary
         self.rules.recover()
-        buckets = self.rules.partitions_of(touched.rows)
-        unchanged = touched.join(self.rules.read(buckets), "left_anti")
+        unchanged = touched.unpartnered(self.rules.read(buckets))
         self.rules.replace(buckets, self.rules.clustered(unchanged.unionByName(revised)))

@@ -1,5 +1,7 @@
 """Erasures that reach further than the criteria as written: to hashes, and along cookies."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from scrubline.operators.lookup import Lookup
 from scrubline.operators.matching import Matcher
 from scrubline.operators.rule_index import RuleIndex
 from scrubline.plans.identity import as_node, nodes_of
+from scrubline.session import side_by_side
 from scrubline.sources.scratch import checkpoint
 
 
@@ -20,8 +23,8 @@ def match_with_hashes(lines: DataFrame, criteria: DataFrame) -> DataFrame:
 
     ``matched_by`` says which: ``plain``, ``hashed`` or ``both``.
     """
-    twins = "stack(2, 'plain', match_value, 'hashed', sha2(match_value, 256)) AS (form, match_value)"
-    rules = criteria.selectExpr(*TARGET_COLUMNS, twins).distinct()
+    twins = "stack(2, 'plain', match_value, 'hashed', sha2(match_value, 256))"
+    rules = criteria.selectExpr(*TARGET_COLUMNS, f"{twins} AS (form, match_value)").distinct()
     matched_by = """
         CASE WHEN bool_and(form = 'plain') THEN 'plain' WHEN bool_and(form = 'hashed') THEN 'hashed'
         ELSE 'both' END AS matched_by"""
@@ -61,6 +64,8 @@ def erase_selected(
     selection = Lookup(selected, ["line_id"])
     check_guard(selection.count, lines.count(), maximum)
     require_new_folders(lines.sparkSession, [erased_folder, retained_folder])
-    selection.join(lines).write.parquet(erased_folder)
-    retained = selection.flag(lines, "is_selected").where("NOT is_selected").drop("is_selected")
-    retained.write.parquet(retained_folder)
+    writes = [
+        partial(selection.join(lines).write.parquet, erased_folder),
+        partial(selection.unpartnered(lines).write.parquet, retained_folder),
+    ]
+    side_by_side(lines.sparkSession, writes)

@@ -1,5 +1,6 @@
 """The layout of an event line: 131 tab-separated fields, each with a name and a type."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
@@ -74,6 +75,17 @@ def field_names(*types: FieldType) -> tuple[str, ...]:
     return tuple(field.name for field in FIELDS if field.type in types)
 
 
+def positions_of(field_type: FieldType) -> tuple[int, ...]:
+    """The positions of the fields of one type."""
+    return tuple(field.position for field in FIELDS if field.type is field_type)
+
+
+def fields_named(names: Iterable[str]) -> tuple[Field, ...]:
+    """The fields with the given names, each once and in line order."""
+    wanted = set(names)
+    return tuple(field for field in FIELDS if field.name in wanted)
+
+
 STRING_FIELDS = field_names(FieldType.STRING)
 JSON_FIELDS = field_names(FieldType.JSON)
 
@@ -82,7 +94,8 @@ NORMALISED_TYPES = (FieldType.INTEGER, FieldType.DOUBLE, FieldType.TIME)
 NORMALISED_FIELDS = field_names(*NORMALISED_TYPES)
 
 # Fields that a plain criterion can hit.
-COMPARABLE_FIELDS = field_names(FieldType.STRING, *NORMALISED_TYPES)
+COMPARABLE_TYPES = (FieldType.STRING, *NORMALISED_TYPES)
+COMPARABLE_FIELDS = field_names(*COMPARABLE_TYPES)
 
 COOKIE_FIELDS = ("domain_userid", "network_userid")
 IDENTIFIER_FIELDS = ("user_id", "user_ipaddress", "user_fingerprint", *COOKIE_FIELDS)

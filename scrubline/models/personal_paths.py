@@ -53,7 +53,9 @@ def _value_counts(lines: DataFrame) -> DataFrame:
 
 
 def _path_features(lines: DataFrame) -> DataFrame:
-    shapes = " ".join(f"WHEN {has_form('leaf_text', _SHAPES[name])} THEN '{name}'" for name in _SHAPES)
+    shapes = " ".join(
+        f"WHEN {has_form('leaf_text', form)} THEN '{name}'" for name, form in _SHAPES.items()
+    )
     variety = "count(leaf_text) / sum(leaves)"
     features = {
         "strings": "sum(IF(leaf_text IS NULL, 0, leaves)) / sum(leaves)",
@@ -92,6 +94,7 @@ def score_paths(lines: DataFrame, labels: DataFrame, held_out: Column) -> DataFr
         )
     )
     features = _path_features(lines)
-    examples = features.join(verdicts, list(PATH_COLUMNS), "left").fillna({"label_use": "unlabelled"})
+    examples = features.join(verdicts, list(PATH_COLUMNS), "left")
+    examples = examples.fillna({"label_use": "unlabelled"})
     scored = with_score(examples, features.columns[len(PATH_COLUMNS) :])
     return scored.select(*PATH_COLUMNS, "label_use", "score")

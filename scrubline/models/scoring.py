@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.sources.scratch import checkpoint
+from scrubline.sources.scratch import measured
 
 # Enough to keep a few wrong verdicts, and features that never vary, from bending the model.
 _REGULARISATION = 0.02
@@ -23,13 +22,15 @@ def with_score(examples: DataFrame, feature_columns: Sequence[str]) -> DataFrame
 
     Without examples of both classes there is nothing to learn, and every score is one half.
     """
-    examples = checkpoint(examples.fillna(0, list(feature_columns)))
-    if examples.agg(F.countDistinct("label")).collect()[0][0] < 2:
+    columns = list(feature_columns)
+    examples, (classes,) = measured(examples.fillna(0, columns), "size(collect_set(label))")
+    if classes < 2:
         return examples.withColumn("score", F.lit(0.5))
-    vectors = VectorAssembler(inputCols=list(feature_columns), outputCol="features").transform(
-        examples.withColumn("label", F.col("label").cast("double"))
-    )
-    learner = LogisticRegression(regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS)
-    scored = learner.fit(vectors.where("label IS NOT NULL")).transform(vectors)
-    score = F.round(vector_to_array("probability")[1], _SCORE_DECIMALS)
-    return scored.select(*examples.columns, score.alias("score"))
+    training = examples.where("label IS NOT NULL").selectExpr("double(label) AS label", *columns)
+    vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(training)
+    model = LogisticRegression(regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS).fit(vectors)
+    # model.transform would ship the session to the executors, inside the training summary, and a
+    # session that has observed metrics cannot be serialised in Spark 4.1.
+    weights = zip(columns, model.coefficients.toArray().tolist())
+    log_odds = sum((F.col(column) * weight for column, weight in weights), F.lit(model.intercept))
+    return examples.withColumn("score", F.round(1 / (1 + F.exp(-log_odds)), _SCORE_DECIMALS))

@@ -88,6 +88,13 @@ def invalid_criteria(lines: DataFrame, schema: str = CRITERIA_SCHEMA) -> DataFra
     return invalid.select(*lines.columns, "error_kind")
 
 
+def count_by_validity(lines: DataFrame, key: str) -> DataFrame:
+    """Per value of a column, how many lines are ``valid_criteria`` and ``invalid_criteria``."""
+    valid = F.count("kind").alias("valid_criteria")
+    invalid = F.count("error_kind").alias("invalid_criteria")
+    return parse_criteria(lines).groupBy(key).agg(valid, invalid)
+
+
 def require_valid(lines: DataFrame, schema: str = CRITERIA_SCHEMA) -> DataFrame:
     """The criteria of a list that is valid throughout.
 
@@ -109,13 +116,18 @@ def require_valid(lines: DataFrame, schema: str = CRITERIA_SCHEMA) -> DataFrame:
     raise error_type("\n".join(message), invalid)
 
 
-def with_reachable_target(criteria: DataFrame) -> DataFrame:
-    """The criteria whose field exists and suits their kind, and whose path leads somewhere."""
-    return criteria.where(
-        f"""IF(kind = 'pojo',
-            {is_in("field_name", COMPARABLE_FIELDS)},
-            {is_in("field_name", JSON_FIELDS)} AND {paths.leads_into_payload("json_path")})"""
-    )
+def with_steps(criteria: DataFrame) -> DataFrame:
+    """``criteria`` with the ``steps`` of their path: empty for kind pojo, null if nothing is there.
+
+    Nothing is there if the field does not exist or suit the kind, or if the path leads nowhere.
+    """
+    steps = f"""
+        CASE
+            WHEN kind = 'pojo' THEN IF({is_in("field_name", COMPARABLE_FIELDS)}, '', NULL)
+            WHEN {is_in("field_name", JSON_FIELDS)} AND {paths.leads_into_payload("json_path")}
+                THEN {paths.steps_of("json_path")}
+        END AS steps"""
+    return criteria.selectExpr("*", steps)
 
 
 def distinct_rules(criteria: DataFrame, *aggregates: Column) -> DataFrame:

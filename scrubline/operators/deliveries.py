@@ -18,7 +18,7 @@ class DeliveryLedger:
         self._table = PartitionedTable(spark, path, schema, "run_id")
 
     def taken(self, records: DataFrame, counts: Column) -> DataFrame:
-        """The ``record_id`` values entered for the runs of ``records`` by a ``batch`` that counts."""
+        """The record ids that a ``batch`` which ``counts`` entered for the runs of ``records``."""
         entries = self._table.read(self._table.partitions_of(records))
         return entries.where(counts).select("record_id")
 
@@ -28,6 +28,11 @@ class DeliveryLedger:
         self._table.append(self._table.clustered(entries))
 
 
+def distinct_records(deliveries: DataFrame) -> DataFrame:
+    """One row for each ``record_id``; the deliveries of a record are copies of each other."""
+    return deliveries.dropDuplicates(["record_id"])
+
+
 def first_deliveries(records: DataFrame, taken: DataFrame) -> DataFrame:
     """One row for each ``record_id`` that has not been taken."""
-    return records.dropDuplicates(["record_id"]).join(taken, "record_id", "left_anti")
+    return distinct_records(records).join(taken, "record_id", "left_anti")

@@ -1,75 +1,57 @@
-"""Turning event lines into typed columns and entities."""
-
-from collections.abc import Iterable
+"""Turning event lines into typed columns, entities and the texts that criteria look at."""
 
 from pyspark.sql import DataFrame
 
 from scrubline.functions import documents, fields, schema_keys
+from scrubline.functions.sightings import Search
 from scrubline.functions.sql import all_of, let, once, struct
-from scrubline.layout import FIELD_BY_NAME, FIELDS, IDENTIFIER_FIELDS, JSON_FIELDS, Field, FieldType
+from scrubline.layout import FIELD_BY_NAME, IDENTIFIER_FIELDS, JSON_FIELDS
 from scrubline.session import prepare_session
 
-_MATCHABLE = "_matchable"
-
-
-def matchable(field: Field, text: str) -> str:
-    """What criteria see of a field's raw text: its compared text, or for JSON its entities."""
-    if field.type is FieldType.JSON:
-        return documents.entities(text)
-    return fields.compared_text(field.type, text)
-
-
-def matchable_column(field: Field) -> str:
-    """The column in which :func:`parse_events` gives what criteria see of a field."""
-    return field.name + _MATCHABLE
-
-
-_ENTITY_COLUMNS = {name: matchable_column(FIELD_BY_NAME[name]) for name in JSON_FIELDS}
+_ENTITY_COLUMNS = {f"{name}_entities": FIELD_BY_NAME[name] for name in JSON_FIELDS}
 
 
 def _event_column(name: str) -> str:
-    if name == "fields":
-        return name
-    field = FIELD_BY_NAME[name.removesuffix(_MATCHABLE)]
-    text = fields.raw_text("fields", field.name)
-    return fields.typed_value(field.type, text) if name == field.name else matchable(field, text)
+    if name in _ENTITY_COLUMNS:
+        return documents.entities(fields.raw_text(_ENTITY_COLUMNS[name]))
+    field = FIELD_BY_NAME[name]
+    return fields.typed_value(field.type, fields.raw_text(field))
 
 
-def parse_events(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """``lines`` with ``well_formed`` and those of the wanted columns that it does not have yet.
+def parse_events(lines: DataFrame, *columns: str, **derived: str) -> DataFrame:
+    """``lines`` with ``well_formed`` and more columns, which are null on malformed lines.
 
-    A wanted column is a field name (its typed value), a :func:`matchable_column`, or ``fields``
-    (all raw texts as an array). They are null on malformed lines. Each line is split once and each
-    JSON field parsed once, whatever is done with the result.
+    Each of the ``columns`` that ``lines`` lacks must name a field, and gets its typed value. The
+    ``derived`` columns are expressions that may read the split line as ``fields``. A line is split
+    and checked once, whatever is done with the result.
     """
     present = {*lines.columns, "well_formed"}
-    wanted = [name for name in dict.fromkeys(columns) if name not in present]
-    event = struct(well_formed="true", **{name: _event_column(name) for name in wanted})
+    added = {name: _event_column(name) for name in columns if name not in present} | derived
     json_checks = [
-        f"event.{column} IS NOT NULL"
-        if column in wanted
-        else fields.is_empty_or_document(fields.raw_text("fields", name))
-        for name, column in _ENTITY_COLUMNS.items()
+        f"event.{name} IS NOT NULL"
+        if name in added
+        else fields.is_empty_or_document(fields.raw_text(field))
+        for name, field in _ENTITY_COLUMNS.items()
     ]
-    checks = all_of([fields.has_sound_scalars("fields"), *json_checks])
-    malformed = struct(well_formed="false", **dict.fromkeys(wanted, "NULL"))
-    checked = let("event", event, f"IF({checks}, event, {malformed})")
+    checks = all_of([fields.has_sound_scalars(), *json_checks])
+    malformed = struct(well_formed="false", **dict.fromkeys(added, "NULL"))
+    checked = let("event", struct(well_formed="true", **added), f"IF({checks}, event, {malformed})")
+    parsed = let("fields", fields.split_line("raw_line"), checked)
     prepare_session(lines.sparkSession)
-    return lines.selectExpr(
-        "*", f"inline(array({let('fields', fields.split_line('raw_line'), checked)}))"
-    )
+    return lines.selectExpr("*", f"inline(array({parsed}))")
 
 
-def well_formed_events(lines: DataFrame, *columns: str) -> DataFrame:
-    """The well-formed lines, reduced to the given line columns and event columns."""
-    return parse_events(lines, columns).where("well_formed").selectExpr(*columns)
+def well_formed_events(lines: DataFrame, *columns: str, **derived: str) -> DataFrame:
+    """The well-formed lines, reduced to the columns given as for :func:`parse_events`."""
+    events = parse_events(lines, *columns, **derived)
+    return events.where("well_formed").selectExpr(*columns, *derived)
 
 
 def json_field_rows(lines: DataFrame, *columns: str) -> DataFrame:
     """``columns``, ``field_name`` and the array ``entities`` for each JSON field that has any."""
-    by_field = ", ".join(f"'{name}', {column}" for name, column in _ENTITY_COLUMNS.items())
+    by_field = ", ".join(f"'{field.name}', {name}" for name, field in _ENTITY_COLUMNS.items())
     return (
-        well_formed_events(lines, *columns, *_ENTITY_COLUMNS.values())
+        well_formed_events(lines, *columns, *_ENTITY_COLUMNS)
         .selectExpr(*columns, f"stack({len(JSON_FIELDS)}, {by_field}) AS (field_name, entities)")
         .where("size(entities) > 0")
     )
@@ -81,51 +63,37 @@ def entity_rows(lines: DataFrame, *columns: str) -> DataFrame:
     Besides ``columns`` it has ``field_name``, ``entity_index``, the variant ``entity`` and
     ``schema_key``, which is null if the element has no readable key.
     """
-    schema_key = schema_keys.readable_key("declared")
+    schema_key = once(schema_keys.readable_key("declared"), "schema_key")
     return (
         json_field_rows(lines, *columns)
         .selectExpr(*columns, "field_name", "posexplode(entities) AS (entity_index, entity)")
         .selectExpr("*", once(schema_keys.declared_schema("entity"), "declared"))
-        .selectExpr(*columns, "field_name", "entity_index", "entity", once(schema_key, "schema_key"))
+        .selectExpr(*columns, "field_name", "entity_index", "entity", schema_key)
     )
 
 
-def identifier_rows(lines: DataFrame, *columns: str) -> DataFrame:
-    """``columns``, ``field_name`` and ``identifier_text`` for each non-empty identifier field."""
+def by_identifier(events: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``field_name`` and ``identifier_text`` for each non-empty identifier column."""
     by_field = ", ".join(f"'{name}', {name}" for name in IDENTIFIER_FIELDS)
     pairs = f"stack({len(IDENTIFIER_FIELDS)}, {by_field}) AS (field_name, identifier_text)"
-    return (
-        well_formed_events(lines, *columns, *IDENTIFIER_FIELDS)
-        .selectExpr(*columns, pairs)
-        .where("identifier_text IS NOT NULL")
-    )
+    return events.selectExpr(*columns, pairs).where("identifier_text IS NOT NULL")
+
+
+def identifier_rows(lines: DataFrame, *columns: str) -> DataFrame:
+    """The well-formed lines :func:`by_identifier`."""
+    return by_identifier(well_formed_events(lines, *columns, *IDENTIFIER_FIELDS), *columns)
 
 
-def string_rows(lines: DataFrame) -> DataFrame:
-    """Every non-empty string of the well-formed lines: string fields and string leaves of payloads.
+def sighting_rows(lines: DataFrame, search: Search, *columns: str, **derived: str) -> DataFrame:
+    """One row per text that a search finds in the well-formed lines.
 
-    The columns are ``line_id``, ``field_name``, ``leaf_path`` (empty for a field) and ``text``.
+    Besides the columns given as for :func:`parse_events`, a row has ``field_name``, ``found_text``,
+    and for a text in a payload ``entity_index``, ``schema_key``, ``steps`` and ``leaf_path``.
     """
-    json_leaves = [
-        f"flatten(transform({column}, entity -> coalesce({documents.leaves('entity')}, array())))"
-        for column in _ENTITY_COLUMNS.values()
-    ]
-    names = (f"'{field.name}'" if field.type is FieldType.STRING else "NULL" for field in FIELDS)
-    sources = [
-        "NULL, NULL, fields",
-        *(f"'{name}', {name}.leaf_path, {name}.leaf_text" for name in JSON_FIELDS),
-    ]
+    found = f"concat({search.in_plain_fields()}, {search.in_payloads()})"
+    field_name = f"{fields.name_at('field_position')} AS field_name"
     return (
-        well_formed_events(lines, "line_id", "fields", *_ENTITY_COLUMNS.values())
-        .selectExpr("line_id", "fields", *map("{} AS {}".format, json_leaves, JSON_FIELDS))
-        .selectExpr("line_id", f"stack({len(sources)}, {', '.join(sources)}) AS (json, paths, texts)")
-        .selectExpr("*", "posexplode_outer(texts) AS (place, text)")
-        .where("text <> ''")
-        .selectExpr(
-            "line_id",
-            f"coalesce(json, get(array({', '.join(names)}), place)) AS field_name",
-            "coalesce(get(paths, place), '') AS leaf_path",
-            "text",
-        )
-        .where("field_name IS NOT NULL")
+        well_formed_events(lines, *columns, **derived, sightings=found)
+        .selectExpr(*columns, *derived, "inline(sightings)")
+        .selectExpr("* EXCEPT (field_position)", field_name)
     )

@@ -73,9 +73,9 @@ def distances(
         for hops in islice(count(1), max_hops):
             if frontier.isEmpty():
                 break
-            touched = edges.join(frontier, "node").selectExpr(*group, "neighbour AS node").distinct()
+            touched = edges.join(frontier, "node").selectExpr(*group, "neighbour AS node")
             # Without directions, a neighbour that was reached before is in the last two layers.
-            fresh = touched.join(frontier.unionByName(behind), keys, "left_anti")
+            fresh = touched.distinct().join(frontier.unionByName(behind), keys, "left_anti")
             behind, frontier = frontier, stored(fresh, f"{folder}/reached/hops={hops}")
         schema = f"{frontier.schema.toDDL()}, hops int"
         return checkpoint(spark.read.schema(schema).parquet(f"{folder}/reached"))

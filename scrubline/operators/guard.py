@@ -1,6 +1,17 @@
 """The proportion guard, which stops a careless criterion from emptying an archive."""
 
-from scrubline.errors import GuardViolationError
+import math
+import re
+
+from scrubline.errors import BadArgumentsError, GuardViolationError
+from scrubline.functions.fields import DOUBLE_FORM
+
+
+def parse_maximum(text: str) -> float:
+    """A maximum proportion as somebody typed it, which has to be a finite decimal number."""
+    if not re.fullmatch(DOUBLE_FORM, text) or math.isinf(float(text)):
+        raise BadArgumentsError(f"the maximum proportion is not a number: {text!r}")
+    return float(text)
 
 
 def proportion(matching_lines: int, total_lines: int) -> float | None:

@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from scrubline.operators import bloom
+from scrubline.operators.sieve import Sieve
 from scrubline.session import max_broadcast_bytes, prepare_session
-from scrubline.sources.scratch import checkpoint
+from scrubline.sources.scratch import measured
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_COLUMN = 16
 
-# Bounds the broadcast Bloom filter at about 128 MB. With more keys it only lets more rows through.
-_MAX_BLOOM_BLOCKS = 1 << 22
-
 
 def _row_bytes(schema: StructType) -> str:
     terms = [f"{_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(schema)}L"]
@@ -29,64 +26,61 @@ def _row_bytes(schema: StructType) -> str:
 
 
 class Lookup:
-    """The right side of an equi-join, computed once and measured.
+    """The right side of an equi-join, computed once and measured on the way.
 
     Within the session's broadcast limit it is broadcast. Beyond the limit both sides are shuffled,
-    after a Bloom filter of bounded size has set aside the rows that cannot have a partner. Being
-    a plain stored table, it then also lets adaptive execution split the partition of a hot key,
-    which Spark cannot do when the right side is an aggregate that is already partitioned.
+    after a sieve has set aside the rows that cannot have a partner. Being a plain stored table, it
+    then also lets adaptive execution split the partition of a hot key, which Spark cannot do when
+    the right side is an aggregate that is already partitioned.
 
-    ``summaries`` are further aggregate expressions to compute while measuring.
+    The keys must have the same types on both sides. ``summaries`` are further aggregate
+    expressions to compute while measuring; their values are in ``summary``.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], summaries: Sequence[str] = ()):
         spark = prepare_session(rows.sparkSession)
         self.keys = list(keys)
-        self.rows = checkpoint(rows)
-        measures = ("count(*)", f"coalesce(sum({_row_bytes(rows.schema)}), 0)", *summaries)
-        self.count, size, *self.summary = self.rows.selectExpr(*measures).collect()[0]
+        total_bytes = f"coalesce(sum({_row_bytes(rows.schema)}), 0)"
+        self.rows, measures = measured(rows, "count(*)", total_bytes, *summaries)
+        self.count, size, *self.summary = measures
         self.is_small = size <= max_broadcast_bytes(spark)
 
     def hinted(self, rows: DataFrame) -> DataFrame:
-        """``rows``, which must be no larger than this table, with the join strategy for its size."""
+        """``rows``, which must be no larger than this table, with the join strategy for it."""
         return F.broadcast(rows) if self.is_small else rows.hint("merge")
 
     def join(self, left: DataFrame, how: str = "inner") -> DataFrame:
         """``left`` joined to this table on the keys."""
-        if how in ("inner", "left_semi"):
+        if how in ("inner", "left_semi") and not self.is_small:
             left = self.candidates(left)
         return left.join(self.hinted(self.rows), self.keys, how)
 
-    def candidates(self, left: DataFrame, also: str = "false") -> DataFrame:
-        """The rows of ``left`` that may have a partner, and those that meet the ``also`` condition."""
-        if self.is_small:
-            return left
-        return self._sieved(left).where(f"is_candidate OR {also}").drop("is_candidate")
+    def candidates(self, left: DataFrame) -> DataFrame:
+        """The rows of ``left`` that may have a partner, found without a shuffle."""
+        return self._sieve.passed(left, self.keys)
 
-    def flag(self, left: DataFrame, name: str) -> DataFrame:
-        """``left`` with a boolean that says whether its key is in this table, whose keys are unique.
+    def annotate(self, left: DataFrame, flag: str) -> DataFrame:
+        """A left join that also adds the boolean ``flag``: whether a row has a partner.
 
         Meant for a wide ``left`` that is cheap to read: when this table is large, ``left`` is read
         twice so that only the candidates have to be shuffled.
         """
-        present = self.hinted(self.rows.selectExpr(*self.keys, f"true AS {name}"))
-        flagged = self.candidates(left).join(present, self.keys, "left").fillna({name: False})
+        partners = self.hinted(self.rows.selectExpr("*", f"true AS {flag}"))
         if self.is_small:
-            return flagged
-        cleared = self._sieved(left).where("NOT is_candidate")
-        return flagged.unionByName(cleared.withColumnRenamed("is_candidate", name))
-
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        blocks = min(self.count // bloom.KEYS_PER_BLOCK + 1, _MAX_BLOOM_BLOCKS)
-        hashed = rows.withColumn("bloom_hash", F.xxhash64(*self.keys))
-        return hashed.selectExpr("*", f"{bloom.block_of('bloom_hash', blocks)} AS bloom_block")
+            joined = left.join(partners, self.keys, "left")
+        else:
+            joined = self.candidates(left).join(partners, self.keys, "left")
+            alone = self._sieve.stopped(left, self.keys)
+            joined = joined.unionByName(alone, allowMissingColumns=True)
+        return joined.selectExpr(f"* EXCEPT ({flag})", f"{flag} IS NOT NULL AS {flag}")
+
+    def unpartnered(self, left: DataFrame) -> DataFrame:
+        """An anti join for a wide ``left`` that is cheap to read, as for :meth:`annotate`."""
+        if self.is_small:
+            return self.join(left, "left_anti")
+        alone = self._sieve.stopped(left, self.keys)
+        return self.join(self.candidates(left), "left_anti").unionByName(alone)
 
     @cached_property
-    def _bloom_filter(self) -> DataFrame:
-        word = F.expr(f"bit_or({bloom.mask_of('bloom_hash')}) AS bloom_word")
-        return checkpoint(self._with_block(self.rows).groupBy("bloom_block").agg(word))
-
-    def _sieved(self, left: DataFrame) -> DataFrame:
-        probed = self._with_block(left).join(F.broadcast(self._bloom_filter), "bloom_block", "left")
-        is_candidate = bloom.might_hold("bloom_word", "bloom_hash")
-        return probed.selectExpr(*left.columns, f"{is_candidate} AS is_candidate")
+    def _sieve(self) -> Sieve:
+        return Sieve(self.rows.select(*self.keys), self.count)

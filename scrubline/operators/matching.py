@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.operators.criteria import distinct_rules
-from scrubline.operators.events import matchable_column, parse_events
+from scrubline.operators.events import parse_events, well_formed_events
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.predicate import RulePredicate
 from scrubline.operators.rule_index import RuleIndex
-from scrubline.sources.scratch import checkpoint
+
+# A line's verdict depends on its text alone. The cheap hash finds a text, the digest confirms it.
+_LINE_HASH = "xxhash64(raw_line)"
+_LINE_DIGEST = "sha2(raw_line, 256)"
 
 
 class Matcher:
@@ -28,38 +31,42 @@ class Matcher:
         """``lines`` with the boolean ``matched``: for jobs that pass whole lines on."""
         if self._predicate:
             return lines.selectExpr("*", f"{self._predicate.matches_line('raw_line')} AS matched")
-        # The verdict depends on the text alone, so a digest can stand for all copies of a line.
-        keyed = lines.withColumn("line_digest", F.unhex(F.sha2("raw_line", 256)))
-        matching = Lookup(
-            self._index.hits(keyed, "line_digest").select("line_digest").distinct(), ["line_digest"]
+        matching = (
+            self._index.hits(lines, line_hash=_LINE_HASH, digest=_LINE_DIGEST)
+            .groupBy("line_hash")
+            .agg(F.expr("concat_ws(' ', collect_set(digest)) AS digests"))
+        )
+        hashed = lines.selectExpr("*", f"{_LINE_HASH} AS line_hash")
+        return (
+            Lookup(matching, ["line_hash"])
+            .annotate(hashed, "found")
+            .selectExpr(*lines.columns, f"found AND contains(digests, {_LINE_DIGEST}) AS matched")
         )
-        return matching.flag(keyed, "matched").drop("line_digest")
+
+    def matching(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """The unique ``line_id``, and line or event ``columns``, of each matching line."""
+        columns = ("line_id", *columns)
+        if self._predicate:
+            return well_formed_events(self.flag(lines).where("matched"), *columns)
+        return self._index.hits(lines, *columns).select(*columns).distinct()
 
     def judge(self, lines: DataFrame, *columns: str) -> DataFrame:
-        """A narrow row per line, from one pass: for reports over lines with a unique ``line_id``.
+        """A narrow row for every line: for reports over lines with a unique ``line_id``.
 
         It has ``line_id``, the given line and event ``columns``, and the booleans ``well_formed``,
         ``pojo_hit``, ``json_hit`` and ``matched``.
         """
         columns = ("line_id", *columns, "well_formed")
         if self._predicate:
-            events = parse_events(lines, [*columns, *map(matchable_column, self._predicate.fields)])
-            judged = events.selectExpr(
-                *columns,
-                f"{self._predicate.pojo_hit(matchable_column)} AS pojo_hit",
-                f"{self._predicate.json_hit(matchable_column)} AS json_hit",
-            )
+            pojo_hit, json_hit = self._predicate.pojo_hit(), self._predicate.json_hit()
+            judged = parse_events(lines, *columns, pojo_hit=pojo_hit, json_hit=json_hit)
         else:
-            judged = self._index.hit_kinds(lines, *columns)
-        return judged.selectExpr("*", "pojo_hit OR json_hit AS matched")
-
-
-def on_retained_lines(findings: DataFrame, lines: DataFrame, criteria: DataFrame) -> DataFrame:
-    """The findings whose ``line_id`` belongs to a line that no criterion hits.
-
-    Only the lines with a finding are parsed for this.
-    """
-    findings = checkpoint(findings)
-    concerned = Lookup(findings.select("line_id").distinct(), ["line_id"]).join(lines, "left_semi")
-    matching = RuleIndex(distinct_rules(criteria)).hits(concerned, "line_id")
-    return findings.join(matching, "line_id", "left_anti")
+            kinds = (F.expr(f"bool_or(kind = '{kind}') AS {kind}_hit") for kind in ("pojo", "json"))
+            hit = self._index.hits(lines, "line_id").groupBy("line_id").agg(*kinds)
+            judged = Lookup(hit, ["line_id"]).join(parse_events(lines, *columns), "left")
+        return judged.selectExpr(
+            *columns,
+            "pojo_hit IS TRUE AS pojo_hit",
+            "json_hit IS TRUE AS json_hit",
+            "(pojo_hit OR json_hit) IS TRUE AS matched",
+        )

@@ -16,7 +16,7 @@ from scrubline.sources.scratch import checkpoint
 def _sliced(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
-    """``rows`` with ``slice``, the ``place`` in its group's slice, and the ``weight_before`` that."""
+    """``rows`` with ``slice``, the ``place`` in the group's slice, and the ``weight_before``."""
     sliced = checkpoint(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)

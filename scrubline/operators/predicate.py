@@ -1,119 +1,63 @@
 """Matching a short criteria list with a row predicate: no join, no shuffle."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, Row
 
-from scrubline.functions import documents, fields, paths, schema_keys
-from scrubline.functions.sql import any_of, is_in, let, literal
-from scrubline.layout import FIELD_BY_NAME, FIELDS, Field, FieldType
-from scrubline.operators.criteria import RULE_COLUMNS, with_reachable_target
-from scrubline.operators.events import matchable
+from scrubline.functions import fields, schema_keys, sightings
+from scrubline.functions.sql import is_in, let, literal
+from scrubline.layout import fields_named
+from scrubline.operators.criteria import with_steps
 from scrubline.session import max_inline_criteria
 
-# Each target is a test that lines have to go through; beyond this many a join is faster.
-_MAX_TARGETS = 64
+_RULE_MEMBERS = ("field_name", "steps", "schema_criterion", "match_value")
 
-# Fields from this position on are found sooner from the end of the line.
-_TAIL_POSITION = 115
-
-# Gives the expression for what criteria see of a field.
-FieldReader = Callable[[Field], str]
-
-
-def _grouped(rules: Iterable[Row], column: str) -> dict[str, list[Row]]:
-    groups = defaultdict(list)
-    for rule in rules:
-        groups[rule[column]].append(rule)
-    return groups
-
-
-def _is_sought(text: str, rules: Iterable[Row]) -> str:
-    return f"coalesce({is_in(text, (rule.match_value for rule in rules))}, false)"
-
-
-def _path_test(path: str, rules: list[Row]) -> str:
-    """Whether ``entity`` has at ``path`` a string that is sought under its ``declared`` schema."""
-    under_its_version = any_of(
-        f"{_is_sought('text', same_schema)} AND {schema_keys.is_accepted_by('declared', criterion)}"
-        for criterion, same_schema in _grouped(rules, "schema_criterion").items()
-    )
-    text = let("node", paths.node_at("entity", literal(path)), documents.string_of("node"))
-    return let("text", text, under_its_version)
-
-
-def _entity_test(rules: list[Row]) -> str:
-    """Whether a rule hits ``entity``. Only the paths for its own schema family are followed."""
-    families = []
-    for family, same_family in _grouped(rules, "family").items():
-        by_path = _grouped(same_family, "json_path")
-        at_some_path = any_of(_path_test(path, by_path[path]) for path in by_path)
-        families.append(f"startswith(declared, {literal(family + '/')}) AND {at_some_path}")
-    return let("declared", schema_keys.declared_schema("entity"), any_of(families))
-
-
-def _may_hold_value(json_text: str, rules: list[Row]) -> str:
-    """Whether JSON is worth parsing: without escapes, each of its strings stands between quotes."""
-    between_quotes = f"""exists(split({json_text}, '"'), piece -> {_is_sought("piece", rules)})"""
-    return f"(contains({json_text}, '\\\\') OR {between_quotes})"
+_IS_HIT = f"""rule.match_value = seen.found_text
+    AND rule.steps = seen.steps
+    AND rule.field_name = {fields.name_at("seen.field_position")}
+    AND (rule.steps = '' OR {schema_keys.accepts("rule.schema_criterion", "seen.schema_key")})"""
 
 
 class RulePredicate:
-    """Rules grouped into one value set per target, as boolean SQL expressions that are never null."""
+    """Rules written into boolean SQL expressions, which are never null."""
 
-    def __init__(self, rules: Iterable[Row]):
-        by_name = _grouped(rules, "field_name")
-        self._rules = {FIELD_BY_NAME[name]: by_name[name] for name in by_name}
-        self.fields = list(self._rules)
+    def __init__(self, rules: Sequence[Row]):
+        self.fields = fields_named(rule.field_name for rule in rules)
+        self._cues = {rule.cue for rule in rules}
+        self._search = sightings.Search(
+            self.fields, lambda text: is_in(sightings.cue_of(text), self._cues), self._has_cue
+        )
+        members = ", ".join(f"{name}: string" for name in _RULE_MEMBERS)
+        as_json = json.dumps([rule.asDict() for rule in sorted(set(rules))])
+        self._rules = f"from_json({literal(as_json)}, 'array<struct<{members}>>')"
 
     @classmethod
     def if_short(cls, criteria: DataFrame) -> Self | None:
         """The predicate for a list of valid criteria, or None if the list is too long for one."""
         limit = max_inline_criteria(criteria.sparkSession)
-        family = f"{schema_keys.family('schema_criterion')} AS family"
-        rules = with_reachable_target(criteria).selectExpr(*RULE_COLUMNS, family).take(limit + 1)
-        targets = {(rule.field_name, rule.schema_criterion, rule.json_path) for rule in rules}
-        return cls(sorted(rules)) if len(rules) <= limit and len(targets) <= _MAX_TARGETS else None
+        cue = f"{sightings.cue_of('match_value')} AS cue"
+        reachable = with_steps(criteria).where("steps IS NOT NULL")
+        rules = reachable.selectExpr(*_RULE_MEMBERS, cue).take(limit + 1)
+        return cls(rules) if len(rules) <= limit else None
 
-    def pojo_hit(self, read: FieldReader) -> str:
-        """Whether a rule of kind pojo hits a well-formed event."""
-        return any_of(
-            _is_sought(read(field), rules)
-            for field, rules in self._rules.items()
-            if field.type is not FieldType.JSON
-        )
-
-    def json_hit(self, read: FieldReader) -> str:
-        """Whether a rule of kind json hits a well-formed event."""
-        return any_of(
-            f"coalesce(exists({read(field)}, entity -> {_entity_test(rules)}), false)"
-            for field, rules in self._rules.items()
-            if field.type is FieldType.JSON
-        )
+    def pojo_hit(self) -> str:
+        """Whether a rule of kind pojo hits the split line ``fields``, if that is well-formed."""
+        return self._hits_any(self._search.in_plain_fields())
 
-    def hit(self, read: FieldReader) -> str:
-        """Whether any rule hits a well-formed event."""
-        return f"({self.pojo_hit(read)} OR {self.json_hit(read)})"
+    def json_hit(self) -> str:
+        """Whether a rule of kind json hits the split line ``fields``, if that is well-formed."""
+        return self._hits_any(self._search.in_payloads())
 
     def matches_line(self, line: str) -> str:
-        """Whether a raw line matches.
-
-        Only the fields that the rules name are cut out, only JSON that may hold a sought value is
-        parsed, and only the few lines that are hit go through the check for being well-formed.
-        """
+        """Whether a raw line matches. Each test is dearer, and sees fewer lines, than the last."""
+        has_cue = self._has_cue(sightings.cue_text(line, self.fields))
+        matches = f"({self.pojo_hit()} OR {self.json_hit()}) AND {fields.all_fit()}"
+        return f"IF({has_cue} IS FALSE, false, {let('fields', fields.split_line(line), matches)})"
 
-        def read(field: Field) -> str:
-            text = fields.raw_text("head", field.name)
-            if field.position >= _TAIL_POSITION:
-                tail = f"substring_index({line}, '\\t', {field.position - len(FIELDS)})"
-                text = f"substring_index({tail}, '\\t', 1)"
-            seen = matchable(field, "text")
-            if field.type is FieldType.JSON:
-                seen = f"IF({_may_hold_value('text', self._rules[field])}, {seen}, NULL)"
-            return let("text", text, seen)
+    def _has_cue(self, text: str) -> str:
+        return f"exists({sightings.cues(text)}, cue -> {is_in('cue', self._cues)})"
 
-        last = max((f.position for f in self.fields if f.position < _TAIL_POSITION), default=0)
-        hit = let("head", fields.split_line(line, last + 2), self.hit(read))
-        return f"CASE WHEN {hit} THEN {fields.is_well_formed(line)} ELSE false END"
+    def _hits_any(self, found: str) -> str:
+        return f"(exists({found}, seen -> exists({self._rules}, rule -> {_IS_HIT})) IS TRUE)"

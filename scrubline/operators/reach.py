@@ -24,10 +24,10 @@ def count_reached(
     far_reaching = items.groupBy("rule_id").count().where(f"count > {many_items}")
     heavy = Lookup(popular.join(far_reaching, "rule_id").select("rule_id"), ["rule_id"])
     if not heavy.count:
-        reached = Lookup(filings, ["rule_id"]).join(items)
-        return reached.groupBy("request_id", "measure").agg(F.countDistinct("item").alias("reached"))
+        reached = Lookup(filings, ["rule_id"]).join(items).groupBy("request_id", "measure")
+        return reached.agg(F.countDistinct("item").alias("reached"))
 
-    filings = heavy.flag(filings, "is_heavy")
+    filings = heavy.annotate(filings, "is_heavy")
     halves = ", ".join(f"bit_xor(xxhash64({half}, rule_id))" for half in (1, 2))
     crowd = F.expr(f"concat_ws(':', {halves}) AS crowd")
     crowds = Lookup(filings.where("is_heavy").groupBy("request_id").agg(crowd), ["request_id"])

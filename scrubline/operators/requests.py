@@ -31,4 +31,4 @@ def verified_requests(changes: DataFrame, *columns: str) -> DataFrame:
 def with_revoked(criteria: DataFrame, changes: DataFrame) -> DataFrame:
     """``criteria`` with the boolean ``revoked``; those without a known request stand."""
     revoked = current_changes(changes).where(F.col("request_status").isin(*REVOKED))
-    return Lookup(revoked.select("request_id"), ["request_id"]).flag(criteria, "revoked")
+    return Lookup(revoked.select("request_id"), ["request_id"]).annotate(criteria, "revoked")

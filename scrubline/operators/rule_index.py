@@ -1,115 +1,91 @@
-"""Matching criteria lists of any length with an equi-join.
+"""Matching criteria lists of any length with equi-joins.
 
-Each line is unnested into *probes*: the text of each field that some rule names, and the string at
-each path that some rule names for an entity's schema family. The probes are joined to the rules
-on target and value, so the work per line does not depend on how many values are sought.
+The cues of each line are sieved by those of the sought values, without a shuffle. Only a line with
+a cue that passes is parsed, and only the narrow rows of its sightings are joined to the rules. So
+the work per line does not depend on the length of the list, and no line is shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from scrubline.functions import documents, paths, schema_keys
-from scrubline.functions.sql import has_form, once, struct
-from scrubline.layout import FIELD_BY_NAME, Field, FieldType
-from scrubline.operators.criteria import with_reachable_target
-from scrubline.operators.events import matchable_column, parse_events
+from scrubline.functions import schema_keys, sightings
+from scrubline.functions.sql import once
+from scrubline.layout import Field, fields_named
+from scrubline.operators.criteria import with_steps
+from scrubline.operators.events import sighting_rows
 from scrubline.operators.lookup import Lookup
+from scrubline.operators.sieve import Sieve
 
-_PROBE_KEYS = ("field_name", "family", "json_path", "probe_value")
-
-_IS_HIT = f"""(kind = 'pojo' OR kind IS NOT NULL
-    AND {schema_keys.accepts_version("schema_criterion", "schema_key")}
-    AND {has_form("schema_key", schema_keys.KEY_FORM)})"""
-
-
-def _probe(field_name: str, text: str = "NULL", entities: str = "NULL") -> str:
-    return struct(
-        field_name=f"'{field_name}'",
-        field_text=f"CAST({text} AS STRING)",
-        entities=f"CAST({entities} AS array<variant>)",
-    )
-
-
-def _field_probe(field: Field) -> str:
-    if field.type is FieldType.JSON:
-        return _probe(field.name, entities=matchable_column(field))
-    return _probe(field.name, text=matchable_column(field))
+_IS_HIT = f"kind = 'pojo' OR {schema_keys.accepts('schema_criterion', 'schema_key')} IS TRUE"
 
 
 class RuleIndex:
     """Rules prepared for joining to event lines.
 
-    ``rules`` has the rule columns and any others, which come back with each hit. ``fold``, if
-    given, is applied to both the sought and the found text before they are compared.
+    ``rules`` has the rule columns and any others, which come back with each hit; the attribute of
+    that name is a stored copy. ``fold`` turns the expression for a sought or found text into what
+    is compared. The values of rules that cannot hit are not looked for, unless the rule meets the
+    condition ``also_sought``.
+
+    In all methods, ``columns`` and ``derived`` choose what is kept of a line, as for
+    ``parse_events``.
     """
 
-    def __init__(self, rules: DataFrame, fold: Callable[[Column], Column] = lambda text: text):
+    def __init__(
+        self,
+        rules: DataFrame,
+        fold: Callable[[str], str] = lambda text: text,
+        also_sought: str = "false",
+    ):
         self._fold = fold
-        self._rule_columns = rules.columns
-        keyed = with_reachable_target(rules).withColumns(
-            {
-                "family": F.expr(schema_keys.family("schema_criterion")),
-                "probe_value": fold(F.col("match_value")),
-            }
-        )
-        summaries = ["collect_set(field_name)", paths.most_used("nullif(json_path, '')")]
-        self._rules = Lookup(keyed, _PROBE_KEYS, summaries)
-        field_names, self._common_paths = self._rules.summary
-        self.fields = [FIELD_BY_NAME[name] for name in sorted(field_names)]
-
-    def hits(self, lines: DataFrame, *columns: str) -> DataFrame:
+        keyed = with_steps(rules).selectExpr("*", f"{fold('match_value')} AS text_key")
+        named_fields = "collect_set(IF(steps IS NULL, NULL, field_name))"
+        self._rules = Lookup(keyed, ["field_name", "steps", "text_key"], [named_fields])
+        self.rules = self._rules.rows.selectExpr(*rules.columns)
+        self.fields = fields_named(*self._rules.summary)
+
+        sought = self._rules.rows.where(f"steps IS NOT NULL OR {also_sought}")
+        cues = sought.selectExpr(f"{fold(sightings.cue_of('match_value'))} AS cue")
+        # A null cue stands for all texts of its line, and has to pass.
+        cues = cues.union(rules.sparkSession.sql("SELECT NULL"))
+        self._sieve = Sieve(cues, self._rules.count + 1)
+
+    def hits(self, lines: DataFrame, *columns: str, **derived: str) -> DataFrame:
         """One row per rule and field, or rule and entity, that it hits.
 
-        It has the given line and event ``columns``, the rule's columns, ``found_text``, and for
-        kind json the ``entity_index`` and ``schema_key`` of the entity.
+        It has the rule's columns and those of the sighting, such as ``found_text`` and, for kind
+        json, ``entity_index`` and ``schema_key``.
         """
-        joined = self._rules.join(self._probes(lines, columns)).where(_IS_HIT)
-        found = ("found_text", "entity_index", "schema_key")
-        return joined.selectExpr(*columns, *self._rule_columns, *found)
-
-    def hit_kinds(self, lines: DataFrame, *columns: str) -> DataFrame:
-        """One row per line with ``pojo_hit``, ``json_hit`` and ``columns``, which has ``line_id``."""
-        is_anchor = "field_name = ''"
-        probes = self._rules.candidates(self._probes(lines, columns, "line_id"), also=is_anchor)
-        joined = self._rules.join(probes, "left").where(f"{is_anchor} OR {_IS_HIT}")
-        return joined.groupBy(*columns).agg(
-            F.expr("bool_or(kind <=> 'pojo') AS pojo_hit"),
-            F.expr("bool_or(kind <=> 'json') AS json_hit"),
+        return self.meet(self.sightings(lines, self.fields, *columns, **derived)).where("is_hit")
+
+    def sightings(
+        self, lines: DataFrame, searched: Collection[Field], *columns: str, **derived: str
+    ) -> DataFrame:
+        """Every sighting of a sought value in the searched fields, and some of other texts."""
+        search = sightings.Search(
+            searched,
+            is_sought=lambda text: f"({sightings.cue_of(text)} = cue) IS NOT FALSE",
+            may_hold=lambda json: f"contains({json}, cue)",
         )
+        return sighting_rows(self._cued(lines, searched), search, *columns, **derived)
 
-    def _probes(self, lines: DataFrame, columns: Sequence[str], anchor: str = "NULL") -> DataFrame:
-        """The probes of the lines.
+    def meet(self, found: DataFrame) -> DataFrame:
+        """Sightings with the rules for their very text and place, whatever the schema.
 
-        ``anchor`` is the text of one more probe, without a field name, that meets no rule. It
-        keeps lines without hits in an outer join, and spreads them evenly if it is unique.
+        ``is_hit`` says whether the rule also accepts the schema, or needs none.
         """
-        events = parse_events(lines, [*columns, *map(matchable_column, self.fields)])
-        by_field = ", ".join([_probe("", text=anchor), *map(_field_probe, self.fields)])
-        entity_paths = (
-            self._rules.rows.where("kind = 'json'")
-            .select("field_name", "family", "json_path")
-            .distinct()
-        )
-        node = paths.node_at("entity", "json_path", self._common_paths)
-        found = (
-            events.selectExpr(*columns, f"inline(array({by_field}))")
-            .where("field_text IS NOT NULL OR size(entities) > 0")
-            .selectExpr("*", "posexplode_outer(entities) AS (entity_index, entity)")
-            .selectExpr("*", f"{schema_keys.declared_schema('entity')} AS schema_key")
-            .selectExpr("*", f"coalesce({schema_keys.family('schema_key')}, '') AS family")
-            .join(self._rules.hinted(entity_paths), ["field_name", "family"], "left")
-            .selectExpr("*", f"{node} AS node")
-            .selectExpr(
-                *columns,
-                "field_name",
-                "family",
-                "coalesce(json_path, '') AS json_path",
-                "entity_index",
-                "schema_key",
-                once(f"coalesce(field_text, {documents.string_of('node')})", "found_text"),
-            )
-            .where("found_text IS NOT NULL")
-        )
-        return found.withColumn("probe_value", self._fold(F.col("found_text")))
+        met = self._rules.join(found.selectExpr("*", f"{self._fold('found_text')} AS text_key"))
+        return met.selectExpr("*", f"{_IS_HIT} AS is_hit")
+
+    def _cued(self, lines: DataFrame, searched: Collection[Field]) -> DataFrame:
+        """A copy of each line for each different ``cue`` of it that passes the sieve."""
+        if not self._sieve.is_fine:
+            return lines.selectExpr("*", "string(NULL) AS cue")
+        cues = sightings.cues("cue_text")
+        cued = lines.selectExpr("*", f"{sightings.cue_text('raw_line', searched)} AS cue_text")
+        cued = cued.selectExpr("*", f"posexplode_outer({cues}) AS (cue_number, cue)")
+        passed = self._sieve.passed(cued, [self._fold("cue")])
+        # As a plain filter, this test would be pushed below the sieve and run for every cue.
+        is_first = once(f"cue IS NULL OR array_position({cues}, cue) = cue_number + 1", "is_first")
+        return passed.selectExpr(*lines.columns, "cue", is_first).where("is_first")

@@ -1,9 +1,9 @@
 """Finding any number of needles inside texts with equi-joins, when each needle holds an anchor.
 
-An occurrence of a mail address has its ``@`` on an ``@`` of the text. The few characters before each
-anchor of a text select the lengths of the needles that could stand there; the pieces of just those
-lengths are cut out and looked up. Needles that look alike share their lengths, so the work per
-anchor does not grow with the number of needles.
+An occurrence of a mail address has its ``@`` on an ``@`` of the text. The few characters before
+each anchor of a text select the lengths of the needles that could stand there; the pieces of just
+those lengths are cut out and looked up. Needles that look alike share their lengths, so the work
+per anchor does not grow with the number of needles.
 """
 
 import re
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from scrubline.functions.sql import literal
 from scrubline.operators.lookup import Lookup
 
-_CUE_LENGTH = 8
+_LEAD_LENGTH = 8
 
 
 def _after_each(text: str, anchors: Sequence[str], patterns: Sequence[str], length: int) -> str:
@@ -37,24 +37,24 @@ def find_needles(texts: DataFrame, needles: DataFrame, anchors: Sequence[str]) -
     sought = Lookup(needles, ["anchor", "needle"])
     layouts = sought.rows.selectExpr("*", "substring_index(needle, anchor, 1) AS head").selectExpr(
         "anchor",
-        f"right(head, {_CUE_LENGTH}) AS cue",
+        f"right(head, {_LEAD_LENGTH}) AS lead",
         "length(head) AS head_length",
         "length(needle) - length(head) - length(anchor) AS tail_length",
     )
-    extents = ["collect_set(length(cue))", "max(head_length)", "max(tail_length)"]
-    layouts = Lookup(layouts.distinct(), ["anchor", "cue"], extents)
-    cue_lengths, longest_head, longest_tail = layouts.summary
+    extents = ["collect_set(length(lead))", "max(head_length)", "max(tail_length)"]
+    layouts = Lookup(layouts.distinct(), ["anchor", "lead"], extents)
+    lead_lengths, longest_head, longest_tail = layouts.summary
 
     mirrored = [anchor[::-1] for anchor in anchors]
     before = _after_each("reverse(text)", anchors, mirrored, longest_head or 0)
     after = _after_each("text", anchors, anchors, longest_tail or 0)
-    cues = ", ".join(f"right(before, {length})" for length in cue_lengths or [0])
+    leads = ", ".join(f"right(before, {length})" for length in lead_lengths or [0])
     surroundings = (
         texts.selectExpr("*", f"explode(array({', '.join(map(literal, anchors))})) AS anchor")
         .where("contains(text, anchor)")
         .selectExpr(*carried, "anchor", f"inline(arrays_zip(reverse({before}), {after})) AS (b, a)")
         .selectExpr(*carried, "anchor", "reverse(b) AS before", "a AS after")
-        .selectExpr("*", f"explode(array_distinct(array({cues}))) AS cue")
+        .selectExpr("*", f"explode(array_distinct(array({leads}))) AS lead")
     )
     pieces = (
         layouts.join(surroundings)

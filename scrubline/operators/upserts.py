@@ -1,9 +1,9 @@
-"""Keyed changes to a partitioned table. Each reads and writes only the partitions it touches.
+"""Keyed changes to a partitioned table. Each reads and writes only the ``partitions`` it is given.
 
-The rows passed in are read twice, so they should be stored or cheap to compute.
+Those have to include the partitions of the changed rows. All changes may be repeated after a crash.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,34 +25,39 @@ def with_bucket(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.selectExpr("*", f"{bucket_of(*keys)} AS bucket")
 
 
-def insert_missing(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Append the rows whose key is not stored yet, and return the partitions of all the rows."""
+def insert_missing(
+    table: PartitionedTable, rows: DataFrame, partitions: Collection[str], keys: Sequence[str]
+) -> None:
+    """Append the rows whose key is not stored yet."""
     table.recover()
-    touched = table.partitions_of(rows)
-    if touched:
-        table.append(rows.join(table.read(touched).select(*keys), list(keys), "left_anti"))
-    return touched
+    if partitions:
+        table.append(rows.join(table.read(partitions).select(*keys), list(keys), "left_anti"))
 
 
-def delete_keys(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Delete the stored rows with the keys of ``rows``, which also have the partition column."""
-    table.recover()
-    if touched := table.partitions_of(rows):
-        flagged = Lookup(rows.select(*keys), keys).flag(table.read(touched), "is_deleted")
-        table.replace(touched, flagged.where("NOT is_deleted"))
+def move(
+    selection: Lookup,
+    partitions: Collection[str],
+    source: PartitionedTable,
+    target: PartitionedTable,
+) -> None:
+    """Move the rows with the selected keys. They are copied first, so that a stop loses none."""
+    source.recover()
+    rows = source.read(partitions)
+    insert_missing(target, selection.join(rows, "left_semi"), partitions, selection.keys)
+    source.replace(partitions, selection.unpartnered(rows))
 
 
 def merge(
     table: PartitionedTable,
     rows: DataFrame,
+    partitions: Collection[str],
     combine: Callable[[DataFrame], DataFrame],
     change_id: str | None = None,
 ) -> None:
     """Upsert: ``combine`` reduces the stored and the new rows to what the table is to hold.
 
-    Where ``combine`` adds things up, a ``change_id`` makes it harmless to repeat the merge.
+    Where ``combine`` adds things up, it takes a ``change_id`` to make a repeat harmless.
     """
     table.recover()
-    if touched := table.partitions_of(rows):
-        together = table.read(touched).unionByName(rows.select(*table.schema.names))
-        table.replace(touched, table.clustered(combine(together)), change_id)
+    together = table.read(partitions).unionByName(rows.select(*table.schema.names))
+    table.replace(partitions, table.clustered(combine(together)), change_id)

@@ -1,6 +1,6 @@
 """Reports that plan and audit an erasure. They take DataFrames and change nothing.
 
-``lines`` are event lines with ``raw_line`` and a unique ``line_id``; ``criteria`` are valid criteria
-with a unique ``criterion_id``, as :func:`scrubline.operators.criteria.valid_criteria` gives them.
-Repeated lines and repeated criteria each count.
+``lines`` are event lines with ``raw_line`` and a unique ``line_id``. ``criteria`` have a unique
+``criterion_id`` and come from :func:`scrubline.operators.criteria.valid_criteria`. Repeated lines
+and repeated criteria each count.
 """

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 
 from scrubline.functions import documents
-from scrubline.functions.sql import any_of, literal, once
+from scrubline.functions.sql import any_of, array, literal, once
 from scrubline.session import prepare_session
 
 _ANNOTATIONS = {"$schema", "self", "title", "description"}
@@ -52,8 +52,8 @@ def check_conformance(lines: DataFrame, schemas: Mapping[str, Mapping]) -> DataF
     by_schema = []
     for key, schema in schemas.items():
         faults = _faults({"required": ["data"], "properties": {"data": schema}}, ())
-        found = ", ".join(f"IF({fault}, {literal(message)}, NULL)" for fault, message in faults)
-        by_schema.append(f"WHEN declared_schema = {literal(key)} THEN array_compact(array({found}))")
+        found = array(f"IF({fault}, {literal(message)}, NULL)" for fault, message in faults)
+        by_schema.append(f"WHEN declared_schema = {literal(key)} THEN array_compact({found})")
     messages = f"""
         CASE {" ".join(by_schema)}
             WHEN declared_schema IS NOT NULL THEN array('$.schema must name a published schema')

@@ -71,7 +71,7 @@ def _keyed_entities(lines: DataFrame) -> DataFrame:
 
 
 def version_coverage(lines: DataFrame, criteria: DataFrame) -> DataFrame:
-    """For each schema criterion, the keys of its family in the archive and whether it accepts them."""
+    """Per schema criterion, the archive's keys of its family and whether it accepts them."""
     keys = _keyed_entities(lines).groupBy("family", "schema_key").count()
     pairs = Lookup(keys, ["family"]).join(_json_targets(criteria, "schema_criterion"))
     accepted = schema_keys.accepts_version("schema_criterion", "schema_key")

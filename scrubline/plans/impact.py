@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from scrubline.operators.criteria import (
     RULE_COLUMNS,
+    count_by_validity,
     distinct_rules,
-    parse_criteria,
     valid_criteria,
     with_rule_id,
 )
@@ -17,11 +17,7 @@ from scrubline.operators.rule_index import RuleIndex
 
 def _per_list(lines: DataFrame, list_lines: DataFrame) -> DataFrame:
     """The criteria counts and ``matching_lines`` of all lists, from one pass over the lines."""
-    lists = (
-        parse_criteria(list_lines)
-        .groupBy("list_name")
-        .agg(F.count("kind").alias("valid_criteria"), F.count("error_kind").alias("invalid_criteria"))
-    )
+    lists = count_by_validity(list_lines, "list_name")
     rules = valid_criteria(list_lines).select("list_name", *RULE_COLUMNS).distinct()
     hits = RuleIndex(rules).hits(lines, "line_id")
     matches = hits.groupBy("list_name").agg(F.countDistinct("line_id").alias("matching_lines"))

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from scrubline.functions import documents, fields, schema_keys
 from scrubline.functions.sql import let, struct
-from scrubline.layout import COMPARABLE_FIELDS, FIELDS, NORMALISED_TYPES, FieldType
+from scrubline.layout import COMPARABLE_TYPES, FIELDS, FieldType, positions_of
 from scrubline.operators.events import entity_rows, json_field_rows, well_formed_events
 from scrubline.session import prepare_session
-
-_FIELD_NAMES = f"array{tuple(field.name for field in FIELDS)}"
+from scrubline.sources.literals import literal_rows
 
 
 def run_inventory(lines: DataFrame) -> DataFrame:
-    """Per ``run_id`` the number of lines, blank lines and different lines, and their UTF-8 sizes."""
+    """Per ``run_id`` the number of all, blank and different lines, and their UTF-8 sizes."""
     measured = lines.selectExpr(
         "run_id", "octet_length(raw_line) AS bytes", "unhex(sha2(raw_line, 256)) AS line_digest"
     )
@@ -28,8 +27,8 @@ def run_inventory(lines: DataFrame) -> DataFrame:
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Per line its width and, at full width, how many fields do not fit and which comes first."""
-    scalars = fields.scalar_misfit_positions("fields")
-    json = fields.misfit_positions("fields", FieldType.JSON)
+    scalars = fields.scalar_misfit_positions()
+    json = fields.misfit_positions(FieldType.JSON)
     verdict = struct(
         field_count="size(fields)",
         misfits=f"IF(size(fields) = {len(FIELDS)}, concat({scalars}, {json}), NULL)",
@@ -41,7 +40,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         "line_id",
         "field_count",
         "array_size(misfits) AS bad_fields",
-        f"get({_FIELD_NAMES}, array_min(misfits)) AS first_bad_field",
+        f"{fields.name_at('array_min(misfits)')} AS first_bad_field",
         "array_size(misfits) <=> 0 AS well_formed",
     )
 
@@ -65,19 +64,20 @@ def list_entities(lines: DataFrame) -> DataFrame:
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Per field that a plain criterion can hit: how often it is filled, and with what."""
-    marks = f"array{tuple(field.type.value for field in FIELDS)}"
+    comparable = [field for field in FIELDS if field.type in COMPARABLE_TYPES]
     by_type = " ".join(
-        f"WHEN '{field_type.value}' THEN {fields.compared_text(field_type, 'text')}"
-        for field_type in (FieldType.STRING, *NORMALISED_TYPES)
+        f"WHEN field_position IN {positions_of(kind)} THEN {fields.compared_text(kind, 'text')}"
+        for kind in COMPARABLE_TYPES
     )
-    compared = f"IF(text = '', NULL, CASE {marks}[place] {by_type} END)"
+    # Raw texts are counted first, so that each spelling is brought to its compared text only once.
     value_counts = (
-        well_formed_events(lines, "fields")
-        .selectExpr(f"transform(fields, (text, place) -> {compared}) AS texts")
-        .selectExpr("posexplode_outer(texts) AS (field_position, text)")
-        .where("text IS NOT NULL")
+        well_formed_events(lines, texts="fields")
+        .selectExpr("posexplode(texts) AS (field_position, text)")
+        .where("text <> ''")
         .groupBy("field_position", "text")
         .count()
+        .groupBy("field_position", F.expr(f"CASE {by_type} END AS text"))
+        .agg(F.sum("count").alias("count"))
     )
     profiles = value_counts.groupBy("field_position").agg(
         F.sum("count").alias("filled_lines"),
@@ -85,10 +85,13 @@ def profile_fields(lines: DataFrame) -> DataFrame:
         F.expr("min(struct(-count, text)).text AS top_value"),
         F.max("count").alias("top_lines"),
     )
-    layout = lines.sparkSession.sql(
-        f"SELECT posexplode({_FIELD_NAMES}) AS (field_position, field_name)"
-    ).where(f"field_name IN {COMPARABLE_FIELDS}")
-    return layout.join(profiles, "field_position", "left").select("field_name", *profiles.columns).fillna(0)
+    layout = literal_rows(
+        lines.sparkSession,
+        [(field.name, field.position) for field in comparable],
+        "field_name string, field_position int",
+    )
+    profiled = layout.join(profiles, "field_position", "left")
+    return profiled.select("field_name", *profiles.columns).fillna(0)
 
 
 def catalog_paths(lines: DataFrame) -> DataFrame:

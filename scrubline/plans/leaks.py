@@ -1,28 +1,34 @@
 """Audits of what survives an erasure, although it concerns the people who were erased."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions import documents, fields, paths, schema_keys
-from scrubline.functions.sql import any_of, literal
+from scrubline.functions import fields, schema_keys
+from scrubline.functions.sightings import Search
+from scrubline.functions.sql import any_of, let, literal
 from scrubline.functions.text import fold, percent_encode
-from scrubline.operators.criteria import distinct_rules, with_reachable_target, with_rule_id
-from scrubline.operators.events import entity_rows, string_rows
+from scrubline.layout import FIELD_BY_NAME, JSON_FIELDS, STRING_FIELDS, fields_named
+from scrubline.operators.criteria import distinct_rules, with_rule_id
+from scrubline.operators.events import sighting_rows, well_formed_events
 from scrubline.operators.lookup import Lookup
-from scrubline.operators.matching import Matcher, on_retained_lines
+from scrubline.operators.matching import Matcher
 from scrubline.operators.rule_index import RuleIndex
 from scrubline.operators.substrings import find_needles
 from scrubline.sources.scratch import checkpoint
 
 # Shorter values, such as "plus" or "4096", turn up everywhere by coincidence.
-SHORTEST_IDENTIFIER = 8
+_IS_IDENTIFIER = "length(match_value) >= 8"
+
+_TEXT_FIELDS = (*STRING_FIELDS, *JSON_FIELDS)
 
 _AT = "@"
 _ENCODED_AT = "%40"
 
 
 def _sought_identifiers(criteria: DataFrame) -> Lookup:
-    long_enough = criteria.where(F.length("match_value") >= SHORTEST_IDENTIFIER)
+    long_enough = criteria.where(_IS_IDENTIFIER)
     first_ids = long_enough.groupBy("match_value").agg(F.min("criterion_id").alias("criterion_id"))
     return Lookup(first_ids, ["match_value"])
 
@@ -44,36 +50,55 @@ def find_in_malformed_lines(lines: DataFrame, criteria: DataFrame) -> DataFrame:
 
 
 def find_residual_identifiers(lines: DataFrame, criteria: DataFrame) -> DataFrame:
-    """Criterion values that make up a whole string field or string leaf of a retained line."""
-    strings = string_rows(lines).withColumnRenamed("text", "match_value")
-    findings = (
-        _sought_identifiers(criteria)
-        .join(strings, "left_semi")
-        .groupBy("line_id", "field_name", "leaf_path", "match_value")
+    """Criterion values that make up a whole string field or string leaf of a retained line.
+
+    One search for the values, in all fields, shows both where they stand and which lines they hit.
+    """
+    index = RuleIndex(distinct_rules(criteria), also_sought=_IS_IDENTIFIER)
+    searched = fields_named([*_TEXT_FIELDS, *(field.name for field in index.fields)])
+    seen = checkpoint(index.sightings(lines, searched, "line_id"))
+    sought = index.rules.select("match_value").where(_IS_IDENTIFIER)
+    return (
+        seen.where(F.col("field_name").isin(*_TEXT_FIELDS))
+        .join(index.meet(seen).where("is_hit").select("line_id"), "line_id", "left_anti")
+        .groupBy("line_id", "field_name", "leaf_path", F.col("found_text").alias("match_value"))
         .agg(F.count("*").cast("int").alias("occurrences"))
+        .join(sought, "match_value", "left_semi")
+        .select("line_id", "field_name", "leaf_path", "match_value", "occurrences")
     )
-    return on_retained_lines(findings, lines, criteria)
+
+
+def _contains_any(text: str, signs: Iterable[str] = (_AT, _ENCODED_AT)) -> str:
+    return let("haystack", text, any_of(f"contains(haystack, {literal(sign)})" for sign in signs))
 
 
 def find_embedded_addresses(lines: DataFrame, criteria: DataFrame) -> DataFrame:
-    """Criterion values with an ``@`` inside longer texts of retained lines, plain or URL-encoded."""
-    addresses = criteria.where(F.col("match_value").contains(_AT)).select("match_value").distinct()
-    needles = addresses.withColumn("encoded", percent_encode(F.col("match_value"))).selectExpr(
-        "match_value",
-        f"stack(2, '{_AT}', match_value, '{_ENCODED_AT}', encoded) AS (anchor, needle)",
-    )
+    """Criterion values with an ``@`` inside longer texts of retained lines, also URL-encoded."""
+    index = RuleIndex(distinct_rules(criteria))
+    addresses = index.rules.select("match_value").where(F.col("match_value").contains(_AT))
+    spellings = f"stack(2, '{_AT}', match_value, '{_ENCODED_AT}', {percent_encode('match_value')})"
+    needles = addresses.distinct().selectExpr("match_value", f"{spellings} AS (anchor, needle)")
     # An anchor is either in the line as it stands, or hidden behind a JSON escape.
-    may_leak = any_of(f"contains(raw_line, {literal(sign)})" for sign in (_AT, _ENCODED_AT, "\\u"))
-    texts = string_rows(lines.where(may_leak)).selectExpr(
-        "line_id", "field_name", "text", "octet_length(text) AS text_bytes"
+    may_leak = lines.where(_contains_any("raw_line", (_AT, _ENCODED_AT, "\\u")))
+    search = Search(fields_named(_TEXT_FIELDS), is_sought=_contains_any, may_hold=_contains_any)
+    texts = sighting_rows(may_leak, search, "line_id").selectExpr(
+        "line_id", "field_name", "found_text AS text", "octet_length(found_text) AS text_bytes"
     )
-    findings = (
+    findings = Lookup(
         find_needles(texts, needles, [_AT, _ENCODED_AT])
         .where("text_bytes > octet_length(match_value)")
         .groupBy("line_id", "field_name", "match_value")
-        .agg(F.bool_and(F.col("anchor") == _ENCODED_AT).alias("only_encoded"))
+        .agg(F.bool_and(F.col("anchor") == _ENCODED_AT).alias("only_encoded")),
+        ["line_id"],
     )
-    return on_retained_lines(findings, lines, criteria)
+    erased = index.hits(findings.candidates(lines), "line_id").select("line_id")
+    return findings.rows.join(erased, "line_id", "left_anti")
+
+
+def _on_retained_lines(findings: DataFrame, is_hit: str) -> DataFrame:
+    """The findings of those lines on which no finding is a hit."""
+    judged = findings.selectExpr("*", f"bool_or({is_hit}) OVER (PARTITION BY line_id) AS matched")
+    return judged.where("NOT matched")
 
 
 def find_near_misses(lines: DataFrame, criteria: DataFrame) -> DataFrame:
@@ -82,16 +107,9 @@ def find_near_misses(lines: DataFrame, criteria: DataFrame) -> DataFrame:
     Every true hit is a folded hit too, so one pass finds both the near misses and the lines that
     are not retained.
     """
+    hits = RuleIndex(with_rule_id(distinct_rules(criteria)), fold).hits(lines, "line_id")
     near_misses = (
-        RuleIndex(with_rule_id(distinct_rules(criteria)), fold)
-        .hits(lines, "line_id")
-        .selectExpr(
-            "line_id",
-            "rule_id",
-            "found_text",
-            "bool_or(found_text = match_value) OVER (PARTITION BY line_id) AS matched",
-        )
-        .where("NOT matched")
+        _on_retained_lines(hits, "found_text = match_value")
         .groupBy("line_id", "rule_id")
         .agg(F.min("found_text").alias("found_text"))
     )
@@ -101,23 +119,15 @@ def find_near_misses(lines: DataFrame, criteria: DataFrame) -> DataFrame:
 
 def find_schema_misses(lines: DataFrame, criteria: DataFrame) -> DataFrame:
     """Per criterion and schema key, the retained lines that have its value at its very path."""
-    place = ["field_name", "json_path", "match_value"]
-    json_criteria = with_reachable_target(criteria).where("kind = 'json'")
-    sought = Lookup(json_criteria.select(*place).distinct(), ["field_name", "match_value"])
-    # Going by value first leaves few entities in which a path has to be followed.
-    strings = entity_rows(lines, "line_id").selectExpr(
-        "*", f"{documents.leaves('entity')}.leaf_text AS texts"
-    )
-    at_path = documents.string_of(paths.node_at("entity", "json_path"))
-    findings = (
-        sought.join(strings.selectExpr("*", "explode_outer(texts) AS match_value"))
-        .where(f"{at_path} = match_value")
-        .selectExpr("line_id", *place, "coalesce(schema_key, '') AS schema_key")
-    )
+    index = RuleIndex(with_rule_id(distinct_rules(criteria)))
+    met = index.meet(index.sightings(lines, index.fields, "line_id"))
+    schema_key = F.expr(f"coalesce({schema_keys.readable_key('schema_key')}, '') AS schema_key")
     misses = (
-        on_retained_lines(findings, lines, criteria)
-        .groupBy(*place, "schema_key")
-        .agg(F.countDistinct("line_id").alias("line_count"), F.min("line_id").alias("first_line_id"))
+        _on_retained_lines(met, "is_hit")
+        .groupBy("rule_id", schema_key)
+        .agg(
+            F.countDistinct("line_id").alias("line_count"), F.min("line_id").alias("first_line_id")
+        )
     )
     reason = f"""
         CASE {schema_keys.family("schema_key")}
@@ -125,48 +135,45 @@ def find_schema_misses(lines: DataFrame, criteria: DataFrame) -> DataFrame:
             WHEN {schema_keys.family("schema_criterion")} THEN 'other_version'
             ELSE 'other_schema'
         END AS reason"""
-    per_criterion = Lookup(misses, place).join(json_criteria)
+    per_criterion = Lookup(misses, ["rule_id"]).join(with_rule_id(criteria))
     return per_criterion.selectExpr(
         "criterion_id", "schema_key", reason, "line_count", "first_line_id"
     )
 
 
+def _retained_beside_erased(lines: DataFrame, criteria: DataFrame, key: str) -> DataFrame:
+    """The retained events that share the field ``key`` with matching ones, and figures on those.
+
+    Other lines are not parsed for this, nor shuffled.
+    """
+    matching = Lookup(Matcher(criteria).matching(lines, key, "collector_tstamp"), ["line_id"])
+    erased = matching.rows.where(f"{key} IS NOT NULL").groupBy(key)
+    erased = Lookup(
+        erased.agg(
+            F.count("*").alias("matching_lines"),
+            F.min("collector_tstamp").alias("first_match_at"),
+            F.max("collector_tstamp").alias("last_match_at"),
+        ),
+        [key],
+    )
+    keyed = lines.selectExpr("*", f"{fields.cut_field('raw_line', FIELD_BY_NAME[key])} AS {key}")
+    events = well_formed_events(erased.candidates(keyed), "line_id", key, "collector_tstamp")
+    return erased.join(matching.join(events, "left_anti"))
+
+
 def find_split_events(lines: DataFrame, criteria: DataFrame) -> DataFrame:
     """The event ids that are erased on some lines and survive on others."""
     return (
-        Matcher(criteria)
-        .judge(lines, "event_id")
-        .where("event_id IS NOT NULL")
-        .groupBy("event_id")
-        .agg(
-            F.count_if("matched").alias("matching_lines"),
-            F.expr("count_if(NOT matched) AS retained_lines"),
-            F.expr("min(line_id) FILTER (WHERE NOT matched) AS first_retained_line_id"),
-        )
-        .where("matching_lines > 0 AND retained_lines > 0")
+        _retained_beside_erased(lines, criteria, "event_id")
+        .groupBy("event_id", "matching_lines")
+        .agg(F.count("*").alias("retained_lines"), F.min("line_id").alias("first_retained_line_id"))
     )
 
 
 def find_thinned_sessions(lines: DataFrame, criteria: DataFrame) -> DataFrame:
-    """The sessions that lose only some lines, and how many stay before and after the erased span."""
-    events = checkpoint(
-        Matcher(criteria)
-        .judge(lines, "domain_sessionid", "collector_tstamp")
-        .where("domain_sessionid IS NOT NULL")
-        .select("domain_sessionid", "collector_tstamp", "matched")
-    )
-    erased_spans = (
-        events.where("matched")
-        .groupBy("domain_sessionid")
-        .agg(
-            F.count("*").alias("matching_lines"),
-            F.min("collector_tstamp").alias("first_match_at"),
-            F.max("collector_tstamp").alias("last_match_at"),
-        )
-    )
+    """The sessions that lose only some lines, and how many stay before and after those."""
     return (
-        Lookup(erased_spans, ["domain_sessionid"])
-        .join(events.where("NOT matched"))
+        _retained_beside_erased(lines, criteria, "domain_sessionid")
         .groupBy("domain_sessionid", "matching_lines")
         .agg(
             F.count("*").alias("retained_lines"),

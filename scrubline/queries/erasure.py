@@ -63,7 +63,7 @@ def erase_archive_retained_only(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def erase_archive_long_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split the archive by all valid lines of the backlog; gives side and copies per line digest."""
+    """Split the archive by the valid lines of the backlog; gives side and copies per digest."""
     outputs = _new_outputs(spark)
     with text_copies(spark, tables_dir) as text:
         criteria_files = f"{text.folder}/backlog"
@@ -93,22 +93,23 @@ def erase_archive_invalid_criteria(spark: SparkSession, tables_dir: str) -> Data
     reports = [literal_rows(spark, [], "list_name string, raw_line string, error_kind string")]
     with text_copies(spark, tables_dir) as text:
         for list_name in ("draft", "bad_pattern"):
-            criteria_file = text.criteria_file(list_name)
-            ended = launch(spark, **_arguments(criteria_file, text.archive(), _new_outputs(spark), 0.5))
+            criteria_file, outputs = text.criteria_file(list_name), _new_outputs(spark)
+            ended = launch(spark, **_arguments(criteria_file, text.archive(), outputs, 0.5))
             if isinstance(ended.refusal, CriteriaError):
                 reports.append(ended.refusal.invalid_lines.select(F.lit(list_name), "*"))
         return checkpoint(reduce(DataFrame.union, reports))
 
 
 def erase_archive_no_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Launch ``routine``, then ``extended``, into the same folders; gives their content after each."""
+    """Launch ``routine``, then ``extended``, into the same folders; gives what each leaves."""
     outputs = _new_outputs(spark)
     rows = []
     with text_copies(spark, tables_dir) as text:
         for launch_no, list_name in enumerate(("routine", "extended"), start=1):
             arguments = _arguments(text.criteria_file(list_name), text.archive(), outputs, 0.5)
             outcome = launch(spark, **arguments).outcome
-            rows.append((launch_no, outcome, *(count_lines(spark, path) for path in outputs.values())))
+            found = [count_lines(spark, folder) for folder in outputs.values()]
+            rows.append((launch_no, outcome, *found))
     schema = "launch_no int, outcome string, matching_lines bigint, non_matching_lines bigint"
     return literal_rows(spark, rows, schema)
 
@@ -131,8 +132,9 @@ def erase_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the archive by ``extended`` with malformed lines set aside; gives each line's side."""
     warehouse = Warehouse(spark, tables_dir)
     outputs = _new_outputs(spark, MATCHING, QUARANTINE, NON_MATCHING)
+    criteria = valid_criteria(warehouse.criteria_list("extended"))
     with suppress(GuardViolationError):
-        split_lines(warehouse.archive, valid_criteria(warehouse.criteria_list("extended")), outputs, 0.5)
+        split_lines(warehouse.archive, criteria, outputs, 0.5)
     return read_sides(spark, outputs)
 
 
@@ -167,5 +169,5 @@ def erase_configured_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         configs = text.warehouse.table("job_configs").collect()
         launches = (partial(run, config.config_id, _resolved(config, text)) for config in configs)
         rows = side_by_side(spark, launches)
-    schema = "config_id bigint, outcome string, matching_written bigint, non_matching_written bigint"
-    return literal_rows(spark, rows, schema)
+    written = "matching_written bigint, non_matching_written bigint"
+    return literal_rows(spark, rows, f"config_id bigint, outcome string, {written}")

@@ -10,4 +10,6 @@ SELECT if(proportion >= 0.1, 'guard_violated', 'done') AS outcome, *,
 FROM counts
 WHERE 'overbroad' NOT IN (SELECT list_name FROM list_errors)
 UNION ALL
-SELECT DISTINCT 'invalid_criteria', NULL, NULL, NULL, 0 FROM list_errors WHERE list_name = 'overbroad'
+SELECT DISTINCT 'invalid_criteria', NULL, NULL, NULL, 0
+FROM list_errors
+WHERE list_name = 'overbroad'

@@ -13,9 +13,11 @@ counts AS (
 ),
 launches AS (
     SELECT *, try_cast(maximum_matching_proportion AS DOUBLE) AS maximum, CASE
-        WHEN (removal_criteria <> '' AND input_directory <> '' AND non_matching_output_directory <> ''
+        WHEN (removal_criteria <> '' AND input_directory <> ''
+            AND non_matching_output_directory <> ''
             AND isfinite(maximum) AND regexp_full_match(maximum_matching_proportion,
-                '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) IS NOT true THEN 'bad_arguments'
+                '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) IS NOT true
+            THEN 'bad_arguments'
         WHEN removal_criteria IN (
             SELECT list_name FROM list_errors WHERE error_kind = 'bad_schema_criterion')
             THEN 'bad_schema_criterion'

@@ -1,5 +1,6 @@
 WITH sought AS (
-    SELECT *, unnest(['plain', 'hashed']) AS form, unnest([match_value, sha256(match_value)]) AS found_text
+    SELECT *, unnest(['plain', 'hashed']) AS form,
+        unnest([match_value, sha256(match_value)]) AS found_text
     FROM filed_criteria
 )
 SELECT line_id, if(min(form) = max(form), min(form), 'both') AS matched_by

@@ -17,5 +17,6 @@ SELECT request_id, field_name, match_value, json_object(
         'schemaCriterion', nullif(schema_criterion, ''), 'jsonPath', nullif(json_path, '')
     ))))::VARCHAR AS criterion_line
 FROM called_for
-ANTI JOIN filed_criteria USING (request_id, kind, field_name, match_value, schema_criterion, json_path)
+ANTI JOIN filed_criteria
+    USING (request_id, kind, field_name, match_value, schema_criterion, json_path)
 WHERE request_status = 'verified' AND match_value <> ''

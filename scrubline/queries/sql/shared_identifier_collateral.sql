@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT DISTINCT criterion_id, line_id, user_id FROM filed_hits JOIN archive_events USING (text_id)
+    SELECT DISTINCT criterion_id, line_id, user_id
+    FROM filed_hits JOIN archive_events USING (text_id)
 ),
 top_users AS (
     SELECT criterion_id, user_id AS top_user_id

@@ -75,7 +75,8 @@ json_nodes AS (
     WHERE parent IS NULL
     UNION ALL
     SELECT c.text_id, c.field_name, c.id,
-        list_append(p.steps, if(p.type = 'ARRAY', '[' || c.key || ']', '.' || c.key)), c.type, c.value
+        list_append(p.steps, if(p.type = 'ARRAY', '[' || c.key || ']', '.' || c.key)),
+        c.type, c.value
     FROM json_nodes AS p
     JOIN json_children AS c
         ON (c.text_id, c.field_name, c.parent) = (p.text_id, p.field_name, p.id)
@@ -87,7 +88,8 @@ checked_fields AS (
         WHEN 'B' THEN f.raw_text IN ('0', '1')
         WHEN 'I' THEN regexp_full_match(f.raw_text, '[+-]?[0-9]+')
             AND try_cast(f.raw_text AS INT) IS NOT NULL
-        WHEN 'D' THEN regexp_full_match(f.raw_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        WHEN 'D' THEN regexp_full_match(
+                f.raw_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             AND isfinite(try_cast(f.raw_text AS DOUBLE))
         WHEN 'T' THEN f.raw_text >= '0001' AND f.raw_text
             = strftime(try_strptime(f.raw_text, '%Y-%m-%d %H:%M:%S.%g'), '%Y-%m-%d %H:%M:%S.%g')
@@ -132,7 +134,8 @@ parsed_criteria AS (
             WHEN declared IS DISTINCT FROM 'iglu:example.privacy/removal_criteria/jsonschema/1-0-0'
                 THEN 'wrong_schema'
             WHEN kind IS NULL THEN 'no_variant'
-            WHEN field_name || match_value || schema_criterion || json_path IS NULL THEN 'bad_member'
+            WHEN field_name || match_value || schema_criterion || json_path IS NULL
+                THEN 'bad_member'
             WHEN kind = 'json' AND NOT regexp_full_match(schema_criterion,
                 'iglu:[\w.-]+/[\w-]+/[\w-]+/([1-9]\d{0,8}|\*)(-(0|[1-9]\d{0,8}|\*)){2}')
                 THEN 'bad_schema_criterion'
@@ -198,7 +201,8 @@ event_columns AS (
 
 event_entities AS (
     SELECT e.text_id, e.field_name, e.steps AS entity_steps,
-        coalesce(try_cast(e.steps[2][2:-2] AS INT), 0) AS entity_index, k.value ->> '$' AS schema_key,
+        coalesce(try_cast(e.steps[2][2:-2] AS INT), 0) AS entity_index,
+        k.value ->> '$' AS schema_key,
         string_split(schema_key[6:], '/') AS key_parts
     FROM json_nodes AS e
     LEFT JOIN (
@@ -252,7 +256,8 @@ archive_events AS (
 ),
 
 feed_records AS (
-    SELECT * FROM (SELECT DISTINCT * FROM incoming_lines) JOIN event_columns ON text_id = md5(raw_line)
+    SELECT * FROM (SELECT DISTINCT * FROM incoming_lines)
+    JOIN event_columns ON text_id = md5(raw_line)
 ),
 
 filed_hits AS (

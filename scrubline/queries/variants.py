@@ -15,6 +15,7 @@ from scrubline.jobs.live import LiveArchive, Snapshot
 from scrubline.jobs.restore import SplitStores
 from scrubline.jobs.widened import erase_selected, match_with_hashes, match_with_linked
 from scrubline.operators.criteria import valid_criteria
+from scrubline.operators.deliveries import distinct_records
 from scrubline.operators.matching import Matcher
 from scrubline.queries.staging import text_copies
 from scrubline.session import side_by_side
@@ -37,8 +38,9 @@ def erase_runs_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
         before = text.warehouse.archive.groupBy("run_id").agg(
             F.col("run_id").isin(rewritten).alias("rewritten"), F.count("*").alias("lines_before")
         )
-        sizes = F.count("*").alias("lines_after"), F.sum(F.octet_length("raw_line")).alias("bytes_after")
-        after = read_runs(spark, text.archive()).groupBy("run_id").agg(*sizes)
+        runs = read_runs(spark, text.archive()).groupBy("run_id")
+        size = F.sum(F.octet_length("raw_line"))
+        after = runs.agg(F.count("*").alias("lines_after"), size.alias("bytes_after"))
         return checkpoint(before.join(after, "run_id", "left").fillna(0))
 
 
@@ -60,7 +62,7 @@ def erase_during_live_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, tables_dir)
     matcher = Matcher(valid_criteria(warehouse.backlog))
-    records = warehouse.incoming.dropDuplicates(["record_id"]).hint("rebalance", "run_id")
+    records = distinct_records(warehouse.incoming).hint("rebalance", "run_id")
     with temporary_folder(spark) as folder:
         archive = LiveArchive(spark, folder)
 
@@ -91,7 +93,7 @@ def erase_new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     with text_copies(spark, tables_dir) as text:
         archive_only = {"archive": text.archive()}
         both = {**archive_only, "incoming": f"{text.folder}/records"}
-        records = text.warehouse.incoming.dropDuplicates(["record_id"])
+        records = distinct_records(text.warehouse.incoming)
         write_runs(records.hint("rebalance", "run_id"), both["incoming"])
 
         matcher = Matcher(valid_criteria(text.warehouse.criteria_list("extended")))
@@ -100,8 +102,9 @@ def erase_new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
             erasure.run_pass(sources, matcher, pass_no)
 
         run = ["source_name", "run_id"]
-        sides = (F.expr(f"count_if(side = '{side}') AS {side}_lines") for side in (MATCHING, NON_MATCHING))
-        counts = erasure.lines().groupBy(*run).agg(*sides)
+        sides = (MATCHING, NON_MATCHING)
+        per_side = (F.expr(f"count_if(side = '{side}') AS {side}_lines") for side in sides)
+        counts = erasure.lines().groupBy(*run).agg(*per_side)
         return checkpoint(erasure.ledger.read().join(counts, run, "left").fillna(0))
 
 

@@ -8,7 +8,7 @@ from scrubline.sources.literals import literal_rows
 
 
 class BatchLog:
-    """Parquet files in one ``batch=<number>`` folder per batch, which appears whole or not at all."""
+    """Parquet files in ``batch=<number>`` folders, each of which appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark

@@ -44,7 +44,7 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
 
 
 def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
-    """The paths of the ``column=value`` folders inside a folder by value; null is the empty text."""
+    """The ``column=value`` folders inside a folder, by value; null is the empty text."""
     paths = {}
     for name in list_names(spark, folder, f"{column}=*"):
         value = name.partition("=")[2]

@@ -6,15 +6,16 @@ writer finishes a publication that was cut short. A table has one writer at a ti
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scrubline.session import prepare_session
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
+from scrubline.sources.scratch import measured
 
 _log = logging.getLogger(__name__)
 
@@ -42,15 +43,18 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema)
         self._column = partition_column
         self._format = file_format
-
-    @property
-    def partition(self) -> Column:
-        """The name of a row's partition."""
-        return F.expr(f"coalesce(CAST({self._column} AS STRING), '')")
+        # Expressions for the name of a row's partition, and for the aggregate of all such names.
+        self.partition = f"coalesce(CAST({partition_column} AS STRING), '')"
+        self.partition_set = f"collect_set({self.partition})"
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to: no more values than the table has folders."""
-        return rows.agg(F.collect_set(self.partition)).collect()[0][0]
+        return rows.selectExpr(self.partition_set).first()[0]
+
+    def prepared(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """``rows`` computed once, for a change that reads them repeatedly, and their partitions."""
+        rows, (partitions,) = measured(rows, self.partition_set)
+        return rows, partitions
 
     def folders(self) -> dict[str, str]:
         """The folder of each stored partition."""
@@ -66,7 +70,7 @@ class PartitionedTable:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).format(self._format)
         rows = reader.load(paths, basePath=self.path, pathGlobFilter="[!_]*")
-        return rows.fillna("", [self._column]).select(*self.schema.names)
+        return rows.fillna("", [self._column]).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -77,7 +81,7 @@ class PartitionedTable:
         return files.list_names(self.spark, f"{self.path}/_applied")
 
     def replace(
-        self, partitions: Sequence[str], rows: DataFrame, change_id: str | None = None
+        self, partitions: Collection[str], rows: DataFrame, change_id: str | None = None
     ) -> None:
         """Make ``rows``, which may derive from this table, the content of ``partitions``.
 
@@ -87,8 +91,11 @@ class PartitionedTable:
             return
         journal = files.OwnFolder(self.spark, self.path, _JOURNAL_PREFIX)
         try:
-            rows.select(*self.schema.names).write.parquet(f"{journal.path}/rows")
-            change = {"partitions": list(partitions), "change_id": change_id}
+            written = Observation()
+            rows = rows.observe(written, F.expr(f"{self.partition_set} AS partitions"))
+            rows.selectExpr(*self.schema.names).write.parquet(f"{journal.path}/rows")
+            emptied = set(partitions).difference(written.get["partitions"])
+            change = {"emptied": sorted(emptied), "change_id": change_id}
             files.write_note(self.spark, f"{journal.path}/{_PENDING}", change)
             self._publish(journal.path, **change)
         finally:
@@ -107,7 +114,8 @@ class PartitionedTable:
         return rows.hint("rebalance", self._column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.schema.names).write.format(self._format).partitionBy(self._column)
+        writer = rows.selectExpr(*self.schema.names).write
+        return writer.format(self._format).partitionBy(self._column)
 
     def _journals(self) -> list[str]:
         names = files.list_names(self.spark, self.path, f"{_JOURNAL_PREFIX}-*")
@@ -116,14 +124,14 @@ class PartitionedTable:
     def _mark(self, change_id: str) -> str:
         return f"{self.path}/_applied/{change_id}"
 
-    def _publish(self, journal: str, partitions: list[str], change_id: str | None) -> None:
+    def _publish(self, journal: str, emptied: list[str], change_id: str | None) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{journal}/rows")
         self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
         # The overwrite passes over partitions for which there are no rows.
-        folders = self.folders()
-        for emptied in (folders.keys() & partitions).difference(self.partitions_of(rows)):
+        folders = self.folders() if emptied else {}
+        for partition in folders.keys() & emptied:
             nothing = literal_rows(self.spark, [], self.schema).drop(self._column)
-            nothing.write.format(self._format).mode("overwrite").save(folders[emptied])
+            nothing.write.format(self._format).mode("overwrite").save(folders[partition])
         if change_id and not files.exists(self.spark, self._mark(change_id)):
             files.write_note(self.spark, self._mark(change_id), {})
         files.rename(self.spark, f"{journal}/{_PENDING}", f"{journal}/{_PUBLISHED}")

@@ -4,7 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from scrubline.sources.files import OwnFolder
 
@@ -28,6 +29,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """A :func:`checkpoint` of ``rows``, and the values of some aggregates taken in the same pass.
+
+    They are observed in the last stage, where Spark counts each partition once even if its task
+    had to be repeated.
+    """
+    observation = Observation()
+    named = (F.expr(f"{sql} AS measure_{number}") for number, sql in enumerate(aggregates))
+    return checkpoint(rows.observe(observation, *named)), list(observation.get.values())
+
+
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and read that table.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scrubline.session import prepare_session
 from scrubline.sources import files
+from scrubline.sources.literals import literal_rows
 
 RUN_FOLDER_KEY = "run"
 
@@ -41,8 +42,12 @@ def list_runs(spark: SparkSession, archive: str) -> dict[str, str]:
 
 def read_runs(spark: SparkSession, archive: str, folders: list[str] | None = None) -> DataFrame:
     """``run_id`` and ``raw_line`` from the run folders of an archive, or only the given ones."""
+    if folders is None:
+        folders = list(list_runs(spark, archive).values())
+    if not folders:
+        return literal_rows(spark, [], "run_id string, raw_line string")
     reader = _reader(spark).schema(f"raw_line string, {RUN_FOLDER_KEY} string")
-    lines = reader.option("basePath", archive).text(archive if folders is None else folders)
+    lines = reader.option("basePath", archive).text(folders)
     return lines.select(F.coalesce(RUN_FOLDER_KEY, F.lit("")).alias("run_id"), "raw_line")
 
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: saved progress, and taking each record of the feed once."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scrubline.operators.deliveries import DeliveryLedger, first_deliveries
-from scrubline.session import prepare_session
+from scrubline.session import prepare_session, side_by_side
 from scrubline.sources.scratch import checkpoint
 
 
@@ -42,8 +43,9 @@ class RecordJob(StreamJob):
         """Store the records of the batch that no earlier batch had."""
         taken = self._ledger.taken(batch, F.col("batch") != str(batch_id))
         records = checkpoint(first_deliveries(self.judge(batch), taken))
-        self.store(records, batch_id)
-        self._ledger.enter(records, str(batch_id))
+        # A batch ignores its own entries, so it does not matter which of the two a crash stops.
+        enter = partial(self._ledger.enter, records, str(batch_id))
+        side_by_side(self.spark, [partial(self.store, records, batch_id), enter])
 
     def judge(self, batch: DataFrame) -> DataFrame:
         """What :meth:`store` needs of each delivery, with ``record_id`` and ``run_id``."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.operators.events import parse_events, well_formed_events
+from scrubline.operators.events import parse_events
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.matching import Matcher
 from scrubline.sources.batches import BatchLog
@@ -34,15 +34,17 @@ class FeedErasure(RecordJob):
 
 
 def store_erased_ids(lines: DataFrame, criteria: DataFrame, folder: str) -> DataFrame:
-    """Store the ``event_id`` values of the matching lines, with ``erased_copies`` and nothing else."""
-    events = well_formed_events(Matcher(criteria).flag(lines).where("matched"), "event_id").dropna()
+    """Store each ``event_id`` of the matching lines, with ``erased_copies`` and nothing else."""
+    events = Matcher(criteria).matching(lines, "event_id").where("event_id IS NOT NULL")
     return stored(events.groupBy("event_id").agg(F.count("*").alias("erased_copies")), folder)
 
 
 class ReplayBlocker(RecordJob):
     """Sets apart records that repeat an erased event, even if they have lost the identifier."""
 
-    def __init__(self, spark: SparkSession, folder: str, criteria: DataFrame, erased_ids: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, criteria: DataFrame, erased_ids: DataFrame
+    ):
         super().__init__(spark, folder)
         self._matcher = Matcher(criteria)
         self._erased_ids = Lookup(erased_ids, ["event_id"])
@@ -52,7 +54,7 @@ class ReplayBlocker(RecordJob):
 
     def judge(self, batch: DataFrame) -> DataFrame:
         """Each delivery with its ``event_id`` and, if that was erased, ``erased_copies``."""
-        return self._erased_ids.join(parse_events(batch, ["event_id"]), "left")
+        return self._erased_ids.join(parse_events(batch, "event_id"), "left")
 
     def store(self, records: DataFrame, batch_id: int) -> None:
         """Append the replays, with whether they still match by themselves, apart from the rest."""

@@ -10,7 +10,6 @@ from scrubline.operators.matching import Matcher
 from scrubline.operators.rule_index import RuleIndex
 from scrubline.operators.upserts import merge, with_bucket
 from scrubline.sources.partitioned import PartitionedTable
-from scrubline.sources.scratch import checkpoint
 from scrubline.streaming.base import RecordJob
 
 _HOUR_COUNTS = ("record_count", "matching_records", "late_records")
@@ -19,7 +18,9 @@ _HOUR_COUNTS = ("record_count", "matching_records", "late_records")
 class HourlyMatchRate(RecordJob):
     """Counts the well-formed records by hour of event time; late ones update their own hour."""
 
-    def __init__(self, spark: SparkSession, folder: str, criteria: DataFrame, late_after: timedelta):
+    def __init__(
+        self, spark: SparkSession, folder: str, criteria: DataFrame, late_after: timedelta
+    ):
         super().__init__(spark, folder)
         self._matcher = Matcher(criteria)
         self._late_after = late_after
@@ -49,7 +50,8 @@ class HourlyMatchRate(RecordJob):
             sums = (F.sum(name).alias(name) for name in _HOUR_COUNTS)
             return rows.groupBy("window_start", "month").agg(*sums)
 
-        merge(self._hours, records, summed, change_id=f"batch-{batch_id}")
+        months = self._hours.partitions_of(records)
+        merge(self._hours, records, months, summed, change_id=f"batch-{batch_id}")
 
     def hours(self, maximum: float) -> DataFrame:
         """The hours so far, with their ``proportion`` and an ``alert`` where it trips the guard."""
@@ -90,8 +92,8 @@ class ReappearanceEpisodes(RecordJob):
                 F.countDistinct("record_id").alias("record_count"),
             )
         )
-        bursts = checkpoint(with_bucket(bursts, "request_id"))
-        merge(self._episodes, bursts, self._joined, change_id=f"batch-{batch_id}")
+        bursts, buckets = self._episodes.prepared(with_bucket(bursts, "request_id"))
+        merge(self._episodes, bursts, buckets, self._joined, change_id=f"batch-{batch_id}")
 
     def episodes(self) -> DataFrame:
         """All episodes so far, those that may still grow included."""

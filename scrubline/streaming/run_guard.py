@@ -5,10 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.operators.deliveries import distinct_records
 from scrubline.operators.matching import Matcher
 from scrubline.operators.upserts import insert_missing
 from scrubline.sources.partitioned import PartitionedTable
-from scrubline.sources.scratch import checkpoint
 from scrubline.sources.tables import SCHEMAS
 from scrubline.streaming.base import StreamJob
 
@@ -33,23 +33,22 @@ class RunGuard(StreamJob):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take in the records, and settle all changed or waiting runs but the newest."""
-        records = checkpoint(self._matcher.flag(batch).dropDuplicates(["record_id"]))
-        changed = insert_missing(self._intake, records, ["record_id"])
+        records, changed = self._intake.prepared(distinct_records(self._matcher.flag(batch)))
+        insert_missing(self._intake, records, changed, ["record_id"])
         runs = self._intake.folders().keys()
         waiting = runs - self.published.folders().keys() - self.held.folders().keys()
         still_open = waiting & {max(runs, default="")}
         self._settle(waiting.union(changed) - still_open)
 
     def close_newest_run(self) -> None:
-        """Settle the newest run too. Call this while the stream is stopped, when the feed pauses."""
+        """Settle the newest run too: for when the feed pauses and the stream is stopped."""
         self._settle(sorted(self._intake.folders())[-1:])
 
     def verdicts(self, run_ids: Collection[str] | None = None) -> DataFrame:
         """Per run the counts so far and the ``outcome`` that they give: held or released."""
-        counts = (
-            self._intake.read(run_ids)
-            .groupBy("run_id")
-            .agg(F.count("*").alias("record_count"), F.count_if("matched").alias("matching_records"))
+        runs = self._intake.read(run_ids).groupBy("run_id")
+        counts = runs.agg(
+            F.count("*").alias("record_count"), F.count_if("matched").alias("matching_records")
         )
         proportion = F.col("matching_records") / F.col("record_count")
         outcome = F.when(proportion >= self._maximum, "held").otherwise("released")
@@ -61,5 +60,6 @@ class RunGuard(StreamJob):
         for table, revoked in ((self.published, held), (self.held, released)):
             table.recover()
             table.replace(sorted(revoked & table.folders().keys()), table.read([]))
-        insert_missing(self.published, self._intake.read(released).where("NOT matched"), ["record_id"])
-        insert_missing(self.held, self._intake.read(held), ["record_id"])
+        retained = self._intake.read(released).where("NOT matched")
+        insert_missing(self.published, retained, released, ["record_id"])
+        insert_missing(self.held, self._intake.read(held), held, ["record_id"])

@@ -1,16 +1,19 @@
-"""Applying criteria as they are filed: to a stored archive, and to a feed that is still arriving."""
+"""Applying criteria as they are filed: to a stored archive, and to a feed that is still coming."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.jobs.backlog import first_hits
-from scrubline.jobs.restore import LINE_SCHEMA, SplitStores, move_lines
+from scrubline.jobs.restore import LINE_SCHEMA, SplitStores
 from scrubline.operators.criteria import RULE_COLUMNS, invalid_criteria, valid_criteria
+from scrubline.operators.deliveries import distinct_records
 from scrubline.operators.lookup import Lookup
-from scrubline.operators.upserts import insert_missing, merge
+from scrubline.operators.precedence import earliest_filing, first_hits
+from scrubline.operators.upserts import insert_missing, merge, move
+from scrubline.session import side_by_side
 from scrubline.sources.batches import BatchLog
 from scrubline.sources.partitioned import PartitionedTable
-from scrubline.sources.scratch import checkpoint
 from scrubline.sources.tables import SCHEMAS
 from scrubline.streaming.base import StreamJob
 
@@ -18,16 +21,12 @@ _LOG_SCHEMA = "line_id bigint, criterion_id bigint, filed_at timestamp, run_id s
 _LINE = ("line_id", "run_id")
 
 
-def _earliest(entries: DataFrame) -> DataFrame:
-    earliest = F.expr("min(struct(filed_at, criterion_id)) AS earliest")
-    return entries.groupBy(*_LINE).agg(earliest).select(*_LINE, "earliest.*")
-
-
 class CriteriaSweep(StreamJob):
     """Reads criterion lines as a stream, and moves the stored lines they hit to the removed store.
 
     The log names, for each removed line, the earliest filed criterion that hits it. Criteria may be
-    read out of filing order, so each batch is tried on the removed lines too.
+    read out of filing order, so each batch is tried on the removed lines too. Every batch reads the
+    whole archive: choose a trigger of hours or days, not of seconds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, line_schema: str = LINE_SCHEMA):
@@ -39,24 +38,27 @@ class CriteriaSweep(StreamJob):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Set the invalid lines aside and sweep the stores with the others."""
-        self._sweep(self._validated(batch, batch_id))
+        set_aside = partial(self.quarantine.write, invalid_criteria(batch), batch_id)
+        side_by_side(self.spark, [set_aside, partial(self._sweep, valid_criteria(batch))])
 
-    def _validated(self, criterion_lines: DataFrame, batch_id: int) -> DataFrame:
-        self.quarantine.write(invalid_criteria(criterion_lines), batch_id)
-        return valid_criteria(criterion_lines)
-
-    def _log_hits(self, lines: DataFrame, criteria: DataFrame) -> Lookup:
-        hit = Lookup(first_hits(lines, criteria, *_LINE), _LINE)
-        merge(self.log, hit.rows, _earliest)
-        return hit
+    def _enter_in_log(self, hit: Lookup, runs: list[str]) -> None:
+        merge(self.log, hit.rows, runs, lambda entries: earliest_filing(entries, *_LINE))
 
     def _sweep(self, criteria: DataFrame) -> None:
         removed, retained = self.stores.removed, self.stores.retained
         retained.recover()
-        if retained.folders() or removed.folders():
-            hit = self._log_hits(retained.read().union(removed.read()), criteria)
-            leaving = hit.join(retained.read(retained.partitions_of(hit.rows)), "left_semi")
-            move_lines(checkpoint(leaving), retained, removed)
+        if not (retained.folders() or removed.folders()):
+            return
+        lines = retained.read().withColumn("retained_run", F.col("run_id"))
+        lines = lines.unionByName(removed.read(), allowMissingColumns=True)
+        hits = first_hits(lines, criteria, *_LINE, "retained_run")
+        hit = Lookup(hits, ["line_id"], ["collect_set(run_id)", "collect_set(retained_run)"])
+        runs, retained_runs = hit.summary
+        changes = [
+            partial(self._enter_in_log, hit, runs),
+            partial(move, hit, retained_runs, retained, removed),
+        ]
+        side_by_side(self.spark, changes)
 
 
 def feed_with_criteria(feed: DataFrame, criterion_lines: DataFrame) -> DataFrame:
@@ -78,23 +80,31 @@ class FeedSweep(CriteriaSweep):
         """Try the new criteria on the stored records, then all criteria on the new records."""
         criterion_lines = batch.where("criterion_id IS NOT NULL")
         if not criterion_lines.isEmpty():
-            criteria = self._validated(criterion_lines, batch_id)
-            self._criteria.write(criteria, batch_id)
-            self._sweep(criteria)
-
-        records = batch.where("record_id IS NOT NULL").withColumnRenamed("record_id", "line_id")
-        if not records.isEmpty():
-            columns = self.stores.retained.schema.names
-            records = checkpoint(records.select(*columns).dropDuplicates(["line_id"]))
-            flagged = self._log_hits(records, self._criteria.read()).flag(records, "matched")
-            insert_missing(self.stores.removed, flagged.where("matched"), ["line_id"])
-            insert_missing(self.stores.retained, flagged.where("NOT matched"), ["line_id"])
+            keep = partial(self._criteria.write, valid_criteria(criterion_lines), batch_id)
+            sweep = partial(super().process_batch, criterion_lines, batch_id)
+            side_by_side(self.spark, [keep, sweep])
+        self._take_in(batch.where("record_id IS NOT NULL"))
 
     def verdicts(self) -> DataFrame:
-        """Per record ``kept``, or ``blocked`` or ``recalled`` by whether its criterion came first."""
+        """Per record ``kept``, ``blocked`` if its criterion came first, or else ``recalled``."""
         kept = self.stores.retained.read().selectExpr(
             "line_id AS record_id", "'kept' AS verdict", "bigint(NULL) AS criterion_id"
         )
         removed = self.stores.removed.read().join(self.log.read(), "line_id")
         verdict = "IF(filed_at <= arrived_at, 'blocked', 'recalled')"
         return kept.union(removed.selectExpr("line_id", verdict, "criterion_id"))
+
+    def _take_in(self, deliveries: DataFrame) -> None:
+        removed, retained = self.stores.removed, self.stores.retained
+        lines = distinct_records(deliveries).withColumnRenamed("record_id", "line_id")
+        records, runs = retained.prepared(lines.select(*retained.schema.names))
+        if not runs:
+            return
+        hits = first_hits(records, self._criteria.read(), *_LINE)
+        hit = Lookup(hits, ["line_id"], [self.log.partition_set])
+        changes = [
+            partial(self._enter_in_log, hit, *hit.summary),
+            partial(insert_missing, removed, hit.join(records, "left_semi"), runs, ["line_id"]),
+            partial(insert_missing, retained, hit.unpartnered(records), runs, ["line_id"]),
+        ]
+        side_by_side(self.spark, changes)
