@@ -86,8 +86,9 @@ def read_criterion(line):
     return "no_variant"
 
 
+@cache
 def _accepts(schema_criterion, key):
-    found = isinstance(key, str) and "*" not in key and _KEY.fullmatch(key)
+    found = "*" not in key and _KEY.fullmatch(key)
     wanted = _KEY.fullmatch(schema_criterion).groups()
     return bool(found) and all(a in ("*", b) for a, b in zip(wanted, found.groups()))
 
@@ -113,7 +114,7 @@ def hits(criterion_line, line):
         return kind == "pojo" and event[field] == value
     data = _member(event[field], "data")
     return kind == "json" and any(
-        _accepts(target[0], _member(entity, "schema"))
+        _accepts(target[0], str(_member(entity, "schema")))
         and _follow(entity.get("data"), target[1]) == value
         for entity in (data if isinstance(data, list) else [data])
     )

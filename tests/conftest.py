@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from scrubline.session import prepare_session
-from tests.support import AS_IF_LARGE, settings
+from tests.support import STRATEGIES, settings
 from tests.warehouses import odd_tables, write_warehouse
 
 
@@ -16,6 +16,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -25,10 +26,10 @@ def spark():
     return prepare_session(session)
 
 
-@pytest.fixture(params=["small", "large"])
-def any_size(request, spark):
-    """Runs a test twice: with predicates and broadcasts, and with the plans for large inputs."""
-    with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
+@pytest.fixture(params=STRATEGIES)
+def any_strategy(request, spark):
+    """Runs a test once for each way of matching, from the shortest lists to the longest."""
+    with settings(spark, STRATEGIES[request.param]):
         yield
 
 

@@ -4,12 +4,20 @@ import json
 from collections import Counter
 from datetime import datetime
 from functools import cache
+from importlib.resources import files
 
 import duckdb
 
 from scrubline.queries import sql
 from scrubline.sources.tables import SCHEMAS
 
+# The queries that have a statement.
+STATED = sorted(
+    path.name.removesuffix(".sql")
+    for path in files(sql).iterdir()
+    if path.name.endswith(".sql") and path.name != "terms.sql"
+)
+
 _JSON_COLUMNS = ("payload", "criterion_line")
 
 

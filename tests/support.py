@@ -1,10 +1,13 @@
 """Builders for event lines and criteria, and small helpers. All people in the tests are made up."""
 
+import io
 import json
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 from scrubline.layout import FIELDS
 from scrubline.operators.criteria import CRITERIA_SCHEMA, valid_criteria
@@ -15,13 +18,21 @@ from scrubline.sources.tables import SCHEMAS
 ACCOUNT = "iglu:example.shop/account/jsonschema"
 MARCH = datetime(2024, 3, 1, tzinfo=UTC)
 
+# Settings that make a few rows take the paths meant for ever longer criteria lists.
+AS_IF_LONG = {INLINE_CRITERIA_KEY: "0"}
 AS_IF_LARGE = {
-    INLINE_CRITERIA_KEY: "0",
+    **AS_IF_LONG,
     BROADCAST_BYTES_KEY: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
 }
+STRATEGIES = {
+    "predicate": {},
+    "broadcast": AS_IF_LONG,
+    "bloom filter": {**AS_IF_LARGE, BROADCAST_BYTES_KEY: "2000"},
+    "shuffle": AS_IF_LARGE,
+}
 
 
 class SimulatedCrash(Exception):
@@ -78,7 +89,8 @@ def criteria_of(spark, *texts):
 
 def evaluate(spark, expression, texts):
     """The value of an expression over ``raw_line`` for each of the texts."""
-    return [row[1] for row in sorted(lines_of(spark, texts).selectExpr("line_id", expression).collect())]
+    values = dict(lines_of(spark, texts).selectExpr("line_id", expression).collect())
+    return [values[line_id] for line_id in sorted(values)]
 
 
 def rows_of(frame):
@@ -109,6 +121,14 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(frame):
+    """The names of the columns that go into any shuffle of a plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
@@ -124,5 +144,17 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
-def crash(*_arguments, **_options):
-    raise SimulatedCrash
+def crash_before(owner, step):
+    """A context in which calling a function or method crashes the job instead."""
+    return patch.object(owner, step, side_effect=SimulatedCrash)
+
+
+def crash_after(owner, step):
+    """A context in which the job crashes as soon as a function or method has done its work."""
+    original = getattr(owner, step)
+
+    def then_crash(*arguments, **options):
+        original(*arguments, **options)
+        raise SimulatedCrash
+
+    return patch.object(owner, step, then_crash)

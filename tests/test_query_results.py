@@ -1,42 +1,30 @@
 """Every query that has an SQL statement returns what that statement returns."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
-from importlib.resources import files
 
 import pytest
 
-from scrubline import queries
 from scrubline.queries import sql
+from scrubline.queries.catalog import QUERIES
 from tests import duck
+from tests.duck import STATED
 from tests.support import AS_IF_LARGE, settings
 
-STATED = sorted(
-    path.name.removesuffix(".sql")
-    for path in files(sql).iterdir()
-    if path.name.endswith(".sql") and path.name != "terms.sql"
-)
-FUNCTIONS = {
-    name: function
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-}
-
 
 @pytest.fixture(scope="module", params=["sample", "odd", "odd as if large", "empty"])
 def results(request, spark, sample_data, odd_warehouse, empty_warehouse):
     """A warehouse and each query's outcome on it; on such small tables they run side by side."""
     warehouses = {"sample": sample_data / "sf0.001", "odd": odd_warehouse, "empty": empty_warehouse}
     tables_dir = str(warehouses[request.param.split()[0]])
-    selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
+    users = [item for item in request.session.items if "results" in item.fixturenames]
+    selected = sorted({item.callspec.params["name"] for item in users}, reverse=True)
 
     def run(name):
-        return FUNCTIONS[name](spark, tables_dir).toArrow()
+        return QUERIES[name](spark, tables_dir).toArrow()
 
-    with settings(spark, AS_IF_LARGE if "large" in request.param else {}), ThreadPoolExecutor(6) as pool:
-        return tables_dir, {name: pool.submit(run, name) for name in sorted(selected, reverse=True)}
+    sizing = AS_IF_LARGE if "large" in request.param else {}
+    with settings(spark, sizing), ThreadPoolExecutor(6) as pool:
+        return tables_dir, {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -48,7 +36,7 @@ def test_query_agrees_with_its_statement(results, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_the_odd_warehouse_gives_the_query_something_to_find(odd_warehouse, name):
-    assert duck.with_stored_terms(odd_warehouse).sql(sql.statement(name)).fetchone()
+    assert duck.with_stored_terms(odd_warehouse).sql(sql.statement(name)).fetchall()
 
 
 def test_a_complete_statement_brings_the_terms_it_needs(odd_warehouse):

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scrubline.layout import COOKIE_FIELDS
 from scrubline.operators.criteria import CRITERIA_SCHEMA
 from scrubline.sources.tables import SCHEMAS
 from tests.support import (
@@ -103,7 +104,11 @@ MISFITS = {
 TYPED_VALUES = {
     "txn_id": ["7", "007", "0", "-0", "2147483648"],
     "se_value": ["64.0", "64", "5.0E-4", "1.25E7", "2.0E23", "-0.0", "0.0", "19.90", "Infinity"],
-    "dvce_created_tstamp": ["2024-02-29T23:59:59.999Z", "2024-02-29 23:59:59.999", "2023-02-29T00:00:00.000Z"],
+    "dvce_created_tstamp": [
+        "2024-02-29T23:59:59.999Z",
+        "2024-02-29 23:59:59.999",
+        "2023-02-29T00:00:00.000Z",
+    ],
     "br_cookies": ["1"],
     "contexts": ["x"],
     "USER_ID": [USERS[0]],
@@ -143,7 +148,8 @@ def _mention(rng):
 
 def _payload(rng):
     def value():
-        return rng.choice([_spelling(rng, rng.choice(MAILS))] * 8 + [_mention(rng), "", "7", 7, 1.5, True, None, [], {}])
+        mail = _spelling(rng, rng.choice(MAILS))
+        return rng.choice([mail] * 8 + [_mention(rng), "", "7", 7, 1.5, True, None, [], {}])
 
     deep = value()
     for _ in range(8):
@@ -198,8 +204,9 @@ def odd_line(rng):
         "contexts": (0.5, _json_field(rng)),
         "unstruct_event": (0.3, _json_field(rng)),
         "derived_contexts": (0.2, _json_field(rng)),
-        **{name: (0.4 if name == "tr_total" else 0.04, rng.choice(texts)) for name, texts in TYPED_TEXTS.items()},
     }
+    for name, typed_texts in TYPED_TEXTS.items():
+        sometimes[name] = (0.4 if name == "tr_total" else 0.04, rng.choice(typed_texts))
     texts = {name: text for name, (chance, text) in sometimes.items() if rng.random() < chance}
     if rng.random() < 0.08:
         name = rng.choice(list(MISFITS))
@@ -210,13 +217,14 @@ def odd_line(rng):
 
 def odd_criterion(rng):
     typed_field = rng.choice(list(TYPED_VALUES))
-    json_field = rng.choice(["contexts"] * 5 + ["unstruct_event"] * 3 + ["derived_contexts", "user_id"])
+    json_fields = ["contexts"] * 5 + ["unstruct_event"] * 3 + ["derived_contexts", "user_id"]
+    json_field = rng.choice(json_fields)
     target = rng.choice(SCHEMA_CRITERIA), rng.choice(PATHS)
     return rng.choice(
         [
             pojo_criterion("user_id", rng.choice(USERS[20:])),
             pojo_criterion("user_ipaddress", f"192.0.2.{rng.randrange(2)}"),
-            pojo_criterion(rng.choice(["domain_userid", "network_userid"]), f"cookie-{rng.randrange(9)}"),
+            pojo_criterion(rng.choice(COOKIE_FIELDS), f"cookie-{rng.randrange(9)}"),
             pojo_criterion(typed_field, rng.choice(TYPED_VALUES[typed_field])),
             *[json_criterion(json_field, *target, rng.choice([*MAILS, "", "7"]))] * 6,
         ]
@@ -241,7 +249,8 @@ def _criteria_files(rng):
         "draft": [*INVALID_CRITERIA, "", odd_criterion(rng)],
         "bad_pattern": [*BAD_PATTERNS, INVALID_CRITERIA[1]],
     }
-    lists["extended"] += [pojo_criterion(name, value) for name in TYPED_VALUES for value in TYPED_VALUES[name]]
+    for name, values in TYPED_VALUES.items():
+        lists["extended"] += [pojo_criterion(name, value) for value in values]
     lines = [(name, line_no, line) for name in lists for line_no, line in enumerate(lists[name], 1)]
     return [(criterion_id, *line) for criterion_id, line in enumerate(lines)]
 
@@ -257,8 +266,9 @@ def _request_changes(rng):
         return rng.choice([given] * 6 + [None])
 
     statuses = ["received", "verified", "verified", "verified", "withdrawn", "rejected", "Verified"]
+    times = [MARCH + timedelta(days=12 * step) for step in range(4)]
     return [
-        (n, rng.randrange(5, 30), MARCH + timedelta(days=12 * rng.randrange(4)), rng.choice(statuses), subject())
+        (n, rng.randrange(5, 30), rng.choice(times), rng.choice(statuses), subject())
         for n in range(70)
     ]
 
@@ -272,9 +282,8 @@ def odd_tables(seed=5):
     archive = [(n - 20, rng.choice(runs), f"part-{n % 3}", line) for n, line in enumerate(lines)]
     archive.append((2**40, "emptied", "part-0", event_line(user_id="only-once")))
     feed = [odd_line(rng) for _ in range(200)] + lines[:20]
-    incoming = [
-        (n, rng.choice([*runs[1:], "2024-04-02-02-00-00"]), _moment(rng), line) for n, line in enumerate(feed)
-    ]
+    feed_runs = [*runs[1:], "2024-04-02-02-00-00"]
+    incoming = [(n, rng.choice(feed_runs), _moment(rng), line) for n, line in enumerate(feed)]
     filed = [odd_criterion(rng) for _ in range(130)] + INVALID_CRITERIA + BAD_PATTERNS
     backlog = [
         (n - 5, rng.choice([None, *range(25)]), _moment(rng), line)
@@ -313,6 +322,11 @@ def odd_tables(seed=5):
     }
 
 
+def raw_lines(table):
+    """The texts of one of the odd tables whose last column is ``raw_line``."""
+    return [row[-1] for row in odd_tables()[table]]
+
+
 def write_warehouse(folder, tables):
     for name, ddl in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
