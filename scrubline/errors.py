@@ -59,7 +59,7 @@ class GuardViolationError(ErasureError):
 
 
 class OutputExistsError(ErasureError):
-    """An output folder exists already, or two outputs name the same folder."""
+    """An output folder exists already, or is the same as another or inside it."""
 
     outcome = "output_exists"
 

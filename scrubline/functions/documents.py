@@ -50,7 +50,7 @@ def without_escapes(text: str) -> str:
 
     Only a text with escapes is parsed, to write it again with as few of them as possible.
     """
-    rewritten = f"CAST(try_parse_json({text}) AS STRING)"
+    rewritten = f"get_json_object({text}, '$')"
     if_plain = let("rewritten", rewritten, "IF(contains(rewritten, '\\\\'), NULL, rewritten)")
     return f"IF(contains({text}, '\\\\'), {if_plain}, {text})"
 

@@ -30,7 +30,8 @@ def leads_into_payload(path: str) -> str:
 
 def member_step(name: str) -> str:
     """The step to a member. Doubling its quotes keeps a name from passing for several steps."""
-    return f"""concat("['", replace({name}, "'", "''"), "']")"""
+    opening, quote, doubled, closing = map(literal, ("['", "'", "''", "']"))
+    return f"concat({opening}, replace({name}, {quote}, {doubled}), {closing})"
 
 
 def element_step(number: str) -> str:

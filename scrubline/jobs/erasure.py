@@ -7,6 +7,7 @@ and caches only those that leave the archive; the second streams the retained li
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,9 +118,10 @@ def guarded_split(
 
 
 def require_new_folders(spark: SparkSession, folders: Collection[str]) -> None:
-    """Refuse outputs that exist or coincide, so that no write fails after another has finished."""
-    if len({files.qualified(spark, folder) for folder in folders}) < len(folders):
-        raise OutputExistsError(f"the output folders must differ: {', '.join(folders)}")
+    """Refuse outputs that exist or overlap, so that no write fails after another has finished."""
+    paths = sorted(f"{files.qualified(spark, folder)}/" for folder in folders)
+    if any(inner.startswith(outer) for outer, inner in pairwise(paths)):
+        raise OutputExistsError(f"the output folders must lie apart: {', '.join(folders)}")
     if existing := [folder for folder in folders if files.exists(spark, folder)]:
         raise OutputExistsError(f"output exists already: {', '.join(existing)}")
 

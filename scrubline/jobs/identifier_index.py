@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.layout import IDENTIFIER_FIELDS
+from scrubline.operators.criteria import with_steps
 from scrubline.operators.deliveries import DeliveryLedger, first_deliveries
 from scrubline.operators.events import by_identifier, parse_events, well_formed_events
+from scrubline.operators.lookup import Lookup
 from scrubline.operators.upserts import merge, with_bucket
 from scrubline.sources.partitioned import PartitionedTable
 from scrubline.sources.scratch import measured
@@ -75,3 +77,23 @@ class IdentifierIndex:
     def entries(self) -> DataFrame:
         """The whole index."""
         return self.table.read().drop("bucket")
+
+    def plan_scans(self, criteria: DataFrame) -> DataFrame:
+        """Per ``request_id`` the ``run_ids`` in which its criteria on identifier fields hit.
+
+        ``needs_full_scan`` says that it has other criteria too, of which the index knows nothing.
+        Only the buckets of the named identifiers are read.
+        """
+        live = with_steps(criteria).where("request_id IS NOT NULL AND steps IS NOT NULL")
+        named = live.selectExpr("request_id", "field_name", "match_value AS identifier_text")
+        named = Lookup(with_bucket(named.distinct(), *_KEYS), _KEYS, [self.table.partition_set])
+        runs = named.join(self.table.read(*named.summary).drop("bucket"))
+        return (
+            runs.selectExpr("request_id", "field_name", "explode(run_ids) AS run_id")
+            .unionByName(named.rows.select("request_id", "field_name"), allowMissingColumns=True)
+            .groupBy("request_id")
+            .agg(
+                F.sort_array(F.collect_set("run_id")).alias("run_ids"),
+                F.bool_or(~F.col("field_name").isin(*IDENTIFIER_FIELDS)).alias("needs_full_scan"),
+            )
+        )

@@ -5,12 +5,11 @@ a robot linked to millions of cookies is only a hot join key, which adaptive exe
 """
 
 from collections.abc import Sequence
-from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.sources.scratch import checkpoint, stored, temporary_folder
+from scrubline.sources.scratch import checkpoint, session_folder, stored, temporary_folder
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -63,19 +62,25 @@ def distances(
     """Each ``node`` within reach of a start node, with the least number of ``hops`` to it.
 
     The start nodes of each value of the ``group`` columns are searched independently. Without
-    ``max_hops`` the search goes on until it reaches nothing new.
+    ``max_hops``, at least 1, the search goes on until it reaches nothing new.
     """
-    spark = edges.sparkSession
+    folder = session_folder(edges.sparkSession)
     keys = [*group, "node"]
-    with temporary_folder(spark) as folder:
-        edges = _both_ways(stored(_simple(edges), f"{folder}/edges"))
-        frontier = behind = stored(starts.select(*keys).distinct(), f"{folder}/reached/hops=0")
-        for hops in islice(count(1), max_hops):
-            if frontier.isEmpty():
-                break
-            touched = edges.join(frontier, "node").selectExpr(*group, "neighbour AS node")
-            # Without directions, a neighbour that was reached before is in the last two layers.
-            fresh = touched.distinct().join(frontier.unionByName(behind), keys, "left_anti")
-            behind, frontier = frontier, stored(fresh, f"{folder}/reached/hops={hops}")
-        schema = f"{frontier.schema.toDDL()}, hops int"
-        return checkpoint(spark.read.schema(schema).parquet(f"{folder}/reached"))
+    edges = _both_ways(stored(_simple(edges), f"{folder}/edges"))
+
+    def next_layer(frontier: DataFrame, behind: DataFrame) -> DataFrame:
+        touched = edges.join(frontier, "node").selectExpr(*group, "neighbour AS node").distinct()
+        # Without directions, a neighbour that was reached before is in the last two layers.
+        return touched.join(frontier.unionByName(behind), keys, "left_anti")
+
+    layer = starts.select(*keys).distinct()
+    behind, hops = layer.where("false"), 0
+    while hops != max_hops:
+        frontier = stored(layer, f"{folder}/reached/hops={hops}")
+        layer, behind, hops = next_layer(frontier, behind), frontier, hops + 1
+        if frontier.isEmpty():
+            layer = frontier
+            break
+    # The outermost layer is by far the largest, and nothing builds on it, so it is not stored.
+    reader = edges.sparkSession.read.schema(f"{layer.schema.toDDL()}, hops int")
+    return reader.parquet(f"{folder}/reached").union(layer.withColumn("hops", F.lit(hops)))

@@ -5,12 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions import fields, schema_keys
+from scrubline.functions import fields, paths, schema_keys
 from scrubline.functions.sightings import Search
-from scrubline.functions.sql import any_of, let, literal
+from scrubline.functions.sql import any_of, is_in, let, literal
 from scrubline.functions.text import fold, percent_encode
 from scrubline.layout import FIELD_BY_NAME, JSON_FIELDS, STRING_FIELDS, fields_named
-from scrubline.operators.criteria import distinct_rules, with_rule_id
+from scrubline.operators.criteria import RULE_COLUMNS, criterion_line, distinct_rules, with_rule_id
 from scrubline.operators.events import sighting_rows, well_formed_events
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.matching import Matcher
@@ -49,22 +49,52 @@ def find_in_malformed_lines(lines: DataFrame, criteria: DataFrame) -> DataFrame:
     )
 
 
-def find_residual_identifiers(lines: DataFrame, criteria: DataFrame) -> DataFrame:
-    """Criterion values that make up a whole string field or string leaf of a retained line.
+def _residual_sightings(lines: DataFrame, criteria: DataFrame) -> DataFrame:
+    """The sightings, as ``match_value``, of criterion values in the strings of retained lines.
 
     One search for the values, in all fields, shows both where they stand and which lines they hit.
     """
     index = RuleIndex(distinct_rules(criteria), also_sought=_IS_IDENTIFIER)
     searched = fields_named([*_TEXT_FIELDS, *(field.name for field in index.fields)])
     seen = checkpoint(index.sightings(lines, searched, "line_id"))
+    retained = (
+        seen.where(is_in("field_name", _TEXT_FIELDS))
+        .join(index.meet(seen).where("is_hit").select("line_id"), "line_id", "left_anti")
+        .withColumnRenamed("found_text", "match_value")
+    )
     sought = index.rules.select("match_value").where(_IS_IDENTIFIER)
+    return Lookup(sought, ["match_value"]).join(retained, "left_semi")
+
+
+def find_residual_identifiers(lines: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Criterion values that make up a whole string field or string leaf of a retained line."""
     return (
-        seen.where(F.col("field_name").isin(*_TEXT_FIELDS))
-        .join(index.meet(seen).where("is_hit").select("line_id"), "line_id", "left_anti")
-        .groupBy("line_id", "field_name", "leaf_path", F.col("found_text").alias("match_value"))
+        _residual_sightings(lines, criteria)
+        .groupBy("line_id", "field_name", "leaf_path", "match_value")
         .agg(F.count("*").cast("int").alias("occurrences"))
-        .join(sought, "match_value", "left_semi")
-        .select("line_id", "field_name", "leaf_path", "match_value", "occurrences")
+    )
+
+
+def propose_closing_criteria(lines: DataFrame, criteria: DataFrame) -> DataFrame:
+    """The rules that would erase the residual identifiers too, with the lines each would take.
+
+    A rule for a payload covers all versions of its schema. No rule can name an entity without a
+    schema key, or a member with a single quote in its name.
+    """
+    is_plain = "steps = ''"
+    any_version = f"concat({schema_keys.family(schema_keys.readable_key('schema_key'))}, '/*-*-*')"
+    return (
+        _residual_sightings(lines, criteria)
+        .selectExpr(
+            "*",
+            f"IF({is_plain}, 'pojo', 'json') AS kind",
+            f"IF({is_plain}, '', {any_version}) AS schema_criterion",
+            f"IF({is_plain}, '', concat('$', steps)) AS json_path",
+        )
+        .where(f"{is_plain} OR schema_criterion IS NOT NULL AND {paths.is_definite('json_path')}")
+        .groupBy(*RULE_COLUMNS)
+        .agg(F.countDistinct("line_id").alias("line_count"))
+        .withColumn("criterion_line", criterion_line())
     )
 
 

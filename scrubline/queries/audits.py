@@ -19,6 +19,12 @@ def residual_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaks.find_residual_identifiers(warehouse.archive, valid_criteria(warehouse.backlog))
 
 
+def criteria_for_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Criteria, to be checked and filed, that would also erase the residual identifiers."""
+    warehouse = Warehouse(spark, tables_dir)
+    return leaks.propose_closing_criteria(warehouse.archive, valid_criteria(warehouse.backlog))
+
+
 def embedded_address_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mail addresses inside URLs, notes and other longer texts, where no criterion can reach."""
     warehouse = Warehouse(spark, tables_dir)

@@ -20,6 +20,14 @@ def identifier_index_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.entries()
 
 
+def request_scan_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request the runs that have to be opened for it, from the identifier index alone."""
+    warehouse = Warehouse(spark, tables_dir)
+    index = IdentifierIndex(spark, session_folder(spark))
+    index.build(warehouse.archive)
+    return index.plan_scans(valid_criteria(warehouse.backlog))
+
+
 def file_skip_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The files that each identifier criterion of ``extended`` may hit, from summaries alone."""
     warehouse = Warehouse(spark, tables_dir)

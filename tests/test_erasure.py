@@ -110,9 +110,11 @@ def test_an_existing_second_output_stops_the_first_from_being_written(spark, con
     assert read_text(tmp_path / "out") == {"an earlier result": 1}
 
 
-def test_two_spellings_of_one_output_folder_are_refused(spark, config, tmp_path):
+@pytest.mark.parametrize("folder", ["out/kept/", "out/kept/erased"])
+def test_overlapping_output_folders_are_refused(spark, config, tmp_path, folder):
     with pytest.raises(errors.OutputExistsError):
-        run_erasure(spark, replace(config, matching_output_directory=f"file:{tmp_path}/out/kept/"))
+        run_erasure(spark, replace(config, matching_output_directory=f"file:{tmp_path}/{folder}"))
+    assert not (tmp_path / "out").exists()
 
 
 @pytest.mark.parametrize("maximum", [None, "", "1%", "NaN", "1e999", " 0.5"])
