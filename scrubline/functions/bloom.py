@@ -9,7 +9,7 @@ from scrubline.functions.sql import all_of
 # At this load about one in a thousand foreign keys passes, and at twice the load one in thirty.
 KEYS_PER_BLOCK = 32
 
-_WORDS = tuple(f"bloom_word_{number}" for number in range(8))
+WORDS = tuple(f"bloom_word_{number}" for number in range(8))
 
 
 def block_of(key_hash: str, blocks: str | int) -> str:
@@ -20,7 +20,7 @@ def block_of(key_hash: str, blocks: str | int) -> str:
 def _bits(key_hash: str) -> dict[str, str]:
     return {
         word: f"shiftleft(1L, int(shiftright({key_hash}, {6 * number}) & 63))"
-        for number, word in enumerate(_WORDS)
+        for number, word in enumerate(WORDS)
     }
 
 

@@ -1,4 +1,4 @@
-"""Other spellings of an identifier: folded, and percent-encoded."""
+"""Other forms of a text: digested, folded and percent-encoded."""
 
 from scrubline.functions.sql import literal
 
@@ -6,6 +6,11 @@ from scrubline.functions.sql import literal
 _URL_SPELLINGS = {"+": "%20", "*": "%2A", "%7E": "~"}
 
 
+def digest(text: str) -> str:
+    """The SHA-256 of ``text`` as 32 bytes, which can stand for it in joins and groupings."""
+    return f"unhex(sha2({text}, 256))"
+
+
 def fold(text: str) -> str:
     """``text`` without leading and trailing spaces, in Unicode form NFC, in lower case.
 

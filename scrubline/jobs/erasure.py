@@ -1,7 +1,8 @@
 """The erasure job: split event lines by a criteria list, behind the proportion guard.
 
-The job reads the input twice and shuffles nothing for a short list. The first pass counts the lines
-and caches only those that leave the archive; the second streams the retained lines to their folder.
+The job reads the input twice and shuffles nothing for a short list. The first pass judges and
+counts the lines, and caches only those that leave the archive; the second streams the others to
+their folder.
 """
 
 from collections.abc import Collection, Iterator, Mapping
@@ -11,13 +12,16 @@ from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scrubline.errors import BadArgumentsError, OutputExistsError
 from scrubline.functions.fields import is_well_formed
-from scrubline.functions.sql import any_of
+from scrubline.functions.sql import is_in
+from scrubline.functions.text import digest
 from scrubline.operators import guard
 from scrubline.operators.criteria import CRITERIA_SCHEMA, require_valid
 from scrubline.operators.matching import Matcher
+from scrubline.session import max_broadcast_bytes
 from scrubline.sources import files
 from scrubline.sources.text import read_lines, write_lines
 
@@ -25,6 +29,9 @@ MATCHING = "matching"
 QUARANTINE = "quarantine"
 NON_MATCHING = "non_matching"
 
+# What the digest of a line takes in a broadcast table.
+_BYTES_PER_DIGEST = 128
+
 _REQUIRED_ARGUMENTS = (
     "removal_criteria",
     "input_directory",
@@ -100,21 +107,32 @@ def with_side(lines: DataFrame, matcher: Matcher, sides: Collection[str]) -> Dat
 
 @contextmanager
 def guarded_split(
-    sided: DataFrame, sides: Collection[str], maximum: float
+    lines: DataFrame, matcher: Matcher, sides: Collection[str], maximum: float
 ) -> Iterator[tuple[ErasureReport, dict[str, DataFrame]]]:
     """Yield the counts and the lines of each wanted side, if the counts pass the guard."""
-    set_aside = any_of(f"side = '{side}'" for side in sides if side != NON_MATCHING)
-    removed = sided.selectExpr("side", f"IF({set_aside}, raw_line, NULL) AS raw_line").persist()
+    sided = with_side(lines, matcher, sides)
+    is_removed = f"side <> '{NON_MATCHING}'"
+    verdicts = sided.selectExpr(
+        "side",
+        f"IF({is_removed} AND {is_in('side', sides)}, raw_line, NULL) AS raw_line",
+        f"IF({is_removed}, {digest('raw_line')}, NULL) AS line_digest",
+    ).persist()
     try:
-        counts = removed.selectExpr(
+        counts = verdicts.selectExpr(
             "count(*)", f"count_if(side = '{MATCHING}')", f"count_if(side = '{QUARANTINE}')"
         )
         report = ErasureReport(*counts.collect()[0])
         guard.check_guard(report.removed_lines, report.total_lines, maximum)
-        sources = {side: sided if side == NON_MATCHING else removed for side in sides}
-        yield report, {side: rows.where(f"side = '{side}'") for side, rows in sources.items()}
+        retained = sided.where(f"NOT {is_removed}")
+        if report.removed_lines * _BYTES_PER_DIGEST <= max_broadcast_bytes(lines.sparkSession):
+            # Recognising the removed lines is cheaper than judging all lines again.
+            removed = F.broadcast(verdicts.where(is_removed).select("line_digest"))
+            keyed = lines.selectExpr("raw_line", f"{digest('raw_line')} AS line_digest")
+            retained = keyed.join(removed, "line_digest", "left_anti")
+        by_side = {side: verdicts.where(f"side = '{side}'") for side in sides}
+        yield report, by_side | {NON_MATCHING: retained}
     finally:
-        removed.unpersist()
+        verdicts.unpersist()
 
 
 def require_new_folders(spark: SparkSession, folders: Collection[str]) -> None:
@@ -133,8 +151,7 @@ def split_lines(
 
     Nothing is written unless the guard passes and all folders are new.
     """
-    sided = with_side(lines, Matcher(criteria), outputs)
-    with guarded_split(sided, outputs, maximum) as (report, sides):
+    with guarded_split(lines, Matcher(criteria), outputs, maximum) as (report, sides):
         require_new_folders(lines.sparkSession, outputs.values())
         for side, folder in outputs.items():
             write_lines(sides[side], folder)

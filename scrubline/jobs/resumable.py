@@ -59,12 +59,14 @@ def resume_erasure(
     if started and not pending:
         return []
 
-    sided = with_side(read_lines(spark, config.input_directory), Matcher(criteria), outputs)
+    lines, matcher = read_lines(spark, config.input_directory), Matcher(criteria)
     if started:
         # The same criteria have passed the guard on the same files, so nothing is counted again.
+        sided = with_side(lines, matcher, outputs)
         sides = {side: sided.where(F.col("side") == side) for side in pending}
         return _write_in_turn(sides, pending, stop_after)
-    with guarded_split(sided, outputs, config.maximum_matching_proportion) as (_, sides):
+    maximum = config.maximum_matching_proportion
+    with guarded_split(lines, matcher, outputs, maximum) as (_, sides):
         require_new_folders(spark, outputs.values())
         files.write_note(spark, progress_file, launch)
         return _write_in_turn(sides, pending, stop_after)

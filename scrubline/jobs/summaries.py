@@ -8,7 +8,7 @@ from scrubline.layout import IDENTIFIER_FIELDS
 from scrubline.operators.events import identifier_rows
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.matching import Matcher
-from scrubline.sources.scratch import checkpoint, stored
+from scrubline.sources.scratch import stored
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -41,17 +41,17 @@ def estimate_visitors(sketches: DataFrame) -> DataFrame:
 
 
 def summarise_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Store per file a Bloom filter of its identifiers, sized to their number.
+    """Store per file a Bloom filter of its identifiers, with room for five per line.
 
     A filter is stored as one row per block, so that of a huge file is as easy to build and probe as
     any other. Sizes are powers of two, which keeps the different ones few.
     """
+    needed = f"count(*) * {len(IDENTIFIER_FIELDS)} / {bloom.KEYS_PER_BLOCK}"
+    size = F.expr(f"shiftleft(1L, greatest(int(ceil(log2({needed}))), 0)) AS bloom_blocks")
+    sizes = Lookup(lines.groupBy(*_FILE).agg(size), _FILE)
     hashes = identifier_rows(lines, *_FILE).selectExpr(
         *_FILE, "xxhash64(field_name, identifier_text) AS key_hash"
     )
-    hashes = checkpoint(hashes.distinct())
-    size = f"shiftleft(1L, greatest(int(ceil(log2(count(*) / {bloom.KEYS_PER_BLOCK}))), 0))"
-    sizes = Lookup(hashes.groupBy(*_FILE).agg(F.expr(size).alias("bloom_blocks")), _FILE)
     block = F.expr(bloom.block_of("key_hash", "bloom_blocks")).alias("bloom_block")
     words = map(F.expr, bloom.word_aggregates("key_hash"))
     blocks = sizes.join(hashes, "left").groupBy(*_FILE, "bloom_blocks", block).agg(*words)
@@ -61,7 +61,7 @@ def summarise_files(lines: DataFrame, folder: str) -> DataFrame:
 def candidate_files(summaries: DataFrame, criteria: DataFrame) -> DataFrame:
     """For each plain criterion on an identifier field, the files that it may hit.
 
-    No file with a hit is missed; about one in a thousand of the others is named too.
+    No file with a hit is missed; at most about one in a thousand of the others is named too.
     """
     sizes = summaries.agg(F.collect_set("bloom_blocks")).collect()[0][0]
     probes = (

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from scrubline.errors import InvalidCriteriaError, InvalidSchemaCriterionError
 from scrubline.functions import documents, paths, schema_keys
-from scrubline.functions.sql import has_form, is_in, let, literal, struct
+from scrubline.functions.sql import array, has_form, is_in, let, literal, struct
+from scrubline.functions.text import digest
 from scrubline.layout import COMPARABLE_FIELDS, JSON_FIELDS
 from scrubline.session import prepare_session
 
@@ -143,9 +144,8 @@ def distinct_rules(criteria: DataFrame, *aggregates: Column) -> DataFrame:
 
 def with_rule_id(rows: DataFrame) -> DataFrame:
     """Criteria or rules with ``rule_id``, a digest that is equal exactly for equal rules."""
-    return rows.selectExpr(
-        "*", f"unhex(sha2(to_json(array({', '.join(RULE_COLUMNS)})), 256)) AS rule_id"
-    )
+    rule = f"to_json({array(RULE_COLUMNS)})"
+    return rows.selectExpr("*", f"{digest(rule)} AS rule_id")
 
 
 def criterion_line(schema: str = CRITERIA_SCHEMA) -> Column:

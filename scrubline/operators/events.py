@@ -38,7 +38,7 @@ def parse_events(lines: DataFrame, *columns: str, **derived: str) -> DataFrame:
     checked = let("event", struct(well_formed="true", **added), f"IF({checks}, event, {malformed})")
     parsed = let("fields", fields.split_line("raw_line"), checked)
     prepare_session(lines.sparkSession)
-    return lines.selectExpr("*", f"inline(array({parsed}))")
+    return lines.drop("well_formed").selectExpr("*", f"inline(array({parsed}))")
 
 
 def well_formed_events(lines: DataFrame, *columns: str, **derived: str) -> DataFrame:

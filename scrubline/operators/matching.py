@@ -34,13 +34,14 @@ class Matcher:
         matching = (
             self._index.hits(lines, line_hash=_LINE_HASH, digest=_LINE_DIGEST)
             .groupBy("line_hash")
-            .agg(F.expr("concat_ws(' ', collect_set(digest)) AS digests"))
+            .agg(F.expr("concat_ws(' ', collect_set(digest)) AS line_digests"))
         )
         hashed = lines.selectExpr("*", f"{_LINE_HASH} AS line_hash")
         return (
             Lookup(matching, ["line_hash"])
-            .annotate(hashed, "found")
-            .selectExpr(*lines.columns, f"found AND contains(digests, {_LINE_DIGEST}) AS matched")
+            .annotate(hashed, "matched")
+            .withColumn("matched", F.expr(f"matched AND contains(line_digests, {_LINE_DIGEST})"))
+            .drop("line_hash", "line_digests")
         )
 
     def matching(self, lines: DataFrame, *columns: str) -> DataFrame:

@@ -68,7 +68,8 @@ class RuleIndex:
             is_sought=lambda text: f"({sightings.cue_of(text)} = cue) IS NOT FALSE",
             may_hold=lambda json: f"contains({json}, cue)",
         )
-        return sighting_rows(self._cued(lines, searched), search, *columns, **derived)
+        needed = lines.select([name for name in lines.columns if name in ("raw_line", *columns)])
+        return sighting_rows(self._cued(needed, searched), search, *columns, **derived)
 
     def meet(self, found: DataFrame) -> DataFrame:
         """Sightings with the rules for their very text and place, whatever the schema.

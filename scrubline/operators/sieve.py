@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions import bloom
-from scrubline.session import max_broadcast_bytes
+from scrubline.session import max_broadcast_bytes, max_filter_bytes
 from scrubline.sources.scratch import checkpoint
 
 # What a row takes in a broadcast table.
@@ -17,16 +17,16 @@ _BYTES_PER_BLOCK = 96
 class Sieve:
     """Lets through every row whose key is one of at most ``count`` keys, and few others.
 
-    What is broadcast stays within the session's limit: the hashes of the keys if they fit, and
+    What is broadcast stays within the session's limits: the hashes of the keys if they fit, and
     otherwise a Bloom filter. If even that has to be overfilled, the sieve is no longer
     ``is_fine``: it stays correct, but lets more and more rows through.
     """
 
     def __init__(self, keys: DataFrame, count: int):
-        limit = max_broadcast_bytes(keys.sparkSession)
+        most_blocks = max_filter_bytes(keys.sparkSession) // _BYTES_PER_BLOCK
         self._hashes = keys.selectExpr(f"{_hash_of(keys.columns)} AS key_hash")
-        self._fits = count * _BYTES_PER_HASH <= limit
-        self._blocks = min(count // bloom.KEYS_PER_BLOCK, limit // _BYTES_PER_BLOCK) + 1
+        self._fits = count * _BYTES_PER_HASH <= max_broadcast_bytes(keys.sparkSession)
+        self._blocks = min(count // bloom.KEYS_PER_BLOCK, most_blocks) + 1
         self._filter: DataFrame | None = None
         self.is_fine = count <= self._blocks * bloom.KEYS_PER_BLOCK
 
@@ -46,7 +46,7 @@ class Sieve:
         else:
             probed = self._with_block(hashed).join(self._bloom_filter(), "bloom_block", "left")
             kept = probed.where(f"{bloom.might_hold('key_hash')} = {passing}")
-        return kept.selectExpr(*rows.columns)
+        return kept.drop("key_hash", "bloom_block", *bloom.WORDS)
 
     def _with_block(self, hashed: DataFrame) -> DataFrame:
         return hashed.selectExpr("*", f"{bloom.block_of('key_hash', self._blocks)} AS bloom_block")

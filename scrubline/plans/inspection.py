@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions import documents, fields, schema_keys
 from scrubline.functions.sql import let, struct
+from scrubline.functions.text import digest
 from scrubline.layout import COMPARABLE_TYPES, FIELDS, FieldType, positions_of
 from scrubline.operators.events import entity_rows, json_field_rows, well_formed_events
 from scrubline.session import prepare_session
@@ -14,7 +15,7 @@ from scrubline.sources.literals import literal_rows
 def run_inventory(lines: DataFrame) -> DataFrame:
     """Per ``run_id`` the number of all, blank and different lines, and their UTF-8 sizes."""
     measured = lines.selectExpr(
-        "run_id", "octet_length(raw_line) AS bytes", "unhex(sha2(raw_line, 256)) AS line_digest"
+        "run_id", "octet_length(raw_line) AS bytes", f"{digest('raw_line')} AS line_digest"
     )
     return measured.groupBy("run_id").agg(
         F.count("*").alias("line_count"),

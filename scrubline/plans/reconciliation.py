@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.functions.text import digest
 from scrubline.operators.matching import Matcher
 
 _TALLIES = ("expected_matching", "expected_non_matching", "found_matching", "found_non_matching")
@@ -24,7 +25,7 @@ def reconcile(
         "'found_non_matching'": non_matching,
     }
     digests = (
-        rows.selectExpr("unhex(sha2(raw_line, 256)) AS line_digest", f"{tally} AS tally")
+        rows.selectExpr(f"{digest('raw_line')} AS line_digest", f"{tally} AS tally")
         for tally, rows in tallied.items()
     )
     return (

@@ -166,6 +166,7 @@ def erase_configured_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         return config_id, outcome, *(count_lines(spark, folder) for folder in folders)
 
     with text_copies(spark, tables_dir) as text:
+        # A short hand-kept table, each row of which becomes a Spark job of its own.
         configs = text.warehouse.table("job_configs").collect()
         launches = (partial(run, config.config_id, _resolved(config, text)) for config in configs)
         rows = side_by_side(spark, launches)

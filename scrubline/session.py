@@ -13,6 +13,7 @@ _CONCURRENT_ACTIONS = 6
 
 INLINE_CRITERIA_KEY = "spark.scrubline.maxInlineCriteria"
 BROADCAST_BYTES_KEY = "spark.scrubline.maxBroadcastBytes"
+FILTER_BYTES_KEY = "spark.scrubline.maxBloomFilterBytes"
 
 _REQUIRED = {
     # Otherwise JSON with a repeated member would not parse, and its line would escape erasure.
@@ -49,6 +50,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_KEY, str(128 * 1024 * 1024)))
 
 
+def max_filter_bytes(spark: SparkSession) -> int:
+    """The largest Bloom filter to broadcast. It may exceed a table: it saves a larger shuffle."""
+    return int(spark.conf.get(FILTER_BYTES_KEY, str(512 * 1024 * 1024)))
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at the same time, so that none leaves the cluster idle for the rest.
 

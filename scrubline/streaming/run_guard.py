@@ -19,7 +19,8 @@ class RunGuard(StreamJob):
     """Collects the records of each run, and settles the run once a later one has begun.
 
     A straggler has its run judged again on all its records; if the verdict changes, the run moves
-    from one output to the other.
+    from one output to the other. For this the ``intake`` folder keeps the matching records too,
+    so it needs the same protection as the ``review`` folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, criteria: DataFrame, maximum: float):

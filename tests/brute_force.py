@@ -93,11 +93,16 @@ def _accepts(schema_criterion, key):
     return bool(found) and all(a in ("*", b) for a, b in zip(wanted, found.groups()))
 
 
+@cache
+def _steps(path):
+    return _STEP.findall(path) if re.fullmatch(rf"(?a)\$(?:{_STEP.pattern})*", path) else None
+
+
 def _follow(payload, path):
-    if not isinstance(payload, dict) or not re.fullmatch(rf"(?a)\$(?:{_STEP.pattern})*", path):
+    if not isinstance(payload, dict) or _steps(path) is None:
         return None
     node = payload
-    for name, quoted, index in _STEP.findall(path):
+    for name, quoted, index in _steps(path):
         if index:
             node = node[int(index)] if isinstance(node, list) and int(index) < len(node) else None
         else:

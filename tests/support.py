@@ -11,7 +11,7 @@ from unittest.mock import patch
 
 from scrubline.layout import FIELDS
 from scrubline.operators.criteria import CRITERIA_SCHEMA, valid_criteria
-from scrubline.session import BROADCAST_BYTES_KEY, INLINE_CRITERIA_KEY
+from scrubline.session import BROADCAST_BYTES_KEY, FILTER_BYTES_KEY, INLINE_CRITERIA_KEY
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.tables import SCHEMAS
 
@@ -23,6 +23,7 @@ AS_IF_LONG = {INLINE_CRITERIA_KEY: "0"}
 AS_IF_LARGE = {
     **AS_IF_LONG,
     BROADCAST_BYTES_KEY: "0",
+    FILTER_BYTES_KEY: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
@@ -30,7 +31,7 @@ AS_IF_LARGE = {
 STRATEGIES = {
     "predicate": {},
     "broadcast": AS_IF_LONG,
-    "bloom filter": {**AS_IF_LARGE, BROADCAST_BYTES_KEY: "2000"},
+    "bloom filter": {**AS_IF_LARGE, FILTER_BYTES_KEY: "100000"},
     "shuffle": AS_IF_LARGE,
 }
 

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import cache
 
 import pytest
 
@@ -16,6 +17,7 @@ from tests.support import criteria_of, event_line, lines_of, pojo_criterion, rea
 from tests.warehouses import read_table
 
 
+@cache
 def archive_and_backlog(tables_dir):
     """The lines by id, and the valid criteria in filing order, each with the ids that it hits."""
     lines = {row["line_id"]: row["raw_line"] for row in read_table(tables_dir, "archive_lines")}

@@ -110,6 +110,13 @@ def test_all_ways_of_asking_agree_with_plain_python(spark, any_strategy):
     assert sorted(row.line_id for row in matcher.matching(lines).collect()) == expected
 
 
+def test_flagging_passes_any_other_columns_through(spark, any_strategy):
+    names = ["a name with spaces", "well_formed", "cue", "raw_line"]
+    flagged = Matcher(criteria_of(spark, *CRITERIA)).flag(lines_of(spark, [HIT]).toDF(*names))
+    assert flagged.columns == [*names, "matched"]
+    assert flagged.collect() == [(0, "r1", "part-0", HIT, True)]
+
+
 @pytest.mark.parametrize("texts", [[], [pojo_criterion("no_such_field", "ada")]])
 def test_a_list_that_cannot_hit_matches_nothing(spark, texts):
     lines, criteria = lines_of(spark, MATCHING.values()), criteria_of(spark, *texts)

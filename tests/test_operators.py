@@ -12,7 +12,7 @@ from scrubline.operators.ordering import with_row_number, with_running_total
 from scrubline.operators.reach import count_reached
 from scrubline.operators.sieve import Sieve
 from scrubline.operators.substrings import find_needles
-from scrubline.session import BROADCAST_BYTES_KEY
+from scrubline.session import BROADCAST_BYTES_KEY, FILTER_BYTES_KEY
 from scrubline.sources.literals import literal_rows
 from tests.support import AS_IF_LARGE, executed_plan, rows_of, settings
 
@@ -23,7 +23,7 @@ def skewed(rng, keys):
 
 @pytest.mark.parametrize(("limit", "is_fine"), [(10**6, True), (10**4, True), (500, False)])
 def test_a_sieve_never_stops_one_of_its_keys(spark, limit, is_fine):
-    with settings(spark, {BROADCAST_BYTES_KEY: limit}):
+    with settings(spark, {BROADCAST_BYTES_KEY: limit, FILTER_BYTES_KEY: limit}):
         sieve = Sieve(spark.range(2000), 2000)
     passed = {row.id for row in sieve.passed(spark.range(22000), ["id"]).collect()}
     stopped = {row.id for row in sieve.stopped(spark.range(22000), ["id"]).collect()}
