@@ -1,16 +1,14 @@
-"""Split-block Bloom filters kept as ordinary rows: eight 64-bit words per ``bloom_block``.
+"""Split-block Bloom filters kept as ordinary rows: one row of eight 64-bit words per block.
 
 As rows, a filter is built by a grouped aggregate and probed by an equi-join, so no task has to
 assemble a whole one. A filter never denies a key that was added to it.
 """
 
-from scrubline.functions.sql import all_of
+from scrubline.functions.sql import all_of, struct
 
 # At this load about one in a thousand foreign keys passes, and at twice the load one in thirty.
 KEYS_PER_BLOCK = 32
 
-WORDS = tuple(f"bloom_word_{number}" for number in range(8))
-
 
 def block_of(key_hash: str, blocks: str | int) -> str:
     """The block that a 64-bit hash belongs to."""
@@ -18,17 +16,19 @@ def block_of(key_hash: str, blocks: str | int) -> str:
 
 
 def _bits(key_hash: str) -> dict[str, str]:
+    """The one bit that a hash sets in each word of its block."""
     return {
-        word: f"shiftleft(1L, int(shiftright({key_hash}, {6 * number}) & 63))"
-        for number, word in enumerate(WORDS)
+        f"word_{number}": f"shiftleft(1L, int(shiftright({key_hash}, {6 * number}) & 63))"
+        for number in range(8)
     }
 
 
-def word_aggregates(key_hash: str) -> list[str]:
-    """The named aggregates that make the words of a block from its hashes."""
-    return [f"bit_or({bit}) AS {word}" for word, bit in _bits(key_hash).items()]
+def words_of(key_hash: str) -> str:
+    """The aggregate that makes the words of a block from its hashes."""
+    return struct(**{word: f"bit_or({bit})" for word, bit in _bits(key_hash).items()})
 
 
-def might_hold(key_hash: str) -> str:
-    """Whether a row's words, which are null for an empty block, have all the bits of a hash."""
-    return all_of(f"coalesce({word}, 0L) & {bit} <> 0" for word, bit in _bits(key_hash).items())
+def might_hold(words: str, key_hash: str) -> str:
+    """Whether the words of a block, null for an empty one, have all the bits of a hash."""
+    bits = _bits(key_hash)
+    return all_of(f"coalesce({words}.{word}, 0L) & {bits[word]} <> 0" for word in bits)

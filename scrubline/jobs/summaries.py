@@ -47,15 +47,15 @@ def summarise_files(lines: DataFrame, folder: str) -> DataFrame:
     any other. Sizes are powers of two, which keeps the different ones few.
     """
     needed = f"count(*) * {len(IDENTIFIER_FIELDS)} / {bloom.KEYS_PER_BLOCK}"
-    size = F.expr(f"shiftleft(1L, greatest(int(ceil(log2({needed}))), 0)) AS bloom_blocks")
+    size = F.expr(f"shiftleft(1L, greatest(int(ceil(log2({needed}))), 0)) AS block_count")
     sizes = Lookup(lines.groupBy(*_FILE).agg(size), _FILE)
     hashes = identifier_rows(lines, *_FILE).selectExpr(
         *_FILE, "xxhash64(field_name, identifier_text) AS key_hash"
     )
-    block = F.expr(bloom.block_of("key_hash", "bloom_blocks")).alias("bloom_block")
-    words = map(F.expr, bloom.word_aggregates("key_hash"))
-    blocks = sizes.join(hashes, "left").groupBy(*_FILE, "bloom_blocks", block).agg(*words)
-    return stored(blocks.sortWithinPartitions(*_FILE, "bloom_block"), folder)
+    block = F.expr(bloom.block_of("key_hash", "block_count")).alias("block")
+    words = F.expr(bloom.words_of("key_hash")).alias("words")
+    blocks = sizes.join(hashes, "left").groupBy(*_FILE, "block_count", block).agg(words)
+    return stored(blocks.sortWithinPartitions(*_FILE, "block"), folder)
 
 
 def candidate_files(summaries: DataFrame, criteria: DataFrame) -> DataFrame:
@@ -63,15 +63,15 @@ def candidate_files(summaries: DataFrame, criteria: DataFrame) -> DataFrame:
 
     No file with a hit is missed; at most about one in a thousand of the others is named too.
     """
-    sizes = summaries.agg(F.collect_set("bloom_blocks")).collect()[0][0]
+    sizes = summaries.agg(F.collect_set("block_count")).collect()[0][0]
     probes = (
         criteria.where(f"kind = 'pojo' AND field_name IN {IDENTIFIER_FIELDS}")
         .select(
             "criterion_id",
             F.xxhash64("field_name", "match_value").alias("key_hash"),
-            F.explode(F.lit(sizes).cast("array<bigint>")).alias("bloom_blocks"),
+            F.explode(F.lit(sizes).cast("array<bigint>")).alias("block_count"),
         )
-        .withColumn("bloom_block", F.expr(bloom.block_of("key_hash", "bloom_blocks")))
+        .withColumn("block", F.expr(bloom.block_of("key_hash", "block_count")))
     )
-    probed = Lookup(probes, ["bloom_blocks", "bloom_block"]).join(summaries)
-    return probed.where(bloom.might_hold("key_hash")).select("criterion_id", *_FILE)
+    probed = Lookup(probes, ["block_count", "block"]).join(summaries)
+    return probed.where(bloom.might_hold("words", "key_hash")).select("criterion_id", *_FILE)

@@ -1,6 +1,7 @@
 """Setting aside, without a shuffle, rows whose key cannot be in some set."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from scrubline.sources.scratch import checkpoint
 
 # What a row takes in a broadcast table.
 _BYTES_PER_HASH = 48
-_BYTES_PER_BLOCK = 96
+_BYTES_PER_BLOCK = 112
 
 
 class Sieve:
@@ -24,10 +25,9 @@ class Sieve:
 
     def __init__(self, keys: DataFrame, count: int):
         most_blocks = max_filter_bytes(keys.sparkSession) // _BYTES_PER_BLOCK
-        self._hashes = keys.selectExpr(f"{_hash_of(keys.columns)} AS key_hash")
+        self._hashes = keys.selectExpr(f"{_hash_of(keys.columns)} AS sieve_hash")
         self._fits = count * _BYTES_PER_HASH <= max_broadcast_bytes(keys.sparkSession)
         self._blocks = min(count // bloom.KEYS_PER_BLOCK, most_blocks) + 1
-        self._filter: DataFrame | None = None
         self.is_fine = count <= self._blocks * bloom.KEYS_PER_BLOCK
 
     def passed(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -39,23 +39,23 @@ class Sieve:
         return self._sorted_out(rows, key, passing=False)
 
     def _sorted_out(self, rows: DataFrame, key: Sequence[str], passing: bool) -> DataFrame:
-        hashed = rows.selectExpr("*", f"{_hash_of(key)} AS key_hash")
+        hashed = rows.selectExpr("*", f"{_hash_of(key)} AS sieve_hash")
         if self._fits:
             how = "left_semi" if passing else "left_anti"
-            kept = hashed.join(F.broadcast(self._hashes), "key_hash", how)
+            kept = hashed.join(F.broadcast(self._hashes), "sieve_hash", how)
         else:
-            probed = self._with_block(hashed).join(self._bloom_filter(), "bloom_block", "left")
-            kept = probed.where(f"{bloom.might_hold('key_hash')} = {passing}")
-        return kept.drop("key_hash", "bloom_block", *bloom.WORDS)
+            probed = self._with_block(hashed).join(self._bloom_filter, "sieve_block", "left")
+            kept = probed.where(f"{bloom.might_hold('sieve_words', 'sieve_hash')} = {passing}")
+        return kept.drop("sieve_hash", "sieve_block", "sieve_words")
 
     def _with_block(self, hashed: DataFrame) -> DataFrame:
-        return hashed.selectExpr("*", f"{bloom.block_of('key_hash', self._blocks)} AS bloom_block")
+        return hashed.withColumn("sieve_block", F.expr(bloom.block_of("sieve_hash", self._blocks)))
 
+    @cached_property
     def _bloom_filter(self) -> DataFrame:
-        if self._filter is None:
-            blocks = self._with_block(self._hashes).groupBy("bloom_block")
-            self._filter = checkpoint(blocks.agg(*map(F.expr, bloom.word_aggregates("key_hash"))))
-        return F.broadcast(self._filter)
+        words = F.expr(bloom.words_of("sieve_hash")).alias("sieve_words")
+        blocks = self._with_block(self._hashes).groupBy("sieve_block").agg(words)
+        return F.broadcast(checkpoint(blocks))
 
 
 def _hash_of(key: Sequence[str]) -> str:

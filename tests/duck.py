@@ -47,7 +47,7 @@ def _comparable(column, value):
     return value
 
 
-def _counted(table):
+def counted(table):
     return Counter(tuple(_comparable(*cell) for cell in row.items()) for row in table.to_pylist())
 
 
@@ -55,5 +55,5 @@ def assert_same_rows(found, relation):
     """Compare an Arrow table with a DuckDB relation, as multisets of rows."""
     expected = relation.to_arrow_table()
     assert found.column_names == expected.column_names
-    found_rows, expected_rows = _counted(found), _counted(expected)
+    found_rows, expected_rows = counted(found), counted(expected)
     assert (list(found_rows - expected_rows)[:5], list(expected_rows - found_rows)[:5]) == ([], [])

@@ -11,10 +11,8 @@ from scrubline.layout import IDENTIFIER_FIELDS
 from scrubline.models.cookie_links import score_pairs
 from scrubline.models.personal_paths import PATH_COLUMNS, score_paths
 from scrubline.queries import identifiers, impact, learning
-from scrubline.queries.catalog import QUERIES
 from scrubline.sources.tables import Warehouse
 from tests import brute_force
-from tests.duck import STATED
 from tests.support import rows_of
 from tests.warehouses import read_table
 
@@ -122,9 +120,3 @@ def test_cookies_of_one_person_are_recognised_without_seeing_their_verdicts(spar
 def test_odd_rows_get_a_score_too(spark, odd_warehouse, model):
     scores = [row.score for row in model(spark, odd_warehouse).collect()]
     assert scores and all(0 <= score <= 1 for score in scores)
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED)))
-def test_a_query_without_a_statement_copes_with_empty_tables(spark, empty_warehouse, name):
-    expected = [("all", "", 0, 0)] if name == "erased_visitor_estimates" else []
-    assert rows_of(QUERIES[name](spark, empty_warehouse)) == expected

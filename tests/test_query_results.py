@@ -1,4 +1,7 @@
-"""Every query that has an SQL statement returns what that statement returns."""
+"""Every query that has an SQL statement returns what that statement returns.
+
+The others have tests of their own elsewhere; here they only face the large plans and empty tables.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,23 +11,30 @@ from scrubline.queries import sql
 from scrubline.queries.catalog import QUERIES
 from tests import duck
 from tests.duck import STATED
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, STRATEGIES, rows_of, settings
+
+UNSTATED = sorted(QUERIES.keys() - set(STATED))
+
+
+def run_all(spark, names, tables_dir, sizing):
+    """The finished future of each query's result. On such small tables they run side by side."""
+
+    def run(name):
+        return QUERIES[name](spark, tables_dir).toArrow()
+
+    with settings(spark, sizing), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names, reverse=True)}
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "odd as if large", "empty"])
 def results(request, spark, sample_data, odd_warehouse, empty_warehouse):
-    """A warehouse and each query's outcome on it; on such small tables they run side by side."""
+    """A warehouse, and the outcome on it of each query that is selected for testing."""
     warehouses = {"sample": sample_data / "sf0.001", "odd": odd_warehouse, "empty": empty_warehouse}
     tables_dir = str(warehouses[request.param.split()[0]])
     users = [item for item in request.session.items if "results" in item.fixturenames]
-    selected = sorted({item.callspec.params["name"] for item in users}, reverse=True)
-
-    def run(name):
-        return QUERIES[name](spark, tables_dir).toArrow()
-
+    selected = {item.callspec.params["name"] for item in users}
     sizing = AS_IF_LARGE if "large" in request.param else {}
-    with settings(spark, sizing), ThreadPoolExecutor(6) as pool:
-        return tables_dir, {name: pool.submit(run, name) for name in selected}
+    return tables_dir, run_all(spark, selected, tables_dir, sizing)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -43,3 +53,21 @@ def test_a_complete_statement_brings_the_terms_it_needs(odd_warehouse):
     complete = duck.connect(odd_warehouse).sql(sql.result_sql("request_receipts")).to_arrow_table()
     stored = duck.with_stored_terms(odd_warehouse).sql(sql.statement("request_receipts"))
     duck.assert_same_rows(complete, stored)
+
+
+@pytest.fixture(scope="module")
+def small_and_large(spark, odd_warehouse):
+    sizings = ({}, STRATEGIES["bloom filter"])
+    return [run_all(spark, UNSTATED, odd_warehouse, sizing) for sizing in sizings]
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_a_query_without_a_statement_does_not_depend_on_its_plan(small_and_large, name):
+    small, large = (duck.counted(outcomes[name].result()) for outcomes in small_and_large)
+    assert small == large
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_a_query_without_a_statement_copes_with_empty_tables(spark, empty_warehouse, name):
+    expected = [("all", "", 0, 0)] if name == "erased_visitor_estimates" else []
+    assert rows_of(QUERIES[name](spark, empty_warehouse)) == expected
