@@ -10,9 +10,10 @@ from scrubline.operators.criteria import valid_criteria
 from scrubline.sources.scratch import session_folder, temporary_folder
 from scrubline.sources.tables import Warehouse
 from scrubline.streaming.base import StreamJob
+from scrubline.streaming.episodes import ReappearanceEpisodes
 from scrubline.streaming.feeds import ReplayedFeed, replay
 from scrubline.streaming.filtering import FeedErasure, ReplayBlocker, store_erased_ids
-from scrubline.streaming.monitoring import HourlyMatchRate, ReappearanceEpisodes
+from scrubline.streaming.monitoring import HourlyMatchRate
 from scrubline.streaming.run_guard import RunGuard
 from scrubline.streaming.sweeping import CriteriaSweep, FeedSweep, feed_with_criteria
 

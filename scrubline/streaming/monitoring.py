@@ -1,14 +1,12 @@
-"""Watching the live feed: its matching proportion by hour, and people who are still tracked."""
+"""Watching the live feed's matching proportion, hour by hour."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.operators.criteria import RULE_COLUMNS
 from scrubline.operators.matching import Matcher
-from scrubline.operators.rule_index import RuleIndex
-from scrubline.operators.upserts import merge, with_bucket
+from scrubline.operators.upserts import merge
 from scrubline.sources.partitioned import PartitionedTable
 from scrubline.streaming.base import RecordJob
 
@@ -58,57 +56,3 @@ class HourlyMatchRate(RecordJob):
         proportion = F.col("matching_records") / F.col("record_count")
         rated = {"proportion": proportion, "alert": proportion >= maximum}
         return self._hours.read().drop("month").withColumns(rated)
-
-
-class ReappearanceEpisodes(RecordJob):
-    """Groups the events that a request's criteria hit after they were filed into bursts.
-
-    An episode ends at a silence longer than ``gap``. Late records may extend or join episodes.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, criteria: DataFrame, gap: timedelta):
-        super().__init__(spark, folder)
-        filings = criteria.where("request_id IS NOT NULL").groupBy("request_id", *RULE_COLUMNS)
-        self._index = RuleIndex(filings.agg(F.min("filed_at").alias("filed_at")))
-        self._gap = gap
-        schema = (
-            "request_id bigint, episode_start timestamp, episode_end timestamp, "
-            "record_count bigint, bucket int"
-        )
-        self._episodes = PartitionedTable(spark, f"{folder}/episodes", schema, "bucket")
-
-    def store(self, records: DataFrame, batch_id: int) -> None:
-        """Merge the reappearances among the records into the stored episodes."""
-        # Records in one slot as long as the gap surely share an episode. Reducing them to slots
-        # first bounds what the window has to sort for a request, however busy it is.
-        slot = F.floor(F.unix_micros("collector_tstamp") / (self._gap // timedelta(microseconds=1)))
-        bursts = (
-            self._index.hits(records, "record_id", "collector_tstamp")
-            .where("filed_at < collector_tstamp")
-            .groupBy("request_id", slot.alias("slot"))
-            .agg(
-                F.min("collector_tstamp").alias("episode_start"),
-                F.max("collector_tstamp").alias("episode_end"),
-                F.countDistinct("record_id").alias("record_count"),
-            )
-        )
-        bursts, buckets = self._episodes.prepared(with_bucket(bursts, "request_id"))
-        merge(self._episodes, bursts, buckets, self._joined, change_id=f"batch-{batch_id}")
-
-    def episodes(self) -> DataFrame:
-        """All episodes so far, those that may still grow included."""
-        return self._episodes.read().drop("bucket")
-
-    def _joined(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("request_id").orderBy("episode_start", "episode_end")
-        reach = F.max("episode_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            spans.withColumn("opens", F.col("episode_start") > reach + F.lit(self._gap))
-            .withColumn("episode", F.count_if("opens").over(in_order))
-            .groupBy("request_id", "bucket", "episode")
-            .agg(
-                F.min("episode_start").alias("episode_start"),
-                F.max("episode_end").alias("episode_end"),
-                F.sum("record_count").alias("record_count"),
-            )
-        )

@@ -5,14 +5,16 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scrubline.operators.criteria import valid_criteria
 from scrubline.sources import files
 from scrubline.sources.batches import BatchLog
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.partitioned import PartitionedTable
 from scrubline.sources.tables import SCHEMAS
+from scrubline.streaming.episodes import ReappearanceEpisodes
 from scrubline.streaming.feeds import read_feed
 from scrubline.streaming.filtering import FeedErasure
-from scrubline.streaming.monitoring import HourlyMatchRate, ReappearanceEpisodes
+from scrubline.streaming.monitoring import HourlyMatchRate
 from scrubline.streaming.run_guard import RunGuard
 from scrubline.streaming.sweeping import CriteriaSweep, FeedSweep, feed_with_criteria
 from tests.support import (
@@ -103,6 +105,17 @@ def test_a_late_record_joins_two_episodes(spark, tmp_path, records):
     assert rows_of(job.episodes().select("record_count")) == [(1,), (3,)]
 
 
+def test_each_request_counts_only_what_comes_strictly_after_its_filing(spark, tmp_path, records):
+    minutes = [-1, 0, 10, 20, 40]
+    filed = [(n, n, MARCH + timedelta(hours=10, minutes=n), ERASE_ADA) for n in minutes]
+    criteria = valid_criteria(literal_rows(spark, filed, SCHEMAS["criteria_backlog"]))
+    job = ReappearanceEpisodes(spark, f"{tmp_path}/job", criteria, timedelta(minutes=30))
+    times = ["10:00", "10:10", "10:20", "10:20", "10:40"]
+    catch_up(job, records.deliver(*(record(n, "ada", time) for n, time in enumerate(times))))
+    episodes = job.episodes().selectExpr("request_id", "minute(episode_start)", "record_count")
+    assert sorted(rows_of(episodes)) == [(-1, 0, 5), (0, 10, 4), (10, 20, 3), (20, 40, 1)]
+
+
 def test_stragglers_can_move_a_run_between_published_and_held(spark, tmp_path, records):
     job = RunGuard(spark, f"{tmp_path}/job", criteria_of(spark, ERASE_ADA), maximum=0.5)
     catch_up(job, records.deliver(record(1, "bob"), record(9, "bob", run_id="r2")))
