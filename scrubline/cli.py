@@ -17,6 +17,7 @@ from scrubline.jobs.in_place import erase_runs
 from scrubline.jobs.resumable import resume_erasure
 from scrubline.operators.criteria import CRITERIA_SCHEMA, require_valid
 from scrubline.operators.guard import parse_maximum
+from scrubline.plans.criteria_checks import find_dead_criteria
 from scrubline.plans.reconciliation import reconcile
 from scrubline.queries.catalog import QUERIES, summary
 from scrubline.sources.scratch import stored
@@ -27,6 +28,11 @@ def _criteria(spark: SparkSession, options: Namespace) -> DataFrame:
     return require_valid(read_lines(spark, options.removal_criteria), options.criteria_schema)
 
 
+def _complain(criterion_lines: DataFrame, fault: str) -> None:
+    for line in criterion_lines.select(fault, "raw_line").toLocalIterator():
+        print(*line, sep=": ", file=sys.stderr)
+
+
 def _erase(spark: SparkSession, options: Namespace) -> dict:
     """Split an archive into the lines that match a criteria file and those that do not."""
     config = ErasureConfig(**{f.name: getattr(options, f.name) for f in fields(ErasureConfig)})
@@ -36,8 +42,9 @@ def _erase(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _rehearse(spark: SparkSession, options: Namespace) -> dict:
-    """Validate the criteria, count the matching lines and check the guard, but write nothing."""
+    """Check the criteria and the guard without writing, and name criteria that can never hit."""
     criteria = _criteria(spark, options)
+    _complain(find_dead_criteria(criteria), "reason")
     lines = read_lines(spark, options.input_directory)
     return asdict(split_lines(lines, criteria, {}, options.maximum_matching_proportion))
 
@@ -106,14 +113,6 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _explain(error: ErasureError) -> None:
-    if isinstance(error, CriteriaError):
-        for line in error.invalid_lines.toLocalIterator():
-            print(f"{line.error_kind}: {line.raw_line}", file=sys.stderr)
-    else:
-        print(error, file=sys.stderr)
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
@@ -121,7 +120,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = {"outcome": "done", **options.run(spark, options)}
     except ErasureError as error:
-        _explain(error)
+        if isinstance(error, CriteriaError):
+            _complain(error.invalid_lines, "error_kind")
+        else:
+            print(error, file=sys.stderr)
         result = {"outcome": error.outcome}
     print(json.dumps(result))
     return int(result["outcome"] != "done")

@@ -18,7 +18,7 @@ from scrubline.operators.lookup import Lookup
 
 
 def find_dead_criteria(criteria: DataFrame) -> DataFrame:
-    """The valid criteria that cannot hit a line of any archive, with the first reason why."""
+    """The valid criteria that cannot hit a line of any archive, with the first ``reason`` why."""
     not_canonical = " ".join(
         f"""WHEN {is_in("field_name", field_names(field_type))}
             AND NOT {fields.is_compared_text(field_type, "match_value")} THEN 'not_canonical'"""
@@ -33,8 +33,7 @@ def find_dead_criteria(criteria: DataFrame) -> DataFrame:
             WHEN match_value = '' THEN 'empty_value'
             {not_canonical}
         END"""
-    judged = criteria.selectExpr("criterion_id", "field_name", once(reason, "reason"))
-    return judged.where("reason IS NOT NULL")
+    return criteria.selectExpr("*", once(reason, "reason")).where("reason IS NOT NULL")
 
 
 def _widened(rows: DataFrame) -> DataFrame:

@@ -67,18 +67,16 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     """Per field that a plain criterion can hit: how often it is filled, and with what."""
     comparable = [field for field in FIELDS if field.type in COMPARABLE_TYPES]
     by_type = " ".join(
-        f"WHEN field_position IN {positions_of(kind)} THEN {fields.compared_text(kind, 'text')}"
-        for kind in COMPARABLE_TYPES
+        f"WHEN place IN {positions_of(field_type)} THEN {fields.compared_text(field_type, 'text')}"
+        for field_type in COMPARABLE_TYPES
     )
-    # Raw texts are counted first, so that each spelling is brought to its compared text only once.
+    compared = f"transform(fields, (text, place) -> CASE WHEN text = '' THEN NULL {by_type} END)"
     value_counts = (
-        well_formed_events(lines, texts="fields")
+        well_formed_events(lines, texts=compared)
         .selectExpr("posexplode(texts) AS (field_position, text)")
-        .where("text <> ''")
+        .where("text IS NOT NULL")
         .groupBy("field_position", "text")
         .count()
-        .groupBy("field_position", F.expr(f"CASE {by_type} END AS text"))
-        .agg(F.sum("count").alias("count"))
     )
     profiles = value_counts.groupBy("field_position").agg(
         F.sum("count").alias("filled_lines"),

@@ -31,7 +31,8 @@ def criteria_value_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dead_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid criteria that can never hit, so that their request would silently go unserved."""
-    return criteria_checks.find_dead_criteria(valid_criteria(Warehouse(spark, tables_dir).backlog))
+    dead = criteria_checks.find_dead_criteria(valid_criteria(Warehouse(spark, tables_dir).backlog))
+    return dead.select("criterion_id", "field_name", "reason")
 
 
 def redundant_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:

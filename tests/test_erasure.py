@@ -173,12 +173,25 @@ def test_the_commands_rehearse_erase_and_reconcile(command, config, tmp_path):
     assert command("reconcile", without="proportion") == (1, differing)
 
 
+@pytest.mark.parametrize(
+    ("line", "status", "fault"),
+    [(pojo_criterion("userId", "ada"), 0, "unknown_field"), ("ada", 1, "not_json_object")],
+)
+def test_a_rehearsal_names_dead_and_invalid_criteria(
+    spark, config, tmp_path, capsys, line, status, fault
+):
+    criteria = write_text(tmp_path / "criteria.json", [*CRITERIA, line])
+    places = ["--removal-criteria", criteria, "--input-directory", config.input_directory]
+    assert cli.main(["rehearse", *places, "--maximum-matching-proportion", "1"]) == status
+    assert capsys.readouterr().err == f"{fault}: {line}\n"
+
+
 def test_the_command_to_erase_in_place(command, config):
     assert command("erase-in-place", without="output_directory")[1]["rewritten"] == ["1"]
     assert read_text(f"{config.input_directory}/run=1") == Counter(MALFORMED + KEPT[:3])
 
 
-def test_the_query_command_describes_and_runs_the_queries(odd_warehouse, tmp_path, capsys):
+def test_the_query_command_describes_and_runs_the_queries(spark, odd_warehouse, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
     assert QUERIES.keys() <= set(capsys.readouterr().out.split())
