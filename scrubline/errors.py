@@ -13,7 +13,7 @@ class ErasureError(Exception):
 
 
 class BadArgumentsError(ErasureError, ValueError):
-    """A required argument is missing, or the maximum proportion is not a number."""
+    """An argument is missing or unusable, such as a maximum proportion that is not a number."""
 
     outcome = "bad_arguments"
 

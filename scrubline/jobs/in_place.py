@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.errors import BadArgumentsError
 from scrubline.functions import fields
 from scrubline.layout import FIELDS, Field
 from scrubline.operators.events import well_formed_events
 from scrubline.operators.guard import check_guard
 from scrubline.operators.matching import Matcher
+from scrubline.sources import files
 from scrubline.sources.partitioned import PartitionedTable
 from scrubline.sources.text import RUN_FOLDER_KEY
 
@@ -48,6 +50,11 @@ def erase_runs(
     The guard judges the archive as a whole, before any change. After a crash, calling this again
     first completes the interrupted replacement.
     """
+    visible = files.list_names(spark, archive, "[!_.]*")
+    if strays := [name for name in visible if not name.startswith(f"{RUN_FOLDER_KEY}=")]:
+        raise BadArgumentsError(f"{strays[0]} is no run folder, and its lines would be missed")
+    if not files.exists(spark, archive):
+        raise BadArgumentsError(f"there is no archive at {archive}")
     schema = f"raw_line string, {RUN_FOLDER_KEY} string"
     runs = PartitionedTable(spark, archive, schema, RUN_FOLDER_KEY, "text")
     runs.recover()

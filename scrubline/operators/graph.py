@@ -5,6 +5,7 @@ a robot linked to millions of cookies is only a hot join key, which adaptive exe
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,26 +62,20 @@ def distances(
 ) -> DataFrame:
     """Each ``node`` within reach of a start node, with the least number of ``hops`` to it.
 
-    The start nodes of each value of the ``group`` columns are searched independently. Without
-    ``max_hops``, at least 1, the search goes on until it reaches nothing new.
+    The start nodes of each value of the ``group`` columns are searched independently. The search
+    ends when it reaches nothing new, or after ``max_hops``, which must be at least 1.
     """
     folder = session_folder(edges.sparkSession)
     keys = [*group, "node"]
     edges = _both_ways(stored(_simple(edges), f"{folder}/edges"))
-
-    def next_layer(frontier: DataFrame, behind: DataFrame) -> DataFrame:
+    frontier = behind = stored(starts.select(*keys).distinct(), f"{folder}/reached/hops=0")
+    for hops in count(1):
         touched = edges.join(frontier, "node").selectExpr(*group, "neighbour AS node").distinct()
         # Without directions, a neighbour that was reached before is in the last two layers.
-        return touched.join(frontier.unionByName(behind), keys, "left_anti")
-
-    layer = starts.select(*keys).distinct()
-    behind, hops = layer.where("false"), 0
-    while hops != max_hops:
-        frontier = stored(layer, f"{folder}/reached/hops={hops}")
-        layer, behind, hops = next_layer(frontier, behind), frontier, hops + 1
-        if frontier.isEmpty():
-            layer = frontier
+        layer = touched.join(frontier.unionByName(behind), keys, "left_anti")
+        if hops == max_hops or frontier.isEmpty():
             break
+        behind, frontier = frontier, stored(layer, f"{folder}/reached/hops={hops}")
     # The outermost layer is by far the largest, and nothing builds on it, so it is not stored.
     reader = edges.sparkSession.read.schema(f"{layer.schema.toDDL()}, hops int")
     return reader.parquet(f"{folder}/reached").union(layer.withColumn("hops", F.lit(hops)))

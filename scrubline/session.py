@@ -20,6 +20,8 @@ _REQUIRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Event lines give their times in UTC, without saying so.
     "spark.sql.session.timeZone": "UTC",
+    # The library's expressions spell tabs and quotes with escapes. This is Spark's default.
+    "spark.sql.parser.escapedStringLiterals": "false",
 }
 
 _DEFAULTS = {
@@ -29,9 +31,30 @@ _DEFAULTS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
 }
 
+_checked_applications: set[str] = set()
+
+
+def _require_unicode_json(spark: SparkSession) -> None:
+    """Refuse JVMs in which people with a letter beyond ASCII in a JSON value would be missed.
+
+    Spark 4.1 decodes the strings of a variant with the JVM's default charset, which before Java 18
+    follows the locale. The constant is evaluated during planning, the other text on an executor.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _checked_applications:
+        texts = ("""'"é"'""", """concat('"é"', space(int(id)))""")
+        decoded = spark.range(0, 1, 1, 1).selectExpr(*(f"string(parse_json({t}))" for t in texts))
+        if set(decoded.collect()[0]) != {"é"}:
+            raise RuntimeError(
+                "Spark's JVMs do not default to UTF-8. Start them in a UTF-8 locale, such as "
+                "LANG=C.UTF-8, or add -Dfile.encoding=UTF-8 to the extraJavaOptions of all of them."
+            )
+        _checked_applications.add(application)
+
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the required settings, and the library's defaults where the session has no value."""
+    """Check the session, apply the required settings, and add defaults where it has no value."""
+    _require_unicode_json(spark)
     for key, value in _REQUIRED.items():
         spark.conf.set(key, value)
     for key, value in _DEFAULTS.items():

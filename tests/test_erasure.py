@@ -2,8 +2,12 @@
 
 import gzip
 import json
+import os
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import asdict, replace
+from pathlib import Path
 
 import pytest
 
@@ -66,6 +70,43 @@ def test_the_archive_is_split_unchanged_into_flat_folders(spark, config, tmp_pat
     assert {len(path.parts) for path in visible_files(tmp_path / "out")} == {2}
 
 
+def test_a_mail_campaign_loses_three_of_its_nine_events(spark, config, tmp_path):
+    """Five notices name one recipient, but only one has the criterion's schema; ids repeat."""
+
+    def notice(name, recipient, **texts):
+        body = entity(f"iglu:example.mailer/{name}/jsonschema/1-0-0", recipient=recipient)
+        return event_line(unstruct_event=wrapped(body), **texts)
+
+    page = "iglu:example.tracker/page/jsonschema/1-0-0"
+    opt_out = "iglu:example.mailer/opt_out/jsonschema/1-0-*"
+    lines = [
+        notice("sent", "bob"),
+        notice("refused", "ada"),
+        notice("returned", "ada"),
+        notice("followed", "ada", user_ipaddress="192.0.2.7"),
+        notice("reported", "ada"),
+        notice("opt_out", "ada"),
+        notice("read", "bob", event_id="again", contexts=wrapped([entity(page, id="page-1")])),
+        notice("read", "bob", event_id="again"),
+        event_line(event_id="again"),
+    ]
+    criteria = [
+        pojo_criterion("user_ipaddress", "192.0.2.7"),
+        json_criterion("unstruct_event", opt_out, "$.recipient", "ada"),
+        json_criterion("contexts", page, "$.id", "page-1"),
+    ]
+    config = replace(
+        config,
+        removal_criteria=write_text(tmp_path / "criteria.json", criteria),
+        input_directory=write_text(tmp_path / "campaign.tsv", lines),
+        maximum_matching_proportion=0.34,
+    )
+    assert run_erasure(spark, config) == ErasureReport(total_lines=9, matching_lines=3)
+    erased = Counter(lines[number] for number in (3, 5, 6))
+    assert read_text(config.matching_output_directory) == erased
+    assert read_text(config.non_matching_output_directory) == Counter(lines) - erased
+
+
 def test_without_a_matching_folder_no_copy_is_kept(spark, config, tmp_path):
     run_erasure(spark, replace(config, matching_output_directory=None))
     assert read_text(tmp_path / "out") == Counter(KEPT + MALFORMED)
@@ -186,6 +227,18 @@ def test_a_rehearsal_names_dead_and_invalid_criteria(
     assert capsys.readouterr().err == f"{fault}: {line}\n"
 
 
+def test_a_jvm_that_would_garble_json_strings_is_refused(config):
+    places = ["--removal-criteria", config.removal_criteria, "--input-directory", "unread"]
+    ended = subprocess.run(
+        [sys.executable, "-m", "scrubline", "rehearse", *places, "--maximum-matching-proportion=1"],
+        env=os.environ | {"JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII -Dspark.ui.enabled=false"},
+        cwd=Path(cli.__file__).parents[1],
+        capture_output=True,
+        timeout=300,
+    )
+    assert ended.returncode == 1 and b"do not default to UTF-8" in ended.stderr
+
+
 def test_the_command_to_erase_in_place(command, config):
     assert command("erase-in-place", without="output_directory")[1]["rewritten"] == ["1"]
     assert read_text(f"{config.input_directory}/run=1") == Counter(MALFORMED + KEPT[:3])

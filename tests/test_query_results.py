@@ -13,6 +13,8 @@ from tests import duck
 from tests.duck import STATED
 from tests.support import AS_IF_LARGE, STRATEGIES, rows_of, settings
 
+pytestmark = pytest.mark.every_query
+
 UNSTATED = sorted(QUERIES.keys() - set(STATED))
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from scrubline.errors import GuardViolationError
+from scrubline.errors import BadArgumentsError, GuardViolationError
 from scrubline.jobs.evidence import export_events, read_export
 from scrubline.jobs.identifier_index import IdentifierIndex
 from scrubline.jobs.in_place import TypedEventTable, erase_runs
@@ -79,6 +79,12 @@ def test_erasing_in_place_rewrites_only_the_affected_runs(spark, archive):
     assert erase_runs(spark, str(archive), criteria, 0.5).rewritten == []
 
 
+@pytest.mark.parametrize("folder", ["run=mixed", "misspelt"])
+def test_erasing_in_place_refuses_what_is_no_archive_of_run_folders(spark, archive, folder):
+    with pytest.raises(BadArgumentsError):
+        erase_runs(spark, str(archive / folder), criteria_of(spark, ERASE_ADA), 0.5)
+
+
 def test_a_run_folder_lost_in_the_middle_of_its_replacement_comes_back(spark, archive):
     criteria = criteria_of(spark, ERASE_ADA)
     with crash_after(files, "write_note"), pytest.raises(SimulatedCrash):
