@@ -1,7 +1,7 @@
 """Reading self-describing JSON as variants: documents, entities, nodes and leaves."""
 
 from scrubline.functions import paths
-from scrubline.functions.sql import let, struct
+from scrubline.functions.sql import let, literal, struct
 
 # Spark's parser stops after the first value and ignores what follows it. Parsing the text as the
 # first element of an array, with this mark as the second, exposes anything in between.
@@ -11,6 +11,20 @@ _END_MARK = "~end of document~"
 # together the stretches exceed the nesting that the JSON parser accepts.
 _WALK_STRETCHES = (3, 4, 32, 1024)
 
+_SURROGATE = "u[dD][89a-fA-F][0-9a-fA-F]{2}"
+_SURROGATE_PAIR = r"u[dD][89abAB]..\\u[dD][c-fC-F].."
+_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|\\{_SURROGATE_PAIR}|\\(?!{_SURROGATE}).)*+)\\{_SURROGATE}"
+
+
+def _encodable(text: str) -> str:
+    """JSON with U+FFFD for each escape of half a surrogate pair, which UTF-8 cannot hold.
+
+    Spark would accept two member names that differ only in such halves, and fail on them later.
+    """
+    replacement = literal("$1\N{REPLACEMENT CHARACTER}")
+    mended = f"regexp_replace({text}, {literal(_UP_TO_LONE_SURROGATE)}, {replacement})"
+    return f"IF(contains({text}, {literal('\\u')}), {mended}, {text})"
+
 
 def _framed(text: str) -> str:
     return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
@@ -28,7 +42,7 @@ def is_document(text: str) -> str:
 def parse_document(text: str) -> str:
     """The variant of ``text`` if it is exactly one JSON document, else null."""
     document = f"CASE WHEN {_is_whole('framed')} THEN try_variant_get(framed, '$[0]') END"
-    return let("framed", _framed(text), document)
+    return let("framed", _framed(_encodable(text)), document)
 
 
 def entities(text: str) -> str:
@@ -42,7 +56,7 @@ def entities(text: str) -> str:
             try_variant_get(framed, '$[0].data', 'array<variant>'),
             array(try_variant_get(framed, '$[0].data')))
         END"""
-    return f"IF({text} <> '', {let('framed', _framed(text), elements)}, array())"
+    return f"IF({text} <> '', {let('framed', _framed(_encodable(text)), elements)}, array())"
 
 
 def without_escapes(text: str) -> str:

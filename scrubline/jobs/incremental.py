@@ -49,7 +49,7 @@ class IncrementalErasure:
         lines = reduce(DataFrame.union, map(new_lines, sorted({name for name, _ in new_runs})))
         side = F.when(F.col("matched"), MATCHING).otherwise(NON_MATCHING)
         writer = matcher.flag(lines).withColumn("side", side).drop("matched").write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
         writer.partitionBy("side", "source_name", "run_id").text(self._lines_folder)
 
         entries = literal_rows(self._spark, [(*run, pass_no) for run in new_runs], _LEDGER_SCHEMA)

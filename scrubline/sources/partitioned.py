@@ -126,7 +126,7 @@ class PartitionedTable:
 
     def _publish(self, journal: str, emptied: list[str], change_id: str | None) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{journal}/rows")
-        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
+        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="DYNAMIC")
         # The overwrite passes over partitions for which there are no rows.
         folders = self.folders() if emptied else {}
         for partition in folders.keys() & emptied:

@@ -81,6 +81,13 @@ def test_elements_that_are_no_objects_keep_their_place_but_are_no_entities(spark
     ]
 
 
+def test_half_a_surrogate_pair_becomes_the_replacement_character(spark):
+    payload = r'{"\ud800": 1, "\uD801": "\ud83d\ude00 \\ud800 \udc00\ud800 \u00e9"}'
+    line = event_line(contexts=f'{{"data": {{"data": {payload}}}}}')
+    found = list_entities(lines_of(spark, [line])).first().payload
+    assert json.loads(found.replace("\N{REPLACEMENT CHARACTER}", "#")) == {"#": "😀 \\ud800 ## é"}
+
+
 def leaves_of(spark, payload):
     expression = documents.leaves("parse_json(raw_line)")
     (leaves,) = evaluate(spark, expression, [json.dumps({"data": payload})])

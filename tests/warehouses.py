@@ -47,7 +47,7 @@ USERS = [
     "undefined",
     "null",
     "a:b",
-    "￿",
+    "\uffff",
     "😀",
     "Zoë Example",
     *MAILS[:2],
@@ -137,7 +137,7 @@ BAD_PATTERNS = [
 
 def _spelling(rng, text):
     """Mostly the text itself; now and then padded, in capitals, decomposed or hashed."""
-    others = [f" {text} ", text.upper(), text.replace("ë", "ë")]
+    others = [f" {text} ", text.upper(), text.replace("ë", "e\u0308")]
     return rng.choice([text] * 10 + others + [hashlib.sha256(text.encode()).hexdigest()])
 
 
