@@ -91,12 +91,17 @@ def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
         draft.remove()
 
 
-def write_note(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file that appears whole or not at all."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     with appearing_whole(spark, path) as draft:
         file_system, location = _locate(spark, draft)
         with closing(file_system.create(location)) as stream:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a small JSON file that appears whole or not at all."""
+    write_file(spark, path, json.dumps(content).encode())
 
 
 def read_note(spark: SparkSession, path: str) -> Any:
