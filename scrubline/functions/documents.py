@@ -1,15 +1,18 @@
 """Reading self-describing JSON as variants: documents, entities, nodes and leaves."""
 
-from scrubline.functions import paths
+import secrets
+
+from scrubline.functions import json_limits, paths
 from scrubline.functions.sql import let, literal, struct
 
 # Spark's parser stops after the first value and ignores what follows it. Parsing the text as the
-# first element of an array, with this mark as the second, exposes anything in between.
-_END_MARK = "~end of document~"
+# first element of an array, with this mark as the second, exposes anything in between. The mark is
+# drawn anew for each application, so that no text can hold it.
+_END_MARK = secrets.token_hex(16)
 
 # Levels opened per stretch of the walk to the leaves. Few payloads outlast the first stretch, and
-# together the stretches exceed the nesting that the JSON parser accepts.
-_WALK_STRETCHES = (3, 4, 32, 1024)
+# no JSON that fits into a variant outlasts them all.
+_WALK_STRETCHES = (3, 4, 32, 2**10, 2**15, 2**20, 2**26)
 
 _SURROGATE = "u[dD][89a-fA-F][0-9a-fA-F]{2}"
 _SURROGATE_PAIR = r"u[dD][89abAB]..\\u[dD][c-fC-F].."
@@ -27,7 +30,13 @@ def _encodable(text: str) -> str:
 
 
 def _framed(text: str) -> str:
-    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    """The variant of ``text`` and the end mark. A long text that is refused gets a second try."""
+
+    def parsed(json: str) -> str:
+        return f"""try_parse_json(concat('[', {json}, ',"{_END_MARK}"]'))"""
+
+    if_long = f"IF(octet_length({text}) >= {json_limits.SHORTEST_REFUSED}, {text}, NULL)"
+    return f"coalesce({parsed(text)}, {parsed(json_limits.within_limits(if_long))})"
 
 
 def _is_whole(framed: str) -> str:
@@ -126,10 +135,14 @@ def _open_one_level(items: str) -> str:
         "concat(item.leaf_path, '[*]')",
         "element",
     )
-    return f"""
-        flatten(transform({items}, item -> IF(item.inner IS NULL, array(item), coalesce(
-            {_member_items("item.steps", "item.leaf_path", members("item.inner"))},
-            transform(CAST(item.inner AS array<variant>), (element, number) -> {element})))))"""
+    children = f"""coalesce(
+        {_member_items("item.steps", "item.leaf_path", members("opened"))},
+        transform(try_cast(opened AS array<variant>), (element, number) -> {element}),
+        array())"""
+    may_be_folded = f"octet_length(item.leaf_path) >= {json_limits.SHALLOWEST_FOLD}"
+    opened = f"IF({may_be_folded}, {json_limits.unfolded('item.inner')}, item.inner)"
+    of_item = f"IF(item.inner IS NULL, array(item), {let('opened', opened, children)})"
+    return f"flatten(transform({items}, item -> {of_item}))"
 
 
 def leaves(entity: str) -> str:

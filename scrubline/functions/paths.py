@@ -7,6 +7,7 @@ criterion's value, so such paths lead nowhere.
 
 from collections.abc import Sequence
 
+from scrubline.functions import json_limits
 from scrubline.functions.sql import has_form, literal
 
 _MEMBER_STEP = r"\.[A-Za-z0-9_-]+|\['[^']*'\]"
@@ -44,7 +45,11 @@ def steps_of(path: str) -> str:
     name = literal(r"\.([A-Za-z0-9_-]+)|\['([^']*)'\]")
     bracketed = f"regexp_replace(substr({path}, 2), {name}, {literal("['$1$2']")})"
     name_or_zeros = literal(r"(\['[^']*'\])|(\[)0+(?=[0-9])")
-    return f"regexp_replace({bracketed}, {name_or_zeros}, {literal('$1$2')})"
+    steps = f"regexp_replace({bracketed}, {name_or_zeros}, {literal('$1$2')})"
+    each = f"""regexp_extract_all({steps}, {literal(r"\['[^']*'\]|\[[0-9]+\]")}, 0)"""
+    name = "substr(step, 3, length(step) - 4)"
+    step = f"IF({json_limits.is_overlong_name(name)}, {member_step(json_limits.stand_in(name))}, step)"
+    return f"array_join(transform({each}, step -> {step}), '')"
 
 
 def most_used(path: str) -> str:
