@@ -6,16 +6,17 @@ and any other is refused rather than ignored.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from scrubline.functions import documents
-from scrubline.functions.sql import any_of, array, literal, once
+from scrubline.functions.sql import any_of, array, is_in, literal, once
 from scrubline.session import prepare_session
 
 _ANNOTATIONS = {"$schema", "self", "title", "description"}
 _KEYWORDS = {"type", "pattern", "required", "properties", "if", "then", "else"}
+_TYPES = {"null", "boolean", "object", "array", "number", "integer", "string"}
 
 
 def _node(path: tuple[str, ...]) -> str:
@@ -23,6 +24,15 @@ def _node(path: tuple[str, ...]) -> str:
     return f"try_variant_get(document, {literal('$' + steps)})"
 
 
+def _has_type(node: str, types: Sequence[str]) -> str:
+    """Whether a node is missing or of one of the types. An integer may be written as ``5.0``."""
+    if unknown := set(types) - _TYPES:
+        raise ValueError(f"unknown JSON Schema type(s): {', '.join(sorted(unknown))}")
+    kind = documents.node_kind(node)
+    is_integer = f"{kind} = 'number' AND try_cast({node} AS DOUBLE) % 1 = 0"
+    return any_of([is_in(kind, ["missing", *types]), is_integer if "integer" in types else "false"])
+
+
 def _faults(schema: Mapping, path: tuple[str, ...]) -> Iterator[tuple[str, str]]:
     """The conditions under which the node at ``path`` breaks a schema, each with its message."""
     if unknown := schema.keys() - _ANNOTATIONS - _KEYWORDS:
@@ -30,7 +40,8 @@ def _faults(schema: Mapping, path: tuple[str, ...]) -> Iterator[tuple[str, str]]
     place = ".".join(("$", *path))
     kind = documents.node_kind(_node(path))
     if wanted := schema.get("type"):
-        yield f"{kind} NOT IN ('missing', {literal(wanted)})", f"{place} must be of type {wanted}"
+        types = [wanted] if isinstance(wanted, str) else wanted
+        yield f"NOT {_has_type(_node(path), types)}", f"{place} must be of type {' or '.join(types)}"
     if pattern := schema.get("pattern"):
         # In JSON Schema, unlike Java, a final dollar sign does not match before a line end.
         strict = literal(re.sub(r"(?<!\\)\$\Z", r"\\z", pattern))
