@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scrubline.errors import CriteriaError, ErasureError
 from scrubline.jobs.erasure import ErasureConfig, run_erasure, split_lines
 from scrubline.jobs.in_place import erase_runs
+from scrubline.jobs.republish import republish
 from scrubline.jobs.resumable import resume_erasure
 from scrubline.operators.criteria import CRITERIA_SCHEMA, require_valid
 from scrubline.operators.guard import parse_maximum
@@ -25,7 +26,7 @@ from scrubline.sources.text import read_lines
 
 
 def _criteria(spark: SparkSession, options: Namespace) -> DataFrame:
-    return require_valid(read_lines(spark, options.removal_criteria), options.criteria_schema)
+    return require_valid(read_lines(spark, options.removal_criteria), *options.criteria_schemas)
 
 
 def _complain(criterion_lines: DataFrame, fault: str) -> None:
@@ -42,11 +43,11 @@ def _erase(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _rehearse(spark: SparkSession, options: Namespace) -> dict:
-    """Check the criteria and the guard without writing, and name criteria that can never hit."""
+    """Check the criteria and the guard without writing; count unjudged lines, name dead criteria."""
     criteria = _criteria(spark, options)
     _complain(find_dead_criteria(criteria), "reason")
-    lines = read_lines(spark, options.input_directory)
-    return asdict(split_lines(lines, criteria, {}, options.maximum_matching_proportion))
+    lines, maximum = read_lines(spark, options.input_directory), options.maximum_matching_proportion
+    return asdict(split_lines(lines, criteria, {}, maximum, count_unjudged=True))
 
 
 def _erase_in_place(spark: SparkSession, options: Namespace) -> dict:
@@ -67,6 +68,11 @@ def _reconcile(spark: SparkSession, options: Namespace) -> dict:
     return {"outcome": "outputs_differ" if faults else "done", "differing_texts": faults}
 
 
+def _republish(spark: SparkSession, options: Namespace) -> dict:
+    """Sort the flat output of an erasure into run=<id> folders. Repeat it to continue after a stop."""
+    return {"complete": republish(spark, options.input_directory, options.output_directory)}
+
+
 def _query(spark: SparkSession, options: Namespace) -> dict:
     """Run a ready-made query over a folder of warehouse tables and store its result."""
     result = QUERIES[options.name](spark, options.tables)
@@ -85,7 +91,8 @@ def _parser() -> ArgumentParser:
     def archive_command(name: str, run: Callable, guarded: bool = True) -> Callable:
         add = command(name, run)
         add("--removal-criteria", required=True, help="file or folder with one criterion per line")
-        add("--criteria-schema", default=CRITERIA_SCHEMA, help="schema that the criteria declare")
+        allowed = f"a schema that criteria may declare; can be repeated (default: {CRITERIA_SCHEMA})"
+        add("--criteria-schema", action="append", default=[], dest="criteria_schemas", help=allowed)
         add("--input-directory", required=True, help="folder with the event lines")
         if guarded:
             limit = "refuse to erase this share of the lines, or more"
@@ -96,6 +103,7 @@ def _parser() -> ArgumentParser:
     add("--non-matching-output-directory", required=True, help="new folder for the retained lines")
     add("--matching-output-directory", help="new folder for the erased lines; else none is kept")
     add("--quarantine-directory", help="new folder for malformed lines; else they are retained")
+    add("--count-unjudged", action="store_true", help="count malformed lines; parses every line")
     add("--progress-file", help="make the job resumable, and record its progress in this file")
 
     archive_command("rehearse", _rehearse)
@@ -105,6 +113,10 @@ def _parser() -> ArgumentParser:
     add("--non-matching-output-directory", required=True, help="folder with the retained lines")
     add("--matching-output-directory", required=True, help="folder with the erased lines")
 
+    add = command("republish", _republish)
+    add("--input-directory", required=True, help="folder with the retained lines")
+    add("--output-directory", required=True, help="new folder for the archive")
+
     listing = "\n".join(f"{name}\n    {summary(query)}" for name, query in QUERIES.items())
     add = command("query", _query, epilog=listing, formatter_class=RawDescriptionHelpFormatter)
     add("name", choices=QUERIES, metavar="NAME", help="one of the queries below")

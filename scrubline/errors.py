@@ -22,12 +22,17 @@ class CriteriaError(ErasureError):
     """A criteria list has invalid lines.
 
     ``invalid_lines`` holds every one of them as ``raw_line`` and ``error_kind``, also when there
-    are too many to fit into the message.
+    are too many to fit into the message. It reads the Parquet table at ``report_path``, which lasts
+    until the application ends. ``counts`` has the number of lines of each kind.
     """
 
-    def __init__(self, message: str, invalid_lines: DataFrame):
+    def __init__(
+        self, message: str, invalid_lines: DataFrame, report_path: str, counts: dict[str, int]
+    ):
         super().__init__(message)
         self.invalid_lines = invalid_lines
+        self.report_path = report_path
+        self.counts = counts
 
 
 class InvalidCriteriaError(CriteriaError):

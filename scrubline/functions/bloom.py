@@ -1,11 +1,14 @@
 """Split-block Bloom filters kept as ordinary rows: one row of eight 64-bit words per block.
 
-As rows, a filter is built by a grouped aggregate and probed by an equi-join, so no task has to
-assemble a whole one. A filter never denies a key that was added to it.
+As rows, a filter is built by a grouped aggregate and can be probed by an equi-join, so no task has
+to assemble a large one. A filter never denies a key that was added to it.
 """
 
+from collections.abc import Callable
+
 from scrubline.functions.sql import all_of, struct
 
+WORDS_PER_BLOCK = 8
 # At this load about one in a thousand foreign keys passes, and at twice the load one in thirty.
 KEYS_PER_BLOCK = 32
 
@@ -15,20 +18,22 @@ def block_of(key_hash: str, blocks: str | int) -> str:
     return f"pmod(xxhash64({key_hash}), {blocks})"
 
 
-def _bits(key_hash: str) -> dict[str, str]:
+def _bits(key_hash: str) -> list[str]:
     """The one bit that a hash sets in each word of its block."""
-    return {
-        f"word_{number}": f"shiftleft(1L, int(shiftright({key_hash}, {6 * number}) & 63))"
-        for number in range(8)
-    }
+    shifts = range(0, 6 * WORDS_PER_BLOCK, 6)
+    return [f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in shifts]
 
 
 def words_of(key_hash: str) -> str:
     """The aggregate that makes the words of a block from its hashes."""
-    return struct(**{word: f"bit_or({bit})" for word, bit in _bits(key_hash).items()})
+    return struct(**{f"word_{n}": f"bit_or({bit})" for n, bit in enumerate(_bits(key_hash))})
+
+
+def has_bits(word: Callable[[int], str], key_hash: str) -> str:
+    """Whether each ``word`` of a block, null in an empty one, has its bit of a hash."""
+    return all_of(f"coalesce({word(n)}, 0L) & {bit} <> 0" for n, bit in enumerate(_bits(key_hash)))
 
 
 def might_hold(words: str, key_hash: str) -> str:
-    """Whether the words of a block, null for an empty one, have all the bits of a hash."""
-    bits = _bits(key_hash)
-    return all_of(f"coalesce({words}.{word}, 0L) & {bits[word]} <> 0" for word in bits)
+    """:func:`has_bits` for the struct that :func:`words_of` makes."""
+    return has_bits(lambda number: f"{words}.word_{number}", key_hash)

@@ -5,11 +5,11 @@ Expressions that take no line read the split line from the variable ``fields``.
 
 from scrubline.functions.documents import is_document
 from scrubline.functions.sql import all_of, array, has_form, let, literal
+from scrubline.functions.times import utc_text
 from scrubline.layout import FIELDS, Field, FieldType, positions_of
 
 DOUBLE_FORM = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INTEGER_FORM = r"[+-]?[0-9]+"
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 _YEAR = r"(?!0000)[0-9]{4}"
 _TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}"
 _TIME_FORM = rf"{_YEAR}-[0-9][0-9]-[0-9][0-9] {_TIME_OF_DAY}"
@@ -63,7 +63,9 @@ def sql_type(field_type: FieldType) -> str:
 
 def typed_value(field_type: FieldType, text: str) -> str:
     """The value of a field that fits its type; null if it is empty. JSON stays text."""
-    value = f"try_cast({text} AS {_SQL_TYPES[field_type]})" if field_type in _SQL_TYPES else text
+    # Event lines give their times in UTC, without saying so.
+    full = f"concat({text}, 'Z')" if field_type is FieldType.TIME else text
+    value = f"try_cast({full} AS {_SQL_TYPES[field_type]})" if field_type in _SQL_TYPES else text
     return f"CASE WHEN {text} <> '' THEN {value} END"
 
 
@@ -155,7 +157,7 @@ def is_compared_text(field_type: FieldType, text: str) -> str:
 def field_text(field_type: FieldType, value: str) -> str:
     """A text that fits the type and has ``value`` as its typed value."""
     if field_type is FieldType.TIME:
-        return f"date_format({value}, '{_TIME_FORMAT}')"
+        return utc_text(value)
     if field_type is FieldType.BOOLEAN:
         return f"CAST(int({value}) AS STRING)"
     return f"CAST({value} AS STRING)"

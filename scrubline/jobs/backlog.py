@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.errors import GuardViolationError
+from scrubline.functions.times import utc_date
 from scrubline.jobs.erasure import require_new_folders
 from scrubline.operators.criteria import RULE_COLUMNS
 from scrubline.operators.guard import passes_guard
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.ordering import with_running_total
-from scrubline.operators.precedence import first_hits
+from scrubline.operators.precedence import FilingIndex
 from scrubline.operators.rule_index import RuleIndex
 from scrubline.session import side_by_side
 from scrubline.sources.scratch import checkpoint, stored, temporary_folder
@@ -43,7 +44,8 @@ def erase_week_by_week(
     how many lines each combination of weeks hits.
     """
     require_new_folders(lines.sparkSession, [removed_folder, retained_folder])
-    weekly = checkpoint(criteria.select(*RULE_COLUMNS, F.trunc("filed_at", "week").alias("week")))
+    week = f"trunc({utc_date('filed_at')}, 'week') AS week"
+    weekly = checkpoint(criteria.selectExpr(*RULE_COLUMNS, week))
     hits = RuleIndex(weekly.distinct()).hits(lines, "line_id")
     hit_lines = checkpoint(hits.groupBy("line_id").agg(F.collect_set("week").alias("weeks")))
     combinations = checkpoint(hit_lines.groupBy(F.sort_array("weeks").alias("weeks")).count())
@@ -118,7 +120,7 @@ def cut_into_batches(lines: DataFrame, criteria: DataFrame, one_in: int) -> Data
     ``criterion_id``, ``raw_line``, ``charged_lines``, ``batch_no`` and ``over_limit``.
     """
     criteria = checkpoint(criteria)
-    charges = first_hits(lines, criteria, "line_id").groupBy("criterion_id").count()
+    charges = FilingIndex(criteria).first_hits(lines, "line_id").groupBy("criterion_id").count()
     queue = criteria.join(charges, "criterion_id", "left").selectExpr(
         "criterion_id", "filed_at", "raw_line", "coalesce(count, 0) AS charged_lines"
     )

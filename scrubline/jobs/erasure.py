@@ -1,12 +1,10 @@
 """The erasure job: split event lines by a criteria list, behind the proportion guard.
 
-The job reads the input twice and shuffles nothing for a short list. The first pass judges and
-counts the lines, and caches only those that leave the archive; the second streams the others to
-their folder.
+A first pass judges and counts the lines, and keeps only digests of those that match. No text is
+kept anywhere until the guard has passed; then one cheap pass per output streams its lines there.
 """
 
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -16,22 +14,17 @@ from pyspark.sql import functions as F
 
 from scrubline.errors import BadArgumentsError, OutputExistsError
 from scrubline.functions.fields import is_well_formed
-from scrubline.functions.sql import is_in
-from scrubline.functions.text import digest
 from scrubline.operators import guard
 from scrubline.operators.criteria import CRITERIA_SCHEMA, require_valid
 from scrubline.operators.matching import Matcher
-from scrubline.session import max_broadcast_bytes
 from scrubline.sources import files
+from scrubline.sources.scratch import scratch_scope
 from scrubline.sources.text import read_lines, write_lines
 
 MATCHING = "matching"
 QUARANTINE = "quarantine"
 NON_MATCHING = "non_matching"
 
-# What the digest of a line takes in a broadcast table.
-_BYTES_PER_DIGEST = 128
-
 _REQUIRED_ARGUMENTS = (
     "removal_criteria",
     "input_directory",
@@ -46,7 +39,8 @@ class ErasureConfig:
 
     Without ``matching_output_directory`` the matching lines are dropped. With
     ``quarantine_directory`` malformed lines go there instead of being retained, and count against
-    the guard like matching ones.
+    the guard like matching ones. Each criterion line may declare any of the ``criteria_schemas``.
+    ``count_unjudged`` has the malformed lines counted, for which every line has to be parsed.
     """
 
     removal_criteria: str
@@ -55,7 +49,8 @@ class ErasureConfig:
     maximum_matching_proportion: float
     matching_output_directory: str | None = None
     quarantine_directory: str | None = None
-    criteria_schema: str = CRITERIA_SCHEMA
+    criteria_schemas: Sequence[str] = (CRITERIA_SCHEMA,)
+    count_unjudged: bool = False
 
     @classmethod
     def from_arguments(cls, **typed: str | None) -> Self:
@@ -79,11 +74,15 @@ class ErasureConfig:
 
 @dataclass(frozen=True)
 class ErasureReport:
-    """How many lines an erasure read and how many it took out."""
+    """How many lines an erasure read and how many it took out.
+
+    ``unjudged_lines`` is the number of malformed lines, or None if they were not counted.
+    """
 
     total_lines: int
     matching_lines: int
     quarantined_lines: int = 0
+    unjudged_lines: int | None = None
 
     @property
     def removed_lines(self) -> int:
@@ -96,43 +95,35 @@ class ErasureReport:
         return guard.proportion(self.removed_lines, self.total_lines)
 
 
-def with_side(lines: DataFrame, matcher: Matcher, sides: Collection[str]) -> DataFrame:
-    """``side`` and ``raw_line``. Malformed lines are retained unless ``sides`` has a quarantine."""
-    unjudged = f"NOT {is_well_formed('raw_line')}" if QUARANTINE in sides else "false"
-    side = f"""
-        CASE WHEN matched THEN '{MATCHING}' WHEN {unjudged} THEN '{QUARANTINE}'
-        ELSE '{NON_MATCHING}' END AS side"""
-    return matcher.flag(lines.select("raw_line")).selectExpr(side, "raw_line")
+def by_side(flagged: DataFrame, sides: Collection[str]) -> dict[str, DataFrame]:
+    """The lines of each side. Malformed lines are retained unless ``sides`` has a quarantine."""
+    unjudged = ~F.expr(is_well_formed("raw_line")) if QUARANTINE in sides else F.lit(False)
+    matched = F.col("matched")
+    conditions = {MATCHING: matched, QUARANTINE: unjudged, NON_MATCHING: ~matched & ~unjudged}
+    return {side: flagged.where(conditions[side]) for side in sides}
 
 
-@contextmanager
 def guarded_split(
-    lines: DataFrame, matcher: Matcher, sides: Collection[str], maximum: float
-) -> Iterator[tuple[ErasureReport, dict[str, DataFrame]]]:
-    """Yield the counts and the lines of each wanted side, if the counts pass the guard."""
-    sided = with_side(lines, matcher, sides)
-    is_removed = f"side <> '{NON_MATCHING}'"
-    verdicts = sided.selectExpr(
-        "side",
-        f"IF({is_removed} AND {is_in('side', sides)}, raw_line, NULL) AS raw_line",
-        f"IF({is_removed}, {digest('raw_line')}, NULL) AS line_digest",
-    ).persist()
-    try:
-        counts = verdicts.selectExpr(
-            "count(*)", f"count_if(side = '{MATCHING}')", f"count_if(side = '{QUARANTINE}')"
-        )
-        report = ErasureReport(*counts.collect()[0])
-        guard.check_guard(report.removed_lines, report.total_lines, maximum)
-        retained = sided.where(f"NOT {is_removed}")
-        if report.removed_lines * _BYTES_PER_DIGEST <= max_broadcast_bytes(lines.sparkSession):
-            # Recognising the removed lines is cheaper than judging all lines again.
-            removed = F.broadcast(verdicts.where(is_removed).select("line_digest"))
-            keyed = lines.selectExpr("raw_line", f"{digest('raw_line')} AS line_digest")
-            retained = keyed.join(removed, "line_digest", "left_anti")
-        by_side = {side: verdicts.where(f"side = '{side}'") for side in sides}
-        yield report, by_side | {NON_MATCHING: retained}
-    finally:
-        verdicts.unpersist()
+    lines: DataFrame,
+    matcher: Matcher,
+    sides: Collection[str],
+    maximum: float,
+    count_unjudged: bool = False,
+) -> tuple[ErasureReport, dict[str, DataFrame]]:
+    """The counts and the lines of each wanted side, if the counts pass the guard."""
+    census = matcher.census(lines.select("raw_line"), count_unjudged or QUARANTINE in sides)
+    unjudged = census.malformed_lines
+    quarantined = unjudged if QUARANTINE in sides else 0
+    report = ErasureReport(census.total_lines, census.matching_lines, quarantined, unjudged)
+    guard.check_guard(report.removed_lines, report.total_lines, maximum)
+    return report, by_side(census.flagged, sides)
+
+
+def require_outside_input(spark: SparkSession, config: ErasureConfig) -> None:
+    """Refuse outputs inside the input folder, whose next scan would take them for the archive."""
+    for folder in config.outputs.values():
+        if files.is_inside(spark, folder, config.input_directory):
+            raise BadArgumentsError(f"the output {folder} lies inside the input folder")
 
 
 def require_new_folders(spark: SparkSession, folders: Collection[str]) -> None:
@@ -145,13 +136,18 @@ def require_new_folders(spark: SparkSession, folders: Collection[str]) -> None:
 
 
 def split_lines(
-    lines: DataFrame, criteria: DataFrame, outputs: Mapping[str, str], maximum: float
+    lines: DataFrame,
+    criteria: DataFrame,
+    outputs: Mapping[str, str],
+    maximum: float,
+    count_unjudged: bool = False,
 ) -> ErasureReport:
     """Write the lines of each side in ``outputs`` to its folder, unchanged and as flat text.
 
     Nothing is written unless the guard passes and all folders are new.
     """
-    with guarded_split(lines, Matcher(criteria), outputs, maximum) as (report, sides):
+    with scratch_scope(lines.sparkSession):
+        report, sides = guarded_split(lines, Matcher(criteria), outputs, maximum, count_unjudged)
         require_new_folders(lines.sparkSession, outputs.values())
         for side, folder in outputs.items():
             write_lines(sides[side], folder)
@@ -163,6 +159,7 @@ def run_erasure(spark: SparkSession, config: ErasureConfig) -> ErasureReport:
 
     Raises a subclass of :class:`ErasureError`, with nothing written, if the job is refused.
     """
-    criteria = require_valid(read_lines(spark, config.removal_criteria), config.criteria_schema)
-    lines = read_lines(spark, config.input_directory)
-    return split_lines(lines, criteria, config.outputs, config.maximum_matching_proportion)
+    require_outside_input(spark, config)
+    criteria = require_valid(read_lines(spark, config.removal_criteria), *config.criteria_schemas)
+    lines, maximum = read_lines(spark, config.input_directory), config.maximum_matching_proportion
+    return split_lines(lines, criteria, config.outputs, maximum, config.count_unjudged)

@@ -15,11 +15,15 @@ from scrubline.operators.ordering import with_row_number
 from scrubline.operators.reach import count_reached
 from scrubline.operators.requests import current_changes, verified_requests
 from scrubline.operators.rule_index import RuleIndex
-from scrubline.operators.upserts import bucket_of, with_bucket
-from scrubline.sources.scratch import checkpoint, stored
+from scrubline.sources.scratch import checkpoint, scratch_scope, stored
 
 _EXPORT_SCHEMA = "request_id bigint, event_no bigint, raw_line string, copies bigint, bucket int"
 _MEASURES = ("erased_lines", "erased_events", "shared_lines")
+_EXPORT_BUCKETS = 16
+
+
+def _bucket_of(request_id: str) -> str:
+    return f"int(pmod(xxhash64({request_id}), {_EXPORT_BUCKETS}))"
 
 
 def _filings(criteria: DataFrame) -> DataFrame:
@@ -33,6 +37,13 @@ def export_events(lines: DataFrame, criteria: DataFrame, changes: DataFrame, fol
 
     The files are divided by a hash of the request and sorted by it, for :func:`read_export`.
     """
+    with scratch_scope(lines.sparkSession):
+        numbered = _numbered_events(lines, criteria, changes)
+        in_order = numbered.sortWithinPartitions("bucket", "request_id", "event_no")
+        in_order.drop("collector_tstamp").write.partitionBy("bucket").parquet(folder)
+
+
+def _numbered_events(lines: DataFrame, criteria: DataFrame, changes: DataFrame) -> DataFrame:
     verified = Lookup(verified_requests(changes).select("request_id"), ["request_id"])
     filings = _filings(verified.join(criteria, "left_semi"))
     line = ["raw_line", "collector_tstamp"]
@@ -45,14 +56,12 @@ def export_events(lines: DataFrame, criteria: DataFrame, changes: DataFrame, fol
     )
     requests = Lookup(filings.select("rule_id", "request_id"), ["rule_id"])
     events = requests.join(hit_lines).select("request_id", *line, "copies").distinct()
-    numbered = with_row_number(
-        with_bucket(events, "request_id"),
+    return with_row_number(
+        events.selectExpr("*", f"{_bucket_of('request_id')} AS bucket"),
         "event_no",
         group=["bucket", "request_id"],
         order=[F.asc_nulls_last("collector_tstamp"), "raw_line"],
     )
-    in_order = numbered.sortWithinPartitions("bucket", "request_id", "event_no")
-    in_order.drop("collector_tstamp").write.partitionBy("bucket").parquet(folder)
 
 
 def read_export(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
@@ -60,7 +69,7 @@ def read_export(spark: SparkSession, folder: str, request_id: int | None = None)
     export = spark.read.schema(_EXPORT_SCHEMA).parquet(folder)
     if request_id is not None:
         wanted = f"bigint({request_id:d})"
-        export = export.where(f"bucket = {bucket_of(wanted)} AND request_id = {wanted}")
+        export = export.where(f"bucket = {_bucket_of(wanted)} AND request_id = {wanted}")
     return export.drop("bucket")
 
 

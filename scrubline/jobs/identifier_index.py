@@ -10,20 +10,20 @@ from scrubline.operators.criteria import with_steps
 from scrubline.operators.deliveries import DeliveryLedger, first_deliveries
 from scrubline.operators.events import by_identifier, parse_events, well_formed_events
 from scrubline.operators.lookup import Lookup
-from scrubline.operators.upserts import merge, with_bucket
-from scrubline.sources.partitioned import PartitionedTable
-from scrubline.sources.scratch import measured
+from scrubline.sources import files
+from scrubline.sources.layered import LayeredTable
+from scrubline.sources.scratch import measured, scratch_scope
 
 _EVENT = ("collector_tstamp", *IDENTIFIER_FIELDS)
 _KEYS = ("field_name", "identifier_text")
 _SCHEMA = (
     "field_name string, identifier_text string, line_count bigint, run_ids array<string>, "
-    "last_seen timestamp, bucket int"
+    "last_seen timestamp"
 )
 
 
 def _entries(events: DataFrame) -> DataFrame:
-    entries = (
+    return (
         by_identifier(events, "run_id", "collector_tstamp")
         .groupBy(*_KEYS)
         .agg(
@@ -32,12 +32,11 @@ def _entries(events: DataFrame) -> DataFrame:
             F.max("collector_tstamp").alias("last_seen"),
         )
     )
-    return with_bucket(entries, *_KEYS)
 
 
 def _combined(entries: DataFrame) -> DataFrame:
-    """One entry from the stored and the new entry of each identifier."""
-    return entries.groupBy(*_KEYS, "bucket").agg(
+    """One entry for each identifier, from at most one in each layer."""
+    return entries.groupBy(*_KEYS).agg(
         F.sum("line_count").alias("line_count"),
         F.expr("sort_array(array_distinct(flatten(collect_list(run_ids)))) AS run_ids"),
         F.max("last_seen").alias("last_seen"),
@@ -48,35 +47,38 @@ class IdentifierIndex:
     """Per identifier its number of lines, its runs and when it was last seen."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = PartitionedTable(spark, f"{folder}/entries", _SCHEMA, "bucket")
+        self._spark = spark
+        self._attempts = f"{folder}/attempts"
         self._ledger = DeliveryLedger(spark, f"{folder}/merged_records")
+        self.table = LayeredTable(spark, f"{folder}/entries", _SCHEMA, _KEYS, _combined)
 
     def build(self, lines: DataFrame) -> None:
         """Index an archive, as the first content of the index."""
-        if self.table.folders():
-            raise ValueError(f"the index in {self.table.path} is built already")
-        entries = _entries(well_formed_events(lines, "run_id", *_EVENT))
-        self.table.append(self.table.clustered(entries))
+        if self.table.applied_changes():
+            raise ValueError("the index is built already")
+        self.table.upsert(_entries(well_formed_events(lines, "run_id", *_EVENT)))
 
     def merge_records(self, records: DataFrame) -> None:
-        """Add the feed records that no earlier merge has counted.
+        """Add the feed records that no earlier merge has counted, as a layer of their own.
 
-        Ledger entries count only once the merge that made them has been applied to the index, so
-        a crash between the two neither loses nor doubles a record.
+        Ledger entries do not count if the attempt that made them never reached the index, so a
+        crash between the two neither loses nor doubles a record.
         """
-        self.table.recover()
-        applied = F.col("batch").isin(self.table.applied_changes())
-        taken = self._ledger.taken(records, applied)
+        attempts = set(files.list_names(self._spark, self._attempts))
+        failed = attempts.difference(self.table.applied_changes())
+        taken = self._ledger.taken(records, ~F.col("batch").isin(failed))
         identifiers = parse_events(records, *_EVENT).select("record_id", "run_id", *_EVENT)
-        fresh, (count,) = measured(first_deliveries(identifiers, taken), "count(*)")
-        if count:
-            change_id = uuid.uuid4().hex
-            self._ledger.enter(fresh, change_id)
-            merge(self.table, *self.table.prepared(_entries(fresh)), _combined, change_id)
+        with scratch_scope(self._spark):
+            fresh, (count,) = measured(first_deliveries(identifiers, taken), "count(*)")
+            if count:
+                change_id = uuid.uuid4().hex
+                files.touch(self._spark, f"{self._attempts}/{change_id}")
+                self._ledger.enter(fresh, change_id)
+                self.table.upsert(_entries(fresh), change_id)
 
     def entries(self) -> DataFrame:
         """The whole index."""
-        return self.table.read().drop("bucket")
+        return self.table.read()
 
     def plan_scans(self, criteria: DataFrame) -> DataFrame:
         """Per ``request_id`` the ``run_ids`` in which its criteria on identifier fields hit.
@@ -86,8 +88,8 @@ class IdentifierIndex:
         """
         live = with_steps(criteria).where("request_id IS NOT NULL AND steps IS NOT NULL")
         named = live.selectExpr("request_id", "field_name", "match_value AS identifier_text")
-        named = Lookup(with_bucket(named.distinct(), *_KEYS), _KEYS, [self.table.partition_set])
-        runs = named.join(self.table.read(*named.summary).drop("bucket"))
+        named = Lookup(named.distinct(), _KEYS, [self.table.bucket_set])
+        runs = named.join(self.table.read(*named.summary))
         return (
             runs.selectExpr("request_id", "field_name", "explode(run_ids) AS run_id")
             .unionByName(named.rows.select("request_id", "field_name"), allowMissingColumns=True)

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 
 from scrubline.errors import BadArgumentsError
 from scrubline.functions import fields
+from scrubline.functions.times import utc_date
 from scrubline.layout import FIELDS, Field
 from scrubline.operators.events import well_formed_events
 from scrubline.operators.guard import check_guard
 from scrubline.operators.matching import Matcher
 from scrubline.sources import files
 from scrubline.sources.partitioned import PartitionedTable
+from scrubline.sources.scratch import scratch_scope
 from scrubline.sources.text import RUN_FOLDER_KEY
 
+# Spark's names for the compressions that file extensions stand for.
+_CODECS = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate", "lz4": "lz4", "snappy": "snappy"}
+
 
 @dataclass(frozen=True)
 class RewriteReport:
@@ -42,23 +47,56 @@ def _delete_matched(table: PartitionedTable, flagged: DataFrame, maximum: float)
     return report
 
 
+class _RunFolders(PartitionedTable):
+    """A text archive in which a replaced run keeps its marker files and its compression."""
+
+    def __init__(self, spark: SparkSession, archive: str):
+        schema = f"raw_line string, {RUN_FOLDER_KEY} string"
+        super().__init__(spark, archive, schema, RUN_FOLDER_KEY, "text")
+
+    def _before_replacement(self, journal: str, partitions: Collection[str]) -> dict:
+        folders, codecs = self.folders(), {}
+        for run_id in partitions:
+            folder, codecs[run_id] = folders[run_id], "none"
+            for name in files.list_names(self.spark, folder):
+                if name.startswith(("_", ".")):
+                    kept = f"{journal}/markers/{folder.rpartition('/')[2]}/{name}"
+                    files.copy(self.spark, f"{folder}/{name}", kept)
+                else:
+                    codecs[run_id] = _CODECS.get(name.rpartition(".")[2], codecs[run_id])
+        return {"codecs": codecs}
+
+    def _publish(self, journal: str, rows: DataFrame, change: dict) -> None:
+        for codec in set(change["codecs"].values()):
+            runs = [run_id for run_id in change["filled"] if change["codecs"][run_id] == codec]
+            self._overwrite(rows, runs, compression=codec)
+        self.clear(change["emptied"])
+        markers = f"{journal}/markers"
+        for folder in files.list_names(self.spark, markers):
+            for name in files.list_names(self.spark, f"{markers}/{folder}"):
+                files.copy(self.spark, f"{markers}/{folder}/{name}", f"{self.path}/{folder}/{name}")
+
+
 def erase_runs(
     spark: SparkSession, archive: str, criteria: DataFrame, maximum: float
 ) -> RewriteReport:
     """Replace each ``run=`` folder of a text archive that has matching lines by its other lines.
 
-    The guard judges the archive as a whole, before any change. After a crash, calling this again
-    first completes the interrupted replacement.
+    The guard judges the archive as a whole, before any change. A replaced folder keeps its name, its
+    marker files and its compression. After a crash, calling this again first completes the
+    interrupted replacement.
     """
     visible = files.list_names(spark, archive, "[!_.]*")
     if strays := [name for name in visible if not name.startswith(f"{RUN_FOLDER_KEY}=")]:
         raise BadArgumentsError(f"{strays[0]} is no run folder, and its lines would be missed")
     if not files.exists(spark, archive):
         raise BadArgumentsError(f"there is no archive at {archive}")
-    schema = f"raw_line string, {RUN_FOLDER_KEY} string"
-    runs = PartitionedTable(spark, archive, schema, RUN_FOLDER_KEY, "text")
+    runs = _RunFolders(spark, archive)
+    if len(runs.folders()) < len(visible):
+        raise BadArgumentsError("two folders spell the same run id in different ways")
     runs.recover()
-    return _delete_matched(runs, Matcher(criteria).flag(runs.read()), maximum)
+    with scratch_scope(spark):
+        return _delete_matched(runs, Matcher(criteria).flag(runs.read()), maximum)
 
 
 def _as_line(filled: Collection[Field]) -> str:
@@ -80,7 +118,8 @@ class TypedEventTable(PartitionedTable):
     def load(self, lines: DataFrame) -> None:
         """Add the well-formed lines, under the UTC date of their ``collector_tstamp``."""
         events = well_formed_events(lines, "line_id", *(field.name for field in FIELDS))
-        self.append(self.clustered(events.withColumn("event_day", F.to_date("collector_tstamp"))))
+        dated = events.withColumn("event_day", F.expr(utc_date("collector_tstamp")))
+        self.append(self.clustered(dated))
 
     def erase(self, criteria: DataFrame, maximum: float) -> RewriteReport:
         """Delete the rows whose raw line the criteria would match.
@@ -88,6 +127,7 @@ class TypedEventTable(PartitionedTable):
         Finding them reads only the columns that the criteria name.
         """
         self.recover()
-        matcher = Matcher(criteria)
-        rows = self.read().selectExpr("*", f"{_as_line(matcher.fields)} AS raw_line")
-        return _delete_matched(self, matcher.flag(rows), maximum)
+        with scratch_scope(self.spark):
+            matcher = Matcher(criteria)
+            rows = self.read().selectExpr("*", f"{_as_line(matcher.fields)} AS raw_line")
+            return _delete_matched(self, matcher.flag(rows), maximum)

@@ -2,9 +2,12 @@
 
 No file is ever changed. A load appears by one rename, under ``edition=0``. An erasure writes new
 versions of the affected run folders, which all appear by one rename, as the next edition. A reader
-takes the newest edition of each run folder, and so sees all of an erasure or none of it.
+takes the newest edition of each run folder, and so sees all of an erasure or none of it. Once the
+readers of the old folders have finished, retiring those folders completes the erasure.
 """
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 from urllib.parse import quote
@@ -16,7 +19,8 @@ from scrubline.operators.guard import check_guard
 from scrubline.operators.matching import Matcher
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
-from scrubline.sources.text import list_runs, write_runs
+from scrubline.sources.scratch import scratch_scope
+from scrubline.sources.text import list_runs
 
 _REPLACED = "_replaced.json"
 _SCHEMA = "raw_line string, edition int, load_name string, run string"
@@ -44,12 +48,14 @@ class LiveArchive:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._written: list[files.OwnFolder] = []
 
     def load(self, lines: DataFrame, load_name: str) -> None:
         """Add the ``raw_line`` values of any number of runs under a new name."""
         folder = f"{self._path}/edition=0/load_name={quote(load_name, safe='')}"
-        with files.appearing_whole(self._spark, folder) as draft:
-            write_runs(lines, draft)
+        with self._appearing(folder) as draft:
+            writer = lines.selectExpr("raw_line", "run_id AS run").write
+            writer.mode("append").partitionBy("run").text(draft)
 
     def snapshot(self) -> Snapshot:
         """The current state, which later loads and erasures do not disturb."""
@@ -63,10 +69,7 @@ class LiveArchive:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """``load_name``, ``run_id`` and ``raw_line`` of all lines in a snapshot."""
-        reader = self._spark.read.schema(_SCHEMA).option("basePath", self._path)
-        paths = list(snapshot.folders.values())
-        lines = reader.text(paths) if paths else literal_rows(self._spark, [], _SCHEMA)
-        return lines.selectExpr("load_name", "coalesce(run, '') AS run_id", "raw_line")
+        return self._lines(snapshot.folders.values())
 
     def erase(self, snapshot: Snapshot, matcher: Matcher, maximum: float) -> None:
         """Publish the next edition, without the matching lines of the snapshot's folders.
@@ -74,31 +77,61 @@ class LiveArchive:
         What is loaded meanwhile is left alone; catch up with :meth:`Snapshot.since`. If another
         erasure was published after the snapshot, this one fails instead of undoing it.
         """
-        flagged = matcher.flag(self.read(snapshot))
-        per_folder = flagged.groupBy("load_name", "run_id").agg(
-            F.count("*").alias("total"), F.count_if("matched").alias("matching")
-        )
-        counts = per_folder.collect()
-        check_guard(sum(c.matching for c in counts), sum(c.total for c in counts), maximum)
-        if affected := [(c.load_name, c.run_id) for c in counts if c.matching]:
-            names = [F.lit(list(run)) for run in affected]
-            is_affected = F.array("load_name", "run_id").isin(names)
-            retained = flagged.where(is_affected).where("NOT matched")
-            writer = retained.selectExpr("raw_line", "load_name", "run_id AS run").write
-            edition = f"{self._path}/edition={snapshot.edition + 1}"
-            with files.appearing_whole(self._spark, edition) as draft:
-                writer.partitionBy("load_name", "run").text(draft)
-                files.write_note(self._spark, f"{draft}/{_REPLACED}", affected)
+        with scratch_scope(self._spark):
+            flagged = matcher.flag(self.read(snapshot))
+            folder = F.array("load_name", "run_id")
+            total, matching, affected = flagged.agg(
+                F.count("*"), F.count_if("matched"), F.collect_set(F.when(F.col("matched"), folder))
+            ).first()
+            check_guard(matching, total, maximum)
+            if affected:
+                retained = flagged.where(folder.isin([*map(F.lit, affected)])).where("NOT matched")
+                writer = retained.selectExpr("raw_line", "load_name", "run_id AS run").write
+                with self._appearing(f"{self._path}/edition={snapshot.edition + 1}") as draft:
+                    writer.mode("append").partitionBy("load_name", "run").text(draft)
+                    files.write_note(self._spark, f"{draft}/{_REPLACED}", affected)
+
+    def retire(self) -> list[str]:
+        """Delete the superseded folders that this object wrote, and return all the others.
+
+        Call it when no reader uses an older snapshot any more. The library never deletes what an
+        earlier run or somebody else wrote: the erasure is complete only once you have deleted the
+        returned folders too.
+        """
+        return [
+            path
+            for path in self.superseded()
+            if not any(folder.remove_part(path) for folder in self._written)
+        ]
 
     def superseded(self) -> list[str]:
-        """The folders that only older snapshots use. They still hold erased lines.
-
-        An erasure is complete once they are deleted, which has to wait for the longest reader.
-        """
+        """The folders that only older snapshots use. They still hold erased lines."""
         editions = self._editions().values()
         stored = {path for edition in editions for path in self._run_folders(edition).values()}
         return sorted(stored.difference(self.snapshot().folders.values()))
 
+    def stored_lines(self) -> DataFrame:
+        """Like :meth:`read`, but all lines on disk, those in superseded folders included."""
+        return self._lines([*self.snapshot().folders.values(), *self.superseded()])
+
+    def _lines(self, folders: Collection[str]) -> DataFrame:
+        reader = self._spark.read.schema(_SCHEMA).option("basePath", self._path)
+        paths = [*map(files.verbatim, folders)]
+        lines = reader.text(paths) if paths else literal_rows(self._spark, [], _SCHEMA)
+        return lines.selectExpr("load_name", "coalesce(run, '') AS run_id", "raw_line")
+
+    @contextmanager
+    def _appearing(self, path: str) -> Iterator[str]:
+        """Yield a hidden folder that takes the name ``path`` once the block succeeds."""
+        draft = files.OwnFolder(self._spark, self._path, "_unfinished")
+        try:
+            yield draft.path
+            draft.rename(path)
+        except BaseException:
+            draft.remove()
+            raise
+        self._written.append(draft)
+
     def _editions(self) -> dict[int, str]:
         paths = files.partition_folders(self._spark, self._path, "edition")
         return {int(number): paths[number] for number in sorted(paths, key=int)}

@@ -2,15 +2,24 @@
 
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.errors import ResumeMismatchError
-from scrubline.jobs.erasure import ErasureConfig, guarded_split, require_new_folders, with_side
+from scrubline.jobs.erasure import (
+    ErasureConfig,
+    by_side,
+    guarded_split,
+    require_new_folders,
+    require_outside_input,
+)
 from scrubline.operators.criteria import require_valid
 from scrubline.operators.matching import Matcher
 from scrubline.sources import files
+from scrubline.sources.publishing import is_complete, write_once
+from scrubline.sources.scratch import scratch_scope
 from scrubline.sources.text import list_files, read_lines, write_lines
 
 
@@ -25,8 +34,7 @@ def _write_in_turn(
 ) -> list[str]:
     written = []
     for side, folder in folders.items():
-        with files.appearing_whole(sides[side].sparkSession, folder) as draft:
-            write_lines(sides[side], draft)
+        write_once(sides[side].sparkSession, folder, partial(write_lines, sides[side]))
         written.append(side)
         if side == stop_after:
             break
@@ -39,34 +47,34 @@ def resume_erasure(
     """Start or continue an erasure, and return the sides that this call wrote.
 
     The first launch to pass the guard records its arguments, criteria and input files in
-    ``progress_file``; a later launch that differs in any of them is refused. Each output is written
-    under a hidden name and renamed when complete, so a folder that exists is finished and is never
-    written again. ``stop_after`` names a side after which to pause, for instance to have the
-    matching lines checked before the far larger retained output is paid for.
+    ``progress_file``; a later launch that differs in any of them is refused. An output is finished,
+    and never written again, once it has its completion marker. ``stop_after`` names a side after
+    which to pause, for instance to have the matching lines checked before the far larger retained
+    output is paid for.
     """
+    require_outside_input(spark, config)
     criterion_lines = read_lines(spark, config.removal_criteria)
     started = files.read_note(spark, progress_file)
-    criteria = require_valid(criterion_lines, config.criteria_schema)
+    criteria = require_valid(criterion_lines, *config.criteria_schemas)
     launch = {
-        "arguments": asdict(config),
+        "arguments": asdict(config) | {"criteria_schemas": sorted(config.criteria_schemas)},
         "criteria": _fingerprint(criterion_lines),
         "input files": _fingerprint(list_files(spark, config.input_directory)),
     }
     if started and (changed := [part for part in launch if launch[part] != started[part]]):
         raise ResumeMismatchError(f"the erasure was started with other {' and '.join(changed)}")
     outputs = config.outputs
-    pending = {side: folder for side, folder in outputs.items() if not files.exists(spark, folder)}
+    pending = {side: folder for side, folder in outputs.items() if not is_complete(spark, folder)}
     if started and not pending:
         return []
 
-    lines, matcher = read_lines(spark, config.input_directory), Matcher(criteria)
-    if started:
-        # The same criteria have passed the guard on the same files, so nothing is counted again.
-        sided = with_side(lines, matcher, outputs)
-        sides = {side: sided.where(F.col("side") == side) for side in pending}
-        return _write_in_turn(sides, pending, stop_after)
-    maximum = config.maximum_matching_proportion
-    with guarded_split(lines, matcher, outputs, maximum) as (_, sides):
-        require_new_folders(spark, outputs.values())
-        files.write_note(spark, progress_file, launch)
+    with scratch_scope(spark):
+        lines, matcher = read_lines(spark, config.input_directory), Matcher(criteria)
+        if started:
+            # The same criteria have passed the guard on the same files, so nothing is counted again.
+            sides = by_side(matcher.flag(lines), outputs)
+        else:
+            _, sides = guarded_split(lines, matcher, outputs, config.maximum_matching_proportion)
+            require_new_folders(spark, outputs.values())
+            files.write_note(spark, progress_file, launch)
         return _write_in_turn(sides, pending, stop_after)

@@ -8,79 +8,70 @@ from pyspark.sql import functions as F
 from scrubline.operators.criteria import RULE_COLUMNS, invalid_criteria, valid_criteria
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.requests import current_changes, with_revoked
-from scrubline.operators.upserts import insert_missing, merge, with_bucket
 from scrubline.session import side_by_side
-from scrubline.sources.partitioned import PartitionedTable
+from scrubline.sources.layered import LayeredTable
+from scrubline.sources.scratch import checkpoint, scratch_scope
 
 _RULE = ", ".join(f"{name} string" for name in RULE_COLUMNS)
 _FILING = "criterion_id bigint, request_id bigint, filed_at timestamp"
-_RULE_KEY = (*RULE_COLUMNS, "bucket")
+_REQUEST = "request_id bigint, changed_at timestamp, change_id bigint, request_status string"
+_REVISION = "revision int, filings bigint, first_filed_at timestamp, last_filed_at timestamp"
+
+
+def _latest_revisions(rules: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("revision", "filings", "first_filed_at", "last_filed_at"))
+    return rules.groupBy(*RULE_COLUMNS).agg(latest.alias("latest")).select(*RULE_COLUMNS, "latest.*")
 
 
 class SuppressionList:
     """The rules in force, with the filings and request statuses that they follow from.
 
-    A rule is in force while some criterion states it whose request is not withdrawn or rejected.
-    Every step of a load is keyed, so a load may be repeated, whole or after a crash.
+    A rule is in force while some criterion states it whose request is not withdrawn or rejected. A
+    load writes a new revision of just the rules that it touches; one without filings deletes its
+    rule. Every step of a load is keyed, so a load may be repeated, whole or after a crash.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str, schema: str) -> PartitionedTable:
-            return PartitionedTable(spark, f"{folder}/{name}", f"{schema}, bucket int", "bucket")
+        def table(name: str, *layout: object) -> LayeredTable:
+            return LayeredTable(spark, f"{folder}/{name}", *layout)
 
-        self.rules = table(
-            "rules", f"{_RULE}, filings bigint, first_filed_at timestamp, last_filed_at timestamp"
-        )
-        self.quarantine = table("quarantine", f"{_FILING}, raw_line string, error_kind string")
-        self._filings = table("filings", f"{_FILING}, {_RULE}")
-        self._requests = table(
-            "requests",
-            "request_id bigint, changed_at timestamp, change_id bigint, request_status string",
-        )
+        invalid = f"{_FILING}, raw_line string, error_kind string"
+        self._spark = spark
+        self.quarantine = table("quarantine", invalid, ["error_kind"], lambda rows: rows.distinct())
+        self._filings = table("filings", f"{_FILING}, {_RULE}", RULE_COLUMNS, lambda r: r.distinct())
+        self._requests = table("requests", _REQUEST, ["request_id"], current_changes)
+        self._rules = table("rules", f"{_RULE}, {_REVISION}", RULE_COLUMNS, _latest_revisions)
+
+    def rules(self) -> DataFrame:
+        """The rules in force, with the number and the times of the criteria that uphold each."""
+        return self._rules.read().where("filings > 0").drop("revision")
 
     def apply_load(self, criterion_lines: DataFrame, changes: DataFrame) -> None:
         """Take in new criterion lines and request changes, and revise the rules that they touch."""
-        invalid = with_bucket(invalid_criteria(criterion_lines), "error_kind")
-        valid = with_bucket(valid_criteria(criterion_lines), *RULE_COLUMNS)
-        intakes = [
-            partial(self._file, self.quarantine, invalid),
-            partial(self._file, self._filings, valid),
-            partial(self._update_requests, changes),
-        ]
-        _, filed, changed_requests = side_by_side(self.rules.spark, intakes)
-        of_changed = changed_requests.join(self._filings.read(), "left_semi")
-        self._revise(filed.select(*_RULE_KEY).union(of_changed.select(*_RULE_KEY)).distinct())
-
-    @staticmethod
-    def _file(table: PartitionedTable, criteria: DataFrame) -> DataFrame:
-        criteria, buckets = table.prepared(table.clustered(criteria.select(*table.schema.names)))
-        insert_missing(table, criteria, buckets, ["criterion_id"])
-        return criteria
-
-    def _update_requests(self, changes: DataFrame) -> Lookup:
-        """Keep the current change of each request; returns the requests that had a change."""
-
-        def current(rows: DataFrame) -> DataFrame:
-            return with_bucket(current_changes(rows), "request_id")
-
-        changed = Lookup(current(changes), ["request_id"], [self._requests.partition_set])
-        merge(self._requests, changed.rows, *changed.summary, current)
-        return changed
+        with scratch_scope(self._spark):
+            filed = checkpoint(valid_criteria(criterion_lines).drop("raw_line"))
+            intakes = [
+                partial(self.quarantine.upsert, invalid_criteria(criterion_lines)),
+                partial(self._filings.upsert, filed),
+                partial(self._requests.upsert, changes),
+            ]
+            side_by_side(self._spark, intakes)
+            of_changed = self._filings.read().join(changes, "request_id", "left_semi")
+            self._revise(filed.unionByName(of_changed).select(*RULE_COLUMNS).distinct())
 
     def _revise(self, rules: DataFrame) -> None:
         """Insert, update or delete some rules, according to their filings that are in force."""
-        touched = Lookup(rules, _RULE_KEY, [self.rules.partition_set])
+        touched = Lookup(rules, RULE_COLUMNS, [self._filings.bucket_set])
+        filings = touched.join(self._filings.read(*touched.summary), "left_semi")
+        in_force_since = F.when(~F.col("revoked"), F.col("filed_at"))
         revised = (
-            with_revoked(touched.join(self._filings.read(), "left_semi"), self._requests.read())
-            .where("NOT revoked")
-            .groupBy(*_RULE_KEY)
+            with_revoked(filings, self._requests.read())
+            .groupBy(*RULE_COLUMNS)
             .agg(
-                F.count("*").alias("filings"),
-                F.min("filed_at").alias("first_filed_at"),
-                F.max("filed_at").alias("last_filed_at"),
+                F.lit(len(self._rules.applied_changes())).alias("revision"),
+                F.count(in_force_since).alias("filings"),
+                F.min(in_force_since).alias("first_filed_at"),
+                F.max(in_force_since).alias("last_filed_at"),
             )
         )
-        (buckets,) = touched.summary
-        self.rules.recover()
-        unchanged = touched.unpartnered(self.rules.read(buckets))
-        self.rules.replace(buckets, self.rules.clustered(unchanged.unionByName(revised)))
+        self._rules.upsert(revised)

@@ -5,6 +5,8 @@ a JSON field, a schema criterion, a path and a value. What a criterion says, apa
 it and how the line is formatted, is its *rule*.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from scrubline.functions.sql import array, has_form, is_in, let, literal, struct
 from scrubline.functions.text import digest
 from scrubline.layout import COMPARABLE_FIELDS, JSON_FIELDS
 from scrubline.session import prepare_session
+from scrubline.sources.scratch import session_folder, stored
 
-# The schema that a criterion line has to declare, unless the caller names another.
+# The schema that a criterion line has to declare, unless the caller names others.
 CRITERIA_SCHEMA = "iglu:example.privacy/removal_criteria/jsonschema/1-0-0"
 
 # The JSON members of a criterion, by the column that holds them. Kind pojo has the first two.
@@ -33,7 +36,7 @@ RULE_COLUMNS = (*TARGET_COLUMNS, "match_value")
 _LINES_IN_MESSAGE = 1000
 
 
-def _read_criterion(document: str, schema: str) -> str:
+def _read_criterion(document: str, schemas: Collection[str]) -> str:
     """A struct of all that can be read from a parsed line, whether or not it is valid."""
     declared = documents.string_of(f"try_variant_get({document}, '$.schema')")
     strings = {
@@ -44,7 +47,7 @@ def _read_criterion(document: str, schema: str) -> str:
         strings[column] = f"IF(bodies.pojo IS NULL, {strings[column]}, NULL)"
     found = struct(
         is_object=f"{documents.members(document)} IS NOT NULL",
-        has_schema=f"{declared} <=> {literal(schema)}",
+        has_schema=f"{is_in(declared, schemas)} IS TRUE",
         kind="IF(bodies.pojo IS NULL, IF(bodies.json IS NULL, NULL, 'json'), 'pojo')",
         **strings,
     )
@@ -52,11 +55,12 @@ def _read_criterion(document: str, schema: str) -> str:
     return let("bodies", struct(**bodies), found)
 
 
-def parse_criteria(lines: DataFrame, schema: str = CRITERIA_SCHEMA) -> DataFrame:
+def parse_criteria(lines: DataFrame, *schemas: str) -> DataFrame:
     """``lines`` with ``error_kind``, ``kind`` and the members of the criterion in ``raw_line``.
 
     ``error_kind`` is null for a valid criterion and otherwise names the first check that the line
-    fails; the other new columns are null then.
+    fails; the other new columns are null then. A line may declare any of the ``schemas``, or
+    :data:`CRITERIA_SCHEMA` if none is given.
     """
     error_kind = f"""
         CASE
@@ -71,21 +75,21 @@ def parse_criteria(lines: DataFrame, schema: str = CRITERIA_SCHEMA) -> DataFrame
         END"""
     content = {name: f"IF(failed IS NULL, found.{name}, NULL)" for name in ("kind", *MEMBER_NAMES)}
     verdict = let("failed", error_kind, struct(error_kind="failed", **content))
-    verdict = let("found", _read_criterion("document", schema), verdict)
+    verdict = let("found", _read_criterion("document", schemas or [CRITERIA_SCHEMA]), verdict)
     verdict = let("document", documents.parse_document("raw_line"), verdict)
     prepare_session(lines.sparkSession)
     return lines.selectExpr("*", f"inline(array({verdict}))")
 
 
-def valid_criteria(lines: DataFrame, schema: str = CRITERIA_SCHEMA) -> DataFrame:
+def valid_criteria(lines: DataFrame, *schemas: str) -> DataFrame:
     """The valid lines with their rule columns. For kind pojo, schema criterion and path are ''."""
-    valid = parse_criteria(lines, schema).where("error_kind IS NULL").drop("error_kind")
+    valid = parse_criteria(lines, *schemas).where("error_kind IS NULL").drop("error_kind")
     return valid.fillna("", list(_JSON_ONLY))
 
 
-def invalid_criteria(lines: DataFrame, schema: str = CRITERIA_SCHEMA) -> DataFrame:
+def invalid_criteria(lines: DataFrame, *schemas: str) -> DataFrame:
     """The invalid lines with their ``error_kind``."""
-    invalid = parse_criteria(lines, schema).where("error_kind IS NOT NULL")
+    invalid = parse_criteria(lines, *schemas).where("error_kind IS NOT NULL")
     return invalid.select(*lines.columns, "error_kind")
 
 
@@ -96,25 +100,28 @@ def count_by_validity(lines: DataFrame, key: str) -> DataFrame:
     return parse_criteria(lines).groupBy(key).agg(valid, invalid)
 
 
-def require_valid(lines: DataFrame, schema: str = CRITERIA_SCHEMA) -> DataFrame:
+def require_valid(lines: DataFrame, *schemas: str) -> DataFrame:
     """The criteria of a list that is valid throughout.
 
     Skipping a bad line would leave somebody's request unserved without notice, so a list with any
-    invalid line is refused whole, by one :class:`CriteriaError` that reports them all.
+    invalid line is refused whole, by one :class:`CriteriaError` that reports them all. The report is
+    stored, so it stays as it is while the list is being repaired.
     """
-    invalid = invalid_criteria(lines, schema).select("raw_line", "error_kind")
-    listed = invalid.take(_LINES_IN_MESSAGE)
-    if not listed:
-        return valid_criteria(lines, schema)
-    counts = dict(invalid.groupBy("error_kind").count().collect())
-    total = sum(counts.values())
-    message = [f"the criteria list has {total} invalid line(s):"]
-    message += [f"{row.error_kind}: {row.raw_line}" for row in listed]
-    if total > len(listed):
-        message.append(f"... and {total - len(listed)} more; invalid_lines holds them all")
+    invalid = invalid_criteria(lines, *schemas).select("raw_line", "error_kind")
+    if invalid.isEmpty():
+        return valid_criteria(lines, *schemas)
+    report_path = f"{session_folder(lines.sparkSession)}/invalid_criteria"
+    invalid = stored(invalid, report_path)
+    counts = dict(sorted(invalid.groupBy("error_kind").count().collect()))
+    total, quoted = sum(counts.values()), invalid.take(_LINES_IN_MESSAGE)
+    per_kind = ", ".join(f"{count} {kind}" for kind, count in counts.items())
+    message = [f"the criteria list has {total} invalid line(s) ({per_kind}), all in {report_path}:"]
+    message += [f"{row.error_kind}: {row.raw_line}" for row in quoted]
+    if total > len(quoted):
+        message.append(f"... and {total - len(quoted)} more")
     bad_pattern = "bad_schema_criterion" in counts
     error_type = InvalidSchemaCriterionError if bad_pattern else InvalidCriteriaError
-    raise error_type("\n".join(message), invalid)
+    raise error_type("\n".join(message), invalid, report_path, counts)
 
 
 def with_steps(criteria: DataFrame) -> DataFrame:

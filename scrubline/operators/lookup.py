@@ -57,7 +57,7 @@ class Lookup:
 
     def candidates(self, left: DataFrame) -> DataFrame:
         """The rows of ``left`` that may have a partner, found without a shuffle."""
-        return self._sieve.passed(left, self.keys)
+        return self.sieve.passed(left, self.keys)
 
     def annotate(self, left: DataFrame, flag: str) -> DataFrame:
         """A left join that also adds the boolean ``flag``: whether a row has a partner.
@@ -70,7 +70,7 @@ class Lookup:
             joined = left.join(partners, self.keys, "left")
         else:
             joined = self.candidates(left).join(partners, self.keys, "left")
-            alone = self._sieve.stopped(left, self.keys)
+            alone = self.sieve.stopped(left, self.keys)
             joined = joined.unionByName(alone, allowMissingColumns=True)
         return joined.selectExpr(f"* EXCEPT ({flag})", f"{flag} IS NOT NULL AS {flag}")
 
@@ -78,9 +78,10 @@ class Lookup:
         """An anti join for a wide ``left`` that is cheap to read, as for :meth:`annotate`."""
         if self.is_small:
             return self.join(left, "left_anti")
-        alone = self._sieve.stopped(left, self.keys)
+        alone = self.sieve.stopped(left, self.keys)
         return self.join(self.candidates(left), "left_anti").unionByName(alone)
 
     @cached_property
-    def _sieve(self) -> Sieve:
+    def sieve(self) -> Sieve:
+        """A sieve of this table's keys."""
         return Sieve(self.rows.select(*self.keys), self.count)

@@ -1,19 +1,36 @@
 """Deciding which event lines a list of criteria matches."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.functions.fields import is_well_formed
 from scrubline.operators.criteria import distinct_rules
 from scrubline.operators.events import parse_events, well_formed_events
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.predicate import RulePredicate
 from scrubline.operators.rule_index import RuleIndex
+from scrubline.sources.scratch import checkpoint, observed
 
 # A line's verdict depends on its text alone. The cheap hash finds a text, the digest confirms it.
 _LINE_HASH = "xxhash64(raw_line)"
 _LINE_DIGEST = "sha2(raw_line, 256)"
 
 
+@dataclass(frozen=True)
+class Census:
+    """The counts from one pass over some lines, and those lines with the boolean ``matched``.
+
+    ``malformed_lines`` is None unless it was asked for.
+    """
+
+    total_lines: int
+    matching_lines: int
+    malformed_lines: int | None
+    flagged: DataFrame
+
+
 class Matcher:
     """A list of valid criteria, ready to judge lines.
 
@@ -31,17 +48,30 @@ class Matcher:
         """``lines`` with the boolean ``matched``: for jobs that pass whole lines on."""
         if self._predicate:
             return lines.selectExpr("*", f"{self._predicate.matches_line('raw_line')} AS matched")
-        matching = (
-            self._index.hits(lines, line_hash=_LINE_HASH, digest=_LINE_DIGEST)
-            .groupBy("line_hash")
-            .agg(F.expr("concat_ws(' ', collect_set(digest)) AS line_digests"))
+        return self.census(lines).flagged
+
+    def census(self, lines: DataFrame, count_malformed: bool = False) -> Census:
+        """Judge and count the lines in one pass: for jobs that decide first and write afterwards.
+
+        Only digests of the matching lines are kept, never their text. Later passes recognise the
+        lines by those, which is far cheaper than judging them again. Counting the malformed lines
+        takes parsing every line, not just those that mention a sought value.
+        """
+        malformed = f"NOT {is_well_formed('raw_line')}" if count_malformed else "false"
+        texts, counts = observed(lines.select("raw_line"), "count(*)", f"count_if({malformed})")
+        per_hash = self._matching_digests(texts).groupBy("line_hash")
+        digests = F.expr("concat_ws(' ', collect_set(digest)) AS line_digests")
+        verdicts = Lookup(
+            per_hash.agg(digests, F.count("*").alias("line_copies")),
+            ["line_hash"],
+            ["coalesce(sum(line_copies), 0)"],
         )
-        hashed = lines.selectExpr("*", f"{_LINE_HASH} AS line_hash")
-        return (
-            Lookup(matching, ["line_hash"])
-            .annotate(hashed, "matched")
-            .withColumn("matched", F.expr(f"matched AND contains(line_digests, {_LINE_DIGEST})"))
-            .drop("line_hash", "line_digests")
+        total_lines, malformed_lines = counts.get.values()
+        return Census(
+            total_lines,
+            *verdicts.summary,
+            malformed_lines if count_malformed else None,
+            self._recognised(lines, verdicts),
         )
 
     def matching(self, lines: DataFrame, *columns: str) -> DataFrame:
@@ -71,3 +101,37 @@ class Matcher:
             "json_hit IS TRUE AS json_hit",
             "(pojo_hit OR json_hit) IS TRUE AS matched",
         )
+
+    def _matching_digests(self, texts: DataFrame) -> DataFrame:
+        """``line_hash`` and ``digest`` of each matching line, from one scan without a shuffle."""
+        if self._predicate:
+            matching = texts.where(self._predicate.matches_line("raw_line"))
+            return checkpoint(matching.selectExpr(_LINE_HASH, _LINE_DIGEST).toDF("line_hash", "digest"))
+        # Once stored, the numbers tell equal lines apart, whichever attempt of a task drew them.
+        numbered = texts.withColumn("line_no", F.monotonically_increasing_id())
+        seen = self._index.sightings(
+            numbered, self.fields, "line_no", line_hash=_LINE_HASH, digest=_LINE_DIGEST
+        )
+        hits = self._index.meet(checkpoint(seen)).where("is_hit")
+        return hits.select("line_no", "line_hash", "digest").distinct()
+
+    def _recognised(self, lines: DataFrame, verdicts: Lookup) -> DataFrame:
+        """``lines`` with ``matched``, given the digests of those that match."""
+
+        def looked_up(suspects: DataFrame) -> DataFrame:
+            joined = verdicts.join(suspects.selectExpr("*", f"{_LINE_HASH} AS line_hash"), "left")
+            matched = F.expr(f"line_digests IS NOT NULL AND contains(line_digests, {_LINE_DIGEST})")
+            return joined.withColumn("matched", matched).drop(*verdicts.rows.columns)
+
+        if verdicts.is_small:
+            return looked_up(lines)
+        sieved = verdicts.sieve.with_column(lines, "matched", verdicts.sieve.holds(_LINE_HASH))
+        if self._predicate:
+            matches = self._predicate.matches_line("raw_line")
+            return sieved.withColumn("matched", F.expr(f"IF(matched, {matches}, false)"))
+        # The verdicts' sieve fills up as the archive grows, but that of the cues only with the
+        # list. So whatever the archive's size, a line without a sought cue is never shuffled.
+        sieved = self._index.with_cue_test(sieved, "matched")
+        return looked_up(sieved.where("matched")).unionByName(
+            sieved.where("NOT matched").withColumn("matched", F.lit(False))
+        )

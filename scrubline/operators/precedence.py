@@ -13,7 +13,12 @@ def earliest_filing(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(earliest).select(*keys, "earliest.*")
 
 
-def first_hits(lines: DataFrame, criteria: DataFrame, *columns: str) -> DataFrame:
-    """Per matching line, which ``columns`` must identify, the first criterion that hits it."""
-    index = RuleIndex(earliest_filing(criteria, *RULE_COLUMNS))
-    return earliest_filing(index.hits(lines, *columns), *columns)
+class FilingIndex:
+    """Criteria prepared for finding the first one that hits a line."""
+
+    def __init__(self, criteria: DataFrame):
+        self._index = RuleIndex(earliest_filing(criteria, *RULE_COLUMNS))
+
+    def first_hits(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """Per matching line, which ``columns`` must identify, the first criterion that hits it."""
+        return earliest_filing(self._index.hits(lines, *columns), *columns)

@@ -1,16 +1,17 @@
 """Matching criteria lists of any length with equi-joins.
 
 The cues of each line are sieved by those of the sought values, without a shuffle. Only a line with
-a cue that passes is parsed, and only the narrow rows of its sightings are joined to the rules. So
-the work per line does not depend on the length of the list, and no line is shuffled.
+a cue that passes is parsed, once, and only the narrow rows of its sightings are joined to the rules.
+So the work per line does not depend on the length of the list, and no line is shuffled.
 """
 
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scrubline.functions import schema_keys, sightings
-from scrubline.functions.sql import once
+from scrubline.functions.sql import let, once
 from scrubline.layout import Field, fields_named
 from scrubline.operators.criteria import with_steps
 from scrubline.operators.events import sighting_rows
@@ -47,9 +48,7 @@ class RuleIndex:
 
         sought = self._rules.rows.where(f"steps IS NOT NULL OR {also_sought}")
         cues = sought.selectExpr(f"{fold(sightings.cue_of('match_value'))} AS cue")
-        # A null cue stands for all texts of its line, and has to pass.
-        cues = cues.union(rules.sparkSession.sql("SELECT NULL"))
-        self._sieve = Sieve(cues, self._rules.count + 1)
+        self._sieve = Sieve(cues, self._rules.count)
 
     def hits(self, lines: DataFrame, *columns: str, **derived: str) -> DataFrame:
         """One row per rule and field, or rule and entity, that it hits.
@@ -65,8 +64,8 @@ class RuleIndex:
         """Every sighting of a sought value in the searched fields, and some of other texts."""
         search = sightings.Search(
             searched,
-            is_sought=lambda text: f"({sightings.cue_of(text)} = cue) IS NOT FALSE",
-            may_hold=lambda json: f"contains({json}, cue)",
+            is_sought=lambda text: f"array_contains(cues, {sightings.cue_of(text)}) IS NOT FALSE",
+            may_hold=lambda json: let("json", json, "exists(cues, cue -> contains(json, cue))"),
         )
         needed = lines.select([name for name in lines.columns if name in ("raw_line", *columns)])
         return sighting_rows(self._cued(needed, searched), search, *columns, **derived)
@@ -79,14 +78,17 @@ class RuleIndex:
         met = self._rules.join(found.selectExpr("*", f"{self._fold('found_text')} AS text_key"))
         return met.selectExpr("*", f"{_IS_HIT} AS is_hit")
 
+    def with_cue_test(self, lines: DataFrame, flag: str) -> DataFrame:
+        """``lines`` with the boolean column ``flag`` turned false where no rule can hit."""
+        cues = sightings.cues(sightings.cue_text("raw_line", self.fields))
+        has_cue = f"exists({cues}, cue -> {self._sieve.holds(self._fold('cue'))}) IS NOT FALSE"
+        tested = self._sieve.with_column(lines, "has_sought_cue", f"IF({flag}, {has_cue}, false)")
+        return tested.withColumn(flag, F.col("has_sought_cue")).drop("has_sought_cue")
+
     def _cued(self, lines: DataFrame, searched: Collection[Field]) -> DataFrame:
-        """A copy of each line for each different ``cue`` of it that passes the sieve."""
-        if not self._sieve.is_fine:
-            return lines.selectExpr("*", "string(NULL) AS cue")
-        cues = sightings.cues("cue_text")
-        cued = lines.selectExpr("*", f"{sightings.cue_text('raw_line', searched)} AS cue_text")
-        cued = cued.selectExpr("*", f"posexplode_outer({cues}) AS (cue_number, cue)")
-        passed = self._sieve.passed(cued, [self._fold("cue")])
-        # As a plain filter, this test would be pushed below the sieve and run for every cue.
-        is_first = once(f"cue IS NULL OR array_position({cues}, cue) = cue_number + 1", "is_first")
-        return passed.selectExpr(*lines.columns, "cue", is_first).where("is_first")
+        """The lines with ``cues`` that pass the sieve; null stands for all texts of a line."""
+        cues = sightings.cues(sightings.cue_text("raw_line", searched))
+        passing = f"array_distinct(filter({cues}, cue -> {self._sieve.holds(self._fold('cue'))}))"
+        sieved = self._sieve.with_column(lines, "passing", passing)
+        cued = sieved.selectExpr(*lines.columns, once("passing", "cues"))
+        return cued.where("cues IS NULL OR size(cues) > 0")

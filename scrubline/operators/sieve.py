@@ -1,61 +1,65 @@
 """Setting aside, without a shuffle, rows whose key cannot be in some set."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions import bloom
-from scrubline.session import max_broadcast_bytes, max_filter_bytes
-from scrubline.sources.scratch import checkpoint
+from scrubline.functions.sql import let
+from scrubline.session import max_filter_bytes
 
-# What a row takes in a broadcast table.
-_BYTES_PER_HASH = 48
-_BYTES_PER_BLOCK = 112
+_BYTES_PER_BLOCK = 64
+# Up to this size a filter is made roomier than it has to be, so that its first word stops most keys.
+_ROOMY_BLOCKS = 4096
 
 
 class Sieve:
-    """Lets through every row whose key is one of at most ``count`` keys, and few others.
+    """A Bloom filter that lets through each of at most ``count`` keys, and few others.
 
-    What is broadcast stays within the session's limits: the hashes of the keys if they fit, and
-    otherwise a Bloom filter. If even that has to be overfilled, the sieve is no longer
-    ``is_fine``: it stays correct, but lets more and more rows through.
+    It reaches the tasks as the value of a scalar subquery. Unlike a broadcast join, that can be
+    asked about any number of keys within one row. It stays within the session's limit; if it has to
+    be overfilled for that, it is no longer ``is_fine``: still correct, but letting ever more through.
     """
 
     def __init__(self, keys: DataFrame, count: int):
-        most_blocks = max_filter_bytes(keys.sparkSession) // _BYTES_PER_BLOCK
-        self._hashes = keys.selectExpr(f"{_hash_of(keys.columns)} AS sieve_hash")
-        self._fits = count * _BYTES_PER_HASH <= max_broadcast_bytes(keys.sparkSession)
-        self._blocks = min(count // bloom.KEYS_PER_BLOCK, most_blocks) + 1
+        spark = keys.sparkSession
+        wanted = max(count // bloom.KEYS_PER_BLOCK, min(count, _ROOMY_BLOCKS))
+        self._blocks = min(wanted, max_filter_bytes(spark) // _BYTES_PER_BLOCK) + 1
         self.is_fine = count <= self._blocks * bloom.KEYS_PER_BLOCK
 
+        hashes = keys.selectExpr(f"{_hash_of(keys.columns)} AS key_hash")
+        every_block = spark.range(0, self._blocks, 1, 1).selectExpr("id", "bigint(NULL)")
+        blocks = (
+            hashes.selectExpr(f"{bloom.block_of('key_hash', self._blocks)} AS block", "key_hash")
+            .union(every_block)
+            .groupBy("block")
+            .agg(F.expr(bloom.words_of("key_hash")).alias("words"))
+            .select("block", F.array("words.*").alias("words"))
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("block", "words")))
+        self._words = blocks.select(F.flatten(in_order["words"]))
+
+    def holds(self, *key: str) -> str:
+        """Whether a key passes; only for the expression given to :meth:`with_column`."""
+        start = f"int({bloom.WORDS_PER_BLOCK} * {bloom.block_of('key_hash', self._blocks)})"
+        has_bits = bloom.has_bits(lambda word: f"sieve_words[{start} + {word}]", "key_hash")
+        return let("key_hash", _hash_of(key), has_bits)
+
+    def with_column(self, rows: DataFrame, name: str, expression: str) -> DataFrame:
+        """``rows`` with the value of an expression that makes use of :meth:`holds`."""
+        # The column is mentioned once, so Spark puts the subquery there instead of into each row.
+        bound = let("sieve_words", "sieve_filter", expression)
+        with_filter = rows.withColumn("sieve_filter", self._words.scalar())
+        return with_filter.selectExpr("* EXCEPT (sieve_filter)", f"{bound} AS {name}")
+
     def passed(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows that pass; ``key`` has one expression for each column of the keys."""
-        return self._sorted_out(rows, key, passing=True)
+        return self.with_column(rows, "passes", self.holds(*key)).where("passes").drop("passes")
 
     def stopped(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Exactly the rows that :meth:`passed` leaves out."""
-        return self._sorted_out(rows, key, passing=False)
-
-    def _sorted_out(self, rows: DataFrame, key: Sequence[str], passing: bool) -> DataFrame:
-        hashed = rows.selectExpr("*", f"{_hash_of(key)} AS sieve_hash")
-        if self._fits:
-            how = "left_semi" if passing else "left_anti"
-            kept = hashed.join(F.broadcast(self._hashes), "sieve_hash", how)
-        else:
-            probed = self._with_block(hashed).join(self._bloom_filter, "sieve_block", "left")
-            kept = probed.where(f"{bloom.might_hold('sieve_words', 'sieve_hash')} = {passing}")
-        return kept.drop("sieve_hash", "sieve_block", "sieve_words")
-
-    def _with_block(self, hashed: DataFrame) -> DataFrame:
-        return hashed.withColumn("sieve_block", F.expr(bloom.block_of("sieve_hash", self._blocks)))
-
-    @cached_property
-    def _bloom_filter(self) -> DataFrame:
-        words = F.expr(bloom.words_of("sieve_hash")).alias("sieve_words")
-        blocks = self._with_block(self._hashes).groupBy("sieve_block").agg(words)
-        return F.broadcast(checkpoint(blocks))
+        return self.with_column(rows, "passes", self.holds(*key)).where("NOT passes").drop("passes")
 
 
 def _hash_of(key: Sequence[str]) -> str:

@@ -1,8 +1,10 @@
 """What an erasure would remove: per list, per criterion, per file and per day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.functions import documents
+from scrubline.functions.times import utc_date
 from scrubline.operators.criteria import (
     RULE_COLUMNS,
     count_by_validity,
@@ -55,6 +57,18 @@ def estimate_lists(lines: DataFrame, list_lines: DataFrame, fraction: float) ->
     )
 
 
+def impact_by_schema(lines: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Per ``declared_schema`` the criteria that declare it, and the lines that any of them hits."""
+    document = documents.parse_document("raw_line")
+    declared = f"try_variant_get({document}, '$.schema', 'string') AS declared_schema"
+    rules = criteria.selectExpr(*RULE_COLUMNS, declared).groupBy(*RULE_COLUMNS, "declared_schema")
+    index = RuleIndex(rules.count())
+    filed = index.rules.groupBy("declared_schema").agg(F.sum("count").alias("criteria_count"))
+    hits = index.hits(lines, "line_id").groupBy("declared_schema")
+    hit = hits.agg(F.countDistinct("line_id").alias("hit_lines"))
+    return filed.join(hit, "declared_schema", "left").fillna(0)
+
+
 def _for_each_criterion(per_rule: DataFrame, criteria: DataFrame, how: str) -> DataFrame:
     """Hand figures that were computed once per rule to each criterion that states the rule."""
     filed = with_rule_id(criteria).select("rule_id", "criterion_id")
@@ -123,17 +137,25 @@ def impact_by_file(lines: DataFrame, criteria: DataFrame) -> DataFrame:
 
 
 def impact_by_day(lines: DataFrame, criteria: DataFrame) -> DataFrame:
-    """Per UTC day and app the events, visitors and revenue that analysts would lose."""
-    revenue = "try_cast(IF(matched, tr_total, NULL) AS DECIMAL(38, 2))"
+    """Per UTC day and app the events, visitors and revenue that analysts would lose.
+
+    ``erased_revenue`` is null where an amount or the sum is too large for its 38 digits.
+    """
+
+    def whole_sum(amount: str) -> Column:
+        return F.expr(f"IF(count({amount}) = count(*), try_sum({amount}), NULL)")
+
+    revenue = "try_cast(IF(matched, coalesce(tr_total, 0), 0) AS DECIMAL(38, 2))"
+    event_day = F.expr(utc_date("collector_tstamp")).alias("event_day")
     per_visitor = (
         Matcher(criteria)
         .judge(lines, "collector_tstamp", "app_id", "domain_userid", "tr_total")
         .where("well_formed")
-        .groupBy(F.to_date("collector_tstamp").alias("event_day"), "app_id", "domain_userid")
+        .groupBy(event_day, "app_id", "domain_userid")
         .agg(
             F.count("*").alias("lines"),
             F.count_if("matched").alias("erased"),
-            F.expr(f"coalesce(sum({revenue}), 0) AS revenue"),
+            whole_sum(revenue).alias("revenue"),
         )
     )
     return per_visitor.groupBy("event_day", "app_id").agg(
@@ -141,7 +163,7 @@ def impact_by_day(lines: DataFrame, criteria: DataFrame) -> DataFrame:
         F.sum("erased").alias("erased_lines"),
         F.count("domain_userid").alias("visitors"),
         F.expr("count_if(domain_userid IS NOT NULL AND erased = lines) AS visitors_lost"),
-        F.sum("revenue").alias("erased_revenue"),
+        whole_sum("revenue").alias("erased_revenue"),
     )
 
 

@@ -1,15 +1,14 @@
 """Audits of what survives an erasure, although it concerns the people who were erased."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions import fields, paths, schema_keys
 from scrubline.functions.sightings import Search
-from scrubline.functions.sql import any_of, is_in, let, literal
-from scrubline.functions.text import fold, percent_encode
+from scrubline.functions.sql import is_in
+from scrubline.functions.text import fold
 from scrubline.layout import FIELD_BY_NAME, JSON_FIELDS, STRING_FIELDS, fields_named
+from scrubline.operators.addresses import find_addresses, may_hide_address, may_hold_address
 from scrubline.operators.criteria import RULE_COLUMNS, criterion_line, distinct_rules, with_rule_id
 from scrubline.operators.events import sighting_rows, well_formed_events
 from scrubline.operators.lookup import Lookup
@@ -23,9 +22,6 @@ _IS_IDENTIFIER = "length(match_value) >= 8"
 
 _TEXT_FIELDS = (*STRING_FIELDS, *JSON_FIELDS)
 
-_AT = "@"
-_ENCODED_AT = "%40"
-
 
 def _sought_identifiers(criteria: DataFrame) -> Lookup:
     long_enough = criteria.where(_IS_IDENTIFIER)
@@ -49,12 +45,12 @@ def find_in_malformed_lines(lines: DataFrame, criteria: DataFrame) -> DataFrame:
     )
 
 
-def _residual_sightings(lines: DataFrame, criteria: DataFrame) -> DataFrame:
-    """The sightings, as ``match_value``, of criterion values in the strings of retained lines.
+def _residual_sightings(lines: DataFrame, criteria: DataFrame, is_sought: str) -> DataFrame:
+    """The sightings, as ``match_value``, of the sought values in the strings of retained lines.
 
     One search for the values, in all fields, shows both where they stand and which lines they hit.
     """
-    index = RuleIndex(distinct_rules(criteria), also_sought=_IS_IDENTIFIER)
+    index = RuleIndex(distinct_rules(criteria), also_sought=is_sought)
     searched = fields_named([*_TEXT_FIELDS, *(field.name for field in index.fields)])
     seen = checkpoint(index.sightings(lines, searched, "line_id"))
     retained = (
@@ -62,14 +58,14 @@ def _residual_sightings(lines: DataFrame, criteria: DataFrame) -> DataFrame:
         .join(index.meet(seen).where("is_hit").select("line_id"), "line_id", "left_anti")
         .withColumnRenamed("found_text", "match_value")
     )
-    sought = index.rules.select("match_value").where(_IS_IDENTIFIER)
+    sought = index.rules.select("match_value").where(is_sought)
     return Lookup(sought, ["match_value"]).join(retained, "left_semi")
 
 
 def find_residual_identifiers(lines: DataFrame, criteria: DataFrame) -> DataFrame:
     """Criterion values that make up a whole string field or string leaf of a retained line."""
     return (
-        _residual_sightings(lines, criteria)
+        _residual_sightings(lines, criteria, _IS_IDENTIFIER)
         .groupBy("line_id", "field_name", "leaf_path", "match_value")
         .agg(F.count("*").cast("int").alias("occurrences"))
     )
@@ -78,47 +74,45 @@ def find_residual_identifiers(lines: DataFrame, criteria: DataFrame) -> DataFram
 def propose_closing_criteria(lines: DataFrame, criteria: DataFrame) -> DataFrame:
     """The rules that would erase the residual identifiers too, with the lines each would take.
 
-    A rule for a payload covers all versions of its schema. No rule can name an entity without a
-    schema key, or a member with a single quote in its name.
+    Every finding is accounted for. A rule for a payload covers all versions of its schema. Where no
+    rule can name a place, ``criterion_line`` is null and ``obstacle`` says why: ``no_schema_key`` or
+    ``quote_in_member_name``. ``is_short`` marks the values that may be there by coincidence.
     """
     is_plain = "steps = ''"
     any_version = f"concat({schema_keys.family(schema_keys.readable_key('schema_key'))}, '/*-*-*')"
+    obstacle = f"""
+        CASE
+            WHEN kind = 'pojo' THEN NULL
+            WHEN schema_criterion IS NULL THEN 'no_schema_key'
+            WHEN NOT {paths.is_definite("json_path")} THEN 'quote_in_member_name'
+        END AS obstacle"""
     return (
-        _residual_sightings(lines, criteria)
+        _residual_sightings(lines, criteria, "true")
         .selectExpr(
             "*",
             f"IF({is_plain}, 'pojo', 'json') AS kind",
             f"IF({is_plain}, '', {any_version}) AS schema_criterion",
             f"IF({is_plain}, '', concat('$', steps)) AS json_path",
         )
-        .where(f"{is_plain} OR schema_criterion IS NOT NULL AND {paths.is_definite('json_path')}")
         .groupBy(*RULE_COLUMNS)
         .agg(F.countDistinct("line_id").alias("line_count"))
-        .withColumn("criterion_line", criterion_line())
+        .selectExpr("*", f"NOT {_IS_IDENTIFIER} AS is_short", obstacle)
+        .withColumn("criterion_line", F.when(F.isnull("obstacle"), criterion_line()))
     )
 
 
-def _contains_any(text: str, signs: Iterable[str] = (_AT, _ENCODED_AT)) -> str:
-    return let("haystack", text, any_of(f"contains(haystack, {literal(sign)})" for sign in signs))
-
-
 def find_embedded_addresses(lines: DataFrame, criteria: DataFrame) -> DataFrame:
     """Criterion values with an ``@`` inside longer texts of retained lines, also URL-encoded."""
     index = RuleIndex(distinct_rules(criteria))
-    addresses = index.rules.select("match_value").where(F.col("match_value").contains(_AT))
-    spellings = f"stack(2, '{_AT}', match_value, '{_ENCODED_AT}', {percent_encode('match_value')})"
-    needles = addresses.distinct().selectExpr("match_value", f"{spellings} AS (anchor, needle)")
-    # An anchor is either in the line as it stands, or hidden behind a JSON escape.
-    may_leak = lines.where(_contains_any("raw_line", (_AT, _ENCODED_AT, "\\u")))
-    search = Search(fields_named(_TEXT_FIELDS), is_sought=_contains_any, may_hold=_contains_any)
-    texts = sighting_rows(may_leak, search, "line_id").selectExpr(
+    search = Search(fields_named(_TEXT_FIELDS), may_hold_address, may_hold_address)
+    texts = sighting_rows(lines.where(may_hide_address("raw_line")), search, "line_id").selectExpr(
         "line_id", "field_name", "found_text AS text", "octet_length(found_text) AS text_bytes"
     )
     findings = Lookup(
-        find_needles(texts, needles, [_AT, _ENCODED_AT])
+        find_addresses(texts, index.rules)
         .where("text_bytes > octet_length(match_value)")
         .groupBy("line_id", "field_name", "match_value")
-        .agg(F.bool_and(F.col("anchor") == _ENCODED_AT).alias("only_encoded")),
+        .agg(F.bool_and("is_encoded").alias("only_encoded")),
         ["line_id"],
     )
     erased = index.hits(findings.candidates(lines), "line_id").select("line_id")

@@ -1,6 +1,7 @@
 """The erasure job from end to end, on text copies of the warehouse tables."""
 
 from contextlib import suppress
+from dataclasses import replace
 from functools import partial, reduce
 from hashlib import sha256
 
@@ -8,15 +9,23 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.errors import CriteriaError, GuardViolationError
-from scrubline.jobs.erasure import MATCHING, NON_MATCHING, QUARANTINE, ErasureConfig, split_lines
+from scrubline.jobs.erasure import (
+    MATCHING,
+    NON_MATCHING,
+    QUARANTINE,
+    ErasureConfig,
+    run_erasure,
+    split_lines,
+)
 from scrubline.jobs.launches import launch
 from scrubline.jobs.resumable import resume_erasure
-from scrubline.operators.criteria import valid_criteria
+from scrubline.operators.criteria import CRITERIA_SCHEMA, valid_criteria
+from scrubline.plans.impact import impact_by_schema
 from scrubline.queries.staging import TextCopies, count_lines, read_sides, text_copies
 from scrubline.session import side_by_side
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
-from scrubline.sources.scratch import checkpoint, session_folder
+from scrubline.sources.scratch import session_folder
 from scrubline.sources.tables import Warehouse
 from scrubline.sources.text import write_lines
 
@@ -72,6 +81,32 @@ def erase_archive_long_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _copies_by_digest(read_sides(spark, outputs))
 
 
+def erase_mixed_schema_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase by one file of backlog and ``draft`` criteria that declare version 1 or 2 of their schema.
+
+    Gives per schema its criteria and the lines they hit, beside the lines written and those that
+    stayed unjudged; no rows if the job is refused.
+    """
+    schemas = (CRITERIA_SCHEMA, CRITERIA_SCHEMA.replace("/1-0-0", "/2-0-0"))
+    outputs, allowed, unjudged = _new_outputs(spark), [], None
+    with text_copies(spark, tables_dir) as text, suppress(GuardViolationError):
+        sources = (text.warehouse.backlog, text.warehouse.criteria_list("draft"))
+        filed = reduce(DataFrame.union, (source.select("raw_line") for source in sources))
+        criteria, criteria_file = valid_criteria(filed, *schemas), f"{text.folder}/mixed"
+        write_lines(criteria, criteria_file)
+        config = ErasureConfig.from_arguments(**_arguments(criteria_file, text.archive(), outputs, 0.5))
+        report = run_erasure(spark, replace(config, criteria_schemas=schemas, count_unjudged=True))
+        allowed, unjudged = [(schema,) for schema in schemas], report.unjudged_lines
+    counts = {f"{side}_lines": count_lines(spark, folder) for side, folder in outputs.items()}
+    counts["unjudged_lines"] = unjudged
+    return (
+        literal_rows(spark, allowed, "declared_schema string")
+        .join(impact_by_schema(text.warehouse.archive, criteria), "declared_schema", "left")
+        .fillna(0)
+        .withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
+    )
+
+
 def erase_archive_guard_abort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Launch the list ``overbroad`` under a 10% guard; one row says what the guard saw and left."""
     outputs = _new_outputs(spark)
@@ -97,7 +132,7 @@ def erase_archive_invalid_criteria(spark: SparkSession, tables_dir: str) -> Data
             ended = launch(spark, **_arguments(criteria_file, text.archive(), outputs, 0.5))
             if isinstance(ended.refusal, CriteriaError):
                 reports.append(ended.refusal.invalid_lines.select(F.lit(list_name), "*"))
-        return checkpoint(reduce(DataFrame.union, reports))
+        return reduce(DataFrame.union, reports)
 
 
 def erase_archive_no_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,4 +45,4 @@ def suppression_list_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
             warehouse.backlog.where(f"filed_at {comparison} {_SECOND_LOAD_FROM}"),
             warehouse.request_changes.where(f"changed_at {comparison} {_SECOND_LOAD_FROM}"),
         )
-    return suppression.rules.read().drop("bucket")
+    return suppression.rules()

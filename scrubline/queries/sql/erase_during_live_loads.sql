@@ -3,7 +3,8 @@ WITH loaded AS (
     UNION ALL
     SELECT 'incoming', run_id, text_id IN (SELECT text_id FROM filed_hits) FROM feed_records
 )
-SELECT load_name, run_id, count(*) AS lines_before, count(*) FILTER (NOT is_erased) AS lines_after
+SELECT load_name, run_id, count(*) AS lines_before, count(*) FILTER (NOT is_erased) AS lines_after,
+    lines_after AS lines_stored
 FROM (
     SELECT *, matched AND avg(matched::INT) OVER (PARTITION BY load_name) < 0.5 AS is_erased
     FROM loaded

@@ -48,7 +48,7 @@ def stream_run_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, tables_dir)
     job = RunGuard(spark, session_folder(spark), _extended(warehouse), maximum=0.1)
     _replay_into(job, warehouse.incoming)
-    job.close_newest_run()
+    job.close_runs()
     published = job.published.read().groupBy("run_id").agg(F.count("*").alias("published_lines"))
     return job.verdicts().join(published, "run_id", "left").fillna({"published_lines": 0})
 
@@ -88,6 +88,7 @@ def stream_criteria_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = CriteriaSweep(spark, session_folder(spark))
     job.stores.retained.append(warehouse.archive)
     _replay_into(job, warehouse.backlog, "filed_at")
+    job.settle()
     return job.log.read().selectExpr("line_id", "run_id", "criterion_id", "filed_at AS due_since")
 
 
@@ -100,4 +101,5 @@ def stream_criteria_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
         criteria = ReplayedFeed(warehouse.backlog, "filed_at", f"{folder}/criteria", _DELIVERIES)
         stream = feed_with_criteria(records.stream, criteria.stream)
         replay([records, criteria], lambda: job.start(stream), _SITTINGS)
+    job.settle()
     return job.verdicts()

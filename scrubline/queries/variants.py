@@ -58,7 +58,8 @@ def erase_during_live_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Erase the backlog from a live copy of the archive while the feed is loaded, then catch up.
 
     Either pass is behind a guard of one half. Gives per ``load_name`` and run the lines that a
-    reader still finds who began before its erasure, and the lines that a new reader finds.
+    reader still finds who began before its erasure, the lines that a new reader finds, and the
+    lines that are stored in any edition once the old folders have been retired.
     """
     warehouse = Warehouse(spark, tables_dir)
     matcher = Matcher(valid_criteria(warehouse.backlog))
@@ -80,9 +81,12 @@ def erase_during_live_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
             return lines.groupBy("load_name", "run_id").agg(F.count("*").alias(name))
 
         old = archive.read(at_start).union(archive.read(loaded_meanwhile))
-        before = lines_per_run(old, "lines_before")
+        before = checkpoint(lines_per_run(old, "lines_before"))
+        archive.retire()
         after = lines_per_run(archive.read(archive.snapshot()), "lines_after")
-        return checkpoint(before.join(after, ["load_name", "run_id"], "left").fillna(0))
+        on_disk = lines_per_run(archive.stored_lines(), "lines_stored")
+        run = ["load_name", "run_id"]
+        return checkpoint(before.join(after, run, "left").join(on_disk, run, "left").fillna(0))
 
 
 def erase_new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,6 @@ FILTER_BYTES_KEY = "spark.scrubline.maxBloomFilterBytes"
 _REQUIRED = {
     # Otherwise JSON with a repeated member would not parse, and its line would escape erasure.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Event lines give their times in UTC, without saying so.
-    "spark.sql.session.timeZone": "UTC",
     # The library's expressions spell tabs and quotes with escapes. This is Spark's default.
     "spark.sql.parser.escapedStringLiterals": "false",
 }
@@ -74,8 +73,8 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def max_filter_bytes(spark: SparkSession) -> int:
-    """The largest Bloom filter to broadcast. It may exceed a table: it saves a larger shuffle."""
-    return int(spark.conf.get(FILTER_BYTES_KEY, str(512 * 1024 * 1024)))
+    """The largest Bloom filter that the library sends to the tasks."""
+    return int(spark.conf.get(FILTER_BYTES_KEY, str(64 * 1024 * 1024)))
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -84,5 +83,6 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     All of them have ended when this returns their results, or raises the first one's error.
     """
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        started = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in started]

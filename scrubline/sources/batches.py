@@ -5,10 +5,11 @@ from pyspark.sql.types import StructType
 
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
+from scrubline.sources.publishing import complete_folders, write_once
 
 
 class BatchLog:
-    """Parquet files in ``batch=<number>`` folders, each of which appears whole or not at all."""
+    """Parquet files in ``batch=<number>`` folders, each of which counts once it is complete."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
@@ -17,17 +18,16 @@ class BatchLog:
 
     def batches(self) -> list[int]:
         """The numbers of the batches written so far."""
-        return sorted(map(int, files.partition_folders(self._spark, self.path, "batch")))
+        return sorted(map(int, complete_folders(self._spark, self.path, "batch")))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless an earlier attempt has added it already."""
-        folder = f"{self.path}/batch={batch_id}"
-        if not files.exists(self._spark, folder):
-            with files.appearing_whole(self._spark, folder) as draft:
-                rows.select(*self._schema.names).write.parquet(draft)
+        write = rows.select(*self._schema.names).write.parquet
+        write_once(self._spark, f"{self.path}/batch={batch_id}", write)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        if not self.batches():
+        folders = complete_folders(self._spark, self.path, "batch").values()
+        if not folders:
             return literal_rows(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self.path).drop("batch")
+        return self._spark.read.schema(self._schema).parquet(*map(files.verbatim, folders))

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -28,6 +29,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def verbatim(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -43,6 +54,24 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in listing)
 
 
+def names_holding(spark: SparkSession, folder: str, file_name: str) -> set[str]:
+    """The names of the folders directly inside a folder that have a file of the given name."""
+    file_system, pattern = _locate(spark, f"{verbatim(folder)}/*/{file_name}")
+    return {status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()}
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder of a partition; other spellings read back alike."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, value)
+
+
 def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
     """The ``column=value`` folders inside a folder, by value; null is the empty text."""
     paths = {}
@@ -63,17 +92,56 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def missing_names(spark: SparkSession, source: str, target: str) -> list[str]:
+    """The sorted names inside one folder that another does not have."""
+    return sorted(set(list_names(spark, source)).difference(list_names(spark, target)))
+
+
+def move_missing(spark: SparkSession, source: str, target: str) -> None:
+    """Move those files of a folder to another that are not there yet."""
+    for name in missing_names(spark, source, target):
+        rename(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder to a path, unless something is there already."""
+    if not exists(spark, target):
+        delete_source, settings = False, spark._jsc.hadoopConfiguration()
+        places = (*_locate(spark, source), *_locate(spark, target))
+        _hadoop_class(spark, "FileUtil").copy(*places, delete_source, settings)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
 class OwnFolder:
     """A folder that this object makes under a fresh name: the only thing the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
+    def rename(self, path: str) -> None:
+        """Give the folder a name that must be free."""
+        rename(self._spark, self.path, path)
+        self.path, self._location = path, _locate(self._spark, path)[1]
+
     def remove(self) -> None:
         """Remove the folder and all that is in it."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+    def remove_part(self, path: str) -> bool:
+        """Remove ``path`` if it lies inside this folder, and say whether it does."""
+        is_own = is_inside(self._spark, path, self.path)
+        if is_own:
+            self._file_system.delete(_locate(self._spark, path)[1], True)
+        return is_own
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""

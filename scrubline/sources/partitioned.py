@@ -6,13 +6,15 @@ writer finishes a publication that was cut short. A table has one writer at a ti
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scrubline.session import prepare_session
+from scrubline.session import prepare_session, side_by_side
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.scratch import measured
@@ -63,13 +65,13 @@ class PartitionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions; the other folders are not even listed."""
         if any(files.exists(self.spark, f"{journal}/{_PENDING}") for journal in self._journals()):
-            raise RuntimeError(f"{self.path} is in the middle of a replacement")
+            raise RuntimeError(f"{self.path} is in the middle of a replacement or an addition")
         folders = self.folders()
         paths = [folders[name] for name in folders if partitions is None or name in partitions]
         if not paths:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).format(self._format)
-        rows = reader.load(paths, basePath=self.path, pathGlobFilter="[!_]*")
+        rows = reader.load([*map(files.verbatim, paths)], basePath=self.path, pathGlobFilter="[!_]*")
         return rows.fillna("", [self._column]).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
@@ -77,36 +79,36 @@ class PartitionedTable:
         self._writer(rows).mode("append").save(self.path)
 
     def applied_changes(self) -> list[str]:
-        """The ``change_id`` values that :meth:`replace` has carried out."""
+        """The ``change_id`` values that :meth:`add` has carried out."""
         return files.list_names(self.spark, f"{self.path}/_applied")
 
-    def replace(
-        self, partitions: Collection[str], rows: DataFrame, change_id: str | None = None
-    ) -> None:
-        """Make ``rows``, which may derive from this table, the content of ``partitions``.
-
-        A change with a ``change_id`` is carried out once, however often it is offered.
-        """
-        if not partitions or (change_id and files.exists(self.spark, self._mark(change_id))):
-            return
-        journal = files.OwnFolder(self.spark, self.path, _JOURNAL_PREFIX)
-        try:
-            written = Observation()
-            rows = rows.observe(written, F.expr(f"{self.partition_set} AS partitions"))
-            rows.selectExpr(*self.schema.names).write.parquet(f"{journal.path}/rows")
-            emptied = set(partitions).difference(written.get["partitions"])
-            change = {"emptied": sorted(emptied), "change_id": change_id}
-            files.write_note(self.spark, f"{journal.path}/{_PENDING}", change)
-            self._publish(journal.path, **change)
-        finally:
-            if not files.exists(self.spark, f"{journal.path}/{_PENDING}"):
-                journal.remove()
+    def add(self, rows: DataFrame, change_id: str) -> None:
+        """Add rows as new files, exactly once however often the ``change_id`` is offered."""
+        if not files.exists(self.spark, self._mark(change_id)):
+            with self._journal() as journal:
+                self._writer(rows).save(f"{journal}/files")
+                files.write_note(self.spark, f"{journal}/{_PENDING}", {"added": change_id})
+
+    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows``, which may derive from this table, the content of ``partitions``."""
+        if partitions:
+            with self._journal() as journal:
+                written = Observation()
+                rows = rows.observe(written, F.expr(f"{self.partition_set} AS partitions"))
+                rows.selectExpr(*self.schema.names).write.parquet(f"{journal}/rows")
+                filled = written.get["partitions"]
+                change = {"filled": filled, "emptied": sorted(set(partitions).difference(filled))}
+                change |= self._before_replacement(journal, partitions)
+                files.write_note(self.spark, f"{journal}/{_PENDING}", change)
+
+    def clear(self, partitions: Collection[str]) -> None:
+        """Take all rows out of some partitions. Their folders stay."""
+        self._overwrite_each(literal_rows(self.spark, [], self.schema), partitions)
 
     def recover(self) -> None:
-        """Finish a replacement that was cut short. A writer calls this before it reads."""
+        """Finish a change that was cut short. A writer calls this before it reads."""
         for journal in self._journals():
-            if change := files.read_note(self.spark, f"{journal}/{_PENDING}"):
-                self._publish(journal, **change)
+            self._finish(journal)
             _log.warning("an interrupted run left copies of rows in %s; remove it", journal)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
@@ -124,14 +126,60 @@ class PartitionedTable:
     def _mark(self, change_id: str) -> str:
         return f"{self.path}/_applied/{change_id}"
 
-    def _publish(self, journal: str, emptied: list[str], change_id: str | None) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{journal}/rows")
-        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="DYNAMIC")
-        # The overwrite passes over partitions for which there are no rows.
-        folders = self.folders() if emptied else {}
-        for partition in folders.keys() & emptied:
-            nothing = literal_rows(self.spark, [], self.schema).drop(self._column)
-            nothing.write.format(self._format).mode("overwrite").save(folders[partition])
-        if change_id and not files.exists(self.spark, self._mark(change_id)):
-            files.write_note(self.spark, self._mark(change_id), {})
+    @contextmanager
+    def _journal(self) -> Iterator[str]:
+        """Yield a folder in which to prepare a change, which is carried out after the block."""
+        journal = files.OwnFolder(self.spark, self.path, _JOURNAL_PREFIX)
+        try:
+            yield journal.path
+            self._finish(journal.path)
+        finally:
+            if not files.exists(self.spark, f"{journal.path}/{_PENDING}"):
+                journal.remove()
+
+    def _finish(self, journal: str) -> None:
+        change = files.read_note(self.spark, f"{journal}/{_PENDING}")
+        if change is None:
+            return
+        if "added" in change:
+            for name in files.list_names(self.spark, f"{journal}/files", f"{self._column}=*"):
+                files.move_missing(self.spark, f"{journal}/files/{name}", f"{self.path}/{name}")
+            files.touch(self.spark, self._mark(change["added"]))
+        else:
+            rows = self.spark.read.schema(self.schema).parquet(files.verbatim(f"{journal}/rows"))
+            self._publish(journal, rows, change)
         files.rename(self.spark, f"{journal}/{_PENDING}", f"{journal}/{_PUBLISHED}")
+
+    def _before_replacement(self, journal: str, partitions: Collection[str]) -> dict:
+        """What a subclass has to remember about the folders that are about to be replaced."""
+        return {}
+
+    def _publish(self, journal: str, rows: DataFrame, change: dict) -> None:
+        self._overwrite(rows, change["filled"])
+        self.clear(change["emptied"])
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection[str], **options: str) -> None:
+        """Replace partitions that all have rows, in one job as far as possible.
+
+        That job finds a folder only under Spark's own spelling of its name. It would put a second
+        folder beside one that somebody else has named, and leave the old rows.
+        """
+        folders = self.folders()
+        named_otherwise = {
+            partition
+            for partition in folders.keys() & partitions
+            if folders[partition].rpartition("/")[2]
+            != files.partition_name(self.spark, self._column, partition)
+        }
+        if together := sorted(set(partitions) - named_otherwise):
+            writer = self._writer(rows.where(F.expr(self.partition).isin(together)))
+            writer.mode("overwrite").save(self.path, partitionOverwriteMode="DYNAMIC", **options)
+        self._overwrite_each(rows, named_otherwise, **options)
+
+    def _overwrite_each(self, rows: DataFrame, partitions: Collection[str], **options: str) -> None:
+        def overwrite(partition: str) -> None:
+            own = rows.where(F.expr(self.partition) == partition).drop(self._column)
+            own.write.format(self._format).mode("overwrite").save(folders[partition], **options)
+
+        folders = self.folders() if partitions else {}
+        side_by_side(self.spark, [partial(overwrite, name) for name in folders.keys() & partitions])

@@ -1,67 +1,105 @@
-"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-import tempfile
+Intermediate data holds the very lines and values that are being erased, so all of it is removed:
+when the innermost scope that was open at its making ends, and at the latest with the application.
+"""
+
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.sources.files import OwnFolder
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="scrubline-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, where losing an executor cannot harm them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@cache
+def _local_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="scrubline-", ignore_cleanup_errors=True)
 
 
-def measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
-    """A :func:`checkpoint` of ``rows``, and the values of some aggregates taken in the same pass.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate data. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _local_folder().name
 
-    They are observed in the last stage, where Spark counts each partition once even if its task
-    had to be repeated.
-    """
-    observation = Observation()
-    named = (F.expr(f"{sql} AS measure_{number}") for number, sql in enumerate(aggregates))
-    return checkpoint(rows.observe(observation, *named)), list(observation.get.values())
 
+def new_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder that is removed when the application ends, unless its owner does so earlier."""
+    folder = OwnFolder(spark, shared_folder(spark), "scrubline")
+    folder.remove_at_exit()
+    return folder
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and read that table.
 
-    Loops use this instead of :func:`checkpoint`, which inherits the size estimate of the plan
-    before it; estimates multiply at each join, and would grow without bound.
-    """
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def session_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the application ends, for files that a result reads lazily."""
+    return new_folder(spark).path
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """Yield a new folder that is removed when the block ends."""
-    folder = OwnFolder(spark, shared_folder(spark), "scrubline")
+    folder = new_folder(spark)
     try:
         yield folder.path
     finally:
         folder.remove()
 
 
-def session_folder(spark: SparkSession) -> str:
-    """A new folder that lasts until the application ends, for files that a result reads lazily."""
-    folder = OwnFolder(spark, shared_folder(spark), "scrubline")
-    folder.remove_at_exit()
-    return folder.path
+@contextmanager
+def checkpoints_in(folder: str) -> Iterator[None]:
+    """Have the checkpoints that are made inside the block go to ``folder``."""
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that are made inside the block when it ends."""
+    with temporary_folder(spark) as folder, checkpoints_in(folder):
+        yield
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and read that table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, where losing an executor cannot harm them.
+
+    The files of ``DataFrame.checkpoint`` would outlive the application.
+    """
+    folder = _scope.get() or session_folder(rows.sparkSession)
+    return stored(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Observation]:
+    """``rows``, and what will hold the values of some aggregates once they have been written.
+
+    No shuffle may come between: only in the last stage does Spark count each partition once even if
+    its task had to be repeated.
+    """
+    observation = Observation()
+    named = (F.expr(f"{sql} AS measure_{number}") for number, sql in enumerate(aggregates))
+    return rows.observe(observation, *named), observation
+
+
+def measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """A :func:`checkpoint` of ``rows``, and the values of some aggregates taken in the same pass."""
+    rows, observation = observed(rows, *aggregates)
+    return checkpoint(rows), list(observation.get.values())

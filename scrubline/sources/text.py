@@ -47,7 +47,7 @@ def read_runs(spark: SparkSession, archive: str, folders: list[str] | None = Non
     if not folders:
         return literal_rows(spark, [], "run_id string, raw_line string")
     reader = _reader(spark).schema(f"raw_line string, {RUN_FOLDER_KEY} string")
-    lines = reader.option("basePath", archive).text(folders)
+    lines = reader.option("basePath", archive).text([*map(files.verbatim, folders)])
     return lines.select(F.coalesce(RUN_FOLDER_KEY, F.lit("")).alias("run_id"), "raw_line")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scrubline.operators.deliveries import DeliveryLedger, first_deliveries
 from scrubline.session import prepare_session, side_by_side
-from scrubline.sources.scratch import checkpoint
+from scrubline.sources.scratch import checkpoint, scratch_scope
 
 
 class StreamJob(ABC):
@@ -25,7 +25,11 @@ class StreamJob(ABC):
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/progress")
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(self.process_batch).start()
+        return writer.foreachBatch(self._process_without_trace).start()
+
+    def _process_without_trace(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.process_batch(batch, batch_id)
 
     @abstractmethod
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -9,14 +9,10 @@ from scrubline.functions.text import digest
 from scrubline.operators.criteria import RULE_COLUMNS, with_rule_id
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.rule_index import RuleIndex
-from scrubline.operators.upserts import merge, with_bucket
-from scrubline.sources.partitioned import PartitionedTable
+from scrubline.sources.layered import LayeredTable
 from scrubline.streaming.base import RecordJob
 
-_SCHEMA = (
-    "request_id bigint, episode_start timestamp, episode_end timestamp, record_count bigint, "
-    "bucket int"
-)
+_SCHEMA = "request_id bigint, episode_start timestamp, episode_end timestamp, record_count bigint"
 
 # The columns of a span of records, and how those of several spans combine.
 _SPAN = {"episode_start": F.min, "episode_end": F.max, "record_count": F.sum}
@@ -42,8 +38,9 @@ class ReappearanceEpisodes(RecordJob):
         filings = with_rule_id(per_rule.agg(F.min("filed_at").alias("filed_at")))
         self._filings = Lookup(filings, ["rule_id"])
         self._index = RuleIndex(self._filings.rows.select("rule_id", *RULE_COLUMNS).distinct())
-        self._gap = gap
-        self._episodes = PartitionedTable(spark, f"{folder}/episodes", _SCHEMA, "bucket")
+        self._gap_micros = gap // timedelta(microseconds=1)
+        path = f"{folder}/episodes"
+        self._episodes = LayeredTable(spark, path, _SCHEMA, ["request_id"], self._joined)
 
     def judge(self, batch: DataFrame) -> DataFrame:
         """The records that have an event time and are hit, with all ``rules`` that hit them."""
@@ -54,15 +51,14 @@ class ReappearanceEpisodes(RecordJob):
 
     def store(self, records: DataFrame, batch_id: int) -> None:
         """Merge the reappearances among the records into the stored episodes."""
-        spans, buckets = self._episodes.prepared(with_bucket(self._spans(records), "request_id"))
-        merge(self._episodes, spans, buckets, self._joined, change_id=f"batch-{batch_id}")
+        self._episodes.upsert(self._spans(records), change_id=f"batch-{batch_id}")
 
     def episodes(self) -> DataFrame:
         """All episodes so far, those that may still grow included."""
-        return self._episodes.read().drop("bucket")
+        return self._episodes.read()
 
     def _slot(self, time: str) -> Column:
-        return F.floor(F.unix_micros(time) / (self._gap // timedelta(microseconds=1)))
+        return F.floor(F.unix_micros(time) / self._gap_micros)
 
     def _spans(self, records: DataFrame) -> DataFrame:
         """Per request, cohort and slot: the span of the records that come after the filing."""
@@ -89,10 +85,11 @@ class ReappearanceEpisodes(RecordJob):
 
     def _joined(self, spans: DataFrame) -> DataFrame:
         """The episodes that spans make up. A request's window has at most one row per slot."""
-        request = ("request_id", "bucket")
-        spans = _combined(spans.withColumn("slot", self._slot("episode_start")), *request, "slot")
-        in_order = Window.partitionBy(*request).orderBy("slot")
+        slotted = spans.withColumn("slot", self._slot("episode_start"))
+        spans = _combined(slotted, "request_id", "slot")
+        in_order = Window.partitionBy("request_id").orderBy("slot")
         reach = F.max("episode_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = spans.withColumn("opens", F.col("episode_start") > reach + F.lit(self._gap))
+        silence = F.unix_micros("episode_start") - F.unix_micros(reach)
+        marked = spans.withColumn("opens", silence > self._gap_micros)
         numbered = marked.withColumn("episode", F.count_if("opens").over(in_order))
-        return _combined(numbered, *request, "episode")
+        return _combined(numbered, "request_id", "episode")

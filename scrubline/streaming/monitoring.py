@@ -5,14 +5,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.functions.times import after, utc_hour
 from scrubline.operators.matching import Matcher
-from scrubline.operators.upserts import merge
-from scrubline.sources.partitioned import PartitionedTable
+from scrubline.sources.layered import LayeredTable
 from scrubline.streaming.base import RecordJob
 
 _HOUR_COUNTS = ("record_count", "matching_records", "late_records")
 
 
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in _HOUR_COUNTS))
+
+
 class HourlyMatchRate(RecordJob):
     """Counts the well-formed records by hour of event time; late ones update their own hour."""
 
@@ -23,19 +27,18 @@ class HourlyMatchRate(RecordJob):
         self._matcher = Matcher(criteria)
         self._late_after = late_after
         counts = ", ".join(f"{name} bigint" for name in _HOUR_COUNTS)
-        schema = f"window_start timestamp, {counts}, month date"
-        self._hours = PartitionedTable(spark, f"{folder}/hours", schema, "month")
+        path, schema = f"{folder}/hours", f"window_start timestamp, {counts}"
+        self._hours = LayeredTable(spark, path, schema, ["window_start"], _summed, buckets=1)
 
     def judge(self, batch: DataFrame) -> DataFrame:
         """What each delivery with an event time adds to its hour."""
         lines = batch.withColumnRenamed("record_id", "line_id")
         events = self._matcher.judge(lines, "run_id", "arrived_at", "collector_tstamp")
-        is_late = F.col("arrived_at") > F.col("collector_tstamp") + F.lit(self._late_after)
+        is_late = F.col("arrived_at") > F.expr(after("collector_tstamp", self._late_after))
         return events.where("collector_tstamp IS NOT NULL").select(
             F.col("line_id").alias("record_id"),
             "run_id",
-            F.date_trunc("hour", "collector_tstamp").alias("window_start"),
-            F.trunc("collector_tstamp", "month").alias("month"),
+            F.expr(utc_hour("collector_tstamp")).alias("window_start"),
             F.lit(1).alias("record_count"),
             F.col("matched").cast("int").alias("matching_records"),
             is_late.cast("int").alias("late_records"),
@@ -43,16 +46,10 @@ class HourlyMatchRate(RecordJob):
 
     def store(self, records: DataFrame, batch_id: int) -> None:
         """Add the records to the stored hours."""
-
-        def summed(rows: DataFrame) -> DataFrame:
-            sums = (F.sum(name).alias(name) for name in _HOUR_COUNTS)
-            return rows.groupBy("window_start", "month").agg(*sums)
-
-        months = self._hours.partitions_of(records)
-        merge(self._hours, records, months, summed, change_id=f"batch-{batch_id}")
+        self._hours.upsert(records, change_id=f"batch-{batch_id}")
 
     def hours(self, maximum: float) -> DataFrame:
         """The hours so far, with their ``proportion`` and an ``alert`` where it trips the guard."""
         proportion = F.col("matching_records") / F.col("record_count")
         rated = {"proportion": proportion, "alert": proportion >= maximum}
-        return self._hours.read().drop("month").withColumns(rated)
+        return self._hours.read().withColumns(rated)

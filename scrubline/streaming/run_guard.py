@@ -1,6 +1,8 @@
 """The proportion guard for each arriving run: publish its retained lines, or hold all of it."""
 
 from collections.abc import Collection
+from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,59 +10,109 @@ from pyspark.sql import functions as F
 from scrubline.operators.deliveries import distinct_records
 from scrubline.operators.matching import Matcher
 from scrubline.operators.upserts import insert_missing
+from scrubline.session import side_by_side
+from scrubline.sources import files
 from scrubline.sources.partitioned import PartitionedTable
+from scrubline.sources.scratch import checkpoint, scratch_scope
 from scrubline.sources.tables import SCHEMAS
 from scrubline.streaming.base import StreamJob
 
 _RECORD = SCHEMAS["incoming_lines"]
+_FLAGGED = f"{_RECORD}, matched boolean"
+_TALLY = "record_id bigint, matched boolean, run_id string"
+
+_HELD, _RELEASED = "held", "released"
+_SETTLED = "settled"
 
 
 class RunGuard(StreamJob):
     """Collects the records of each run, and settles the run once a later one has begun.
 
-    A straggler has its run judged again on all its records; if the verdict changes, the run moves
-    from one output to the other. For this the ``intake`` folder keeps the matching records too,
-    so it needs the same protection as the ``review`` folder.
+    Each record is stored once: in ``intake`` while its run is the newest, then in ``held`` or, for a
+    released run, in ``published`` or ``withheld``. A straggler has its run judged again on all its
+    records, and moved if the verdict changes. Only for that are the matching records of released
+    runs withheld instead of dropped; :meth:`close_runs` ends it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, criteria: DataFrame, maximum: float):
         super().__init__(spark, folder)
         self._matcher = Matcher(criteria)
         self._maximum = maximum
-        flagged = f"{_RECORD}, matched boolean"
-        self._intake = PartitionedTable(spark, f"{folder}/intake", flagged, "run_id")
+        self._tally = PartitionedTable(spark, f"{folder}/tally", _TALLY, "run_id")
+        self.intake = PartitionedTable(spark, f"{folder}/intake", _FLAGGED, "run_id")
         self.published = PartitionedTable(spark, f"{folder}/published", _RECORD, "run_id")
-        self.held = PartitionedTable(spark, f"{folder}/review", flagged, "run_id")
+        self.withheld = PartitionedTable(spark, f"{folder}/withheld", _FLAGGED, "run_id")
+        self.held = PartitionedTable(spark, f"{folder}/review", _FLAGGED, "run_id")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in the records, and settle all changed or waiting runs but the newest."""
-        records, changed = self._intake.prepared(distinct_records(self._matcher.flag(batch)))
-        insert_missing(self._intake, records, changed, ["record_id"])
-        runs = self._intake.folders().keys()
-        waiting = runs - self.published.folders().keys() - self.held.folders().keys()
+        """Count the records, and settle all changed or waiting runs but the newest."""
+        records, changed = self._tally.prepared(distinct_records(self._matcher.flag(batch)))
+        insert_missing(self._tally, records, changed, ["record_id"])
+        runs = self._tally.folders().keys()
+        waiting = runs - self._marked(_SETTLED)
         still_open = waiting & {max(runs, default="")}
-        self._settle(waiting.union(changed) - still_open)
+        arrivals = records.where(F.col("run_id").isin(still_open))
+        insert_missing(self.intake, arrivals, still_open.intersection(changed), ["record_id"])
+        self._settle(waiting.union(changed) - still_open, records)
+
+    def close_runs(self, run_ids: Collection[str] | None = None) -> None:
+        """Make the verdicts on some runs, by default all, final and destroy their withheld records.
 
-    def close_newest_run(self) -> None:
-        """Settle the newest run too: for when the feed pauses and the stream is stopped."""
-        self._settle(sorted(self._intake.folders())[-1:])
+        Call it while the stream is stopped. Later stragglers follow the verdict on their run, and
+        those of a released run that match are not stored at all.
+        """
+        known = self._tally.folders().keys()
+        closing = set(known if run_ids is None else known & run_ids)
+        with scratch_scope(self.spark):
+            self._settle(closing - self._marked(_SETTLED), self.intake.read([]))
+        held = self._held_among(closing)
+        self._mark(_HELD, held)
+        self._mark(_RELEASED, closing - held)
+        self.withheld.clear(self.withheld.partitions_of(self.withheld.read(closing)))
 
     def verdicts(self, run_ids: Collection[str] | None = None) -> DataFrame:
-        """Per run the counts so far and the ``outcome`` that they give: held or released."""
-        runs = self._intake.read(run_ids).groupBy("run_id")
+        """Per run the counts so far and the ``outcome``: held or released."""
+        runs = self._tally.read(run_ids).groupBy("run_id")
         counts = runs.agg(
             F.count("*").alias("record_count"), F.count_if("matched").alias("matching_records")
         )
         proportion = F.col("matching_records") / F.col("record_count")
-        outcome = F.when(proportion >= self._maximum, "held").otherwise("released")
+        outcome = F.when(proportion >= self._maximum, _HELD).otherwise(_RELEASED)
+        for final in (_HELD, _RELEASED):
+            outcome = F.when(F.col("run_id").isin(self._marked(final)), final).otherwise(outcome)
         return counts.withColumns({"proportion": proportion, "outcome": outcome})
 
-    def _settle(self, run_ids: Collection[str]) -> None:
-        held = set(self._intake.partitions_of(self.verdicts(run_ids).where("outcome = 'held'")))
-        released = set(run_ids) - held
-        for table, revoked in ((self.published, held), (self.held, released)):
-            table.recover()
-            table.replace(sorted(revoked & table.folders().keys()), table.read([]))
-        retained = self._intake.read(released).where("NOT matched")
-        insert_missing(self.published, retained, released, ["record_id"])
-        insert_missing(self.held, self._intake.read(held), held, ["record_id"])
+    def _held_among(self, run_ids: Collection[str]) -> set[str]:
+        return set(self._tally.partitions_of(self.verdicts(run_ids).where(F.col("outcome") == _HELD)))
+
+    def _settle(self, run_ids: set[str], arrivals: DataFrame) -> None:
+        """Put the records of some runs where they belong. Copying first means a stop loses none."""
+        if not run_ids:
+            return
+        held = self._held_among(run_ids)
+        released = run_ids - held
+        vacated = {self.intake: run_ids, self.published: held, self.withheld: held, self.held: released}
+        misplaced = (table.read(runs) for table, runs in vacated.items())
+        moving = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), misplaced, arrivals)
+        moving = checkpoint(distinct_records(moving.fillna({"matched": False})))
+
+        def store(table: PartitionedTable, runs: set[str], condition: str) -> None:
+            records = moving.where(F.col("run_id").isin(runs)).where(condition)
+            insert_missing(table, records, runs, ["record_id"])
+
+        writes = [
+            partial(store, self.held, held, "true"),
+            partial(store, self.published, released, "NOT matched"),
+            partial(store, self.withheld, released - self._marked(_RELEASED), "matched"),
+        ]
+        side_by_side(self.spark, writes)
+        for table, runs in vacated.items():
+            table.clear(runs)
+        self._mark(_SETTLED, run_ids)
+
+    def _marked(self, state: str) -> set[str]:
+        return set(files.partition_folders(self.spark, f"{self.folder}/runs/{state}", "run_id"))
+
+    def _mark(self, state: str, run_ids: set[str]) -> None:
+        for run_id in run_ids - self._marked(state):
+            files.touch(self.spark, f"{self.folder}/runs/{state}/run_id={quote(run_id, safe='')}")

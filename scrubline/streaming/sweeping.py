@@ -3,17 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scrubline.jobs.restore import LINE_SCHEMA, SplitStores
 from scrubline.operators.criteria import RULE_COLUMNS, invalid_criteria, valid_criteria
 from scrubline.operators.deliveries import distinct_records
 from scrubline.operators.lookup import Lookup
-from scrubline.operators.precedence import earliest_filing, first_hits
-from scrubline.operators.upserts import insert_missing, merge, move
+from scrubline.operators.precedence import FilingIndex, earliest_filing
+from scrubline.operators.upserts import insert_missing, move
 from scrubline.session import side_by_side
 from scrubline.sources.batches import BatchLog
-from scrubline.sources.partitioned import PartitionedTable
+from scrubline.sources.layered import LayeredTable
+from scrubline.sources.scratch import checkpoints_in, new_folder, scratch_scope
 from scrubline.sources.tables import SCHEMAS
 from scrubline.streaming.base import StreamJob
 
@@ -22,43 +22,52 @@ _LINE = ("line_id", "run_id")
 
 
 class CriteriaSweep(StreamJob):
-    """Reads criterion lines as a stream, and moves the stored lines they hit to the removed store.
+    """Reads criterion lines as a stream, and removes the stored lines that they hit.
 
-    The log names, for each removed line, the earliest filed criterion that hits it. Criteria may be
-    read out of filing order, so each batch is tried on the removed lines too. Every batch reads the
+    A batch only enters the lines in the log, which hides them from :meth:`retained_lines` at once.
+    :meth:`settle` then moves them to the removed store, rewriting each affected run once for any
+    number of batches.
+
+    The log names, for each line, the earliest filed criterion that hits it. Criteria may be read
+    out of filing order, so each batch is tried on the removed lines too. Every batch reads the
     whole archive: choose a trigger of hours or days, not of seconds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, line_schema: str = LINE_SCHEMA):
         super().__init__(spark, folder)
         self.stores = SplitStores(spark, folder, line_schema)
-        self.log = PartitionedTable(spark, f"{folder}/log", _LOG_SCHEMA, "run_id")
+        self.log = LayeredTable(
+            spark, f"{folder}/log", _LOG_SCHEMA, ["run_id"], lambda rows: earliest_filing(rows, *_LINE)
+        )
         invalid = f"{SCHEMAS['criteria_backlog']}, error_kind string"
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", invalid)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Set the invalid lines aside and sweep the stores with the others."""
+        """Set the invalid lines aside and log the stored lines that the others hit."""
         set_aside = partial(self.quarantine.write, invalid_criteria(batch), batch_id)
-        side_by_side(self.spark, [set_aside, partial(self._sweep, valid_criteria(batch))])
+        side_by_side(self.spark, [set_aside, partial(self._sweep, valid_criteria(batch), batch_id)])
 
-    def _enter_in_log(self, hit: Lookup, runs: list[str]) -> None:
-        merge(self.log, hit.rows, runs, lambda entries: earliest_filing(entries, *_LINE))
+    def retained_lines(self) -> DataFrame:
+        """The lines that no criterion has hit so far, whether or not the others were moved yet."""
+        return self.stores.retained.read().join(self.log.read(), "line_id", "left_anti")
 
-    def _sweep(self, criteria: DataFrame) -> None:
+    def settle(self) -> None:
+        """Move the logged lines out of the retained files. Call it whenever the stream is stopped."""
         removed, retained = self.stores.removed, self.stores.retained
         retained.recover()
-        if not (retained.folders() or removed.folders()):
-            return
-        lines = retained.read().withColumn("retained_run", F.col("run_id"))
-        lines = lines.unionByName(removed.read(), allowMissingColumns=True)
-        hits = first_hits(lines, criteria, *_LINE, "retained_run")
-        hit = Lookup(hits, ["line_id"], ["collect_set(run_id)", "collect_set(retained_run)"])
-        runs, retained_runs = hit.summary
-        changes = [
-            partial(self._enter_in_log, hit, runs),
-            partial(move, hit, retained_runs, retained, removed),
-        ]
-        side_by_side(self.spark, changes)
+        with scratch_scope(self.spark):
+            due = self.log.read().select(*_LINE).join(retained.read(), "line_id", "left_semi")
+            due = Lookup(due, ["line_id"], [retained.partition_set])
+            move(due, *due.summary, retained, removed)
+
+    def _stored_lines(self) -> DataFrame:
+        self.stores.retained.recover()
+        return self.stores.retained.read().union(self.stores.removed.read())
+
+    def _sweep(self, criteria: DataFrame, batch_id: int) -> None:
+        if self.stores.retained.folders() or self.stores.removed.folders():
+            hits = FilingIndex(criteria).first_hits(self._stored_lines(), *_LINE)
+            self.log.upsert(hits, f"criteria-{batch_id}")
 
 
 def feed_with_criteria(feed: DataFrame, criterion_lines: DataFrame) -> DataFrame:
@@ -75,35 +84,46 @@ class FeedSweep(CriteriaSweep):
         self._criteria = BatchLog(
             spark, f"{folder}/criteria", f"criterion_id bigint, filed_at timestamp, {rule}"
         )
+        self._index: FilingIndex | None = None
+        self._index_folder = new_folder(spark)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Try the new criteria on the stored records, then all criteria on the new records."""
         criterion_lines = batch.where("criterion_id IS NOT NULL")
         if not criterion_lines.isEmpty():
+            self._index = None
             keep = partial(self._criteria.write, valid_criteria(criterion_lines), batch_id)
             sweep = partial(super().process_batch, criterion_lines, batch_id)
             side_by_side(self.spark, [keep, sweep])
-        self._take_in(batch.where("record_id IS NOT NULL"))
+        self._take_in(batch.where("record_id IS NOT NULL"), batch_id)
 
     def verdicts(self) -> DataFrame:
         """Per record ``kept``, ``blocked`` if its criterion came first, or else ``recalled``."""
-        kept = self.stores.retained.read().selectExpr(
-            "line_id AS record_id", "'kept' AS verdict", "bigint(NULL) AS criterion_id"
-        )
-        removed = self.stores.removed.read().join(self.log.read(), "line_id")
-        verdict = "IF(filed_at <= arrived_at, 'blocked', 'recalled')"
-        return kept.union(removed.selectExpr("line_id", verdict, "criterion_id"))
-
-    def _take_in(self, deliveries: DataFrame) -> None:
+        records = self._stored_lines().select("line_id", "arrived_at").distinct()
+        verdict = """
+            CASE WHEN criterion_id IS NULL THEN 'kept' WHEN filed_at <= arrived_at THEN 'blocked'
+            ELSE 'recalled' END AS verdict"""
+        judged = records.join(self.log.read(), "line_id", "left")
+        return judged.selectExpr("line_id AS record_id", verdict, "criterion_id")
+
+    def _index_of_all_criteria(self) -> FilingIndex:
+        """The index outlasts the batch that builds it, and serves until more criteria arrive."""
+        if self._index is None:
+            self._index_folder.remove()
+            self._index_folder = new_folder(self.spark)
+            with checkpoints_in(self._index_folder.path):
+                self._index = FilingIndex(self._criteria.read())
+        return self._index
+
+    def _take_in(self, deliveries: DataFrame, batch_id: int) -> None:
         removed, retained = self.stores.removed, self.stores.retained
         lines = distinct_records(deliveries).withColumnRenamed("record_id", "line_id")
         records, runs = retained.prepared(lines.select(*retained.schema.names))
         if not runs:
             return
-        hits = first_hits(records, self._criteria.read(), *_LINE)
-        hit = Lookup(hits, ["line_id"], [self.log.partition_set])
+        hit = Lookup(self._index_of_all_criteria().first_hits(records, *_LINE), ["line_id"])
         changes = [
-            partial(self._enter_in_log, hit, *hit.summary),
+            partial(self.log.upsert, hit.rows, f"records-{batch_id}"),
             partial(insert_missing, removed, hit.join(records, "left_semi"), runs, ["line_id"]),
             partial(insert_missing, retained, hit.unpartnered(records), runs, ["line_id"]),
         ]

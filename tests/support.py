@@ -123,10 +123,11 @@ def executed_plan(frame):
 
 
 def shuffled_columns(frame):
-    """The names of the columns that go into any shuffle of a plan."""
+    """The names of the columns that go into any shuffle of a plan, other than for its sieves."""
     with redirect_stdout(io.StringIO()) as plan:
         frame.explain("formatted")
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    main_plan = plan.getvalue().partition("===== Subqueries =====")[0]
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", main_plan)
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 

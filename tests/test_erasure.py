@@ -192,7 +192,7 @@ def command(spark, config, capsys):
     """Runs a command with those arguments of ``config`` that it takes; gives status and outcome."""
 
     def run(name, *, without=(), **changes):
-        arguments = asdict(replace(config, **changes))
+        arguments = asdict(replace(config, criteria_schemas=(), **changes))
         given = [key for key in arguments if arguments[key] and not key.endswith(without)]
         status = cli.main([name, *(f"--{key.replace('_', '-')}={arguments[key]}" for key in given)])
         return status, json.loads(capsys.readouterr().out)
@@ -202,10 +202,10 @@ def command(spark, config, capsys):
 
 def test_the_commands_rehearse_erase_and_reconcile(command, config, tmp_path):
     done = {"outcome": "done", "total_lines": 12, "matching_lines": 3, "quarantined_lines": 0}
-    assert command("rehearse", without="output_directory") == (0, done)
+    assert command("rehearse", without="output_directory") == (0, done | {"unjudged_lines": 2})
     assert not (tmp_path / "out").exists()
     assert command("erase", maximum_matching_proportion=0.1) == (1, {"outcome": "guard_violated"})
-    assert command("erase") == (0, done)
+    assert command("erase") == (0, done | {"unjudged_lines": None})
     assert_split(config)
 
     assert command("reconcile", without="proportion")[0] == 0

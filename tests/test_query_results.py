@@ -16,6 +16,7 @@ from tests.support import AS_IF_LARGE, STRATEGIES, rows_of, settings
 pytestmark = pytest.mark.every_query
 
 UNSTATED = sorted(QUERIES.keys() - set(STATED))
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Chatham"}
 
 
 def run_all(spark, names, tables_dir, sizing):
@@ -35,7 +36,7 @@ def results(request, spark, sample_data, odd_warehouse, empty_warehouse):
     tables_dir = str(warehouses[request.param.split()[0]])
     users = [item for item in request.session.items if "results" in item.fixturenames]
     selected = {item.callspec.params["name"] for item in users}
-    sizing = AS_IF_LARGE if "large" in request.param else {}
+    sizing = AS_IF_LARGE | FAR_FROM_UTC if "large" in request.param else {}
     return tables_dir, run_all(spark, selected, tables_dir, sizing)
 
 

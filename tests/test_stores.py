@@ -181,7 +181,7 @@ def test_a_withdrawal_ends_a_rule_and_a_later_change_renews_it(spark, tmp_path):
     for change_id, (texts, status) in enumerate(loads):
         changes = changes_of(spark, (change_id, 0, status))
         suppression.apply_load(criterion_lines_of(spark, texts), changes)
-        in_force.append(suppression.rules.read().count())
+        in_force.append(suppression.rules().count())
     assert in_force == [1, 0, 1]
     assert rows_of(suppression.quarantine.read().select("raw_line")) == [("{",)]
 

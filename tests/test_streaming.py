@@ -19,6 +19,7 @@ from scrubline.streaming.run_guard import RunGuard
 from scrubline.streaming.sweeping import CriteriaSweep, FeedSweep, feed_with_criteria
 from tests.support import (
     MARCH,
+    SimulatedCrash,
     crash_after,
     criteria_of,
     event_line,
@@ -90,7 +91,7 @@ def test_a_late_record_is_added_to_its_own_hour_once(spark, tmp_path, records):
     job = HourlyMatchRate(spark, f"{tmp_path}/job", criteria, late_after=timedelta(days=1))
     catch_up(job, records.deliver(record(1, "bob"), record(2, "bob", "11:00")))
     late = records.deliver(record(3, "ada", "10:59", arrival_day=40))
-    crash_and_catch_up(job, late, PartitionedTable, "replace")
+    crash_and_catch_up(job, late, PartitionedTable, "add")
     hours = job.hours(maximum=0.5).selectExpr("hour(window_start)", "* EXCEPT (window_start)")
     assert rows_of(hours) == [(10, 2, 1, 1, 0.5, True), (11, 1, 0, 0, 0.0, False)]
 
@@ -123,7 +124,7 @@ def test_stragglers_can_move_a_run_between_published_and_held(spark, tmp_path, r
     catch_up(job, records.deliver(record(2, "ada")))
     assert (ids(job.published), ids(job.held)) == ([], [1, 2])
     crash_and_catch_up(job, records.deliver(record(3, "bob")), PartitionedTable, "append")
-    job.close_newest_run()
+    job.close_runs()
     assert (ids(job.published), ids(job.held)) == ([1, 3, 9], [])
 
 
@@ -131,7 +132,10 @@ def test_the_log_names_the_earliest_criterion_even_if_it_is_read_later(spark, tm
     job = CriteriaSweep(spark, f"{tmp_path}/job")
     job.stores.retained.append(lines_of(spark, [event_line(user_id="ada"), event_line()]))
     first = filings.deliver(filing(1, day=5), filing(2, day=5, line="no criterion"))
-    crash_and_catch_up(job, first, PartitionedTable, "append")
+    crash_and_catch_up(job, first, PartitionedTable, "add")
+    with crash_after(PartitionedTable, "append"), pytest.raises(SimulatedCrash):
+        job.settle()
+    job.settle()
     catch_up(job, filings.deliver(filing(3, day=2)))
     assert rows_of(job.log.read().select("line_id", "criterion_id")) == [(0, 3)]
     assert (ids(job.stores.removed, "line_id"), ids(job.stores.retained, "line_id")) == ([0], [1])
