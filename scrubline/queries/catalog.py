@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubline.queries import (
+    aftercare,
     audits,
     criteria,
     erasure,
@@ -28,6 +29,7 @@ _TOPICS = (
     impact,
     erasure,
     variants,
+    aftercare,
     audits,
     requests,
     identifiers,
