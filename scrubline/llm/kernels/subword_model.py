@@ -1,4 +1,8 @@
-"""A linear text classifier over averaged subword embeddings (Joulin and others, 2016)."""
+"""A linear text classifier over averaged subword embeddings (Joulin and others, 2016).
+
+A document's vector averages five means: those of the embeddings of its words, its word pairs, and
+its character 3-, 4- and 5-grams. So the many n-grams of a word do not drown the word itself.
+"""
 
 from dataclasses import dataclass
 
@@ -9,8 +13,10 @@ from scrubline.llm.kernels import arrays
 
 _CHARACTER_GRAMS = range(3, 6)
 _PORTION_BYTES = 128 * 1024
-# Every example moves the bias, so it takes smaller steps than the embeddings.
-_BIAS_RATE = 0.1
+# Each mean also counts this many zero vectors, which keeps a text of few words near the prior.
+_PADDING = 8
+# Every example moves the softmax layer, so it takes smaller steps than the embeddings.
+_OUTPUT_RATE = 0.003
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -66,26 +72,27 @@ class Scorer:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each text; the bias alone decides if it has no words."""
-        totals, counts = np.zeros(len(texts)), np.zeros(len(texts))
+        logits = np.full(len(texts), self.bias)
         for part in arrays.portions(texts, _PORTION_BYTES):
-            for buckets, bounds in features(texts[part], len(self.log_odds).bit_length() - 1):
-                filled = np.flatnonzero(np.diff(bounds))
-                added = np.add.reduceat(self.log_odds[buckets], bounds[filled], dtype=np.float64)
-                totals[part][filled] += added
-                counts[part] += np.diff(bounds)
-        logits = totals / np.maximum(counts, 1) + self.bias
+            kinds = features(texts[part], len(self.log_odds).bit_length() - 1)
+            for buckets, bounds in kinds:
+                filled = np.flatnonzero(counts := np.diff(bounds))
+                sums = np.add.reduceat(self.log_odds[buckets], bounds[filled], dtype=np.float64)
+                logits[part][filled] += sums / (counts[filled] + _PADDING) / len(kinds)
         return _softmax(np.column_stack([np.zeros_like(logits), logits]))[:, 1]
 
 
 def _bags(texts: pa.Array, bucket_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each text its distinct buckets, and the share of its features in each."""
+    """For each text its distinct buckets, and the share of each in its vector."""
     bags = []
     for part in arrays.portions(texts, _PORTION_BYTES):
         kinds = features(texts[part], bucket_bits)
         for at in range(part.stop - part.start):
-            own = np.concatenate([b[bounds[at] : bounds[at + 1]] for b, bounds in kinds])
-            buckets, counts = np.unique(own.astype(np.int32), return_counts=True)
-            bags.append((buckets, (counts / max(len(own), 1)).astype(np.float32)))
+            own = [buckets[bounds[at] : bounds[at + 1]] for buckets, bounds in kinds]
+            counts = np.array([len(of_kind) for of_kind in own])
+            buckets, numbers = np.unique(np.concatenate(own), return_inverse=True)
+            shares = np.bincount(numbers, np.repeat(1 / (counts + _PADDING) / len(own), counts))
+            bags.append((buckets.astype(np.int32), shares.astype(np.float32)))
     return bags
 
 
@@ -102,7 +109,7 @@ def fit(
     random = np.random.default_rng(seed)
     embeddings = np.zeros((2**bucket_bits, dimensions), np.float32)
     weights = (random.standard_normal((dimensions, 2)) / dimensions**0.5).astype(np.float32)
-    bias = np.zeros(2, np.float32)
+    bias = np.log(np.bincount(labels, minlength=2) + 1).astype(np.float32)
     bags = _bags(texts, bucket_bits)
     turns = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for done, example in enumerate(turns):
@@ -116,6 +123,6 @@ def fit(
             # Scaled so that the mean embedding moves equally far for short and long documents.
             rows -= np.outer(shares * (rate / (shares @ shares)), weights @ error)
             embeddings[buckets] = rows
-        weights -= rate * np.outer(document, error) / (1 + document @ document)
-        bias -= rate * _BIAS_RATE * error
+        weights -= rate * _OUTPUT_RATE * np.outer(document, error)
+        bias -= rate * _OUTPUT_RATE * error
     return SubwordModel(embeddings, weights, bias)

@@ -57,7 +57,7 @@ def train_classifier(
     bucket_bits: int = 19,
     dimensions: int = 8,
     epochs: int = 4,
-    learning_rate: float = 0.5,
+    learning_rate: float = 6.0,
     seed: int = 0,
 ) -> SubwordModel:
     """Learn hashed word, word-pair and character n-gram embeddings from a :func:`labelled_sample`.
