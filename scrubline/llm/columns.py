@@ -1,12 +1,14 @@
 """Column expressions and joins that several corpus operators share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.operators.sieve import Sieve
+
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often ``body`` uses it."""
@@ -41,18 +43,37 @@ def with_facts(
     keys: Mapping[str, Column],
     facts: DataFrame,
     derive: Callable[[Column], dict[str, Column]],
+    for_few: bool = False,
 ) -> DataFrame:
-    """``rows`` with the columns that ``derive`` makes of the matching row of ``facts``.
+    """``rows`` with the columns that ``derive`` makes of the matching row of stored ``facts``.
 
     ``keys`` maps columns of ``facts`` to the expressions over ``rows`` that they must equal; null
     equals null. ``derive`` gets the match as a struct, null if there is none. The new columns
     replace those of the same name, and no other name in ``rows`` can clash with one in ``facts``.
+
+    The facts grow with the corpus and are never broadcast. If they are ``for_few`` of the rows,
+    those are read twice instead, so that the others need not be shuffled.
     """
-    key, fact = free_name(rows, "key"), free_name(rows, "fact")
-    matches = reduce(and_, (F.col(key)[k].eqNullSafe(F.col(fact)[k]) for k in keys))
-    keyed = rows.withColumn(key, F.struct(*named(keys)))
-    joined = keyed.join(facts.select(F.struct("*").alias(fact)), matches, "left")
-    return joined.withColumns(derive(F.col(fact))).drop(key, fact)
+    fact = free_name(rows, "fact")
+    matches = reduce(and_, (F.col("key")[name].eqNullSafe(F.col(fact)[name]) for name in keys))
+    keyed = rows.select(F.struct("*").alias("row"), F.struct(*named(keys)).alias("key"))
+    partners = facts.select(F.struct("*").alias(fact)).hint("merge")
+    if for_few:
+        sieve, key = _sieve_of(facts, keys), [f"key.{name}" for name in keys]
+        joined = sieve.passed(keyed, key).join(partners, matches, "left")
+        joined = joined.unionByName(sieve.stopped(keyed, key), allowMissingColumns=True)
+    else:
+        joined = keyed.join(partners, matches, "left")
+    return joined.select("row.*", fact).withColumns(derive(F.col(fact))).drop(fact)
+
+
+def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or semi join with a stored table that most rows miss; those are not shuffled."""
+    return _sieve_of(few, keys).passed(rows, keys).join(few.hint("merge"), list(keys), how)
+
+
+def _sieve_of(table: DataFrame, keys: Iterable[str]) -> Sieve:
+    return Sieve(table.select(*keys), table.count())
 
 
 def tiles(block: Column, blocks: Column) -> Column:

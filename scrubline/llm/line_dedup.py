@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm import spans
-from scrubline.llm.columns import bound, named, wide_hash, with_facts
+from scrubline.llm.columns import bound, join_few, named, wide_hash, with_facts
 from scrubline.llm.runtime import lasting, scratch_tables
 
 
@@ -32,7 +32,7 @@ def remove_repeated_lines(
             .agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
             .where("occurrences > 1")
         )
-        later = windows.join(repeated, ["hash_high", "hash_low"]).where("place > first")
+        later = join_few(windows, repeated, ["hash_high", "hash_low"]).where("place > first")
         lines = spans.span(F.col("line"), F.col("line") + window)
         removals = lasting(
             later.select("place.*")
@@ -48,7 +48,7 @@ def remove_repeated_lines(
             "removed_lines": spans.or_none(removal["runs"]),
         }
 
-    return with_facts(docs, identity, removals, cleaned)
+    return with_facts(docs, identity, removals, cleaned, for_few=True)
 
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:

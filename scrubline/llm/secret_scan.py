@@ -122,17 +122,17 @@ def find_secrets(
     candidates = lasting(candidates.where(F.array_contains("rules", True)))
 
     def verified(candidate: Column) -> dict[str, Column]:
+        text = text_or_empty(text_column)
         found = [
-            _findings(text_or_empty(text_column), rule, number, candidate["rules"][number])
-            if query != ALWAYS
-            else _findings(text_or_empty(text_column), rule, number, F.lit(True))
+            F.when(F.lit(query == ALWAYS) | candidate["rules"][number], _findings(text, rule, number))
             for number, (rule, query) in enumerate(zip(rules, queries))
         ]
         ordered = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
         listed = F.transform(ordered, lambda one: F.struct(one["kind"], one["start"], one["end"]))
         return {"secrets": (listed if rules else F.array()).cast(FINDINGS)}
 
-    return with_facts(docs, {"document": _document(id_column, text_column)}, candidates, verified)
+    key = {"document": _document(id_column, text_column)}
+    return with_facts(docs, key, candidates, verified, for_few=True)
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
@@ -162,7 +162,7 @@ def _satisfies(held: Column, query: Query) -> Column:
     return reduce(and_, terms, F.lit(True)) if isinstance(query, AllOf) else reduce(or_, terms)
 
 
-def _findings(text: Column, rule: Rule, number: int, is_candidate: Column) -> Column:
+def _findings(text: Column, rule: Rule, number: int) -> Column:
     """One rule's findings; null if it has no match.
 
     Spark gives the matches and the text between them, but not their positions: a match ends where
@@ -189,7 +189,7 @@ def _findings(text: Column, rule: Rule, number: int, is_candidate: Column) -> Co
         F.regexp_extract_all(text, pattern, 0),
         F.regexp_extract_all(text, pattern, rule.group),
     )
-    return F.when(is_candidate, F.when(text.rlike(rule.pattern), bound(parts, located)))
+    return F.when(text.rlike(rule.pattern), bound(parts, located))
 
 
 def _running_sums(values: Column, count: Column) -> Column:

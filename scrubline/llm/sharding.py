@@ -69,11 +69,12 @@ def assign_shards(
     adjacent slots. Columns named ``shard`` or ``slot`` are replaced, all others are passed through,
     and an empty table stays empty.
     """
+    shard = shard_of(F.col(key_column), shards)
     place = F.xxhash64(F.lit("slot"), key_column, *tie_columns)
     cell_bits = (_CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession) // shards).bit_length()
     placed = rows.select(
         F.struct("*").alias("row"),
-        shard_of(F.col(key_column), shards).alias("shard"),
+        shard.alias("shard"),
         F.shiftright(place, 63 - cell_bits).alias("cell"),
         place.alias("place"),
     )
