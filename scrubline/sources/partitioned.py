@@ -6,6 +6,7 @@ writer finishes a publication that was cut short. A table has one writer at a ti
 """
 
 import logging
+import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scrubline.functions.sql import literal
 from scrubline.session import prepare_session, side_by_side
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
-from scrubline.sources.scratch import measured
+from scrubline.sources.scratch import measured, temporary_folder
 
 _log = logging.getLogger(__name__)
 
@@ -179,7 +181,24 @@ class PartitionedTable:
     def _overwrite_each(self, rows: DataFrame, partitions: Collection[str], **options: str) -> None:
         def overwrite(partition: str) -> None:
             own = rows.where(F.expr(self.partition) == partition).drop(self._column)
-            own.write.format(self._format).mode("overwrite").save(folders[partition], **options)
+            _overwrite_folder(own, folders[partition], self._format, options)
 
         folders = self.folders() if partitions else {}
         side_by_side(self.spark, [partial(overwrite, name) for name in folders.keys() & partitions])
+
+
+def _overwrite_folder(rows: DataFrame, folder: str, file_format: str, options: dict) -> None:
+    """Spark can overwrite a folder with a colon in its name only as the partition of some table."""
+    if ":" not in folder.rpartition("/")[2]:
+        rows.write.save(folder, file_format, "overwrite", **options)
+        return
+    spark, table = rows.sparkSession, f"scrubline_{uuid.uuid4().hex}"
+    location = literal(files.qualified(spark, folder))
+    with temporary_folder(spark) as root:
+        no_rows = rows.limit(0).withColumn("part", F.lit(0))
+        no_rows.write.saveAsTable(table, file_format, partitionBy="part", path=root, **options)
+        try:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION (part = 0) LOCATION {location}")
+            spark.sql(f"INSERT OVERWRITE {table} PARTITION (part = 0) TABLE {{rows}}", rows=rows)
+        finally:
+            spark.sql(f"DROP TABLE {table}")

@@ -35,6 +35,15 @@ def any_strategy(request, spark):
         yield
 
 
+@pytest.fixture
+def scratch(spark, tmp_path_factory):
+    """A shared folder of the test's own, to see what is left there."""
+    folder = tmp_path_factory.mktemp("scratch")
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(folder)}):
+            yield folder
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     if "TEST_DATA_DIR" not in os.environ:

@@ -9,9 +9,12 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
+
 from scrubline.layout import FIELDS
 from scrubline.operators.criteria import CRITERIA_SCHEMA, valid_criteria
 from scrubline.session import BROADCAST_BYTES_KEY, FILTER_BYTES_KEY, INLINE_CRITERIA_KEY
+from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.tables import SCHEMAS
 
@@ -116,12 +119,26 @@ def read_text(folder):
     return Counter(line for content in contents for line in content.decode().split("\n")[:-1])
 
 
+def parquet_values(folder):
+    """All values in all Parquet files below a folder, hidden ones included, as one text."""
+    paths = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return repr([list(pq.ParquetFile(path).read().to_pydict().values()) for path in paths])
+
+
 def executed_plan(frame):
     """The physical plan after adaptive execution has run it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_nodes(frame):
+    """The nodes of a physical plan that was made without adaptive execution."""
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return nodes
+
+
 def shuffled_columns(frame):
     """The names of the columns that go into any shuffle of a plan, other than for its sieves."""
     with redirect_stdout(io.StringIO()) as plan:
@@ -160,3 +177,15 @@ def crash_after(owner, step):
         raise SimulatedCrash
 
     return patch.object(owner, step, then_crash)
+
+
+def crash_within_folder_rename():
+    """A context in which a folder is renamed file by file, as on an object store, until a crash."""
+    rename = files.rename
+
+    def partly(spark, source, target):
+        for name in files.list_names(spark, source)[:-1]:
+            rename(spark, f"{source}/{name}", f"{target}/{name}")
+        raise SimulatedCrash
+
+    return patch.object(files, "rename", partly)

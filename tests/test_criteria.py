@@ -5,6 +5,7 @@ import pytest
 from scrubline.errors import InvalidCriteriaError, InvalidSchemaCriterionError
 from scrubline.jobs.criteria_files import file_missing_criteria, shorten_list
 from scrubline.operators.criteria import (
+    CRITERIA_SCHEMA,
     MEMBER_NAMES,
     criterion_line,
     parse_criteria,
@@ -12,6 +13,7 @@ from scrubline.operators.criteria import (
     valid_criteria,
 )
 from scrubline.plans.conformance import check_conformance
+from scrubline.queries.erasure import erase_mixed_schema_criteria
 from scrubline.schemas import published_schemas
 from scrubline.sources.tables import Warehouse
 from scrubline.sources.text import read_lines
@@ -20,13 +22,15 @@ from tests.support import (
     ACCOUNT,
     criterion,
     criterion_lines_of,
+    event_line,
     json_body,
     pojo_body,
     pojo_criterion,
     read_text,
     rows_of,
+    write_text,
 )
-from tests.warehouses import BAD_PATTERNS, INVALID_CRITERIA, raw_lines
+from tests.warehouses import BAD_PATTERNS, INVALID_CRITERIA, raw_lines, write_warehouse
 
 
 def test_parsing_agrees_with_plain_python(spark, odd_warehouse):
@@ -51,6 +55,15 @@ def test_a_list_is_refused_with_all_its_invalid_lines(spark):
     assert sorted(row.raw_line for row in refusal.value.invalid_lines.collect()) == sorted(invalid)
 
 
+def test_all_errors_stay_readable_after_the_file_has_been_repaired(spark, tmp_path):
+    path = write_text(tmp_path / "criteria.json", [f"line {n}" for n in range(1199)] + ["{}"])
+    with pytest.raises(InvalidCriteriaError, match="1199 not_json_object, 1 wrong_schema") as refusal:
+        require_valid(read_lines(spark, path))
+    write_text(tmp_path / "criteria.json", [pojo_criterion("user_id", "a")])
+    assert refusal.value.invalid_lines.distinct().count() == 1200
+    assert refusal.value.report_path in str(refusal.value)
+
+
 def test_an_unreadable_schema_criterion_has_an_error_type_of_its_own(spark):
     with pytest.raises(InvalidSchemaCriterionError):
         require_valid(criterion_lines_of(spark, ["", BAD_PATTERNS[0]]))
@@ -62,6 +75,22 @@ def test_the_schema_that_criteria_declare_can_be_chosen(spark):
     assert (valid_criteria(lines).count(), require_valid(lines, schema).count()) == (0, 1)
 
 
+def test_one_file_may_mix_the_allowed_schemas_but_no_others(spark, tmp_path):
+    second = CRITERIA_SCHEMA.replace("1-0-0", "2-0-0")
+    filed = [("ada", CRITERIA_SCHEMA), ("ada", second), ("bob", second), ("eve", f"{second}0")]
+    filed = [criterion({"pojo": pojo_body("user_id", user)}, schema) for user, schema in filed]
+    with pytest.raises(InvalidCriteriaError, match="1 wrong_schema"):
+        require_valid(criterion_lines_of(spark, filed), CRITERIA_SCHEMA, second)
+
+    lines = [*(event_line(user_id=user) for user in ("ada", "bob", "eve")), "", "cut\tada"]
+    tables = {
+        "archive_lines": [(n, "r1", "part-0", line) for n, line in enumerate(lines)],
+        "criteria_files": [(n, "draft", n, line) for n, line in enumerate(filed)],
+    }
+    found = erase_mixed_schema_criteria(spark, write_warehouse(tmp_path, tables))
+    assert rows_of(found) == [(CRITERIA_SCHEMA, 1, 1, 2, 3, 2), (second, 2, 2, 2, 3, 2)]
+
+
 def test_a_written_criterion_says_what_was_read(spark, odd_warehouse):
     criteria = valid_criteria(Warehouse(spark, odd_warehouse).backlog)
     for read, written in criteria.select("raw_line", criterion_line()).collect():
@@ -84,6 +113,16 @@ def test_conformance_lists_every_fault_of_a_line(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("types", "accepted"), [("integer", [5, 5.0]), (["number", "null"], [5, 5.0, 5.5, None])]
+)
+def test_conformance_knows_integers_and_lists_of_types(spark, types, accepted):
+    values = [5, 5.0, 5.5, "5", None, True, [5]]
+    lines = criterion_lines_of(spark, [criterion(value, "any") for value in values])
+    valid = check_conformance(lines, {"any": {"type": types}}).where("is_valid")
+    assert [values[number] for (number,) in rows_of(valid.select("criterion_id"))] == accepted
+
+
 def test_conformance_refuses_a_keyword_that_it_would_not_check(spark):
     with pytest.raises(ValueError, match="maxLength"):
         check_conformance(criterion_lines_of(spark, []), {"any": {"maxLength": 3}})

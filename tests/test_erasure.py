@@ -7,7 +7,9 @@ import subprocess
 import sys
 from collections import Counter
 from dataclasses import asdict, replace
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -15,14 +17,17 @@ from scrubline import cli, errors
 from scrubline.jobs import resumable
 from scrubline.jobs.erasure import MATCHING, NON_MATCHING, ErasureConfig, ErasureReport, run_erasure
 from scrubline.jobs.resumable import resume_erasure
+from scrubline.operators import guard
 from scrubline.queries.catalog import QUERIES
 from tests.support import (
     ACCOUNT,
     SimulatedCrash,
     crash_after,
+    crash_within_folder_rename,
     entity,
     event_line,
     json_criterion,
+    parquet_values,
     pojo_criterion,
     read_text,
     visible_files,
@@ -127,6 +132,17 @@ def test_a_proportion_equal_to_the_maximum_is_refused(spark, config, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_no_text_is_kept_before_the_guard_has_passed(spark, config, scratch, any_strategy):
+    def refuse(*counts):
+        assert "\\t" not in parquet_values(scratch)
+        assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+        raise errors.GuardViolationError(*counts)
+
+    with patch.object(guard, "check_guard", refuse), pytest.raises(errors.GuardViolationError):
+        run_erasure(spark, config)
+    assert not any(scratch.iterdir())
+
+
 def test_a_maximum_of_zero_passes_only_empty_input(spark, config, tmp_path):
     no_criteria = write_text(tmp_path / "none.json", [])
     config = replace(config, removal_criteria=no_criteria, maximum_matching_proportion=0)
@@ -158,6 +174,14 @@ def test_overlapping_output_folders_are_refused(spark, config, tmp_path, folder)
     assert not (tmp_path / "out").exists()
 
 
+def test_an_output_inside_the_input_is_refused(spark, config, tmp_path):
+    config = replace(config, matching_output_directory=f"file:{tmp_path}/archive/run=9")
+    for job in (run_erasure, partial(resume_erasure, progress_file=f"{tmp_path}/progress.json")):
+        with pytest.raises(errors.BadArgumentsError, match="inside the input"):
+            job(spark, config)
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize("maximum", [None, "", "1%", "NaN", "1e999", " 0.5"])
 def test_a_typed_maximum_has_to_be_a_number(config, maximum):
     with pytest.raises(errors.BadArgumentsError):
@@ -179,6 +203,16 @@ def test_a_resumed_erasure_writes_each_side_once(spark, config, tmp_path):
     assert_split(config)
 
 
+def test_a_half_copied_output_does_not_count_as_finished(spark, config, tmp_path):
+    progress = f"{tmp_path}/progress.json"
+    resume_erasure(spark, config, progress, stop_after=MATCHING)
+    with crash_within_folder_rename(), pytest.raises(SimulatedCrash):
+        resume_erasure(spark, config, progress)
+    assert 0 < read_text(config.non_matching_output_directory).total() < len(KEPT + MALFORMED)
+    assert resume_erasure(spark, config, progress) == [NON_MATCHING]
+    assert_split(config)
+
+
 @pytest.mark.parametrize("changed", ["criteria.json", "archive/run=3/part-0"])
 def test_an_erasure_is_not_resumed_on_other_criteria_or_input(spark, config, tmp_path, changed):
     resume_erasure(spark, config, f"{tmp_path}/progress.json", stop_after=MATCHING)
@@ -251,3 +285,9 @@ def test_the_query_command_describes_and_runs_the_queries(spark, odd_warehouse,
     places = ["--tables", odd_warehouse, "--output-directory", f"{tmp_path}/profile"]
     assert cli.main(["query", "field_profile", *places]) == 0
     assert json.loads(capsys.readouterr().out) == {"outcome": "done", "rows": 117}
+
+
+def test_the_command_to_republish(spark, config, tmp_path):
+    places = ["--input-directory", config.input_directory, "--output-directory", f"{tmp_path}/runs"]
+    assert cli.main(["republish", *places]) == 0
+    assert read_text(tmp_path / "runs/run=unknown") == Counter(ERASED + KEPT + MALFORMED)

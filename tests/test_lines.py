@@ -13,7 +13,16 @@ from scrubline.layout import FIELDS, FieldType
 from scrubline.operators.events import parse_events
 from scrubline.plans.inspection import list_entities, validate_lines
 from tests import brute_force
-from tests.support import ACCOUNT, entity, evaluate, event_line, lines_of, rows_of, wrapped
+from tests.support import (
+    ACCOUNT,
+    entity,
+    evaluate,
+    event_line,
+    lines_of,
+    rows_of,
+    settings,
+    wrapped,
+)
 from tests.warehouses import MISFITS, TYPED_TEXTS
 
 
@@ -51,6 +60,16 @@ def test_fields_are_typed_and_null_on_malformed_lines(spark):
     ]
 
 
+def test_times_are_utc_and_the_callers_time_zone_stays(spark):
+    # Clocks in Berlin skip this hour.
+    time, zone = "2024-03-31 02:30:00.007", {"spark.sql.session.timeZone": "Europe/Berlin"}
+    with settings(spark, zone):
+        events = parse_events(lines_of(spark, [event_line(etl_tstamp=time)]), "etl_tstamp")
+        spelled = fields.field_text(FieldType.TIME, "etl_tstamp")
+        assert rows_of(events.selectExpr("unix_millis(etl_tstamp)", spelled)) == [(1711852200007, time)]
+        assert spark.conf.get("spark.sql.session.timeZone") == "Europe/Berlin"
+
+
 def test_a_double_compares_by_its_shortest_digits(spark):
     rng = random.Random(1)
     any_bits = [struct.unpack("d", rng.randbytes(8))[0] for _ in range(2000)]

@@ -7,9 +7,12 @@ import pytest
 from scrubline.operators import matching
 from scrubline.operators.matching import Matcher
 from scrubline.operators.rule_index import RuleIndex
+from scrubline.session import FILTER_BYTES_KEY
+from scrubline.sources.scratch import stored
 from tests import brute_force
 from tests.support import (
     ACCOUNT,
+    AS_IF_LARGE,
     AS_IF_LONG,
     STRATEGIES,
     criteria_of,
@@ -18,6 +21,7 @@ from tests.support import (
     executed_plan,
     json_criterion,
     lines_of,
+    plan_nodes,
     pojo_criterion,
     settings,
     shuffled_columns,
@@ -150,3 +154,31 @@ def test_finding_the_hits_of_a_long_list_shuffles_no_line(spark, strategy):
         shuffled = shuffled_columns(index.hits(lines_of(spark, [HIT]), "line_id"))
     assert bool(shuffled) == (strategy != "broadcast")
     assert not shuffled & {"raw_line", "cue_text"}
+
+
+def test_lines_without_a_cue_are_never_shuffled_however_many_others_match(spark, tmp_path):
+    users = ["ada"] * 3000 + ["bob"] * 2000
+    texts = [event_line(user_id=user, event_id=str(n)) for n, user in enumerate(users)]
+    lines = stored(lines_of(spark, texts).select("raw_line"), f"{tmp_path}/lines")
+    # The one criterion fits a filter of this size, but the matching lines fill it completely.
+    with settings(spark, AS_IF_LARGE | {FILTER_BYTES_KEY: 64, "spark.sql.adaptive.enabled": "false"}):
+        census = Matcher(criteria_of(spark, CRITERIA[0])).census(lines)
+        assert sum(row.matched for row in census.flagged.collect()) == 3000
+    assert (census.total_lines, census.matching_lines) == (5000, 3000)
+    with_lines = [node for node in plan_nodes(census.flagged) if "raw_line" in str(node.output())]
+    shuffles = [node for node in with_lines if node.nodeName() == "Exchange"]
+    assert [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles] == [3000]
+    assert sum(node.nodeName().startswith("Scan") for node in with_lines) == 2
+    assert not any("sieve" in str(node.output()) for node in with_lines)
+
+
+def test_a_line_with_several_sought_values_is_parsed_once(spark, tmp_path):
+    line = event_line(user_id="ada", txn_id="7", contexts=wrapped([entity(KEY, email=MAIL)]))
+    lines = stored(lines_of(spark, [line, event_line(user_id="bob")]), f"{tmp_path}/lines")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        hits = RuleIndex(criteria_of(spark, *CRITERIA).drop("raw_line")).hits(lines, "line_id")
+        assert len(hits.collect()) == 3
+    generators = [node for node in plan_nodes(hits) if node.nodeName() == "Generate"]
+    parsing = [node for node in generators if "well_formed" in str(node.generatorOutput())]
+    assert [node.metrics().apply("numOutputRows").value() for node in parsing] == [1]
+    assert not any("sieve" in str(node.output()) for node in plan_nodes(hits))

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from scrubline.operators.criteria import CRITERIA_SCHEMA
 from scrubline.queries import sql
 from scrubline.queries.catalog import QUERIES
 from tests import duck
@@ -72,5 +73,9 @@ def test_a_query_without_a_statement_does_not_depend_on_its_plan(small_and_large
 
 @pytest.mark.parametrize("name", UNSTATED)
 def test_a_query_without_a_statement_copes_with_empty_tables(spark, empty_warehouse, name):
-    expected = [("all", "", 0, 0)] if name == "erased_visitor_estimates" else []
-    assert rows_of(QUERIES[name](spark, empty_warehouse)) == expected
+    schemas = (CRITERIA_SCHEMA, CRITERIA_SCHEMA.replace("1-0-0", "2-0-0"))
+    summaries = {
+        "erased_visitor_estimates": [("all", "", 0, 0)],
+        "erase_mixed_schema_criteria": [(schema, 0, 0, 0, 0, 0) for schema in schemas],
+    }
+    assert rows_of(QUERIES[name](spark, empty_warehouse)) == summaries.get(name, [])

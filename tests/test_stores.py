@@ -1,5 +1,6 @@
 """Jobs that change what is stored: what they leave alone, and how they recover from a crash."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 
@@ -13,11 +14,13 @@ from scrubline.jobs.incremental import IncrementalErasure
 from scrubline.jobs.live import LiveArchive
 from scrubline.jobs.restore import SplitStores
 from scrubline.jobs.suppression import SuppressionList
+from scrubline.jobs.widened import erase_selected
 from scrubline.operators.criteria import valid_criteria
 from scrubline.operators.deliveries import DeliveryLedger
 from scrubline.operators.matching import Matcher
 from scrubline.sources import files
 from scrubline.sources.batches import BatchLog
+from scrubline.sources.layered import LayeredTable
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.partitioned import PartitionedTable
 from scrubline.sources.scratch import temporary_folder
@@ -27,6 +30,7 @@ from tests.support import (
     SimulatedCrash,
     crash_after,
     crash_before,
+    crash_within_folder_rename,
     criteria_of,
     criterion_lines_of,
     event_line,
@@ -79,6 +83,30 @@ def test_erasing_in_place_rewrites_only_the_affected_runs(spark, archive):
     assert erase_runs(spark, str(archive), criteria, 0.5).rewritten == []
 
 
+def test_a_run_folder_is_replaced_under_whatever_name_it_has(spark, archive):
+    folders = ["run=2024-03-01T10:00", "run=a%20b", "run=[1]"]
+    for folder in folders:
+        write_text(archive / folder / "part-0", [ADA, BOB, BOB])
+    names, criteria = sorted(archive.iterdir()), criteria_of(spark, ERASE_ADA)
+    assert len(erase_runs(spark, str(archive), criteria, 0.5).rewritten) == 5
+    assert_ada_is_erased(archive)
+    assert [read_text(archive / folder) for folder in folders] == [{BOB: 2}] * 3
+    assert sorted(archive.glob("run=*")) == names
+    assert erase_runs(spark, str(archive), criteria, 0.5).rewritten == []
+
+    write_text(archive / "run=a b/part-0", [ADA])
+    with pytest.raises(BadArgumentsError, match="same run id"):
+        erase_runs(spark, str(archive), criteria, 0.5)
+
+
+def test_a_replaced_run_keeps_its_marker_files_and_its_compression(spark, archive):
+    marker = Path(write_text(archive / "run=packed/_LOADED", ["by the nightly load"]))
+    (marker.parent / "part-0.gz").write_bytes(gzip.compress(f"{ADA}\n{BOB}\n".encode()))
+    erase_runs(spark, str(archive), criteria_of(spark, ERASE_ADA), 0.5)
+    assert marker.read_text() == "by the nightly load\n"
+    assert [*map(gzip.decompress, visible_files(marker.parent).values())] == [f"{BOB}\n".encode()]
+
+
 @pytest.mark.parametrize("folder", ["run=mixed", "misspelt"])
 def test_erasing_in_place_refuses_what_is_no_archive_of_run_folders(spark, archive, folder):
     with pytest.raises(BadArgumentsError):
@@ -148,6 +176,18 @@ def test_readers_of_a_live_archive_see_all_of_an_erasure_or_none(spark, tmp_path
     assert lines_in(archive.snapshot()) == {BOB: 1, "": 1}
     assert sum(read_text(folder)[ADA] for folder in archive.superseded()) == 3
 
+    assert LiveArchive(spark, str(tmp_path)).retire() == archive.superseded() != []
+    assert archive.retire() == [] and ADA.encode() not in stored_bytes(tmp_path)
+    assert lines_in(archive.snapshot()) == {BOB: 1, "": 1}
+
+
+def test_a_selection_and_the_rest_make_up_the_input(spark, tmp_path):
+    lines, selected = lines_of(spark, [ADA, BOB, BOB, ""]), spark.sql("SELECT 1L AS line_id")
+    erase_selected(lines, selected, f"{tmp_path}/erased", f"{tmp_path}/retained", 0.5)
+    sides = [spark.read.parquet(f"{tmp_path}/{side}") for side in ("erased", "retained")]
+    found = [rows_of(side.select("line_id", "raw_line")) for side in sides]
+    assert found == [[(1, BOB)], [(0, ADA), (2, BOB), (3, "")]]
+
 
 def test_restoring_survives_a_crash_between_copying_and_deleting(spark, tmp_path):
     criteria = criteria_of(spark, ERASE_ADA, pojo_criterion("app_id", "shop"))
@@ -174,6 +214,39 @@ def test_an_interrupted_index_merge_counts_each_record_once(spark, tmp_path, ste
     assert rows_of(index.entries()) == [("user_id", "ada", 2, ["r1", "r2"], None)]
 
 
+def test_a_small_merge_leaves_the_files_of_the_index_untouched(spark, tmp_path):
+    lines = [event_line(user_id=f"user-{n}") for n in range(500)]
+    index = IdentifierIndex(spark, str(tmp_path))
+    index.build(lines_of(spark, lines))
+    built = visible_files(tmp_path / "entries")
+    records = [(n, "r2", MARCH, line) for n, line in enumerate(lines[:20])]
+    index.merge_records(literal_rows(spark, records, SCHEMAS["incoming_lines"]))
+    assert built.items() < visible_files(tmp_path / "entries").items()
+    assert dict(index.entries().groupBy("line_count").count().collect()) == {1: 480, 2: 20}
+
+
+def test_layers_are_merged_now_and_then_and_the_buckets_stay(spark, tmp_path):
+    def totals(buckets):
+        def summed(rows):
+            return rows.groupBy("key").sum("total").toDF("key", "total")
+
+        return LayeredTable(spark, str(tmp_path), "key bigint, total bigint", ["key"], summed, buckets)
+
+    for change in [*range(9), 3]:
+        totals(buckets=2 + change).upsert(spark.range(20).selectExpr("id key", "1L total"), f"c{change}")
+    assert rows_of(totals(buckets=99).read().select("total").distinct()) == [(9,)]
+    assert sorted(path.parts[0] for path in visible_files(tmp_path)) == ["bucket=0", "bucket=1"]
+
+
+def test_a_half_copied_batch_is_not_read_and_is_completed_later(spark, tmp_path):
+    log, rows = BatchLog(spark, str(tmp_path), "id bigint"), spark.range(0, 30, 1, 3)
+    with crash_within_folder_rename(), pytest.raises(SimulatedCrash):
+        log.write(rows, 0)
+    assert visible_files(tmp_path) and log.read().isEmpty()
+    log.write(rows, 0)
+    assert rows_of(log.read()) == rows_of(rows)
+
+
 def test_a_withdrawal_ends_a_rule_and_a_later_change_renews_it(spark, tmp_path):
     suppression = SuppressionList(spark, str(tmp_path))
     loads = [([ERASE_ADA, "{"], "received"), ([], "withdrawn"), ([], "verified")]
@@ -186,20 +259,19 @@ def test_a_withdrawal_ends_a_rule_and_a_later_change_renews_it(spark, tmp_path):
     assert rows_of(suppression.quarantine.read().select("raw_line")) == [("{",)]
 
 
-def test_the_export_of_one_request_can_be_fetched_alone(spark, odd_warehouse, tmp_path):
+def test_the_export_of_one_request_can_be_fetched_alone(spark, odd_warehouse, tmp_path, scratch):
     warehouse, folder = Warehouse(spark, odd_warehouse), f"{tmp_path}/export"
     criteria = valid_criteria(warehouse.backlog)
     export_events(warehouse.archive, criteria, warehouse.request_changes, folder)
+    assert not any(scratch.iterdir())
     whole = rows_of(read_export(spark, folder))
     request_id = whole[0][0]
     own = [row for row in whole if row[0] == request_id]
     assert rows_of(read_export(spark, folder, request_id)) == own != whole
 
 
-def test_scratch_space_is_a_folder_of_its_own_inside_the_shared_one(spark, tmp_path):
-    neighbour = write_text(tmp_path / "of-another-job", ["not to be touched"])
-    lenient = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with settings(spark, lenient), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        with temporary_folder(spark) as folder:
-            assert Path(folder).parent == tmp_path and Path(folder).is_dir()
+def test_scratch_space_is_a_folder_of_its_own_inside_the_shared_one(spark, scratch):
+    neighbour = write_text(scratch / "of-another-job", ["not to be touched"])
+    with temporary_folder(spark) as folder:
+        assert Path(folder).parent == scratch and Path(folder).is_dir()
     assert Path(neighbour).exists() and not Path(folder).exists()

@@ -1,6 +1,7 @@
 """The streaming jobs under late, repeated and reordered deliveries, and crashes within a batch."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,10 @@ from scrubline.sources.batches import BatchLog
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.partitioned import PartitionedTable
 from scrubline.sources.tables import SCHEMAS
+from scrubline.streaming import sweeping
 from scrubline.streaming.episodes import ReappearanceEpisodes
 from scrubline.streaming.feeds import read_feed
-from scrubline.streaming.filtering import FeedErasure
+from scrubline.streaming.filtering import FeedErasure, ReplayBlocker, store_erased_ids
 from scrubline.streaming.monitoring import HourlyMatchRate
 from scrubline.streaming.run_guard import RunGuard
 from scrubline.streaming.sweeping import CriteriaSweep, FeedSweep, feed_with_criteria
@@ -24,8 +26,10 @@ from tests.support import (
     criteria_of,
     event_line,
     lines_of,
+    parquet_values,
     pojo_criterion,
     rows_of,
+    visible_files,
 )
 
 ERASE_ADA = pojo_criterion("user_id", "ada")
@@ -152,3 +156,76 @@ def test_times_and_not_the_order_of_reading_decide_a_verdict(spark, tmp_path, re
     records.deliver(record(1, "ada"))
     catch_up(job, both)
     assert rows_of(job.verdicts()) == [(1, "recalled", 7), (2, "blocked", 7), (3, "kept", None)]
+
+
+def test_a_replay_is_set_apart_and_all_other_records_pass(spark, tmp_path, records):
+    criteria, archive = criteria_of(spark, ERASE_ADA), [event_line(event_id="e", user_id="ada")]
+    erased_ids = store_erased_ids(lines_of(spark, archive), criteria, f"{tmp_path}/ids")
+    job = ReplayBlocker(spark, f"{tmp_path}/job", criteria, erased_ids)
+    lines = [event_line(event_id="e"), event_line(event_id="other"), event_line(), "cut"]
+    catch_up(job, records.deliver(*((n, "r1", MARCH, line) for n, line in enumerate(lines))))
+    assert ids(job.replayed) == [0]
+    assert rows_of(job.passed.read().select("record_id", "raw_line")) == [*enumerate(lines)][1:]
+
+
+def test_each_record_is_stored_once_and_closing_destroys_the_withheld(spark, tmp_path, records):
+    job = RunGuard(spark, f"{tmp_path}/job", criteria_of(spark, ERASE_ADA), maximum=0.5)
+
+    def stored():
+        return [ids(table) for table in (job.intake, job.published, job.withheld, job.held)]
+
+    catch_up(job, records.deliver(record(1, "ada"), record(2, "bob"), record(3, "bob")))
+    assert stored() == [[1, 2, 3], [], [], []]
+    catch_up(job, records.deliver(record(2, "bob"), record(9, "bob", run_id="r2")))
+    assert stored() == [[9], [2, 3], [1], []]
+    job.close_runs(["r1"])
+    catch_up(job, records.deliver(*(record(n, "ada") for n in (1, 4, 5, 6)), record(7, "bob")))
+    assert stored() == [[9], [2, 3, 7], [], []]
+    assert "ada" not in parquet_values(tmp_path / "job")
+
+
+@pytest.mark.parametrize("name", ["erasure", "replays", "guard", "sweep"])
+def test_a_batch_leaves_nothing_in_scratch_space(spark, tmp_path, records, filings, scratch, name):
+    criteria, folder = criteria_of(spark, ERASE_ADA), f"{tmp_path}/job"
+    no_ids = literal_rows(spark, [], "event_id string, erased_copies bigint")
+    job = {
+        "erasure": lambda: FeedErasure(spark, folder, criteria),
+        "replays": lambda: ReplayBlocker(spark, folder, criteria, no_ids),
+        "guard": lambda: RunGuard(spark, folder, criteria, maximum=0.9),
+        "sweep": lambda: FeedSweep(spark, folder),
+    }[name]()
+    stream = feed_with_criteria(records.stream, filings.stream) if name == "sweep" else records.stream
+    filings.deliver(filing(1, day=0))
+    left = []
+    for number in (0, 2):
+        records.deliver(record(number, "ada"), record(number + 1, "bob"))
+        catch_up(job, stream)
+        left.append(sorted(scratch.rglob("*")))
+    assert left[0] == left[1] and "2024-03-01 10:00" not in parquet_values(scratch)
+
+
+def test_a_sweep_hides_lines_at_once_and_rewrites_their_runs_once(spark, tmp_path, filings):
+    job = CriteriaSweep(spark, f"{tmp_path}/job")
+    lines = lines_of(spark, [event_line(user_id=user) for user in ("ada", "bob", "eve", "kim")])
+    job.stores.retained.append(lines.withColumn("run_id", (lines.line_id == 3).cast("string")))
+    before = visible_files(tmp_path / "job/retained")
+    for number, user in enumerate(["ada", "bob"]):
+        catch_up(job, filings.deliver(filing(number, 1, pojo_criterion("user_id", user))))
+    assert rows_of(job.retained_lines().select("line_id")) == [(2,), (3,)]
+    assert visible_files(tmp_path / "job/retained") == before
+
+    job.settle()
+    untouched = before.keys() & visible_files(tmp_path / "job/retained").keys()
+    assert {path.parts[0] for path in untouched} == {"run_id=true"}
+    assert ids(job.stores.retained, "line_id") == [2, 3]
+    assert "ada" not in parquet_values(tmp_path / "job/retained")
+
+
+def test_the_criteria_are_indexed_again_only_when_new_ones_come(spark, tmp_path, records, filings):
+    job, both = FeedSweep(spark, f"{tmp_path}/job"), feed_with_criteria(records.stream, filings.stream)
+    filings.deliver(filing(7, day=0))
+    with patch.object(sweeping, "FilingIndex", wraps=sweeping.FilingIndex) as indexing:
+        for number in (1, 2):
+            records.deliver(record(number, "ada"))
+            catch_up(job, both)
+    assert indexing.call_count == 1 and ids(job.stores.removed, "line_id") == [1, 2]
