@@ -47,7 +47,8 @@ class PieceCodec:
             ]
             return arrays.flat(pa.chunked_array(encoded, pa.list_(pa.int32())))
 
-        return encode_pieces(text, F.xxhash64(F.lit(seed), key))
+        # Otherwise the optimizer would encode the text again for each use of the ids.
+        return encode_pieces.asNondeterministic()(text, F.xxhash64(F.lit(seed), key))
 
     def decode(self, ids: Column) -> Column:
         """The text that was encoded as ``ids``, byte for byte. No ids, or null, give ``''``."""
