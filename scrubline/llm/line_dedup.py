@@ -14,9 +14,9 @@ def remove_repeated_lines(
     """``docs`` without the lines that a later occurrence of a window of lines covers.
 
     Line feeds separate lines, and every ``window`` consecutive lines are compared exactly. Of equal
-    windows the first stays: the one in the smallest id, and there the topmost. Windows of only blank
-    lines are ignored. The text column gets the remaining lines; ``n_lines`` counts the original
-    ones, and ``removed_lines`` lists the removed runs as ``start`` and exclusive ``end``.
+    windows the first stays: the one in the smallest id, and there the topmost. Windows of only
+    blank lines are ignored. The text column gets the remaining lines; ``n_lines`` counts the
+    original ones, and ``removed_lines`` lists the removed runs as ``start`` and exclusive ``end``.
 
     Every row is returned. A text with fewer lines than a window stays as it is, null included
     (with 0 lines); one that loses all lines becomes empty. A null id comes after all others, and
@@ -58,8 +58,10 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
         has_text = F.exists(lines, lambda line: F.btrim(line, F.lit(" \t\r\f\v")) != "")
         return F.struct(*named(wide_hash(lines)), has_text.alias("has_text"))
 
-    starts = F.sequence(F.lit(1), F.size("lines") - window + 1)
-    described = F.transform(starts, lambda start: bound(F.slice("lines", start, window), describe))
+    described = F.transform(
+        F.sequence(F.lit(0), F.size("lines") - window),
+        lambda at: bound(F.array(*(F.get("lines", at + n) for n in range(window))), describe),
+    )
     each = F.posexplode(F.when(F.size("lines") >= window, described)).alias("line", "window")
     place = F.struct(F.isnull("id").alias("unnamed"), "id", "text_hash", "line")
     return (
@@ -70,8 +72,5 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _without(lines: Column, runs: Column) -> Column:
-    kept = F.transform(
-        spans.gaps(runs, F.size(lines)),
-        lambda gap: F.slice(lines, gap["start"] + 1, spans.length_of(gap)),
-    )
+    kept = F.transform(spans.gaps(runs, F.size(lines)), lambda gap: spans.items_in(lines, gap))
     return F.array_join(F.flatten(kept), "\n")

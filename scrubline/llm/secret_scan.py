@@ -36,7 +36,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -66,7 +67,7 @@ def trigram_postings(
 ) -> DataFrame:
     """The inverted index: each ``trigram`` of a lower-cased text with that ``document``'s key.
 
-    A trigram is three bytes. Given ``trigrams``, only their postings are built, and the others never
+    A trigram is three bytes. Given ``trigrams``, only their postings are kept, and no others ever
     reach a shuffle. A full index can be stored and handed to :func:`find_secrets` for any rules.
     """
     # Short overlapping stretches keep a long text from being copied for each of its positions.
@@ -124,7 +125,7 @@ def find_secrets(
     def verified(candidate: Column) -> dict[str, Column]:
         text = text_or_empty(text_column)
         found = [
-            F.when(F.lit(query == ALWAYS) | candidate["rules"][number], _findings(text, rule, number))
+            F.when(candidate["rules"][number] | (query == ALWAYS), _findings(text, rule, number))
             for number, (rule, query) in enumerate(zip(rules, queries))
         ]
         ordered = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
@@ -140,13 +141,10 @@ def redacted(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
 
     def masked(characters: Column) -> Column:
         gaps = bound(spans.merged(secrets), lambda runs: spans.gaps(runs, F.size(characters)))
-        kept = F.transform(
-            gaps,
-            lambda gap: F.array_join(F.slice(characters, gap["start"] + 1, spans.length_of(gap)), ""),
-        )
+        kept = F.transform(gaps, lambda gap: F.array_join(spans.items_in(characters, gap), ""))
         return F.array_join(kept, mark)
 
-    # Unlike a substring, a slice of the characters does not have to walk the text from its start.
+    # Unlike a substring, an item of an array is found without walking the text from its start.
     return F.when(F.size(secrets) > 0, bound(F.split(text, ""), masked)).otherwise(text)
 
 

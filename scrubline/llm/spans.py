@@ -52,3 +52,9 @@ def covered(runs: Column) -> Column:
 def length_of(one: Column) -> Column:
     """The length of one span."""
     return one["end"] - one["start"]
+
+
+def items_in(items: Column, one: Column) -> Column:
+    """The items of an array that one span covers; ``slice`` would go through all of them."""
+    places = F.array_repeat(one["start"], length_of(one))
+    return F.transform(places, lambda start, at: items[start + at])
