@@ -26,11 +26,12 @@ class AnchorRuns:
 
 
 def anchor_runs(texts: pa.Array, window: int, anchor_length: int) -> AnchorRuns:
-    """The runs that cover all windows of texts of at least one window, in the order of the texts."""
+    """The runs that cover all windows of some texts, in order. Each text must hold a window."""
     parts = []
     for part in arrays.portions(texts, _PORTION_BYTES):
         data, bounds = arrays.text_bytes(texts[part])
-        anchors = _sliding_minima(_substring_hashes(data, anchor_length), window - anchor_length + 1)
+        candidates = _substring_hashes(data, anchor_length)
+        anchors = _sliding_minima(candidates, window - anchor_length + 1)
         # The windows that would reach into the next text form runs of their own, to be dropped.
         limits = bounds[1:] - window + 1
         is_edge = np.ones(len(anchors) + 1, bool)

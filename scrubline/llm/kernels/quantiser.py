@@ -1,4 +1,4 @@
-"""Binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut up for multi-index search."""
+"""Binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut into keys for tables."""
 
 from dataclasses import dataclass
 from math import asin, ceil, log, pi, sqrt
@@ -18,7 +18,7 @@ _RAREST_AGREEMENT = 0.05
 
 
 def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """Finite, non-zero vectors as the rows of a matrix, padded with zeros and scaled to length 1."""
+    """Finite, non-zero vectors as the rows of a matrix, padded with zeros and of length 1."""
     lengths = pc.list_value_length(vectors).to_numpy()
     rows = np.zeros((len(vectors), dimensions))
     rows[np.arange(dimensions) < lengths[:, None]] = vectors.flatten().to_numpy()

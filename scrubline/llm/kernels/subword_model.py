@@ -27,7 +27,8 @@ def features(texts: pa.Array, bucket_bits: int) -> list[Ragged]:
     pair_counts = np.maximum(np.diff(word_bounds) - 1, 0)
     firsts = arrays.ranges(word_bounds[:-1], pair_counts)
     # A difference puts all doubled words into one bucket, so stuttering is learned for any word.
-    hashed = [(words, word_bounds), (words[firsts] - words[firsts + 1], arrays.bounds_of(pair_counts))]
+    pairs = words[firsts] - words[firsts + 1]
+    hashed = [(words, word_bounds), (pairs, arrays.bounds_of(pair_counts))]
 
     raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     codes, bounds = arrays.code_points(b" " + text + b" " for text in raw)

@@ -66,8 +66,9 @@ class RepeatTree:
     """The intervals of sorted ``suffixes`` that share a prefix; interval 0 is the empty prefix.
 
     Interval ``i`` stands for the ``length[i]`` bytes that occur at ``suffixes[begin[i]:end[i]]``
-    and nowhere else. It is a maximal repeat if those occurrences differ in the byte before them; only
-    repeats in more than one document count. ``innermost`` is the deepest interval of each suffix.
+    and nowhere else. It is a maximal repeat if those occurrences differ in the byte before them;
+    only repeats in more than one document count. ``innermost`` is the deepest interval of each
+    suffix.
     """
 
     suffixes: np.ndarray

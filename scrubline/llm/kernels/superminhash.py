@@ -85,7 +85,7 @@ def band_keys(slots: np.ndarray, rows: int) -> np.ndarray:
 def overlaps(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The size of the intersection of every two different sets, as a matrix.
 
-    Elements that the same sets hold form one weighted column, and near copies have few such columns.
+    Elements that the same sets hold form one weighted column; near copies have few such columns.
     """
     order = np.argsort(elements)
     holders, runs = arrays.owners(bounds)[order], arrays.run_bounds(elements[order])

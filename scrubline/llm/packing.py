@@ -59,7 +59,8 @@ def token_pieces(
 
     texts = docs.select(id_column, F.make_valid_utf8(text_column)).toDF("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    return texts.mapInArrow(cut, schema)
 
 
 def pack_pieces(
@@ -106,7 +107,7 @@ def pack_pieces(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed token pieces: its ``ids``, and its pieces' ``offsets``."""
+    """One row per ``sequence_id`` of packed pieces, with its ``ids`` and their ``offsets``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     return (

@@ -106,7 +106,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropout_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's piece ids with a tenth of the merges skipped, and whether they decode to it."""
+    """Each document's piece ids with a tenth of the merges skipped, and if they decode to it."""
     codec = PieceCodec(spark, corpus.tokenizer_file("piece_bpe_32k.model"))
     ids = codec.encode(F.col("text"), F.col("doc_id"), dropout=0.1)
     encoded = _documents(spark, folder).withColumn("ids", ids)

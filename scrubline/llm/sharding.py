@@ -71,7 +71,8 @@ def assign_shards(
     """
     shard = shard_of(F.col(key_column), shards)
     place = F.xxhash64(F.lit("slot"), key_column, *tie_columns)
-    cell_bits = (_CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession) // shards).bit_length()
+    cells = _CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    cell_bits = (cells // shards).bit_length()
     placed = rows.select(
         F.struct("*").alias("row"),
         shard.alias("shard"),

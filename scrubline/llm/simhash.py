@@ -92,14 +92,14 @@ def hamming_neighbours(
     fingerprints that meet two at a time, and so a fingerprint's neighbours may be spread over
     several rows; each is listed once. Nulls, and fingerprints without neighbours, have no row.
     """
-    masks = table_masks(radius, blocks)
+    masks = [F.lit(mask).cast("long") for mask in table_masks(radius, blocks)]
     bucket = ["table", "prefix"]
-    prefixes = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
+    prefixes = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
 
     def is_neighbour(one: Column, other: Column) -> Column:
         """Whether two fingerprints are near, and no earlier table has put them together."""
         differing = one.bitwiseXOR(other)
-        agreed = F.array(*(differing.bitwiseAND(F.lit(mask).cast("long")) == 0 for mask in masks))
+        agreed = F.array(*(differing.bitwiseAND(mask) == 0 for mask in masks))
         is_near = (F.bit_count(differing) <= radius) & (differing != 0)
         return is_near & (F.array_position(agreed, True) == F.col("table") + 1)
 

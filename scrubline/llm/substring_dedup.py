@@ -155,7 +155,7 @@ def _in_blocks(
 
 
 def _judge(block: pa.Table, min_length: int) -> pa.Table:
-    """A block's removed spans, with an ``end``, and its still doubtful stretches, with ``bytes``."""
+    """A block's removed spans, with an ``end``, and its doubtful stretches, with ``bytes``."""
     data, bounds = arrays.text_bytes(block["bytes"])
     tree = repeat_tree(data, bounds, block["id"].to_numpy(), min_length)
     reach = np.zeros(len(data), np.int64)
@@ -185,7 +185,8 @@ def _repeat_groups(block: pa.Table, min_length: int) -> Iterator[pa.RecordBatch]
     counts = tree.end[tree.is_maximal] - begin
     for part in arrays.slices(counts + lengths, _OCCURRENCES_PER_BATCH):
         members = arrays.ranges(begin[part], counts[part])
-        found = pa.StructArray.from_arrays([tree.documents[members], starts[members]], ["id", "start"])
+        places = [tree.documents[members], starts[members]]
+        found = pa.StructArray.from_arrays(places, ["id", "start"])
         spelled = data[arrays.ranges(tree.suffixes[begin[part]], lengths[part])]
         yield pa.record_batch(
             {

@@ -74,7 +74,7 @@ def _query(known: _Knowledge) -> Query:
 
 
 def _sequence(items: Iterable[tuple]) -> _Knowledge:
-    """Multiply out neighbouring string sets while they stay small, and require each such stretch."""
+    """Multiply out neighbouring string sets while they stay small, and require each product."""
     required, strings = [], _EMPTY_STRING
     for known in (_item(*item) for item in items):
         if not isinstance(known, frozenset):

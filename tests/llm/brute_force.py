@@ -44,7 +44,8 @@ def cosine_links(rows, threshold):
     ]
     return [
         (at, other_at)
-        for (at, one, label, norm), (other_at, other, other_label, other_norm) in combinations(usable, 2)
+        for number, (at, one, label, norm) in enumerate(usable)
+        for other_at, other, other_label, other_norm in usable[number + 1 :]
         if label == other_label
         and len(one) == len(other)
         and dot(one, other) / (norm * other_norm) >= threshold

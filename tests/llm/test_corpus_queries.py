@@ -63,7 +63,7 @@ def test_secret_findings(spark, folder, texts):
 
 def test_packed_pieces(spark, folder, texts):
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    ids = {doc_id: np.array([*library.encode(text).ids, 1], "<u4") for doc_id, text in texts.items()}
+    ids = {n: np.array([*library.encode(text).ids, 1], "<u4") for n, text in texts.items()}
     found = queries.packed_pieces(spark, folder).collect()
     assert {(row.doc_id, row.start, row.ids_crc32) for row in found} == {
         (doc_id, start, zlib.crc32(own[start : start + 4096]))
@@ -77,7 +77,7 @@ def test_document_shards(spark, folder, texts):
     found = queries.document_shards(spark, folder).collect()
     assert all(row.grown_shard in (row.shard, 40) and 0 <= row.shard < 40 for row in found)
     assert {row[:3] for row in found} == {
-        (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        (n, len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in texts.items()
     }
 
 
@@ -111,7 +111,7 @@ def test_the_pipeline_packs_good_documents_once_and_no_bad_ones(spark, folder, t
     quality = {row["doc_id"]: row["quality"] for row in read_table(folder, "labels")}
     groups = brute_force.jaccard_components(texts.items(), 5, 50)
     assert len({texts[doc_id] for doc_id in packed}) == len(packed)
-    assert all((doc_id in packed) == label for doc_id, label in quality.items() if groups[doc_id] == doc_id)
+    assert all((n in packed) == label for n, label in quality.items() if groups[n] == n)
 
 
 def run_stages(spark, docs, folder):
@@ -128,7 +128,8 @@ def run_stages(spark, docs, folder):
 def test_each_stage_has_its_effect_on_odd_rows(spark, tmp_path):
     footer, long = "menu\nlegal\ncontact", prose(1, 5000)
     # The password is made up for the test.
-    texts = [None, "", footer, f"own line\n{footer}", footer, long, f"{long} more", "a passwd=made-up b"]
+    secret = "a passwd=made-up b"
+    texts = [None, "", footer, f"own line\n{footer}", footer, long, f"{long} more", secret]
     rows = [(n, text, None, "one", text and len(text) or None) for n, text in enumerate(texts)]
     rows += [rows[2], (None, "no id", "en", None, None)]
     own = ("kept", "secrets", "n_lines")

@@ -40,7 +40,7 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark):
 
     with settings(spark, AS_IF_LARGE):
         frame = literal_rows(spark, rows, VECTORS)
-        options = {"label_column": "label", "recall": 0.999999, "sample_size": 100, "block_size": 32}
+        options = dict(label_column="label", recall=0.999999, sample_size=100, block_size=32)
         found = group_near_embeddings(frame, **options).collect()
     links = [(rows[a][0], rows[b][0]) for a, b in brute_force.cosine_links(rows, 0.98)]
     degrees = Counter(end for link in links for end in link)
@@ -65,9 +65,10 @@ def test_odd_rows_have_defined_results(spark):
     ]
     broken = [None, [], [0.0] * 3, [*v, None], [1.0, float("nan"), 3.0], [float("inf"), 2.0, 3.0]]
     expected += [((n, vector, 1), (0, n, True)) for n, vector in enumerate(broken * 2, start=20)]
-    frame = with_clashing_columns(literal_rows(spark, [row for row, _ in expected], VECTORS), "kept")
+    frame = literal_rows(spark, [row for row, _ in expected], VECTORS)
+    frame = with_clashing_columns(frame, "kept")
     found = passed_through(group_near_embeddings(frame, label_column="label").collect())
-    assert Counter((row.vec_id, row.n_links, row.component_id, row.kept) for row in found) == Counter(
+    assert Counter((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == Counter(
         (row[0], *verdict) for row, verdict in expected
     )
 
@@ -93,4 +94,5 @@ def test_the_learned_rotation_balances_the_bits_and_lowers_the_quantisation_erro
     rotated = points @ rotation
     assert np.allclose(rotation @ rotation.T, np.eye(16))
     assert np.abs((rotated > 0).mean(axis=0) - 0.5).max() < 0.05
-    assert np.square(np.sign(rotated) - rotated).sum() < 0.7 * np.square(np.sign(points) - points).sum()
+    before, after = (np.square(np.sign(each) - each).sum() for each in (points, rotated))
+    assert after < 0.7 * before

@@ -24,7 +24,8 @@ from tests.support import settings
 def signature_without_stopping(elements):
     slots = [2**64 - 1] * SIGNATURE_SIZE
     for element in elements:
-        draws = arrays.mix(element + arrays.GOLDEN * np.arange(1, SIGNATURE_SIZE + 1, dtype=np.uint64))
+        steps = np.arange(1, SIGNATURE_SIZE + 1, dtype=np.uint64)
+        draws = arrays.mix(element + arrays.GOLDEN * steps)
         order = list(range(SIGNATURE_SIZE))
         for level, draw in enumerate(draws.tolist()):
             other = level + (draw >> 40) * (SIGNATURE_SIZE - level) // 2**24
@@ -61,7 +62,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, size, percent, block_wei
     rows = list(zip(rng.sample(range(-999, 999), len(texts)), texts))
     with settings(spark, AS_IF_LARGE):
         docs = docs_of(spark, rows)
-        found = group_near_duplicates(docs, size, percent / 100, block_weight=block_weight).collect()
+        grouped = group_near_duplicates(docs, size, percent / 100, block_weight=block_weight)
+        found = grouped.collect()
     groups = brute_force.jaccard_components(rows, size, percent)
     assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in found} == {
         doc_id: (len(brute_force.shingles(text, size)), groups[doc_id], groups[doc_id] == doc_id)
@@ -96,7 +98,7 @@ def test_odd_rows_have_defined_results(spark):
     ]
     docs = with_clashing_columns(docs_of(spark, [row for row, _ in expected]), "kept")
     found = passed_through(group_near_duplicates(docs, 3, 0.85).collect())
-    assert Counter((row.doc_id, row.n_shingles, row.component_id, row.kept) for row in found) == Counter(
+    assert Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found) == Counter(
         (doc_id, count, group, doc_id == group) for (doc_id, _), (count, group) in expected
     )
 

@@ -48,8 +48,10 @@ def test_an_item_that_fits_no_bin_is_refused(length):
 def test_encoding_by_words_gives_the_ids_of_the_library(vocabulary, monkeypatch):
     monkeypatch.setattr(word_tokenizer, "_MOST_CACHED_WORDS", 50)
     rng, library = random.Random(1), Tokenizer.from_file(tokenizer_file(vocabulary))
-    parts = [*" \t\n\v\f\r\x1c\x85  ", "it", "'s", "'", "ΟΔΟΣ", "e", "́", "İ", "12"]
-    parts += ["<|endoftext|>", "😀", "!?", ".", ",", "word", "x" * 60, "\0", "<", "̸", "ᄀ", "ᅡ"]
+    parts = [*" \t\n\v\f\r\x1c\x85\xa0\N{EM SPACE}", "it", "'s", "'", "ΟΔΟΣ", "e", "İ", "12"]
+    parts += ["\N{COMBINING ACUTE ACCENT}", "\N{COMBINING LONG SOLIDUS OVERLAY}"]
+    parts += ["\N{HANGUL CHOSEONG KIYEOK}", "\N{HANGUL JUNGSEONG A}"]
+    parts += ["<|endoftext|>", "😀", "!?", ".", ",", "word", "x" * 60, "\0", "<", "~", "a~"]
     tokenizer = word_tokenizer.WordTokenizer(library.to_str())
     for _ in range(5):
         texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300))]
@@ -81,7 +83,8 @@ def test_the_sequences_hold_every_piece_of_every_odd_row(spark):
 
 def test_lanes_are_gapless_and_waste_little_even_if_one_document_has_most_pieces(spark):
     rng = random.Random(3)
-    rows = [(rng.choice([0, n]), min(512, int(rng.lognormvariate(4.5, 1)) + 1)) for n in range(9000)]
+    lengths = [min(512, int(rng.lognormvariate(4.5, 1)) + 1) for _ in range(9000)]
+    rows = [(rng.choice([0, n]), length) for n, length in enumerate(lengths)]
     pieces = literal_rows(spark, [*rows, (1, None)], "doc_id bigint, length bigint")
     with settings(spark, AS_IF_LARGE):
         packed = pack_pieces(with_clashing_columns(pieces, "offset"), 512, lane_size=3000).collect()

@@ -16,7 +16,7 @@ LABELS = "doc_id bigint, quality int"
 
 
 def example(number):
-    """A text and its label. One in five is shouted, strewn with symbols, or one word over and over."""
+    """A text and its label. One in five is shouted, strewn with symbols, or stutters."""
     rng = random.Random(number)
     text = words(rng, rng.randint(20, 200))
     junk = ["!! ".join(text).upper(), "$$$ ".join(text), " ".join([max(text, key=len)] * len(text))]
@@ -36,7 +36,8 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 
 def test_a_text_has_its_words_its_word_pairs_and_the_n_grams_within_its_words():
-    counts = [np.diff(bounds).tolist() for _, bounds in features(pa.array(["a größe", None, "xy"]), 20)]
+    kinds = features(pa.array(["a größe", None, "xy"]), 20)
+    counts = [np.diff(bounds).tolist() for _, bounds in kinds]
     assert counts == [[2, 0, 1], [1, 0, 0], [6, 0, 2], [4, 0, 1], [3, 0, 0]]
 
 
@@ -52,7 +53,8 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     rows = [(1, None), (2, ""), (3, " \n"), (None, prose(3, 50)), *[(4, prose(3, 50))] * 2]
     docs = with_clashing_columns(docs_of(spark, [*rows, (5, junk_at_the_end)]), "score")
     score = quality_score(spark, model, F.col("text"))
-    found = {row.doc_id: row.score for row in passed_through(docs.withColumn("score", score).collect())}
+    scored = passed_through(docs.withColumn("score", score).collect())
+    found = {row.doc_id: row.score for row in scored}
     assert 0 < found[1] == found[2] == found[3] < 1
     assert found[None] == found[4] > 0.9 and found[5] < 0.1
     assert docs_of(spark, []).select(score).collect() == []
@@ -69,7 +71,8 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
 def test_odd_labels_have_defined_results(spark):
     docs = docs_of(spark, [(1, "tie"), (1, "tie"), (2, None), (3, "other"), (None, "no id")])
     labels = [(1, 0), (1, 1), (2, 0), (2, 0), (2, 1), (2, None), (3, 7), (None, 1), (9, 1)]
-    sample = labelled_sample(with_clashing_columns(docs), literal_rows(spark, labels, LABELS), "quality")
+    labels = literal_rows(spark, labels, LABELS)
+    sample = labelled_sample(with_clashing_columns(docs), labels, "quality")
     assert sorted(zip(*sample.to_pydict().values())) == [("", 0), ("tie", 1)]
 
 

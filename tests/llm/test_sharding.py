@@ -18,12 +18,13 @@ from tests.support import executed_plan, rows_of, settings
 def test_the_hash_is_that_of_the_published_algorithm(spark, shards):
     rng = random.Random(shards)
     keys = [0, 1, -1, 256, 2**63 - 1, -(2**63), *(rng.getrandbits(64) - 2**63 for _ in range(500))]
-    found = literal_rows(spark, [*zip(keys)], "key bigint").select("key", jump_hash(F.col("key"), shards))
-    assert dict(found.collect()) == {key: brute_force.jump_hash(key % 2**64, shards) for key in keys}
+    frame = literal_rows(spark, [*zip(keys)], "key bigint")
+    found = dict(frame.select("key", jump_hash(F.col("key"), shards)).collect())
+    assert found == {key: brute_force.jump_hash(key % 2**64, shards) for key in keys}
 
 
 def test_shards_are_even_and_one_more_takes_keys_only_into_itself(spark):
-    moves = rows_of(spark.range(22_000).select(shard_of(F.col("id"), 10), shard_of(F.col("id"), 11)))
+    moves = rows_of(spark.range(22_000).select(*(shard_of(F.col("id"), n) for n in (10, 11))))
     assert all(after in (before, 10) for before, after in moves)
     assert all(1800 < size < 2200 for size in Counter(after for _, after in moves).values())
 

@@ -30,7 +30,8 @@ def distance(one, other):
 
 
 def plain_fingerprint(text):
-    words, votes = [word.encode() for word in re.findall(r"[^ \t-\r]+", (text or "").lower())], [0] * 64
+    words = [word.encode() for word in re.findall(r"[^ \t-\r]+", (text or "").lower())]
+    votes = [0] * 64
     for at in range(len(words)):
         term_hash, weight = 42, min(len(b"".join(words[at : at + 2])), 32)
         for word in words[at : at + 2]:

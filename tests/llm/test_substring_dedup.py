@@ -90,7 +90,7 @@ def test_crowds_of_copies_and_a_common_passage_are_removed_whatever_the_blocks(s
 def test_odd_rows_have_defined_results(spark):
     fifty, long = "".join(map(chr, range(48, 98))), prose("long", 12_000)
     rows = [(1, None), (2, ""), (3, "short"), (4, "short"), (None, fifty), (None, long[:80])]
-    rows += [(5, fifty), (5, fifty), (5, f"{fifty} again {fifty}"), (6, fifty[1:]), (7, f"é{fifty}ß")]
+    rows += [(5, fifty), (5, fifty), (5, f"{fifty} & {fifty}"), (6, fifty[1:]), (7, f"é{fifty}ß")]
     rows += [(8, f"©{fifty}ü"), (9, fifty[:25]), (10, fifty[25:]), (11, long), (12, f"x{long}y")]
     rows += [(13, "ab" * 40_000), (14, "ba" * 45_000), (14, "ba" * 45_000)]
     frame = with_clashing_columns(docs_of(spark, rows), "removed")
