@@ -43,7 +43,7 @@ def _erase(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _rehearse(spark: SparkSession, options: Namespace) -> dict:
-    """Check the criteria and the guard without writing; count unjudged lines, name dead criteria."""
+    """Check criteria and guard without writing; count unjudged lines and name dead criteria."""
     criteria = _criteria(spark, options)
     _complain(find_dead_criteria(criteria), "reason")
     lines, maximum = read_lines(spark, options.input_directory), options.maximum_matching_proportion
@@ -69,7 +69,7 @@ def _reconcile(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _republish(spark: SparkSession, options: Namespace) -> dict:
-    """Sort the flat output of an erasure into run=<id> folders. Repeat it to continue after a stop."""
+    """Sort an erasure's flat output into run=<id> folders; repeat it to continue after a stop."""
     return {"complete": republish(spark, options.input_directory, options.output_directory)}
 
 
@@ -91,7 +91,7 @@ def _parser() -> ArgumentParser:
     def archive_command(name: str, run: Callable, guarded: bool = True) -> Callable:
         add = command(name, run)
         add("--removal-criteria", required=True, help="file or folder with one criterion per line")
-        allowed = f"a schema that criteria may declare; can be repeated (default: {CRITERIA_SCHEMA})"
+        allowed = f"a schema that criteria may declare; repeatable (default: {CRITERIA_SCHEMA})"
         add("--criteria-schema", action="append", default=[], dest="criteria_schemas", help=allowed)
         add("--input-directory", required=True, help="folder with the event lines")
         if guarded:

@@ -48,7 +48,8 @@ def steps_of(path: str) -> str:
     steps = f"regexp_replace({bracketed}, {name_or_zeros}, {literal('$1$2')})"
     each = f"""regexp_extract_all({steps}, {literal(r"\['[^']*'\]|\[[0-9]+\]")}, 0)"""
     name = "substr(step, 3, length(step) - 4)"
-    step = f"IF({json_limits.is_overlong_name(name)}, {member_step(json_limits.stand_in(name))}, step)"
+    to_stand_in = member_step(json_limits.stand_in(name))
+    step = f"IF({json_limits.is_overlong_name(name)}, {to_stand_in}, step)"
     return f"array_join(transform({each}, step -> {step}), '')"
 
 

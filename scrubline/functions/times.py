@@ -18,7 +18,8 @@ def utc_hour(time: str) -> str:
 def utc_text(time: str) -> str:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss.SSS``."""
     millis = f"pmod(unix_millis({time}), {_DAY_MILLIS})"
-    parts = f"{millis} DIV 3600000, {millis} DIV 60000 % 60, {millis} DIV 1000 % 60, {millis} % 1000"
+    clock = f"{millis} DIV 3600000, {millis} DIV 60000 % 60, {millis} DIV 1000 % 60"
+    parts = f"{clock}, {millis} % 1000"
     return f"concat(string({utc_date(time)}), format_string(' %02d:%02d:%02d.%03d', {parts}))"
 
 

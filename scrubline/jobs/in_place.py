@@ -82,8 +82,8 @@ def erase_runs(
 ) -> RewriteReport:
     """Replace each ``run=`` folder of a text archive that has matching lines by its other lines.
 
-    The guard judges the archive as a whole, before any change. A replaced folder keeps its name, its
-    marker files and its compression. After a crash, calling this again first completes the
+    The guard judges the archive as a whole, before any change. A replaced folder keeps its name,
+    its marker files and its compression. After a crash, calling this again first completes the
     interrupted replacement.
     """
     visible = files.list_names(spark, archive, "[!_.]*")

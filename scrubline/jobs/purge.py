@@ -16,7 +16,9 @@ from scrubline.sources.partitioned import PartitionedTable
 from scrubline.sources.scratch import scratch_scope
 
 _LINE = ("line_id", "run_id")
-_LOG_SCHEMA = "line_id bigint, request_id bigint, due_at timestamp, purged_at timestamp, run_id string"
+_LOG_SCHEMA = (
+    "line_id bigint, request_id bigint, due_at timestamp, purged_at timestamp, run_id string"
+)
 
 
 def _earliest_due(rows: DataFrame, *keys: str) -> DataFrame:
@@ -39,7 +41,7 @@ class RemovedLines:
         self.log = PartitionedTable(spark, f"{folder}/purge_log", _LOG_SCHEMA, "run_id")
 
     def due_times(self, schedule: DataFrame) -> DataFrame:
-        """The stored lines that a :func:`purge_schedule` covers, with ``request_id`` and ``due_at``."""
+        """The stored lines that a schedule covers, with their ``request_id`` and ``due_at``."""
         return _earliest_due(RuleIndex(schedule).hits(self.store.read(), *_LINE), *_LINE)
 
     def purge(self, schedule: DataFrame, as_of: datetime) -> None:

@@ -71,7 +71,7 @@ def resume_erasure(
     with scratch_scope(spark):
         lines, matcher = read_lines(spark, config.input_directory), Matcher(criteria)
         if started:
-            # The same criteria have passed the guard on the same files, so nothing is counted again.
+            # The same criteria have passed the guard on the same files already.
             sides = by_side(matcher.flag(lines), outputs)
         else:
             _, sides = guarded_split(lines, matcher, outputs, config.maximum_matching_proportion)

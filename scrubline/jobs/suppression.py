@@ -20,7 +20,12 @@ _REVISION = "revision int, filings bigint, first_filed_at timestamp, last_filed_
 
 def _latest_revisions(rules: DataFrame) -> DataFrame:
     latest = F.max(F.struct("revision", "filings", "first_filed_at", "last_filed_at"))
-    return rules.groupBy(*RULE_COLUMNS).agg(latest.alias("latest")).select(*RULE_COLUMNS, "latest.*")
+    per_rule = rules.groupBy(*RULE_COLUMNS).agg(latest.alias("latest"))
+    return per_rule.select(*RULE_COLUMNS, "latest.*")
+
+
+def _once_each(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
 
 
 class SuppressionList:
@@ -37,8 +42,8 @@ class SuppressionList:
 
         invalid = f"{_FILING}, raw_line string, error_kind string"
         self._spark = spark
-        self.quarantine = table("quarantine", invalid, ["error_kind"], lambda rows: rows.distinct())
-        self._filings = table("filings", f"{_FILING}, {_RULE}", RULE_COLUMNS, lambda r: r.distinct())
+        self.quarantine = table("quarantine", invalid, ["error_kind"], _once_each)
+        self._filings = table("filings", f"{_FILING}, {_RULE}", RULE_COLUMNS, _once_each)
         self._requests = table("requests", _REQUEST, ["request_id"], current_changes)
         self._rules = table("rules", f"{_RULE}, {_REVISION}", RULE_COLUMNS, _latest_revisions)
 

@@ -104,8 +104,8 @@ def require_valid(lines: DataFrame, *schemas: str) -> DataFrame:
     """The criteria of a list that is valid throughout.
 
     Skipping a bad line would leave somebody's request unserved without notice, so a list with any
-    invalid line is refused whole, by one :class:`CriteriaError` that reports them all. The report is
-    stored, so it stays as it is while the list is being repaired.
+    invalid line is refused whole, by one :class:`CriteriaError` that reports them all. The report
+    is stored, so it stays as it is while the list is being repaired.
     """
     invalid = invalid_criteria(lines, *schemas).select("raw_line", "error_kind")
     if invalid.isEmpty():

@@ -106,7 +106,8 @@ class Matcher:
         """``line_hash`` and ``digest`` of each matching line, from one scan without a shuffle."""
         if self._predicate:
             matching = texts.where(self._predicate.matches_line("raw_line"))
-            return checkpoint(matching.selectExpr(_LINE_HASH, _LINE_DIGEST).toDF("line_hash", "digest"))
+            digests = matching.selectExpr(f"{_LINE_HASH} AS line_hash", f"{_LINE_DIGEST} AS digest")
+            return checkpoint(digests)
         # Once stored, the numbers tell equal lines apart, whichever attempt of a task drew them.
         numbered = texts.withColumn("line_no", F.monotonically_increasing_id())
         seen = self._index.sightings(

@@ -1,8 +1,8 @@
 """Matching criteria lists of any length with equi-joins.
 
 The cues of each line are sieved by those of the sought values, without a shuffle. Only a line with
-a cue that passes is parsed, once, and only the narrow rows of its sightings are joined to the rules.
-So the work per line does not depend on the length of the list, and no line is shuffled.
+a cue that passes is parsed, once, and only the narrow rows of its sightings are joined to the
+rules. So the work per line does not depend on the length of the list, and no line is shuffled.
 """
 
 from collections.abc import Callable, Collection

@@ -10,7 +10,7 @@ from scrubline.functions.sql import let
 from scrubline.session import max_filter_bytes
 
 _BYTES_PER_BLOCK = 64
-# Up to this size a filter is made roomier than it has to be, so that its first word stops most keys.
+# Up to this size a filter is roomier than it has to be, so that its first word stops most keys.
 _ROOMY_BLOCKS = 4096
 
 
@@ -19,7 +19,7 @@ class Sieve:
 
     It reaches the tasks as the value of a scalar subquery. Unlike a broadcast join, that can be
     asked about any number of keys within one row. It stays within the session's limit; if it has to
-    be overfilled for that, it is no longer ``is_fine``: still correct, but letting ever more through.
+    be overfilled for that, it is no longer ``is_fine``: still correct, but letting more through.
     """
 
     def __init__(self, keys: DataFrame, count: int):

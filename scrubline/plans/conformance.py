@@ -41,7 +41,8 @@ def _faults(schema: Mapping, path: tuple[str, ...]) -> Iterator[tuple[str, str]]
     kind = documents.node_kind(_node(path))
     if wanted := schema.get("type"):
         types = [wanted] if isinstance(wanted, str) else wanted
-        yield f"NOT {_has_type(_node(path), types)}", f"{place} must be of type {' or '.join(types)}"
+        message = f"{place} must be of type {' or '.join(types)}"
+        yield f"NOT {_has_type(_node(path), types)}", message
     if pattern := schema.get("pattern"):
         # In JSON Schema, unlike Java, a final dollar sign does not match before a line end.
         strict = literal(re.sub(r"(?<!\\)\$\Z", r"\\z", pattern))

@@ -14,7 +14,6 @@ from scrubline.operators.events import sighting_rows, well_formed_events
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.matching import Matcher
 from scrubline.operators.rule_index import RuleIndex
-from scrubline.operators.substrings import find_needles
 from scrubline.sources.scratch import checkpoint
 
 # Shorter values, such as "plus" or "4096", turn up everywhere by coincidence.
@@ -75,8 +74,8 @@ def propose_closing_criteria(lines: DataFrame, criteria: DataFrame) -> DataFrame
     """The rules that would erase the residual identifiers too, with the lines each would take.
 
     Every finding is accounted for. A rule for a payload covers all versions of its schema. Where no
-    rule can name a place, ``criterion_line`` is null and ``obstacle`` says why: ``no_schema_key`` or
-    ``quote_in_member_name``. ``is_short`` marks the values that may be there by coincidence.
+    rule can name a place, ``criterion_line`` is null and ``obstacle`` says why: ``no_schema_key``
+    or ``quote_in_member_name``. ``is_short`` marks the values that may be there by coincidence.
     """
     is_plain = "steps = ''"
     any_version = f"concat({schema_keys.family(schema_keys.readable_key('schema_key'))}, '/*-*-*')"

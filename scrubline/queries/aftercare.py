@@ -40,8 +40,8 @@ def mask_retained_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purge_removed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the lines that the backlog erases, and destroy them 30 days after verification.
 
-    Purges as of 1 May 2024, and twice as of 8 May. Gives for each line when it falls due, with which
-    request, and when it was destroyed.
+    Purges as of 1 May 2024, and twice as of 8 May. Gives for each line when it falls due, with
+    which request, and when it was destroyed.
     """
     warehouse = Warehouse(spark, tables_dir)
     criteria = checkpoint(valid_criteria(warehouse.backlog).drop("raw_line"))
@@ -51,7 +51,8 @@ def purge_removed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     schedule = checkpoint(purge_schedule(criteria, warehouse.request_changes, timedelta(days=30)))
     for day in (1, 8, 8):
         removed.purge(schedule, as_of=datetime(2024, 5, day, tzinfo=UTC))
-    waiting = removed.store.read().select("line_id").join(removed.due_times(schedule), "line_id", "left")
+    still_stored = removed.store.read().select("line_id")
+    waiting = still_stored.join(removed.due_times(schedule), "line_id", "left")
     return removed.log.read().unionByName(waiting, allowMissingColumns=True).drop("run_id")
 
 

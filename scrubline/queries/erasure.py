@@ -82,7 +82,7 @@ def erase_archive_long_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def erase_mixed_schema_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Erase by one file of backlog and ``draft`` criteria that declare version 1 or 2 of their schema.
+    """Erase by one file of backlog and ``draft`` criteria in two versions of their schema.
 
     Gives per schema its criteria and the lines they hit, beside the lines written and those that
     stayed unjudged; no rows if the job is refused.
@@ -94,7 +94,8 @@ def erase_mixed_schema_criteria(spark: SparkSession, tables_dir: str) -> DataFra
         filed = reduce(DataFrame.union, (source.select("raw_line") for source in sources))
         criteria, criteria_file = valid_criteria(filed, *schemas), f"{text.folder}/mixed"
         write_lines(criteria, criteria_file)
-        config = ErasureConfig.from_arguments(**_arguments(criteria_file, text.archive(), outputs, 0.5))
+        arguments = _arguments(criteria_file, text.archive(), outputs, 0.5)
+        config = ErasureConfig.from_arguments(**arguments)
         report = run_erasure(spark, replace(config, criteria_schemas=schemas, count_unjudged=True))
         allowed, unjudged = [(schema,) for schema in schemas], report.unjudged_lines
     counts = {f"{side}_lines": count_lines(spark, folder) for side, folder in outputs.items()}

@@ -57,7 +57,8 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
 def names_holding(spark: SparkSession, folder: str, file_name: str) -> set[str]:
     """The names of the folders directly inside a folder that have a file of the given name."""
     file_system, pattern = _locate(spark, f"{verbatim(folder)}/*/{file_name}")
-    return {status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()}
+    found = file_system.globStatus(pattern) or ()
+    return {status.getPath().getParent().getName() for status in found}
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:

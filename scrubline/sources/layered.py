@@ -17,7 +17,7 @@ class LayeredTable:
 
     ``combine`` reduces rows to what the table holds, and must give the same result whether or not
     some of them were reduced before. Rows are divided into ``buckets`` by a hash of their keys, so
-    that a reader of a few keys opens few files; an existing table keeps the number it was made with.
+    that a reader of a few keys opens few files; an existing table keeps its own number of them.
 
     The layers are merged into one when they have doubled the table or become very many, so over
     time a row is rewritten only a few times. A table has one writer at a time.

@@ -73,7 +73,8 @@ class PartitionedTable:
         if not paths:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).format(self._format)
-        rows = reader.load([*map(files.verbatim, paths)], basePath=self.path, pathGlobFilter="[!_]*")
+        reader = reader.options(basePath=self.path, pathGlobFilter="[!_]*")
+        rows = reader.load([*map(files.verbatim, paths)])
         return rows.fillna("", [self._column]).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:

@@ -38,7 +38,7 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 
 def publish(spark: SparkSession, draft: str, folder: str) -> None:
-    """Move the files of a finished draft to ``folder`` and mark it. May be repeated after a stop."""
+    """Move a finished draft's files to ``folder`` and mark it. May be repeated after a stop."""
     if files.exists(spark, folder):
         files.move_missing(spark, draft, folder)
     else:
@@ -55,7 +55,8 @@ def finished_draft(spark: SparkSession, target: str, write: Callable[[str], None
     """
     parent, _, name = files.qualified(spark, target).rpartition("/")
     prefix = f"_draft-{sha256(name.encode()).hexdigest()[:16]}"
-    for left_over in (f"{parent}/{each}" for each in files.list_names(spark, parent, f"{prefix}-*")):
+    for draft_name in files.list_names(spark, parent, f"{prefix}-*"):
+        left_over = f"{parent}/{draft_name}"
         _log.warning("an interrupted run left %s; remove it once %s is complete", left_over, target)
         if is_complete(spark, left_over):
             yield f"{left_over}/content"

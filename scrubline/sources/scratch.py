@@ -100,6 +100,6 @@ def observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Observation]
 
 
 def measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
-    """A :func:`checkpoint` of ``rows``, and the values of some aggregates taken in the same pass."""
+    """A :func:`checkpoint` of ``rows``, and the values of some aggregates from the same pass."""
     rows, observation = observed(rows, *aggregates)
     return checkpoint(rows), list(observation.get.values())

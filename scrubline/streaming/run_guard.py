@@ -1,7 +1,7 @@
 """The proportion guard for each arriving run: publish its retained lines, or hold all of it."""
 
 from collections.abc import Collection
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +28,10 @@ _SETTLED = "settled"
 class RunGuard(StreamJob):
     """Collects the records of each run, and settles the run once a later one has begun.
 
-    Each record is stored once: in ``intake`` while its run is the newest, then in ``held`` or, for a
-    released run, in ``published`` or ``withheld``. A straggler has its run judged again on all its
-    records, and moved if the verdict changes. Only for that are the matching records of released
-    runs withheld instead of dropped; :meth:`close_runs` ends it.
+    Each record is stored once: in ``intake`` while its run is the newest, then in ``held`` or, for
+    a released run, in ``published`` or ``withheld``. A straggler has its run judged again on all
+    its records, and moved if the verdict changes. Only for that are the matching records of
+    released runs withheld instead of dropped; :meth:`close_runs` ends it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, criteria: DataFrame, maximum: float):
@@ -83,7 +83,8 @@ class RunGuard(StreamJob):
         return counts.withColumns({"proportion": proportion, "outcome": outcome})
 
     def _held_among(self, run_ids: Collection[str]) -> set[str]:
-        return set(self._tally.partitions_of(self.verdicts(run_ids).where(F.col("outcome") == _HELD)))
+        held = self.verdicts(run_ids).where(F.col("outcome") == _HELD)
+        return set(self._tally.partitions_of(held))
 
     def _settle(self, run_ids: set[str], arrivals: DataFrame) -> None:
         """Put the records of some runs where they belong. Copying first means a stop loses none."""
@@ -91,9 +92,15 @@ class RunGuard(StreamJob):
             return
         held = self._held_among(run_ids)
         released = run_ids - held
-        vacated = {self.intake: run_ids, self.published: held, self.withheld: held, self.held: released}
-        misplaced = (table.read(runs) for table, runs in vacated.items())
-        moving = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), misplaced, arrivals)
+        vacated = {
+            self.intake: run_ids,
+            self.published: held,
+            self.withheld: held,
+            self.held: released,
+        }
+        moving = arrivals
+        for table, runs in vacated.items():
+            moving = moving.unionByName(table.read(runs), allowMissingColumns=True)
         moving = checkpoint(distinct_records(moving.fillna({"matched": False})))
 
         def store(table: PartitionedTable, runs: set[str], condition: str) -> None:

@@ -21,6 +21,10 @@ _LOG_SCHEMA = "line_id bigint, criterion_id bigint, filed_at timestamp, run_id s
 _LINE = ("line_id", "run_id")
 
 
+def _first_per_line(entries: DataFrame) -> DataFrame:
+    return earliest_filing(entries, *_LINE)
+
+
 class CriteriaSweep(StreamJob):
     """Reads criterion lines as a stream, and removes the stored lines that they hit.
 
@@ -36,9 +40,7 @@ class CriteriaSweep(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, line_schema: str = LINE_SCHEMA):
         super().__init__(spark, folder)
         self.stores = SplitStores(spark, folder, line_schema)
-        self.log = LayeredTable(
-            spark, f"{folder}/log", _LOG_SCHEMA, ["run_id"], lambda rows: earliest_filing(rows, *_LINE)
-        )
+        self.log = LayeredTable(spark, f"{folder}/log", _LOG_SCHEMA, ["line_id"], _first_per_line)
         invalid = f"{SCHEMAS['criteria_backlog']}, error_kind string"
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", invalid)
 
@@ -52,7 +54,7 @@ class CriteriaSweep(StreamJob):
         return self.stores.retained.read().join(self.log.read(), "line_id", "left_anti")
 
     def settle(self) -> None:
-        """Move the logged lines out of the retained files. Call it whenever the stream is stopped."""
+        """Move the logged lines out of the retained files. Call it whenever the stream stops."""
         removed, retained = self.stores.removed, self.stores.retained
         retained.recover()
         with scratch_scope(self.spark):

@@ -47,7 +47,8 @@ def test_only_the_touched_sessions_change_and_a_repeat_writes_nothing(spark, tmp
     untouched = visible_files(tmp_path / "start_day=2024-03-03")
 
     sessions.apply_erasure(erased, retained)
-    summary = sessions.read().selectExpr("domain_sessionid", "day(started_at)", "user_ids", "corrected")
+    shown = ("domain_sessionid", "day(started_at)", "user_ids", "corrected")
+    summary = sessions.read().selectExpr(*shown)
     expected = [("apart", 3, [], False), ("beside", 2, [], False), ("thinned", 2, ["bob"], True)]
     assert rows_of(summary) == expected and "ada" not in parquet_values(tmp_path)
     assert visible_files(tmp_path / "start_day=2024-03-03") == untouched
@@ -60,12 +61,15 @@ def test_masking_replaces_whole_texts_and_nothing_else(spark):
     before = r'{ "a@b" : 1.50, "x":"to a@b", "x": ["a@c", "a%40b"]}'
     after = r'{ "[erased]" : 1.50, "x":"[erased]", "x": ["a@c", "[erased]"]}'
     expected = {
-        event_line(contexts=before, se_label="xa@by"): (event_line(contexts=after, se_label="[erased]"), 4),
+        event_line(contexts=before): (event_line(contexts=after), 3),
+        event_line(se_label="xa@by"): (event_line(se_label="[erased]"), 1),
+        event_line(contexts='["a\\u0040b"]'): (event_line(contexts='["[erased]"]'), 1),
         'cut\t{"to": "a@b"}\ta\\u0040b': ("cut\t[erased]\ta\\u0040b", 1),
         event_line(page_url="A@B a%40B"): (event_line(page_url="A@B a%40B"), 0),
         "": ("", 0),
     }
-    masked = mask_addresses(lines_of(spark, expected), criteria_of(spark, pojo_criterion("user_id", "a@b")))
+    criteria = criteria_of(spark, pojo_criterion("user_id", "a@b"))
+    masked = mask_addresses(lines_of(spark, expected), criteria)
     found = sorted(masked.select("line_id", "raw_line", "masked_texts").collect())
     assert [row[1:] for row in found] == list(expected.values())
 
@@ -80,14 +84,16 @@ def test_masking_agrees_with_plain_python(spark, odd_warehouse):
 
     def masked_field(text, mark):
         if mark == "J":
-            return re.sub(r'"(?:[^"\\]|\\.)*"', lambda s: masked(s[0], json.loads(s[0]), '"[erased]"'), text)
+            string = re.compile(r'"(?:[^"\\]|\\.)*"')
+            return string.sub(lambda s: masked(s[0], json.loads(s[0]), '"[erased]"'), text)
         return masked(text, text, "[erased]")
 
     expected = {}
     for line_id, _, _, line in odd_tables()["archive_lines"]:
         if not brute_force.matches(filed, line):
             texts = line.split("\t")
-            marks = "S" * len(texts) if brute_force.read_event(line) is None else brute_force.MARKS.values()
+            is_malformed = brute_force.read_event(line) is None
+            marks = "S" * len(texts) if is_malformed else brute_force.MARKS.values()
             line = "\t".join(map(masked_field, texts, marks))
             expected[line_id] = (line, line.count("[erased]"))
     found = aftercare.mask_retained_addresses(spark, odd_warehouse).collect()
@@ -98,7 +104,7 @@ def test_a_purge_destroys_what_is_due_and_logs_it_once_despite_a_crash(spark, tm
     users = ["ada", "bob", "eve"]
     criteria = criteria_of(spark, *(pojo_criterion("user_id", user) for user in users))
     statuses = [(0, "verified"), (1, "verified"), (0, "received")]
-    changes = [(n, n, MARCH + timedelta(day), status, None) for n, (day, status) in enumerate(statuses)]
+    changes = [(n, n, MARCH + timedelta(day), to, None) for n, (day, to) in enumerate(statuses)]
     changes = literal_rows(spark, changes, SCHEMAS["request_changes"])
     schedule = purge_schedule(criteria, changes, grace=timedelta(30))
     removed = RemovedLines(spark, f"{tmp_path}/store")
@@ -116,7 +122,8 @@ def test_a_purge_destroys_what_is_due_and_logs_it_once_despite_a_crash(spark, tm
 
 def test_a_partly_republished_run_is_skipped_by_readers_and_then_completed(spark, tmp_path):
     first, second = (event_line(etl_tstamp=f"2024-03-0{day} 02:00:00.500") for day in (1, 2))
-    runs = {first: "2024-03-01-02-00-00", second: "2024-03-02-02-00-00", second[:40]: "2024-03-02-02-00-00"}
+    runs = {first: "2024-03-01-02-00-00"}
+    runs |= dict.fromkeys([second, second[:40]], "2024-03-02-02-00-00")
     runs |= dict.fromkeys(["", event_line(etl_tstamp="2024-02-30 02:00:00.000")], "unknown")
     for name in ("part-0", "part-1"):
         write_text(tmp_path / "flat" / name, runs)

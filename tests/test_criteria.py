@@ -57,7 +57,8 @@ def test_a_list_is_refused_with_all_its_invalid_lines(spark):
 
 def test_all_errors_stay_readable_after_the_file_has_been_repaired(spark, tmp_path):
     path = write_text(tmp_path / "criteria.json", [f"line {n}" for n in range(1199)] + ["{}"])
-    with pytest.raises(InvalidCriteriaError, match="1199 not_json_object, 1 wrong_schema") as refusal:
+    per_kind = "1199 not_json_object, 1 wrong_schema"
+    with pytest.raises(InvalidCriteriaError, match=per_kind) as refusal:
         require_valid(read_lines(spark, path))
     write_text(tmp_path / "criteria.json", [pojo_criterion("user_id", "a")])
     assert refusal.value.invalid_lines.distinct().count() == 1200

@@ -1,4 +1,4 @@
-"""JSON beyond the limits of Spark's parser. All texts, corrupted or not, are made up for the tests."""
+"""JSON beyond the limits of Spark's parser. All texts, corrupted or not, are made up."""
 
 import json
 
@@ -26,7 +26,8 @@ def nested(inner, levels=1000):
 
 
 def with_payload(members, **texts):
-    return event_line(contexts=f'{{"data": [{{"schema": "{KEY}", "data": {{{members}}}}}]}}', **texts)
+    contexts = f'{{"data": [{{"schema": "{KEY}", "data": {{{members}}}}}]}}'
+    return event_line(contexts=contexts, **texts)
 
 
 def test_validity_does_not_depend_on_size(spark):

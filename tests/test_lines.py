@@ -66,7 +66,8 @@ def test_times_are_utc_and_the_callers_time_zone_stays(spark):
     with settings(spark, zone):
         events = parse_events(lines_of(spark, [event_line(etl_tstamp=time)]), "etl_tstamp")
         spelled = fields.field_text(FieldType.TIME, "etl_tstamp")
-        assert rows_of(events.selectExpr("unix_millis(etl_tstamp)", spelled)) == [(1711852200007, time)]
+        found = rows_of(events.selectExpr("unix_millis(etl_tstamp)", spelled))
+        assert found == [(1711852200007, time)]
         assert spark.conf.get("spark.sql.session.timeZone") == "Europe/Berlin"
 
 

@@ -161,7 +161,8 @@ def test_lines_without_a_cue_are_never_shuffled_however_many_others_match(spark,
     texts = [event_line(user_id=user, event_id=str(n)) for n, user in enumerate(users)]
     lines = stored(lines_of(spark, texts).select("raw_line"), f"{tmp_path}/lines")
     # The one criterion fits a filter of this size, but the matching lines fill it completely.
-    with settings(spark, AS_IF_LARGE | {FILTER_BYTES_KEY: 64, "spark.sql.adaptive.enabled": "false"}):
+    limits = {FILTER_BYTES_KEY: 64, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, AS_IF_LARGE | limits):
         census = Matcher(criteria_of(spark, CRITERIA[0])).census(lines)
         assert sum(row.matched for row in census.flagged.collect()) == 3000
     assert (census.total_lines, census.matching_lines) == (5000, 3000)

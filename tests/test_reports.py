@@ -68,7 +68,7 @@ def test_hits_on_strings(report):
 
 def test_hits_on_typed_fields(report):
     lines = [event_line(txn_id="+007"), event_line(se_value="64"), event_line(txn_id="70")]
-    criteria = [pojo_criterion("txn_id", "7"), *(pojo_criterion("se_value", v) for v in ("64", "64.0"))]
+    criteria = map(pojo_criterion, ["txn_id", "se_value", "se_value"], ["7", "64", "64.0"])
     expected = [(0, 0, "txn_id", "+007"), (2, 1, "se_value", "64")]
     assert report(hits.hits_on_typed_fields, lines, *criteria) == expected
 
@@ -87,7 +87,8 @@ def test_hits_on_contexts(report):
 def test_rehearsal_of_lists(spark):
     filed = [("fine", BY_USER), ("broad", BY_USER), ("broad", BY_ADDRESS), ("broken", "{")]
     lists = literal_rows(spark, filed, "list_name string, raw_line string")
-    lines = lines_of(spark, [event_line(user_id=ADA), event_line(user_ipaddress="192.0.2.7"), "", ""])
+    events = [event_line(user_id=ADA), event_line(user_ipaddress="192.0.2.7")]
+    lines = lines_of(spark, [*events, "", ""])
     assert plain(impact.rehearse_lists(lines, lists, maximum=0.5)) == [
         ("broad", 2, 0, 2, 2, 0.5, False),
         ("broken", 0, 1, 0, 4, 0.0, False),
@@ -105,7 +106,8 @@ def test_hit_counts(report):
 
 
 def test_collateral(report):
-    lines = [event_line(user_ipaddress="192.0.2.7", user_id=user) for user in ("bob", "bob", ADA, "")]
+    users = ("bob", "bob", ADA, "")
+    lines = [event_line(user_ipaddress="192.0.2.7", user_id=user) for user in users]
     assert report(impact.find_collateral, lines, BY_USER, BY_ADDRESS) == [(1, 4, 2, "bob", 1, 1)]
 
 
@@ -141,7 +143,8 @@ def test_leaks_in_malformed_lines(report):
 
 
 def test_residual_identifiers(report):
-    lines = [contexts(entity(KEY, ids=[ADA, ADA]), se_label=ADA), event_line(user_id=ADA, se_label=ADA)]
+    erased = event_line(user_id=ADA, se_label=ADA)
+    lines = [contexts(entity(KEY, ids=[ADA, ADA]), se_label=ADA), erased]
     assert report(leaks.find_residual_identifiers, lines, BY_USER) == [
         (0, "contexts", "$.ids[*]", ADA, 2),
         (0, "se_label", "", ADA, 1),
@@ -186,14 +189,15 @@ def test_schema_misses(report):
 
 
 def test_split_events(report):
-    lines = [event_line(event_id=name, user_id=user) for name, user in [("a", ADA), ("b", ""), ("a", "")]]
+    lines = [event_line(event_id=name, user_id=user) for name, user in zip("aba", [ADA, "", ""])]
     assert report(leaks.find_split_events, lines, BY_USER) == [("a", 1, 1, 2)]
 
 
 def test_thinned_sessions(report):
     users = {8: "", 9: ADA, 10: "", 11: ADA, 12: "", 13: ""}
     lines = [at(time, domain_sessionid="s", user_id=user) for time, user in users.items()]
-    assert report(leaks.find_thinned_sessions, lines, BY_USER) == [("s", 2, 4, hour(9), hour(11), 1, 2)]
+    expected = [("s", 2, 4, hour(9), hour(11), 1, 2)]
+    assert report(leaks.find_thinned_sessions, lines, BY_USER) == expected
 
 
 def test_dead_criteria(spark):
@@ -268,10 +272,11 @@ def test_path_catalog(spark):
 
 
 def test_receipts(spark, tmp_path):
-    lines = [at(9, event_id="e", user_id=ADA), at(8, event_id="e", user_id=ADA, user_ipaddress="192.0.2.7")]
+    own = {"event_id": "e", "user_id": ADA}
+    lines = lines_of(spark, [at(9, **own), at(8, **own, user_ipaddress="192.0.2.7")])
     filed = criterion_lines_of(spark, [BY_USER, BY_ADDRESS, "{"])
     changes = literal_rows(spark, [(1, 0, MARCH, "verified", None)], SCHEMAS["request_changes"])
-    assert plain(write_receipts(lines_of(spark, lines), filed, changes, f"{tmp_path}/receipts")) == [
+    assert plain(write_receipts(lines, filed, changes, f"{tmp_path}/receipts")) == [
         (0, "verified", hour(0), 1, 0, 2, 1, 1, hour(9)),
         (1, None, None, 1, 0, 1, 1, 1, hour(8)),
         (2, None, None, 0, 1, 0, 0, 0, None),

@@ -38,7 +38,6 @@ from tests.support import (
     pojo_criterion,
     read_text,
     rows_of,
-    settings,
     visible_files,
     write_text,
 )
@@ -230,10 +229,12 @@ def test_layers_are_merged_now_and_then_and_the_buckets_stay(spark, tmp_path):
         def summed(rows):
             return rows.groupBy("key").sum("total").toDF("key", "total")
 
-        return LayeredTable(spark, str(tmp_path), "key bigint, total bigint", ["key"], summed, buckets)
+        schema = "key bigint, total bigint"
+        return LayeredTable(spark, str(tmp_path), schema, ["key"], summed, buckets)
 
     for change in [*range(9), 3]:
-        totals(buckets=2 + change).upsert(spark.range(20).selectExpr("id key", "1L total"), f"c{change}")
+        ones = spark.range(20).selectExpr("id AS key", "1L AS total")
+        totals(buckets=2 + change).upsert(ones, f"change-{change}")
     assert rows_of(totals(buckets=99).read().select("total").distinct()) == [(9,)]
     assert sorted(path.parts[0] for path in visible_files(tmp_path)) == ["bucket=0", "bucket=1"]
 

@@ -194,7 +194,8 @@ def test_a_batch_leaves_nothing_in_scratch_space(spark, tmp_path, records, filin
         "guard": lambda: RunGuard(spark, folder, criteria, maximum=0.9),
         "sweep": lambda: FeedSweep(spark, folder),
     }[name]()
-    stream = feed_with_criteria(records.stream, filings.stream) if name == "sweep" else records.stream
+    both = feed_with_criteria(records.stream, filings.stream)
+    stream = both if name == "sweep" else records.stream
     filings.deliver(filing(1, day=0))
     left = []
     for number in (0, 2):
@@ -222,7 +223,8 @@ def test_a_sweep_hides_lines_at_once_and_rewrites_their_runs_once(spark, tmp_pat
 
 
 def test_the_criteria_are_indexed_again_only_when_new_ones_come(spark, tmp_path, records, filings):
-    job, both = FeedSweep(spark, f"{tmp_path}/job"), feed_with_criteria(records.stream, filings.stream)
+    job = FeedSweep(spark, f"{tmp_path}/job")
+    both = feed_with_criteria(records.stream, filings.stream)
     filings.deliver(filing(7, day=0))
     with patch.object(sweeping, "FilingIndex", wraps=sweeping.FilingIndex) as indexing:
         for number in (1, 2):
