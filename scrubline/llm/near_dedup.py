@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.columns import named, tiles, with_facts
+from scrubline.llm.columns import free_name, join_few, named, tiles, with_facts
 from scrubline.llm.components import components
 from scrubline.llm.kernels import arrays, superminhash
 from scrubline.llm.kernels.superminhash import SIGNATURE_SIZE
@@ -23,6 +23,7 @@ from scrubline.llm.runtime import Store, lasting, prepare_workers, scratch_table
 _DOCUMENT = ["id", "text_hash"]
 _SET = ["set_high", "set_low"]
 _PORTION_BYTES = 512 * 1024
+_BLOCK_WEIGHT = 500_000
 # Counting each document as this many more shingles also bounds the documents of a block.
 _DOCUMENT_WEIGHT = 1000
 _TOLERATED_MISS = 1e-4
@@ -40,7 +41,7 @@ def group_near_duplicates(
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_weight: int = 500_000,
+    block_weight: int = _BLOCK_WEIGHT,
 ) -> DataFrame:
     """``docs`` with ``n_shingles``, ``component_id``, and ``kept`` for the id that names a group.
 
@@ -50,14 +51,65 @@ def group_near_duplicates(
     compared at once, and does not limit the candidates.
 
     Every row is returned. A text with fewer words than a shingle has one shingle. A null, empty or
-    blank text has none and links with nothing; neither does a row without id, which has no component
-    and is kept. Rows that share an id are one node. Columns with the new names are replaced.
+    blank text has none and links with nothing; neither does a row without id, which has no
+    component and is kept. Rows that share an id are one node. Columns with the new names are
+    replaced.
     """
+    identity, texts = _identified(docs, id_column, text_column)
+
+    def grouped(verdict: Column) -> dict[str, Column]:
+        component = F.coalesce(verdict["component"], verdict["id"])
+        return {
+            "n_shingles": verdict["n_shingles"],
+            "component_id": component,
+            "kept": component.eqNullSafe(verdict["id"]),
+        }
+
+    verdicts = _verdicts(texts, shingle_words, threshold, block_weight)
+    return with_facts(docs, identity, verdicts, grouped)
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows that :func:`group_near_duplicates` keeps, and one of those with equal id and text.
+
+    The columns stay as they are. Documents that are in no group are not shuffled.
+    """
+    identity, texts = _identified(docs, id_column, text_column)
+    verdicts = _verdicts(texts, shingle_words, threshold, _BLOCK_WEIGHT)
+    repeats = free_name(docs, "repeats")
+
+    def counted(verdict: Column) -> dict[str, Column]:
+        is_dropped = verdict["component"] < verdict["id"]
+        return {repeats: F.when(is_dropped, 0).otherwise(F.coalesce(verdict["count"], F.lit(1)))}
+
+    concerned = verdicts.where("component < id OR count > 1")
+    judged = with_facts(docs, identity, concerned, counted, for_few=True)
+    kept = judged.where(F.col(repeats) == 1)
+    if not verdicts.where("count > 1").isEmpty():
+        kept = kept.union(judged.where(F.col(repeats) > 1).dropDuplicates([id_column, text_column]))
+    return kept.drop(repeats)
+
+
+def _identified(
+    docs: DataFrame, id_column: str, text_column: str
+) -> tuple[dict[str, Column], DataFrame]:
+    identity = {"id": F.col(id_column).cast("long"), "text_hash": F.xxhash64(text_column)}
+    return identity, docs.select(*named(identity), F.col(text_column).alias("text"))
+
+
+def _verdicts(
+    texts: DataFrame, shingle_words: int, threshold: float, block_weight: int
+) -> DataFrame:
+    """Each document's ``count`` of rows, its ``n_shingles``, and any ``component`` it is in."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be in (0, 1], and a shingle needs a word")
-    identity = {"id": F.col(id_column).cast("long"), "text_hash": F.xxhash64(text_column)}
-    texts = docs.select(*named(identity), F.col(text_column).alias("text"))
-    with scratch_tables(prepare_workers(docs.sparkSession)) as store:
+    with scratch_tables(prepare_workers(texts.sparkSession)) as store:
         sketches = store(_sketches(texts, shingle_words, rows_per_band(threshold)))
         linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
         first = F.min(F.struct(*_DOCUMENT, "n_shingles", "bands")).alias("first")
@@ -65,22 +117,12 @@ def group_near_duplicates(
         copies = linkable.join(originals.select(*_SET, F.col("id").alias("original")), _SET)
 
         members = _pool_members(originals, store)
-        candidates = texts.join(members, _DOCUMENT, "left_semi").dropDuplicates(_DOCUMENT)
+        candidates = join_few(texts, members, _DOCUMENT, "left_semi").dropDuplicates(_DOCUMENT)
         search = _PoolSearch(store(candidates), shingle_words, threshold, block_weight, store)
         links = search.links(members).union(copies.where("id <> original").select("id", "original"))
         groups = components(links, store).withColumnRenamed("node", "id")
-        sizes = sketches.select(*_DOCUMENT, "n_shingles").dropDuplicates(_DOCUMENT)
-        verdicts = lasting(sizes.join(groups, "id", "left"))
-
-    def grouped(verdict: Column) -> dict[str, Column]:
-        component = F.coalesce(verdict["component"], verdict["id"])
-        return {
-            "n_shingles": verdict["n_shingles"],
-            "component_id": component,
-            "kept": component.eqNullSafe(verdict["id"]),
-        }
-
-    return with_facts(docs, identity, verdicts, grouped)
+        sizes = sketches.groupBy(*_DOCUMENT, "n_shingles").count()
+        return lasting(sizes.join(groups, "id", "left"))
 
 
 def _sketches(texts: DataFrame, shingle_words: int, band_rows: int) -> DataFrame:
@@ -115,7 +157,7 @@ def _pool_members(originals: DataFrame, store: Store) -> DataFrame:
         .where("pool < last")
         .drop("last")
     )
-    return store(postings.join(shared, "bucket").drop("bucket").distinct())
+    return store(join_few(postings, shared, ["bucket"]).drop("bucket").distinct())
 
 
 class _PoolSearch:
@@ -177,7 +219,7 @@ class _PoolSearch:
 
         seats = placed.select(*_DOCUMENT, F.xxhash64("pool", "tile").alias("tile"))
         return self._store(
-            seats.join(self._texts, _DOCUMENT)
+            seats.join(self._texts.hint("merge"), _DOCUMENT)
             .select("tile", "id", "text")
             .repartition("tile")
             .sortWithinPartitions("tile")
