@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm import corpus
 from scrubline.llm.line_dedup import remove_repeated_lines
-from scrubline.llm.near_dedup import group_near_duplicates
+from scrubline.llm.near_dedup import drop_near_duplicates
 from scrubline.llm.packing import pack_pieces
 from scrubline.llm.runtime import lasting, scratch_tables
 from scrubline.llm.secret_scan import find_secrets, redacted
@@ -58,8 +58,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Of rows with the same id and text, one stays. Beyond that, documents without words or without
     id are in no group and stay.
     """
-    grouped = group_near_duplicates(_wrapped(docs), shingle_words=5, threshold=0.8)
-    return _unwrapped(grouped.where("kept").dropDuplicates(["doc_id", "text"]), F.lit(False))
+    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
