@@ -2,7 +2,7 @@
 
 import os
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, pairwise
 from struct import pack
 
 import numpy as np
@@ -14,6 +14,8 @@ from scrubline.llm.kernels.arrays import text_bytes
 
 _MOST_CACHED_WORDS = 700_000
 _LONGEST_CACHED_WORD = 40
+_WORDS_PER_CALL = 256
+_MARK = "~"
 _PROBE = " It's  a\tprobe,\n\nof 12 words?\r\n e\u0301 \u0301x\vand\f'more' "
 
 
@@ -29,7 +31,9 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache: dict[str, bytes] = {}
-        self._by_word = self._encoded([_PROBE]) == [b"".join(self._encoded(_PROBE.split()))]
+        whole, mark, *words = self._encoded([_PROBE, _MARK, *_PROBE.split()])
+        self._by_word = whole == b"".join(words) and len(mark) == 4
+        self._mark = int.from_bytes(mark, "little")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text as a ragged array. Null is empty."""
@@ -38,7 +42,8 @@ class WordTokenizer:
             words = pc.ascii_split_whitespace(texts)
             numbered = words.values.dictionary_encode()
             known = self._cached(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-            data, word_bounds = text_bytes(pa.array(known, pa.large_binary()).take(numbered.indices))
+            of_each_word = pa.array(known, pa.large_binary()).take(numbered.indices)
+            data, word_bounds = text_bytes(of_each_word)
             bounds = word_bounds[words.offsets.to_numpy()]
         else:
             data, bounds = text_bytes(pa.array(self._encoded(texts.to_pylist()), pa.large_binary()))
@@ -49,12 +54,24 @@ class WordTokenizer:
         if len(self._cache) > _MOST_CACHED_WORDS:
             self._cache = {word: ids for word, ids in zip(words, found) if ids is not None}
         missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encoded([words[at] for at in missing])):
-            found[at] = ids
-            if len(words[at]) <= _LONGEST_CACHED_WORD:
-                self._cache[words[at]] = ids
+        for places in batched(missing, _WORDS_PER_CALL):
+            for at, ids in zip(places, self._encoded_together([words[at] for at in places])):
+                found[at] = ids
+                if len(words[at]) <= _LONGEST_CACHED_WORD:
+                    self._cache[words[at]] = ids
         return found
 
+    def _encoded_together(self, words: list[str]) -> list[bytes]:
+        """The library's cost is mostly per text, so words go in as one, with a mark between them.
+
+        Should a word have the mark's id too, the count shows it, and they go in one by one.
+        """
+        (together,) = self._encoded([f" {_MARK} ".join(words)])
+        cuts = (4 * np.flatnonzero(np.frombuffer(together, "<u4") == self._mark)).tolist()
+        if len(cuts) != len(words) - 1:
+            return self._encoded(words)
+        return [together[start + 4 : end] for start, end in pairwise([-4, *cuts, len(together)])]
+
     def _encoded(self, texts: list[str], batch_size: int = 1024) -> list[bytes]:
         return [
             pack(f"<{len(encoding)}I", *encoding.ids)
