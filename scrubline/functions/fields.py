@@ -107,11 +107,6 @@ def has_sound_scalars() -> str:
     return f"(size(fields) = {len(FIELDS)} AND size({scalar_misfit_positions()}) = 0)"
 
 
-def is_empty_or_document(text: str) -> str:
-    """Whether ``text`` may stand in a JSON field."""
-    return f"({text} = '' OR {is_document(text)})"
-
-
 def all_fit() -> str:
     """Whether the split line has exactly 131 fields and all the non-empty ones fit their types."""
     return f"({has_sound_scalars()} AND size({misfit_positions(FieldType.JSON)}) = 0)"

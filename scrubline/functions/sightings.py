@@ -14,9 +14,6 @@ from scrubline.functions import documents, fields, schema_keys
 from scrubline.functions.sql import array, concatenated, let, literal, struct
 from scrubline.layout import COMPARABLE_TYPES, FIELD_BY_NAME, Field, FieldType
 
-# Each cue that is sought has its line parsed, so a line with more JSON is parsed once instead.
-_MAX_CUED_BYTES = 4096
-
 # Far behind the usual identifiers, and found sooner from the end of the line.
 _LAST_JSON_FIELD = FIELD_BY_NAME["derived_contexts"]
 
@@ -37,8 +34,7 @@ def cue_text(line: str, searched: Collection[Field]) -> str:
 
     It is null for the rare line whose texts cannot be told without parsing it.
     """
-    # The blank keeps a line without JSON from having the empty text as a cue.
-    plain_texts, json_texts = [], ["' '"]
+    plain_texts, json_texts = [], []
     for field in searched:
         is_cut_alone = field is _LAST_JSON_FIELD
         text = fields.cut_field(line, field) if is_cut_alone else fields.raw_text(field)
@@ -46,11 +42,11 @@ def cue_text(line: str, searched: Collection[Field]) -> str:
             json_texts.append(let("text", text, documents.without_escapes("text")))
         else:
             plain_texts.append(fields.compared_text(field.type, text))
-    together = f"concat_ws({_QUOTE}, {', '.join([*plain_texts, 'json'])})"
-    if_short = f"IF(octet_length(json) <= {_MAX_CUED_BYTES}, {together}, NULL)"
-    with_json = let("json", f"concat({', '.join(json_texts)})", if_short)
+    # The blank keeps a line without any text from having the empty text as a cue.
+    plain = f"concat_ws({_QUOTE}, {', '.join([*plain_texts, literal(' ')])})"
+    together = f"concat({', '.join([plain, *json_texts])})"
     last = max((field.position for field in searched if field is not _LAST_JSON_FIELD), default=0)
-    return let("fields", fields.split_line(line, last + 2), with_json)
+    return let("fields", fields.split_line(line, last + 2), together)
 
 
 def cues(text: str) -> str:

@@ -27,13 +27,11 @@ def parse_events(lines: DataFrame, *columns: str, **derived: str) -> DataFrame:
     """
     present = {*lines.columns, "well_formed"}
     added = {name: _event_column(name) for name in columns if name not in present} | derived
-    json_checks = [
-        f"event.{name} IS NOT NULL"
-        if name in added
-        else fields.is_empty_or_document(fields.raw_text(field))
-        for name, field in _ENTITY_COLUMNS.items()
-    ]
-    checks = all_of([fields.has_sound_scalars(), *json_checks])
+    checks = fields.all_fit()
+    if added.keys() >= _ENTITY_COLUMNS.keys():
+        # Taking the entities out of the JSON fields has checked those already.
+        json_checks = (f"event.{name} IS NOT NULL" for name in _ENTITY_COLUMNS)
+        checks = all_of([fields.has_sound_scalars(), *json_checks])
     malformed = struct(well_formed="false", **dict.fromkeys(added, "NULL"))
     checked = let("event", struct(well_formed="true", **added), f"IF({checks}, event, {malformed})")
     parsed = let("fields", fields.split_line("raw_line"), checked)

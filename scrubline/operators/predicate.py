@@ -6,58 +6,84 @@ from typing import Self
 
 from pyspark.sql import DataFrame, Row
 
-from scrubline.functions import fields, schema_keys, sightings
-from scrubline.functions.sql import is_in, let, literal
-from scrubline.layout import fields_named
+from scrubline.functions import documents, fields, json_limits, paths, schema_keys, sightings
+from scrubline.functions.sql import any_of, array, is_in, let, literal
+from scrubline.layout import FIELD_BY_NAME, FieldType, fields_named
 from scrubline.operators.criteria import with_steps
 from scrubline.session import max_inline_criteria
 
-_RULE_MEMBERS = ("field_name", "steps", "schema_criterion", "match_value")
-
-_IS_HIT = f"""rule.match_value = seen.found_text
-    AND rule.steps = seen.steps
-    AND rule.field_name = {fields.name_at("seen.field_position")}
-    AND (rule.steps = '' OR {schema_keys.accepts("rule.schema_criterion", "seen.schema_key")})"""
+_RULE_MEMBERS = ("field_name", "json_path", "schema_criterion", "match_value")
+_RULE_TYPE = """struct<
+    position: int, json_path: string, schema_criterion: string, match_value: string, cue: string>"""
 
 
 class RulePredicate:
     """Rules written into boolean SQL expressions, which are never null."""
 
     def __init__(self, rules: Sequence[Row]):
+        self._rules = sorted(set(rules))
         self.fields = fields_named(rule.field_name for rule in rules)
-        self._cues = {rule.cue for rule in rules}
-        self._search = sightings.Search(
-            self.fields, lambda text: is_in(sightings.cue_of(text), self._cues), self._has_cue
-        )
-        members = ", ".join(f"{name}: string" for name in _RULE_MEMBERS)
-        as_json = json.dumps([rule.asDict() for rule in sorted(set(rules))])
-        self._rules = f"from_json({literal(as_json)}, 'array<struct<{members}>>')"
 
     @classmethod
     def if_short(cls, criteria: DataFrame) -> Self | None:
-        """The predicate for a list of valid criteria, or None if the list is too long for one."""
+        """The predicate for a list of valid criteria, or None if the list is too long for one.
+
+        Nor is there one for a path so long that only a walk through the payload can follow it.
+        """
         limit = max_inline_criteria(criteria.sparkSession)
         cue = f"{sightings.cue_of('match_value')} AS cue"
         reachable = with_steps(criteria).where("steps IS NOT NULL")
         rules = reachable.selectExpr(*_RULE_MEMBERS, cue).take(limit + 1)
-        return cls(rules) if len(rules) <= limit else None
+        has_long_path = any(len(rule.json_path) >= json_limits.SHALLOWEST_FOLD for rule in rules)
+        return None if len(rules) > limit or has_long_path else cls(rules)
 
     def pojo_hit(self) -> str:
         """Whether a rule of kind pojo hits the split line ``fields``, if that is well-formed."""
-        return self._hits_any(self._search.in_plain_fields())
+        tests = (
+            is_in(
+                fields.compared_text(field.type, fields.raw_text(field)),
+                (rule.match_value for rule in self._rules if rule.field_name == field.name),
+            )
+            for field in self.fields
+            if field.type is not FieldType.JSON
+        )
+        return f"({any_of(tests)} IS TRUE)"
 
     def json_hit(self) -> str:
-        """Whether a rule of kind json hits the split line ``fields``, if that is well-formed."""
-        return self._hits_any(self._search.in_payloads())
+        """Whether a rule of kind json hits the split line ``fields``, if that is well-formed.
 
-    def matches_line(self, line: str) -> str:
-        """Whether a raw line matches. Each test is dearer, and sees fewer lines, than the last."""
-        has_cue = self._has_cue(sightings.cue_text(line, self.fields))
-        matches = f"({self.pojo_hit()} OR {self.json_hit()}) AND {fields.all_fit()}"
-        return f"IF({has_cue} IS FALSE, false, {let('fields', fields.split_line(line), matches)})"
+        A field is parsed only if it mentions the value of some rule, and then only the paths of
+        those rules are followed.
+        """
+        rules = [
+            {**rule.asDict(), "position": FIELD_BY_NAME[rule.field_name].position}
+            for rule in self._rules
+            if rule.json_path
+        ]
+        if not rules:
+            return "false"
+        text = "get(fields, place)"
+        listed = f"from_json({literal(json.dumps(rules))}, 'array<{_RULE_TYPE}>')"
+        is_mentioned = "rule.position = place AND contains(plain, rule.cue) IS NOT FALSE"
+        is_sought = is_in("cue", (rule["cue"] for rule in rules))
+        has_cue = f"exists({sightings.cues('plain')}, cue -> {is_sought})"
+        mentioned = f"IF({has_cue} IS FALSE, array(), filter({listed}, rule -> {is_mentioned}))"
 
-    def _has_cue(self, text: str) -> str:
-        return f"exists({sightings.cues(text)}, cue -> {is_in('cue', self._cues)})"
+        found = documents.string_of(paths.node_at("entity", "rule.json_path"))
+        accepted = schema_keys.accepts("rule.schema_criterion", "declared")
+        is_hit = f"exists(mentioned, rule -> {accepted} IS TRUE AND {found} = rule.match_value)"
+        is_hit = let("declared", schema_keys.declared_schema("entity"), is_hit)
+        in_field = let(
+            "mentioned",
+            let("plain", documents.without_escapes(text), mentioned),
+            f"size(mentioned) > 0 AND exists({documents.entities(text)}, entity -> {is_hit})",
+        )
+        positions = array(sorted({rule["position"] for rule in rules}))
+        return f"(exists({positions}, place -> {text} <> '' AND {in_field}) IS TRUE)"
 
-    def _hits_any(self, found: str) -> str:
-        return f"(exists({found}, seen -> exists({self._rules}, rule -> {_IS_HIT})) IS TRUE)"
+    def matches_line(self, line: str) -> str:
+        """Whether a raw line matches. Only a line that is hit is checked for being well-formed."""
+        last = max((field.position for field in self.fields), default=0)
+        is_hit = f"{self.pojo_hit()} OR {self.json_hit()}"
+        is_hit = let("fields", fields.split_line(line, last + 2), is_hit)
+        return f"IF({is_hit}, {fields.is_well_formed(line)}, false)"
