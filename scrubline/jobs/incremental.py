@@ -36,8 +36,9 @@ class IncrementalErasure:
             for source_name, archive in sources.items()
             for run_id, path in list_runs(self._spark, archive).items()
         }
-        finished = {(entry.source_name, entry.run_id) for entry in self.ledger.read().collect()}
-        new_runs = sorted(folders.keys() - finished)
+        present = literal_rows(self._spark, list(folders), "source_name string, run_id string")
+        unfinished = present.join(self.ledger.read(), present.columns, "left_anti")
+        new_runs = sorted(map(tuple, unfinished.collect()))
         if not new_runs:
             return 0
 

@@ -12,6 +12,8 @@ from scrubline.session import max_filter_bytes
 _BYTES_PER_BLOCK = 64
 # Up to this size a filter is roomier than it has to be, so that its first word stops most keys.
 _ROOMY_BLOCKS = 4096
+# Overfilled this many times, a filter still stops two thirds of the foreign keys.
+_HIGHEST_USEFUL_LOAD = 4
 
 
 class Sieve:
@@ -26,7 +28,9 @@ class Sieve:
         spark = keys.sparkSession
         wanted = max(count // bloom.KEYS_PER_BLOCK, min(count, _ROOMY_BLOCKS))
         self._blocks = min(wanted, max_filter_bytes(spark) // _BYTES_PER_BLOCK) + 1
-        self.is_fine = count <= self._blocks * bloom.KEYS_PER_BLOCK
+        load = count / (self._blocks * bloom.KEYS_PER_BLOCK)
+        self.is_fine = load <= 1
+        self.is_useful = load <= _HIGHEST_USEFUL_LOAD
 
         hashes = keys.selectExpr(f"{_hash_of(keys.columns)} AS key_hash")
         every_block = spark.range(0, self._blocks, 1, 1).selectExpr("id", "bigint(NULL)")

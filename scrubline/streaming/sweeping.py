@@ -57,6 +57,7 @@ class CriteriaSweep(StreamJob):
         """Move the logged lines out of the retained files. Call it whenever the stream stops."""
         removed, retained = self.stores.removed, self.stores.retained
         retained.recover()
+        self.log.recover()
         with scratch_scope(self.spark):
             due = self.log.read().select(*_LINE).join(retained.read(), "line_id", "left_semi")
             due = Lookup(due, ["line_id"], [retained.partition_set])
