@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns of their input, with ``n_chars`` following a changed text. Other
-columns are passed through whatever their names, and an empty table stays empty.
+Each stage takes the session, the documents that the stage before it kept, and the corpus folder
+``sf_dir``. All but the last return the columns of their input, with ``n_chars`` following a changed
+text. Other columns are passed through whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,17 +31,17 @@ def _unwrapped(wrapped: DataFrame, is_changed: Column) -> DataFrame:
     return wrapped.select(row.alias("row")).select("row.*")
 
 
-def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the folder's labels, rejects.
 
     Only the text decides, so repeated rows and rows without id are judged like any other. Null and
     empty texts get the classifier's prior score. Without any label, all documents stay.
     """
-    score = corpus.learned_quality(docs, corpus.read_table(spark, folder, "labels"))
+    score = corpus.learned_quality(docs, corpus.read_table(spark, sf_dir, "labels"))
     return docs.where(score >= corpus.LOWEST_ACCEPTED_SCORE)
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove three-line windows that came earlier, and the documents that this leaves blank.
 
     Texts of fewer lines stay as they are, null and empty ones included. A row that is repeated in
@@ -52,7 +52,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return _unwrapped(cleaned.where(~is_changed | F.col("text").rlike(r"\S")), is_changed)
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
 
     Of rows with the same id and text, one stays. Beyond that, documents without words or without
@@ -61,14 +61,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret with a mark. All rows stay, and null texts stay null."""
     found = find_secrets(_wrapped(docs))
     cleaned = found.withColumn("text", redacted(F.col("text"), F.col("secrets")))
     return _unwrapped(cleaned, F.size("secrets") > 0)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence.
 
     Every row is packed, also a repeated one or one without id. A null or empty text is one token.
@@ -87,11 +87,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    docs = corpus.read_table(spark, folder, "documents")
+    docs = corpus.read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     with scratch_tables(spark) as store:
         for _, stage in cleaning:
-            docs = store(stage(spark, docs, folder))
-        return lasting(last(spark, docs, folder))
+            docs = store(stage(spark, docs, sf_dir))
+        return lasting(last(spark, docs, sf_dir))
