@@ -4,7 +4,7 @@ Every step is a join or a partial aggregate over edges. No step gathers the neig
 a robot linked to millions of cookies is only a hot join key, which adaptive execution splits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from scrubline.sources.scratch import checkpoint, session_folder, stored, temporary_folder
 
+_EDGES_PER_SLICE = 10_000
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
@@ -57,6 +59,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return checkpoint(components)
 
 
+def _neighbour_join(edges: DataFrame, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins rows to the edges of their ``node``.
+
+    Many searches may stand at one hub. Adaptive execution goes by the bytes that enter a join and
+    cannot foresee that fan-out, so a hub's edges are cut into slices that go to different tasks.
+    """
+    degrees = edges.groupBy("node").agg(F.ceil(F.count("*") / _EDGES_PER_SLICE).alias("slices"))
+    hubs = stored(degrees.where("slices > 1"), f"{folder}/hubs")
+    if hubs.isEmpty():
+        return lambda rows: edges.join(rows, "node")
+
+    def sliced(rows: DataFrame, slice_number: str) -> DataFrame:
+        counted = rows.join(hubs, "node", "left").fillna({"slices": 1})
+        return counted.selectExpr(*rows.columns, f"{slice_number} AS slice")
+
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = stored(sliced(edges, "pmod(xxhash64(neighbour), slices)"), f"{folder}/slices")
+    key, every_slice = ["node", "slice"], "explode(sequence(0, slices - 1))"
+    return lambda rows: slices.repartition(tasks, *key).join(sliced(rows, every_slice), key)
+
+
 def distances(
     edges: DataFrame, starts: DataFrame, group: Sequence[str] = (), max_hops: int | None = None
 ) -> DataFrame:
@@ -67,10 +90,10 @@ def distances(
     """
     folder = session_folder(edges.sparkSession)
     keys = [*group, "node"]
-    edges = _both_ways(stored(_simple(edges), f"{folder}/edges"))
+    with_neighbours = _neighbour_join(_both_ways(stored(_simple(edges), f"{folder}/edges")), folder)
     frontier = behind = stored(starts.select(*keys).distinct(), f"{folder}/reached/hops=0")
     for hops in count(1):
-        touched = edges.join(frontier, "node").selectExpr(*group, "neighbour AS node").distinct()
+        touched = with_neighbours(frontier).selectExpr(*group, "neighbour AS node").distinct()
         # Without directions, a neighbour that was reached before is in the last two layers.
         layer = touched.join(frontier.unionByName(behind), keys, "left_anti")
         if hops == max_hops or frontier.isEmpty():

@@ -105,7 +105,9 @@ def test_components_are_those_of_a_search(graph):
     assert set(map(frozenset, members.values())) == expected
 
 
-def test_distances_are_those_of_a_search_from_each_start(spark, graph):
+@pytest.mark.parametrize("per_slice", [7, 10_000])
+def test_distances_are_those_of_a_search_from_each_start(spark, graph, monkeypatch, per_slice):
+    monkeypatch.setattr("scrubline.operators.graph._EDGES_PER_SLICE", per_slice)
     edges, neighbours = graph
     starts = [0, 5, 1100, 2000]
     frame = literal_rows(spark, [(start, start) for start in starts], "start int, node int")
