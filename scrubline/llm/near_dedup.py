@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents: SuperMinHash, banding, exact verification and union-find.
 
-No step lists the pairs of a bucket. Equal shingle sets are first reduced to one. The buckets that
-have the same smallest id then form a *pool*, whose members are compared on their full sets, a
-bounded block at a time; a block returns only a forest that spans its links.
+No step lists the pairs of a bucket. Equal shingle sets are first reduced to one. The members of
+each :mod:`pool <scrubline.llm.pools>` of buckets are then compared on their full sets, a bounded
+tile at a time, and a tile returns only a forest that spans its links.
 """
 
 from collections.abc import Iterator
@@ -10,14 +10,15 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubline.llm.columns import free_name, join_few, named, tiles, with_facts
+from scrubline.llm.columns import free_name, join_few, named, with_facts
 from scrubline.llm.components import components
 from scrubline.llm.kernels import arrays, superminhash
 from scrubline.llm.kernels.superminhash import SIGNATURE_SIZE
 from scrubline.llm.kernels.union_find import find_roots
+from scrubline.llm.pools import open_tiles, pool_members
 from scrubline.llm.runtime import Store, lasting, prepare_workers, scratch_tables
 
 _DOCUMENT = ["id", "text_hash"]
@@ -148,16 +149,11 @@ def _sketches(texts: DataFrame, shingle_words: int, band_rows: int) -> DataFrame
 
 
 def _pool_members(originals: DataFrame, store: Store) -> DataFrame:
-    """Each document that shares a bucket, with its ``weight``, once for every ``pool`` it is in."""
+    """The members of the pools, with their ``weight`` and the ``crowd`` in all their buckets."""
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
     postings = originals.select(*_DOCUMENT, weight, F.explode("bands").alias("bucket"))
-    shared = store(
-        postings.groupBy("bucket")
-        .agg(F.min("id").alias("pool"), F.max("id").alias("last"))
-        .where("pool < last")
-        .drop("last")
-    )
-    return store(join_few(postings, shared, ["bucket"]).drop("bucket").distinct())
+    crowd = F.sum("crowd").over(Window.partitionBy(*_DOCUMENT))
+    return store(pool_members(postings, store).withColumn("crowd", crowd))
 
 
 class _PoolSearch:
@@ -173,41 +169,27 @@ class _PoolSearch:
         self._store = store
 
     def links(self, members: DataFrame) -> DataFrame:
-        """First within blocks, which all get the pool's leader, then across them where needed."""
+        """First within blocks, and then across them wherever that could still join two groups.
+
+        Every block also gets the member that is in the most crowded buckets. Among the edited
+        copies of one text that is the original, which is similar to them all.
+        """
         block_count = F.ceil(F.sum("weight") / self._block_weight).alias("blocks")
-        sizes = self._store(members.groupBy("pool").agg(block_count))
+        hub = F.max(F.struct("crowd", *_DOCUMENT)).alias("hub")
+        pools = self._store(members.groupBy("pool").agg(block_count, hub))
+        lot, is_hub = F.xxhash64(*_DOCUMENT), F.struct("crowd", *_DOCUMENT) == F.col("hub")
         every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-        own_block = F.array(F.pmod(F.xxhash64(*_DOCUMENT), "blocks"))
-        blocks = F.when(F.col("id") == F.col("pool"), every_block).otherwise(own_block)
-        links = self._verified(members.join(sizes, "pool").withColumn("tile", F.explode(blocks)))
+        blocks = F.when(is_hub, every_block).otherwise(F.array(F.pmod(lot, "blocks")))
+        links = self._verified(members.join(pools, "pool").withColumn("tile", F.explode(blocks)))
 
-        split_pools = sizes.where("blocks > 1")
+        split_pools = pools.where("blocks > 1")
         if split_pools.isEmpty():
             return links
         groups = components(links, self._store).withColumnRenamed("node", "id")
         spread = members.join(split_pools, "pool", "left_semi").join(groups, "id", "left")
-        spread = self._store(spread.withColumn("component", F.coalesce("component", "id")))
-        return links.union(self._verified(self._open_tiles(spread)))
-
-    def _open_tiles(self, members: DataFrame) -> DataFrame:
-        """The tiles in which every member outside a pool's *core* meets all other members.
-
-        The core is the pool's heaviest group so far. Its members need not meet one another, so a
-        huge group of near copies costs work in proportion to its size and its outliers.
-        """
-        groups = members.groupBy("pool", "component").agg(F.sum("weight").alias("sum"))
-        heaviest = F.max(F.struct("sum", "component"))
-        layouts = groups.groupBy("pool").agg(
-            heaviest["component"].alias("core"),
-            F.ceil(F.max("sum") / self._block_weight).alias("core_blocks"),
-            F.ceil((F.sum("sum") - F.max("sum")) / self._block_weight).alias("open_blocks"),
-        )
-        lot, open_blocks = F.xxhash64(*_DOCUMENT), F.col("open_blocks")
-        of_core = tiles(open_blocks + F.pmod(lot, "core_blocks"), open_blocks)
-        of_others = tiles(F.pmod(lot, open_blocks), open_blocks + F.col("core_blocks"))
-        chosen = F.when(F.col("component") == F.col("core"), of_core).otherwise(of_others)
-        unsettled = self._store(layouts.where(open_blocks > 0))
-        return members.join(unsettled, "pool").withColumn("tile", F.explode(chosen))
+        spread = self._store(spread.withColumn("group", F.coalesce("component", "id")))
+        tiles = open_tiles(spread, ["pool"], lot, self._block_weight, self._store)
+        return links.union(self._verified(tiles.withColumn("tile", F.struct("low", "high"))))
 
     def _verified(self, placed: DataFrame) -> DataFrame:
         """A forest over the similar documents of each ``tile`` of each ``pool``."""
