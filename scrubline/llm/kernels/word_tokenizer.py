@@ -1,6 +1,7 @@
 """Fast encoding with a ``tokenizers`` file, by encoding each distinct word only once."""
 
 import os
+import re
 from functools import lru_cache
 from itertools import batched, pairwise
 from struct import pack
@@ -9,31 +10,51 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from scrubline.llm.kernels.arrays import text_bytes
 
-_MOST_CACHED_WORDS = 700_000
+_MOST_CACHED_WORDS = 1_000_000
 _LONGEST_CACHED_WORD = 40
 _WORDS_PER_CALL = 256
 _MARK = "~"
-_PROBE = " It's  a\tprobe,\n\nof 12 words?\r\n e\u0301 \u0301x\vand\f'more' "
+_PROBE = " It's  a\tprobe,\n\nof 12 words?\r\n e\N{COMBINING ACUTE ACCENT}\vand\f'more' "
+
+# A plain word is Latin letters, and then any of these signs.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_SIGNS = '!"#$%&()*,-./:;?'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_SIGNS)}]*)")
+
+
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [
+        pack(f"<{len(encoding)}I", *encoding.ids)
+        for batch in batched(texts, _WORDS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+    ]
 
 
 class WordTokenizer:
     """Gives the library's ids, without added special tokens, as little-endian 32-bit numbers.
 
     A tokenizer that drops white space encodes a text as it encodes the text's words in turn, and
-    most words have been seen before. Any other tokenizer gets the whole texts.
+    most words have been seen before. Of the others, most are plain: they can be respelled letter by
+    letter and handed straight to the tokenizer's model. Each of the two shortcuts is taken only if
+    it gives the tokenizer's own ids on a probe.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._model_alone.pre_tokenizer = CharDelimiterSplit(" ")
         self._cache: dict[str, bytes] = {}
-        whole, mark, *words = self._encoded([_PROBE, _MARK, *_PROBE.split()])
+
+        whole, mark, *words = _encoded(self._tokenizer, [_PROBE, _MARK, *_PROBE.split()])
         self._by_word = whole == b"".join(words) and len(mark) == 4
         self._mark = int.from_bytes(mark, "little")
+        self._spellings = self._plain_spellings() if self._by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text as a ragged array. Null is empty."""
@@ -46,39 +67,60 @@ class WordTokenizer:
             data, word_bounds = text_bytes(of_each_word)
             bounds = word_bounds[words.offsets.to_numpy()]
         else:
-            data, bounds = text_bytes(pa.array(self._encoded(texts.to_pylist()), pa.large_binary()))
+            of_each_text = _encoded(self._tokenizer, texts.to_pylist())
+            data, bounds = text_bytes(pa.array(of_each_text, pa.large_binary()))
         return data.view("<u4"), bounds // 4
 
+    def _plain_spellings(self) -> dict[int, str] | None:
+        """What the model sees of each character of a plain word; None if that is not fixed."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if not cutter or any(set(token.content) <= set(_LETTERS + _SIGNS) for token in added):
+            return None
+        spellings = {ord(" "): " "}
+        for character in _LETTERS + _SIGNS + _MARK:
+            normal = normalizer.normalize_str(character) if normalizer else character
+            spellings[ord(character)] = "".join(part for part, _ in cutter.pre_tokenize_str(normal))
+        probe = [(_LETTERS, _SIGNS), *((letter, sign) for letter in "aZß" for sign in _SIGNS)]
+        found = _encoded(self._model_alone, [" ".join(word).translate(spellings) for word in probe])
+        return spellings if found == _encoded(self._tokenizer, [*map("".join, probe)]) else None
+
     def _cached(self, words: list[str]) -> list[bytes]:
         found = list(map(self._cache.get, words))
         if len(self._cache) > _MOST_CACHED_WORDS:
             self._cache = {word: ids for word, ids in zip(words, found) if ids is not None}
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for places in batched(missing, _WORDS_PER_CALL):
-            for at, ids in zip(places, self._encoded_together([words[at] for at in places])):
-                found[at] = ids
-                if len(words[at]) <= _LONGEST_CACHED_WORD:
-                    self._cache[words[at]] = ids
+        plain, others = {}, {}
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            if parts := self._spellings and _PLAIN_WORD.fullmatch(words[at]):
+                plain[at] = " ".join(parts.groups()) if parts[2] else parts[1]
+            else:
+                others[at] = words[at]
+        for missing in (plain, others):
+            for places in batched(missing, _WORDS_PER_CALL):
+                encoded = self._together([missing[at] for at in places], are_plain=missing is plain)
+                for at, ids in zip(places, encoded):
+                    found[at] = ids
+                    if len(words[at]) <= _LONGEST_CACHED_WORD:
+                        self._cache[words[at]] = ids
         return found
 
-    def _encoded_together(self, words: list[str]) -> list[bytes]:
+    def _together(self, words: list[str], are_plain: bool) -> list[bytes]:
         """The library's cost is mostly per text, so words go in as one, with a mark between them.
 
         Should a word have the mark's id too, the count shows it, and they go in one by one.
         """
-        (together,) = self._encoded([f" {_MARK} ".join(words)])
+
+        def encoded(texts: list[str]) -> list[bytes]:
+            if are_plain:
+                return _encoded(self._model_alone, [t.translate(self._spellings) for t in texts])
+            return _encoded(self._tokenizer, texts)
+
+        (together,) = encoded([f" {_MARK} ".join(words)])
         cuts = (4 * np.flatnonzero(np.frombuffer(together, "<u4") == self._mark)).tolist()
         if len(cuts) != len(words) - 1:
-            return self._encoded(words)
+            return encoded(words)
         return [together[start + 4 : end] for start, end in pairwise([-4, *cuts, len(together)])]
 
-    def _encoded(self, texts: list[str], batch_size: int = 1024) -> list[bytes]:
-        return [
-            pack(f"<{len(encoding)}I", *encoding.ids)
-            for batch in batched(texts, batch_size)
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        ]
-
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
