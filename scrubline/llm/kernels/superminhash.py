@@ -42,6 +42,35 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return hashes[kept], np.searchsorted(kept, bounds)
 
 
+class _Shuffles:
+    """A Fisher-Yates shuffle of the slots for each element, carried out one level at a time.
+
+    Large sets stop after level 0, so the permutations are laid out only for those that go on.
+    """
+
+    def __init__(self):
+        self._first_choices = self._starts = self._permutations = np.zeros(0, np.int64)
+
+    def draw(self, level: int, choices: np.ndarray) -> np.ndarray:
+        """Each element's slot for a level: the one at its choice among those not yet drawn."""
+        if level <= 1:
+            self._starts = np.arange(len(choices)) * SIGNATURE_SIZE
+        if level == 0:
+            self._first_choices = choices
+            return choices
+        if level == 1:
+            self._permutations = np.tile(np.arange(SIGNATURE_SIZE, dtype=np.uint8), len(choices))
+            self._permutations[self._starts + self._first_choices] = 0
+        here = self._starts + level
+        drawn = self._permutations[here + choices]
+        self._permutations[here + choices] = self._permutations[here]
+        return drawn
+
+    def keep(self, goes_on: np.ndarray) -> None:
+        """Forget the other elements."""
+        self._first_choices, self._starts = self._first_choices[goes_on], self._starts[goes_on]
+
+
 def signatures(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One signature per set. Two sets agree in a slot with the probability of their similarity.
 
@@ -50,18 +79,13 @@ def signatures(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     can lower one, and so its elements stop. All sets take each level together.
     """
     slots = np.full((len(bounds) - 1, SIGNATURE_SIZE), _EMPTY_SLOT)
-    owners, drawing = arrays.owners(bounds), np.arange(len(elements))
-    identity = np.arange(SIGNATURE_SIZE, dtype=np.uint8)
-    permutations = np.tile(identity, len(elements))
-    unfinished = np.flatnonzero(np.diff(bounds))
-    states = elements.copy()
+    owners, unfinished = arrays.owners(bounds), np.flatnonzero(np.diff(bounds))
+    states, shuffles = elements.copy(), _Shuffles()
     for level in range(SIGNATURE_SIZE):
         states += arrays.GOLDEN
         draws = arrays.mix(states)
         choices = (draws >> _FRACTION_BITS) * (SIGNATURE_SIZE - level) >> (64 - _FRACTION_BITS)
-        here = drawing * SIGNATURE_SIZE + level
-        there = here + choices.view(np.int64)
-        drawn, permutations[there] = permutations[there], permutations[here]
+        drawn = shuffles.draw(level, choices.view(np.int64))
         offers = draws & (2**_FRACTION_BITS - 1) | level << _FRACTION_BITS
         np.minimum.at(slots.ravel(), owners * SIGNATURE_SIZE + drawn, offers)
 
@@ -70,8 +94,8 @@ def signatures(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
             break
         if not has_room.all():
             goes_on = np.repeat(has_room, np.diff(bounds)[unfinished])
-            owners, drawing, states = owners[goes_on], drawing[goes_on], states[goes_on]
-            unfinished = unfinished[has_room]
+            owners, states, unfinished = owners[goes_on], states[goes_on], unfinished[has_room]
+            shuffles.keep(goes_on)
     return slots
 
 

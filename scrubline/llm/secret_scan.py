@@ -1,6 +1,6 @@
 """Finding and redacting credentials through a trigram inverted index, in column expressions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -16,6 +16,7 @@ from scrubline.llm.trigram_queries import ALWAYS, AllOf, Query, trigram_query, t
 FINDINGS = "array<struct<kind: string, start: int, end: int>>"
 
 _STRETCH_BYTES = 512
+_MOST_SUBSTRINGS = 200
 
 
 @dataclass(frozen=True)
@@ -139,13 +140,22 @@ def find_secrets(
 def redacted(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
     """``text`` with ``mark`` in place of each run of characters that its ``secrets`` cover."""
 
-    def masked(characters: Column) -> Column:
-        gaps = bound(spans.merged(secrets), lambda runs: spans.gaps(runs, F.size(characters)))
-        kept = F.transform(gaps, lambda gap: F.array_join(spans.items_in(characters, gap), ""))
-        return F.array_join(kept, mark)
+    def between_secrets(piece: Callable[[Column], Column]) -> Column:
+        gaps = bound(spans.merged(secrets), lambda runs: spans.gaps(runs, F.length(text)))
+        return F.array_join(F.transform(gaps, piece), mark)
 
-    # Unlike a substring, an item of an array is found without walking the text from its start.
-    return F.when(F.size(secrets) > 0, bound(F.split(text, ""), masked)).otherwise(text)
+    def from_text(whole: Column) -> Column:
+        return between_secrets(lambda gap: whole.substr(gap["start"] + 1, spans.length_of(gap)))
+
+    def from_characters(characters: Column) -> Column:
+        return between_secrets(lambda gap: F.array_join(spans.items_in(characters, gap), ""))
+
+    # Each substring walks the text from its start, so for many it pays to split the text once.
+    return (
+        F.when(F.size(secrets) > _MOST_SUBSTRINGS, bound(F.split(text, ""), from_characters))
+        .when(F.size(secrets) > 0, bound(text, from_text))
+        .otherwise(text)
+    )
 
 
 def _document(id_column: str, text_column: str) -> Column:
