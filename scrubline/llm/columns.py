@@ -58,8 +58,8 @@ def with_facts(
     matches = reduce(and_, (F.col("key")[name].eqNullSafe(F.col(fact)[name]) for name in keys))
     keyed = rows.select(F.struct("*").alias("row"), F.struct(*named(keys)).alias("key"))
     partners = facts.select(F.struct("*").alias(fact)).hint("merge")
-    if for_few:
-        sieve, key = _sieve_of(facts, keys), [f"key.{name}" for name in keys]
+    if for_few and (sieve := _sieve_of(facts, keys)).is_useful:
+        key = [f"key.{name}" for name in keys]
         joined = sieve.passed(keyed, key).join(partners, matches, "left")
         joined = joined.unionByName(sieve.stopped(keyed, key), allowMissingColumns=True)
     else:
@@ -69,21 +69,10 @@ def with_facts(
 
 def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or semi join with a stored table that most rows miss; those are not shuffled."""
-    return _sieve_of(few, keys).passed(rows, keys).join(few.hint("merge"), list(keys), how)
+    if (sieve := _sieve_of(few, keys)).is_useful:
+        rows = sieve.passed(rows, keys)
+    return rows.join(few.hint("merge"), list(keys), how)
 
 
 def _sieve_of(table: DataFrame, keys: Iterable[str]) -> Sieve:
     return Sieve(table.select(*keys), table.count())
-
-
-def tiles(block: Column, blocks: Column) -> Column:
-    """The ``low`` and ``high`` block of each tile that pairs ``block`` with one below ``blocks``.
-
-    A group too large for one task is cut into blocks, and every two blocks meet in one tile.
-    """
-    return F.transform(
-        F.sequence(F.lit(0), blocks - 1),
-        lambda other: F.struct(
-            F.least(block, other).alias("low"), F.greatest(block, other).alias("high")
-        ),
-    )

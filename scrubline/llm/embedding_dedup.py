@@ -2,25 +2,29 @@
 
 Each substring of a vector's code keys one table (Norouzi, Punjani and Fleet, 2012): codes that
 differ in fewer bits than there are tables share a bucket, and so do most that differ in more. The
-vectors of a bucket are compared by their cosine, a bounded tile at a time. A tile returns counts
-and a forest that spans its links, never the pairs.
+vectors of each :mod:`pool <scrubline.llm.pools>` of buckets are compared by their cosine, a bounded
+tile at a time. A tile returns counts and a forest that spans its links, never the pairs.
+
+Vectors within half the threshold's angle of one centre form a *ball*. They are all linked with each
+other, so a ball's links are counted without comparing its pairs.
 """
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.columns import named, tiles, wide_hash, with_facts
+from scrubline.llm.columns import named, wide_hash, with_facts
 from scrubline.llm.components import components
 from scrubline.llm.kernels import arrays, quantiser
 from scrubline.llm.kernels.union_find import find_roots
+from scrubline.llm.pools import open_tiles, pool_members
 from scrubline.llm.runtime import Store, lasting, prepare_workers, scratch_tables
 
 _POINT = ["hash_high", "hash_low"]
-_BUCKET = ["label", "dimensions", "table", "key"]
 # With keys this much longer than the vectors' count needs, few strangers share a bucket.
 _SPARE_KEY_BITS = 4
 
@@ -55,27 +59,29 @@ def group_near_embeddings(
     label = F.col(label_column) if label_column else F.lit(0)
     # Hashes skip nulls, so the size and the presence of a label have to be hashed as well.
     point = wide_hash(label.isNull(), label, F.array_size(vector), vector)
+    kind = F.xxhash64(label, F.array_size(vector))
     is_finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
     usable = rows.where(
         row_id.isNotNull() & label.isNotNull() & is_finite & F.exists(vector, lambda c: c != 0)
-    ).select(row_id.alias("id"), *named(point), label.alias("label"), vector.alias("vector"))
+    ).select(*named({"id": row_id, **point, "kind": kind, "vector": vector}))
 
     with scratch_tables(prepare_workers(rows.sparkSession)) as store:
-        points = store(
-            usable.groupBy(*_POINT, "label", "vector").agg(
-                F.min("id").alias("first"), F.count("*").alias("copies")
-            )
-        )
-        coded = store(_with_keys(points, threshold, recall, sample_size, seed))
-        found = store(_reranked(_tiled(coded, block_size, store), threshold))
+        copies = usable.groupBy(*_POINT, "kind", "vector")
+        points = store(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+        coded = store(_with_keys(points, threshold, recall, sample_size, seed).drop("vector"))
+        pooled = store(_in_balls(points, _pools(coded, store), threshold, store))
+        members = pooled.withColumns({"pool": F.explode("pools"), "weight": F.lit(1)})
+        tiled = open_tiles(members, ["kind", "pool"], F.col("hash_high"), block_size, store)
+        found = store(_reranked(tiled, threshold).unionByName(_within_balls(pooled, store)))
 
         partners = found.groupBy(*_POINT).agg(F.sum("partners").alias("partners"))
         n_links = (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links")
-        totals = store(points.join(partners, _POINT, "left").select(*_POINT, "first", n_links))
-        members = store(usable.select("id", *_POINT).distinct().join(totals, _POINT))
-        links = found.select("first", "root").union(members.select("first", "id"))
-        groups = components(links.where("first <> root").distinct(), store)
-        verdicts = lasting(members.join(groups.withColumnRenamed("node", "id"), "id", "left"))
+        totals = points.join(partners, _POINT, "left")
+        totals = store(totals.select(*_POINT, F.col("id").alias("root"), n_links))
+        counted = store(usable.select("id", *_POINT).distinct().join(totals, _POINT))
+        links = found.select("id", "root").union(counted.select("id", "root"))
+        groups = components(links.where("id <> root").distinct(), store)
+        verdicts = lasting(counted.join(groups.withColumnRenamed("node", "id"), "id", "left"))
 
     def grouped(verdict: Column) -> dict[str, Column]:
         component = F.coalesce(verdict["component"], row_id)
@@ -107,65 +113,81 @@ def _with_keys(
     return points.withColumn("keys", code_keys("vector"))
 
 
-def _tiled(coded: DataFrame, block_size: int, store: Store) -> DataFrame:
-    """The vectors that share a bucket, sorted into their tiles. No other vector is copied."""
-    postings = coded.select(
-        *_POINT,
-        "label",
-        F.size("vector").alias("dimensions"),
-        F.posexplode("keys").alias("table", "key"),
-    )
-    shared = postings.groupBy(*_BUCKET).count().where("count > 1")
-    shared = store(shared.select(*_BUCKET, F.ceil(F.col("count") / block_size).alias("blocks")))
-    tile = [*_BUCKET, "low", "high"]
-    return (
-        postings.join(shared, _BUCKET)
-        .join(coded.drop("label"), _POINT)
-        .withColumn("block", F.pmod("hash_high", "blocks"))
-        .select("*", F.inline(tiles(F.col("block"), F.col("blocks"))))
-        .repartition(*tile)
-        .sortWithinPartitions(*tile)
-        .select(
-            F.xxhash64(*tile).alias("tile"),
-            (F.col("block") == F.col("low")).alias("in_low"),
-            (F.col("block") == F.col("high")).alias("in_high"),
-            *["table", *_POINT, "first", "copies", "keys", "vector"],
-        )
+def _pools(coded: DataFrame, store: Store) -> DataFrame:
+    """The points that share a bucket with another of their kind, with their sorted ``pools``."""
+    buckets = F.transform("keys", lambda key, table: F.xxhash64("kind", table, key))
+    members = pool_members(coded.select(*_POINT, "id", F.explode(buckets).alias("bucket")), store)
+    return members.groupBy(*_POINT).agg(F.sort_array(F.collect_list("pool")).alias("pools"))
+
+
+def _in_balls(points: DataFrame, pools: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """The pooled points with a ``group``: the ball of their first pool's leader, or their own."""
+    # The margin keeps rounding from letting in a pair that is just below the threshold.
+    half_angle_cosine = sqrt((1 + threshold) / 2) + 1e-12
+
+    @F.arrow_udf("double")
+    def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array((quantiser.unit_rows(ones) * quantiser.unit_rows(others)).sum(axis=1))
+
+    pooled = store(points.join(pools, _POINT).withColumn("leader", F.col("pools")[0]))
+    centres = pooled.groupBy("kind", F.col("id").alias("leader"))
+    centres = store(centres.agg(F.min_by("vector", "hash_high").alias("centre")))
+    is_near = cosine("vector", F.coalesce("centre", "vector")) >= half_angle_cosine
+    group = F.when(F.isnotnull("centre") & is_near, F.col("leader")).otherwise(F.col("hash_high"))
+    with_centre = pooled.join(centres, ["kind", "leader"], "left")
+    return with_centre.withColumn("group", group).drop("centre", "leader")
+
+
+def _within_balls(pooled: DataFrame, store: Store) -> DataFrame:
+    """For each point that is not alone in its ball, its ``partners`` there and their ``root``."""
+    ball = ["kind", "group"]
+    sizes = pooled.groupBy(*ball).agg(F.sum("copies").alias("size"), F.count("*").alias("points"))
+    return pooled.join(store(sizes.where("points > 1")), ball).select(
+        *_POINT, "id", F.expr("size - copies AS partners"), F.col("group").alias("root")
     )
 
 
 def _reranked(tiled: DataFrame, threshold: float) -> DataFrame:
-    """For each linked vector of each tile, its ``partners`` there and the ``root`` of its tree."""
+    """For each linked point of each tile, its ``partners`` there and the ``root`` of its tree."""
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each = (_tile_links(tile, threshold) for tile in arrays.sorted_groups(batches, "tile"))
-        return arrays.gathered(filter(None, each))
+        tiles = (tile for tile in arrays.sorted_groups(batches, "tile") if len(tile) > 1)
+        return arrays.gathered(filter(None, (_tile_links(tile, threshold) for tile in tiles)))
 
-    schema = ", ".join(f"{name} long" for name in [*_POINT, "first", "partners", "root"])
-    return tiled.mapInArrow(rerank, schema)
+    tile = ["kind", "pool", "low", "high"]
+    schema = ", ".join(f"{name} long" for name in [*_POINT, "id", "partners", "root"])
+    in_order = tiled.repartition(*tile).sortWithinPartitions(*tile)
+    return in_order.withColumn("tile", F.xxhash64(*tile)).mapInArrow(rerank, schema)
 
 
 def _tile_links(tile: pa.RecordBatch, threshold: float) -> dict[str, np.ndarray] | None:
-    # A pair counts only in the first table that brings it together.
-    keys = tile["keys"].flatten().to_numpy().reshape(len(tile), -1)[:, : tile["table"][0].as_py()]
-    if (keys == keys[0]).all(axis=0).any():
-        return None
-    low, high = (np.flatnonzero(tile[side]) for side in ("in_low", "in_high"))
-    vectors = quantiser.unit_rows(tile["vector"], len(tile["vector"][0]))
-    is_link = vectors[low] @ vectors[high].T >= threshold
+    blocks, groups = tile["block"].to_numpy(), tile["group"].to_numpy()
+    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+    vectors = quantiser.unit_rows(tile["vector"])
+    is_link = (vectors[low] @ vectors[high].T >= threshold) & (groups[low, None] != groups[high])
     if np.array_equal(low, high):
         is_link = np.triu(is_link, 1)
-    left, right = np.nonzero(is_link)
-    left, right = low[left], high[right]
-    for earlier in keys.T if len(left) else ():
-        is_new = earlier[left] != earlier[right]
-        left, right = left[is_new], right[is_new]
-    if not len(left):
+    if not is_link.any():
         return None
+    # A pair counts only in the first pool that brings it together.
+    earlier = _earlier_pools(tile)
+    left, right = np.nonzero(is_link & (earlier[low] @ earlier[high].T == 0))
+    left, right = low[left], high[right]
 
     copies, partners = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     np.add.at(partners, left, copies[right])
     np.add.at(partners, right, copies[left])
-    columns = {name: tile[name].to_numpy() for name in [*_POINT, "first"]}
-    columns |= {"partners": partners, "root": columns["first"][find_roots(len(tile), left, right)]}
+    columns = {name: tile[name].to_numpy() for name in [*_POINT, "id"]}
+    columns |= {"partners": partners, "root": columns["id"][find_roots(len(tile), left, right)]}
     return {name: values[partners > 0] for name, values in columns.items()}
+
+
+def _earlier_pools(tile: pa.RecordBatch) -> np.ndarray:
+    """Which points are in each earlier pool that several of them share, as a matrix of 0 and 1."""
+    pools = tile["pools"].flatten().to_numpy()
+    rows = np.repeat(np.arange(len(tile)), tile["pools"].value_lengths().to_numpy())
+    names, counts = np.unique(pools[pools < tile["pool"][0].as_py()], return_counts=True)
+    shared = names[counts > 1]
+    matrix, is_shared = np.zeros((len(tile), len(shared)), np.float32), np.isin(pools, shared)
+    matrix[rows[is_shared], np.searchsorted(shared, pools[is_shared])] = 1
+    return matrix

@@ -17,9 +17,10 @@ _FARTHEST_CENTRE = 0.5
 _RAREST_AGREEMENT = 0.05
 
 
-def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
+def unit_rows(vectors: pa.Array, dimensions: int = 0) -> np.ndarray:
     """Finite, non-zero vectors as the rows of a matrix, padded with zeros and of length 1."""
     lengths = pc.list_value_length(vectors).to_numpy()
+    dimensions = lengths.max(initial=dimensions)
     rows = np.zeros((len(vectors), dimensions))
     rows[np.arange(dimensions) < lengths[:, None]] = vectors.flatten().to_numpy()
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.

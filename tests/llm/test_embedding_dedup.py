@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from scrubline.llm import embedding_dedup
 from scrubline.llm.embedding_dedup import group_near_embeddings
 from scrubline.llm.kernels import quantiser
+from scrubline.llm.pools import open_tiles
 from scrubline.sources.literals import literal_rows
 from tests.llm import brute_force
 from tests.llm.support import AS_IF_LARGE, passed_through, with_clashing_columns
@@ -30,7 +32,8 @@ def turned(rng, rows, cosine):
 def test_links_and_groups_are_those_of_comparing_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = unit(rng.standard_normal((60, 32)))
-    crowd = turned(rng, np.tile(base[0], (90, 1)), 0.991)
+    shells = [(0, 0.991), (0, 0.9951), (0, 0.999), (2, 0.999), (2, 0.99)]
+    crowd = np.vstack([turned(rng, np.tile(base[at], (30, 1)), cosine) for at, cosine in shells])
     chain = [base[1:2]]
     for _ in range(6):
         chain.append(turned(rng, chain[-1], 0.985))
@@ -50,6 +53,20 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark):
     }
 
 
+def test_a_tight_crowd_is_counted_without_any_tile(spark, monkeypatch):
+    def no_tiles(*arguments):
+        tiles = open_tiles(*arguments)
+        assert tiles.isEmpty()
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "open_tiles", no_tiles)
+    rng = np.random.default_rng(5)
+    crowd = turned(rng, np.tile(unit(rng.standard_normal((1, 16))), (3000, 1)), 0.99999)
+    frame = literal_rows(spark, [(n, row, 0) for n, row in enumerate(crowd.tolist())], VECTORS)
+    found = group_near_embeddings(frame, sample_size=50).select("n_links", "component_id")
+    assert found.distinct().collect() == [(2999, 0)]
+
+
 def test_odd_rows_have_defined_results(spark):
     v = [1.0, 2.0, 3.0]
     expected = [
