@@ -7,6 +7,7 @@ windows whose anchors have one topic. So all occurrences of a window are in frag
 topic, and a long passage travels whole, not once per window.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -30,10 +31,13 @@ _MESSAGES = "shard long, bucket long, entries binary"
 _LOW_HALF = 2**32 - 1
 
 
-def shared_fragments(stretches: DataFrame, window: int, anchor_length: int) -> DataFrame:
+def shared_fragments(
+    stretches: DataFrame, window: int, anchor_length: int, dealt_by: Sequence[str]
+) -> DataFrame:
     """The parts of ``stretches`` that cover all windows found in two documents, with a ``topic``.
 
-    Each stretch must hold a whole window, and each window is in at most one fragment.
+    Each stretch must hold a whole window, and each window is in at most one fragment. The
+    columns ``dealt_by`` choose a stretch's shard; different shards count as different documents.
     """
     size = stretches.agg(F.zeroifnull(F.sum(F.length("bytes")))).first()[0]
     anchors = 2 * size / (window - anchor_length + 2)
@@ -43,7 +47,7 @@ def shared_fragments(stretches: DataFrame, window: int, anchor_length: int) -> D
 
     def sharded() -> DataFrame:
         """Both uses read the same shuffle of the text."""
-        dealt = stretches.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+        dealt = stretches.withColumn("shard", F.pmod(F.xxhash64(*dealt_by), F.lit(shards)))
         return dealt.repartition("shard").distinct()
 
     reports = sharded().groupBy("shard").applyInArrow(lambda s: census.report(s), _MESSAGES)

@@ -28,9 +28,11 @@ from scrubline.llm.runtime import (
     shuffle_partitions,
 )
 
-BLOCK_BYTES = 256 * 1024
+BLOCK_BYTES = 512 * 1024
 
 _OCCURRENCES_PER_BATCH = 250_000
+# A fragment weighs this much more than its bytes, so that a block of short ones has not many more.
+_FRAGMENT_WEIGHT = 200
 
 
 def remove_repeated_substrings(
@@ -57,11 +59,8 @@ def remove_repeated_substrings(
     identity = _identity(id_column, text_column)
     stretches = _whole_texts(docs, identity, text_column, min_length)
     with scratch_tables(prepare_workers(docs.sparkSession)) as store:
-        removals = []
+        fragments, removals = store(_first_fragments(stretches, min_length)), []
         for level in count():
-            # What is left next to a hot passage still has its anchors, but not its windows.
-            anchor_length = min_length if level else _anchor_length(min_length)
-            fragments = store(shared_fragments(stretches, min_length, anchor_length))
             blocks, any_spread = _in_blocks(fragments, block_bytes, level, store)
             judged = store(
                 blocks.groupBy("block").applyInArrow(
@@ -69,9 +68,11 @@ def remove_repeated_substrings(
                 )
             )
             removals.append(judged.where("end IS NOT NULL"))
-            stretches = judged.where("end IS NULL").drop("end")
             if not any_spread:
                 break
+            # What is left next to a hot passage still has its anchors, so whole windows decide now.
+            doubtful = judged.where("end IS NULL").drop("end")
+            fragments = store(shared_fragments(doubtful, min_length, min_length, ["id"]))
         runs = spans.merged(F.collect_list(spans.span(F.col("start"), F.col("end"))))
         found = reduce(DataFrame.union, removals).groupBy(*identity).agg(runs.alias("runs"))
         found = lasting(found)
@@ -106,7 +107,7 @@ def maximal_repeats(
 
     stretches = _whole_texts(docs, _identity(id_column, text_column), text_column, min_length)
     with scratch_tables(prepare_workers(docs.sparkSession)) as store:
-        fragments = store(shared_fragments(stretches, min_length, _anchor_length(min_length)))
+        fragments = store(_first_fragments(stretches, min_length))
         blocks, _ = _in_blocks(fragments, block_bytes, 0, store)
         schema = "bytes binary, occurrences array<struct<id: long, start: long>>"
         return lasting(blocks.groupBy("block").applyInArrow(report, schema))
@@ -116,9 +117,10 @@ def _identity(id_column: str, text_column: str) -> dict[str, Column]:
     return {"id": F.col(id_column).cast("long"), "text_hash": F.xxhash64(text_column)}
 
 
-def _anchor_length(min_length: int) -> int:
-    """Short enough for one anchor to serve many windows, long enough to be rare by chance."""
-    return ceil(0.64 * min_length)
+def _first_fragments(texts: DataFrame, min_length: int) -> DataFrame:
+    # Short enough for one anchor to serve many windows, and long enough to be rare by chance.
+    anchor_length = ceil(0.64 * min_length)
+    return shared_fragments(texts, min_length, anchor_length, ["id", "text_hash"])
 
 
 def _whole_texts(
@@ -134,24 +136,33 @@ def _whole_texts(
 def _in_blocks(
     fragments: DataFrame, block_bytes: int, seed: int, store: Store
 ) -> tuple[DataFrame, bool]:
-    """``fragments`` with their ``block`` and whether their topic ``is_spread``; and if any is."""
-    size = F.length("bytes")
-    topics = fragments.groupBy("topic").agg(F.sum(size).alias("size"), F.count("*").alias("count"))
-    # Every part must get several fragments, or spreading would never bring two of them together.
-    parts = F.least(F.ceil(F.col("size") / (2 * block_bytes)), F.ceil(F.col("count") / 8))
-    topics = store(topics.select("topic", "size", parts.alias("parts")))
+    """``fragments`` with their ``block`` and whether their topic ``is_spread``; and if any is.
+
+    Every part of a spread topic also gets its earliest fragment, which settles most of the others.
+    """
+    place = F.struct("id", "text_hash", "start")
+    size, rows = F.sum(F.length("bytes") + _FRAGMENT_WEIGHT), F.count("*")
+    # A part must get several fragments, or spreading would never bring two of them together.
+    parts = F.least(F.ceil(size / block_bytes), F.ceil(rows / 8))
+    per_topic = {"size": size, "parts": parts, "earliest": F.min(place)}
+    topics = store(fragments.groupBy("topic").agg(*named(per_topic)))
     whole_size, most_parts = topics.selectExpr(
         "coalesce(sum(size) FILTER (WHERE parts = 1), 0)", "coalesce(max(parts), 0)"
     ).first()
     blocks = max(shuffle_partitions(fragments.sparkSession), ceil(whole_size / block_bytes))
 
-    is_spread = F.col("parts").isNotNull()
-    part = F.pmod(F.xxhash64(F.lit(seed), "id", "text_hash", "start"), "parts")
+    own_part = F.array(F.pmod(F.xxhash64(F.lit(seed), place), "parts"))
+    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
+    its_parts = F.when(place == F.col("earliest"), every_part).otherwise(own_part)
+    is_spread = F.col("part").isNotNull()
     shared_block = F.pmod(F.xxhash64("topic"), F.lit(blocks))
-    block = F.when(is_spread, F.xxhash64("topic", part)).otherwise(shared_block)
-    joined = fragments.join(topics.where("parts > 1").drop("size"), "topic", "left")
-    placed = joined.withColumns({"block": block, "is_spread": is_spread}).drop("topic", "parts")
-    return placed, most_parts > 1
+    block = F.when(is_spread, F.xxhash64("topic", "part")).otherwise(shared_block)
+    placed = (
+        fragments.join(store(topics.where("parts > 1")), "topic", "left")
+        .withColumn("part", F.explode(its_parts))
+        .select(*fragments.columns, block.alias("block"), is_spread.alias("is_spread"))
+    )
+    return placed.drop("topic"), most_parts > 1
 
 
 def _judge(block: pa.Table, min_length: int) -> pa.Table:
