@@ -106,7 +106,10 @@ def test_dropout_segmentations(spark, folder, texts):
     assert dict(found.collect()) == dict.fromkeys(texts, True)
 
 
-def test_the_pipeline_packs_good_documents_once_and_no_bad_ones(spark, folder, texts):
+def test_the_pipeline_packs_good_documents_once_and_no_bad_ones(spark, sample_data):
+    # The smallest sample has too few labels to learn every kind of junk from.
+    folder = str(sample_data / "sf0.01")
+    texts = {row["doc_id"]: row["text"] for row in read_table(folder, "documents")}
     packed = {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}
     quality = {row["doc_id"]: row["quality"] for row in read_table(folder, "labels")}
     groups = brute_force.jaccard_components(texts.items(), 5, 50)

@@ -41,10 +41,11 @@ def test_a_text_has_its_words_its_word_pairs_and_the_n_grams_within_its_words():
     assert counts == [[2, 0, 1], [1, 0, 0], [6, 0, 2], [4, 0, 1], [3, 0, 0]]
 
 
-def test_scoring_equals_the_softmax_over_the_mean_embedding(model):
+def test_scoring_equals_the_softmax_over_the_mean_embeddings(model):
     text = pa.array([f"{example(1)[0]} {example(5)[0]}"])
-    buckets = np.concatenate([kind for kind, _ in features(text, 19)])
-    odds = np.exp(model.embeddings[buckets].mean(axis=0) @ model.weights + model.bias)
+    rows = [model.embeddings[buckets] for buckets, _ in features(text, 19)]
+    document = np.mean([kind.sum(axis=0) / (len(kind) + 8) for kind in rows], axis=0)
+    odds = np.exp(document @ model.weights + model.bias)
     assert model.scorer().score(text)[0] == pytest.approx(odds[1] / odds.sum(), rel=1e-3)
 
 
