@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from scrubline.llm.kernels.arrays import text_bytes
 
-_MOST_CACHED_WORDS = 1_000_000
+_MOST_CACHED_WORDS = 400_000
 _LONGEST_CACHED_WORD = 40
 _WORDS_PER_CALL = 256
 _MARK = "~"

@@ -15,7 +15,7 @@ from scrubline.llm.kernels.best_fit import BestFitPacker
 from scrubline.llm.kernels.word_tokenizer import word_tokenizer
 from scrubline.llm.runtime import lasting, prepare_workers
 
-_PORTION_BYTES = 4 * 1024 * 1024
+_PORTION_BYTES = 2 * 1024 * 1024
 _SEQUENCES_PER_LANE = 2**24
 
 
