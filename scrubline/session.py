@@ -64,7 +64,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 def max_inline_criteria(spark: SparkSession) -> int:
     """The longest criteria list that is compiled into a row predicate instead of joined."""
-    return int(spark.conf.get(INLINE_CRITERIA_KEY, "500"))
+    return int(spark.conf.get(INLINE_CRITERIA_KEY, "2000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
