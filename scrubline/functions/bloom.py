@@ -1,7 +1,7 @@
 """Split-block Bloom filters kept as ordinary rows: one row of eight 64-bit words per block.
 
-As rows, a filter is built by a grouped aggregate and can be probed by an equi-join, so no task has
-to assemble a large one. A filter never denies a key that was added to it.
+As rows, a filter is built by a grouped aggregate, so no task has to see all of its keys. A filter
+never denies a key that was added to it.
 """
 
 from collections.abc import Callable
@@ -32,8 +32,3 @@ def words_of(key_hash: str) -> str:
 def has_bits(word: Callable[[int], str], key_hash: str) -> str:
     """Whether each ``word`` of a block, null in an empty one, has its bit of a hash."""
     return all_of(f"coalesce({word(n)}, 0L) & {bit} <> 0" for n, bit in enumerate(_bits(key_hash)))
-
-
-def might_hold(words: str, key_hash: str) -> str:
-    """:func:`has_bits` for the struct that :func:`words_of` makes."""
-    return has_bits(lambda number: f"{words}.word_{number}", key_hash)

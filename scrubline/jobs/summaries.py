@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions import bloom
 from scrubline.layout import IDENTIFIER_FIELDS
 from scrubline.operators.events import identifier_rows
 from scrubline.operators.lookup import Lookup
@@ -14,6 +13,9 @@ from scrubline.sources.scratch import stored
 _SKETCH_PRECISION = 14
 
 _FILE = ("run_id", "file_name")
+# A file has 2^12 times more possible marks than it can have identifiers.
+_SPARE_BITS = 12
+_MARK = "shiftrightunsigned(key_hash, 64 - bits) AS mark"
 
 
 def sketch_erased_visitors(lines: DataFrame, criteria: DataFrame, folder: str) -> DataFrame:
@@ -41,37 +43,34 @@ def estimate_visitors(sketches: DataFrame) -> DataFrame:
 
 
 def summarise_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Store per file a Bloom filter of its identifiers, with room for five per line.
+    """Store per file the *marks* of its identifiers: the leading ``bits`` of their hashes.
 
-    A filter is stored as one row per block, so that of a huge file is as easy to build and probe as
-    any other. Sizes are powers of two, which keeps the different ones few.
+    A mark is just long enough to rule out most files. With one row per distinct mark, the summary
+    of a huge file is as easy to build and probe as any other.
     """
-    needed = f"count(*) * {len(IDENTIFIER_FIELDS)} / {bloom.KEYS_PER_BLOCK}"
-    size = F.expr(f"shiftleft(1L, greatest(int(ceil(log2({needed}))), 0)) AS block_count")
-    sizes = Lookup(lines.groupBy(*_FILE).agg(size), _FILE)
+    needed = F.ceil(F.log2(F.count("*") * len(IDENTIFIER_FIELDS))).cast("int")
+    widths = Lookup(lines.groupBy(*_FILE).agg((needed + _SPARE_BITS).alias("bits")), _FILE)
     hashes = identifier_rows(lines, *_FILE).selectExpr(
         *_FILE, "xxhash64(field_name, identifier_text) AS key_hash"
     )
-    block = F.expr(bloom.block_of("key_hash", "block_count")).alias("block")
-    words = F.expr(bloom.words_of("key_hash")).alias("words")
-    blocks = sizes.join(hashes, "left").groupBy(*_FILE, "block_count", block).agg(words)
-    return stored(blocks.sortWithinPartitions(*_FILE, "block"), folder)
+    marks = widths.join(hashes, "left").selectExpr(*_FILE, "bits", _MARK).distinct()
+    return stored(marks.sortWithinPartitions(*_FILE, "mark"), folder)
 
 
 def candidate_files(summaries: DataFrame, criteria: DataFrame) -> DataFrame:
     """For each plain criterion on an identifier field, the files that it may hit.
 
-    No file with a hit is missed; at most about one in a thousand of the others is named too.
+    No file with a hit is missed; at most about one in 4,000 of the others is named too. The marks
+    are joined, so a criterion never meets a file that is not its candidate.
     """
-    sizes = summaries.agg(F.collect_set("block_count")).collect()[0][0]
+    widths = summaries.agg(F.collect_set("bits")).collect()[0][0]
     probes = (
         criteria.where(f"kind = 'pojo' AND field_name IN {IDENTIFIER_FIELDS}")
         .select(
             "criterion_id",
             F.xxhash64("field_name", "match_value").alias("key_hash"),
-            F.explode(F.lit(sizes).cast("array<bigint>")).alias("block_count"),
+            F.explode(F.lit(widths).cast("array<int>")).alias("bits"),
         )
-        .withColumn("block", F.expr(bloom.block_of("key_hash", "block_count")))
+        .selectExpr("criterion_id", "bits", _MARK)
     )
-    probed = Lookup(probes, ["block_count", "block"]).join(summaries)
-    return probed.where(bloom.might_hold("words", "key_hash")).select("criterion_id", *_FILE)
+    return Lookup(probes, ["bits", "mark"]).join(summaries).select("criterion_id", *_FILE)

@@ -7,13 +7,21 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from scrubline.jobs.summaries import candidate_files, summarise_files
 from scrubline.layout import IDENTIFIER_FIELDS
 from scrubline.models.cookie_links import score_pairs
 from scrubline.models.personal_paths import PATH_COLUMNS, score_paths
 from scrubline.queries import identifiers, impact, learning
 from scrubline.sources.tables import Warehouse
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import (
+    criteria_of,
+    event_line,
+    lines_of,
+    parquet_values,
+    pojo_criterion,
+    rows_of,
+)
 from tests.warehouses import read_table
 
 
@@ -85,6 +93,19 @@ def test_file_summaries_miss_no_hit_and_name_few_other_files(spark, tables_dir):
     assert len(named - needed) <= 0.02 * (len(is_hit) - len(needed)) + 5
 
 
+def test_many_criteria_name_few_files_besides_their_own(spark, any_strategy, tmp_path):
+    users = [f"made-up-user-{number}" for number in range(600)]
+    lines = lines_of(spark, [event_line(user_id=user) for user in users])
+    lines = lines.withColumn("file_name", F.greatest("line_id", F.lit(200)).cast("string"))
+    summaries = summarise_files(lines, str(tmp_path / "summaries"))
+    assert "made-up-user" not in parquet_values(tmp_path)
+
+    criteria = criteria_of(spark, *(pojo_criterion("user_id", user) for user in users))
+    named = rows_of(candidate_files(summaries, criteria))
+    needed = {(number, "r1", str(max(number, 200))) for number in range(600)}
+    assert needed <= set(named) and len(set(named)) == len(named) < len(needed) + 30
+
+
 def area_under_curve(scored, verdict):
     held_out = scored.where("label_use = 'held_out'").select(verdict, "score").collect()
     positive, negative = ([s for label, s in held_out if label is side] for side in (True, False))
