@@ -16,7 +16,8 @@ from scrubline.layout import Field, fields_named
 from scrubline.operators.criteria import with_steps
 from scrubline.operators.events import sighting_rows
 from scrubline.operators.lookup import Lookup
-from scrubline.operators.sieve import Sieve
+from scrubline.operators.sieve import ListedTexts, Sieve
+from scrubline.session import max_inline_criteria
 
 _IS_HIT = f"kind = 'pojo' OR {schema_keys.accepts('schema_criterion', 'schema_key')} IS TRUE"
 
@@ -48,7 +49,10 @@ class RuleIndex:
 
         sought = self._rules.rows.where(f"steps IS NOT NULL OR {also_sought}")
         cues = sought.selectExpr(f"{fold(sightings.cue_of('match_value'))} AS cue")
-        self._sieve = Sieve(cues, self._rules.count)
+        if self._rules.is_small and self._rules.count <= max_inline_criteria(rules.sparkSession):
+            self._sieve = ListedTexts([row.cue for row in cues.collect()])
+        else:
+            self._sieve = Sieve(cues, self._rules.count)
 
     def hits(self, lines: DataFrame, *columns: str, **derived: str) -> DataFrame:
         """One row per rule and field, or rule and entity, that it hits.

@@ -1,12 +1,12 @@
 """Setting aside, without a shuffle, rows whose key cannot be in some set."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions import bloom
-from scrubline.functions.sql import let
+from scrubline.functions.sql import is_in, let
 from scrubline.session import max_filter_bytes
 
 _BYTES_PER_BLOCK = 64
@@ -66,5 +66,23 @@ class Sieve:
         return self.with_column(rows, "passes", self.holds(*key)).where("NOT passes").drop("passes")
 
 
+class ListedTexts:
+    """Stands in for the :class:`Sieve` of a few texts by naming them in the plan.
+
+    That is exact, and saves the Spark jobs that would build a filter for every action.
+    """
+
+    def __init__(self, texts: Collection[str]):
+        self._texts = texts
+
+    def holds(self, text: str) -> str:
+        """Whether a text is one of those listed."""
+        return is_in(text, self._texts)
+
+    def with_column(self, rows: DataFrame, name: str, expression: str) -> DataFrame:
+        """``rows`` with the value of an expression that makes use of :meth:`holds`."""
+        return rows.selectExpr("*", f"{expression} AS {name}")
+
+
 def _hash_of(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"

@@ -63,7 +63,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def max_inline_criteria(spark: SparkSession) -> int:
-    """The longest criteria list that is compiled into a row predicate instead of joined."""
+    """The longest criteria list whose values are written into the query plan."""
     return int(spark.conf.get(INLINE_CRITERIA_KEY, "2000"))
 
 

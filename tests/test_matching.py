@@ -183,3 +183,13 @@ def test_a_line_with_several_sought_values_is_parsed_once(spark, tmp_path):
     parsing = [node for node in generators if "well_formed" in str(node.generatorOutput())]
     assert [node.metrics().apply("numOutputRows").value() for node in parsing] == [1]
     assert not any("sieve" in str(node.output()) for node in plan_nodes(hits))
+
+
+def test_the_index_of_a_short_list_builds_no_filter(spark):
+    lines = lines_of(spark, [event_line(user_id=user) for user in ("o'${ada}\\", "bob")])
+    criteria = criteria_of(spark, pojo_criterion("user_id", "o'${ada}\\"))
+    for strategy, has_filter in (({}, False), (AS_IF_LONG, True)):
+        with settings(spark, strategy):
+            hits = RuleIndex(criteria.drop("raw_line")).hits(lines, "line_id").select("line_id")
+            assert [row.line_id for row in hits.collect()] == [0]
+            assert ("Subquery" in executed_plan(hits)) == has_filter
