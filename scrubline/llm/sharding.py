@@ -92,3 +92,29 @@ def assign_shards(
         "row.*", F.struct("shard", slot.alias("slot")).alias(seat)
     )
     return seated.withColumns({name: F.col(seat)[name] for name in ("shard", "slot")}).drop(seat)
+
+
+def appended_shards(
+    rows: DataFrame,
+    shards: int,
+    grown: int,
+    key_column: str = "doc_id",
+    tie_columns: Sequence[str] = (),
+) -> DataFrame:
+    """The rows that move when ``shards`` become ``grown``, with their new ``shard`` and ``slot``.
+
+    They are all that :func:`assign_shards` would put into the new shards, and the same rules hold
+    for odd rows. No other row is shuffled.
+    """
+    if not 1 <= shards <= grown:
+        raise ValueError("shards can only be appended, and to at least one")
+    moving = rows.where(shard_of(F.col(key_column), grown) >= shards)
+    return assign_shards(moving, grown, key_column, tie_columns)
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write assigned rows as Parquet, a folder ``shard=<number>`` for each shard that has any.
+
+    Each file is sorted by ``slot``, and no row is shuffled again. ``path`` must not exist yet.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from scrubline.llm.sharding import assign_shards, jump_hash, shard_of
+from scrubline.llm.sharding import appended_shards, assign_shards, jump_hash, shard_of, write_shards
 from scrubline.sources.literals import literal_rows
 from tests.llm import brute_force
 from tests.llm.support import docs_of, passed_through, with_clashing_columns
@@ -49,3 +51,30 @@ def test_an_empty_table_stays_empty_and_there_must_be_a_shard(spark):
     assert assign_shards(docs_of(spark, []), 3).collect() == []
     with pytest.raises(ValueError):
         assign_shards(docs_of(spark, []), 0)
+
+
+def test_appending_shards_moves_only_the_rows_of_the_new_ones(spark):
+    rows = [(n or None, f"text {n}") for n in range(1200)] + [(1, None), (2, ""), (2, "")]
+    docs = with_clashing_columns(docs_of(spark, rows), "shard")
+    moved = passed_through(appended_shards(docs, 10, 12, tie_columns=["text"]).collect())
+    anew = assign_shards(docs, 12, tie_columns=["text"]).collect()
+    assert Counter(moved) == Counter(row for row in anew if row.shard >= 10)
+    assert 160 < len(moved) < 240
+    assert appended_shards(docs, 10, 10).isEmpty()
+    assert appended_shards(docs_of(spark, []), 1, 2).isEmpty()
+    with pytest.raises(ValueError):
+        appended_shards(docs, 10, 9)
+
+
+def test_written_shards_hold_every_row_in_the_order_of_the_slots(spark, tmp_path):
+    rows = [(n or None, f"text {n}") for n in range(300)] + [(1, None), (2, ""), (2, "")]
+    sharded, path = assign_shards(docs_of(spark, rows), 3, tie_columns=["text"]), tmp_path / "out"
+    write_shards(sharded, str(path))
+    written = spark.read.parquet(str(path)).select(*sharded.columns)
+    assert Counter(written.collect()) == Counter(sharded.collect())
+    assert {folder.name for folder in path.glob("shard=*")} == {"shard=0", "shard=1", "shard=2"}
+    for file in path.rglob("*.parquet"):
+        slots = pq.read_table(file)["slot"].to_pylist()
+        assert slots == sorted(slots)
+    with pytest.raises(AnalysisException):
+        write_shards(sharded, str(path))
