@@ -2,7 +2,8 @@
 
 No step lists the pairs of a bucket. Equal shingle sets are first reduced to one. The members of
 each :mod:`pool <scrubline.llm.pools>` of buckets are then compared on their full sets, a bounded
-tile at a time, and a tile returns only a forest that spans its links.
+tile at a time, and a tile returns only a forest that spans its links. In a large pool, members that
+provably have no further link are set aside before its blocks meet each other.
 """
 
 from collections.abc import Iterator
@@ -188,9 +189,34 @@ class _PoolSearch:
         groups = components(links, self._store).withColumnRenamed("node", "id")
         spread = members.join(split_pools, "pool", "left_semi").join(groups, "id", "left")
         spread = self._store(spread.withColumn("group", F.coalesce("component", "id")))
-        tiles = open_tiles(spread, ["pool"], lot, self._block_weight, self._store)
+        tiles = open_tiles(self._unsettled(spread), ["pool"], lot, self._block_weight, self._store)
         return links.union(self._verified(tiles.withColumn("tile", F.struct("low", "high"))))
 
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The members that could still be similar to one of another ``group``.
+
+        Pages made from one template crowd the same buckets without being near copies. Shingles that
+        all members of a group have, and no others, are in no intersection with an outsider. Their
+        count bounds the similarity from above, which settles such pages without comparing them.
+        """
+        documents = self._store(members.select(*_DOCUMENT, "group").distinct())
+        texts = join_few(self._texts, documents, _DOCUMENT).select("group", "text")
+        holders = F.count("*").alias("holders")
+        exclusive = self._store(
+            _group_shingles(texts, self._shingle_words)
+            .groupBy("shingle")
+            .agg(F.min("group").alias("group"), F.max("group").alias("last_group"), holders)
+            .where(F.col("group") == F.col("last_group"))
+            .groupBy("group", "holders")
+            .agg(F.count("*").alias("exclusive"))
+            .join(documents.groupBy("group").agg(holders), ["group", "holders"], "left_semi")
+        )
+        size = F.col("weight") - _DOCUMENT_WEIGHT
+        most_common = size - F.zeroifnull("exclusive")
+        may_link = most_common * self._threshold.denominator >= size * self._threshold.numerator
+        judged = members.join(exclusive, "group", "left")
+        return self._store(judged.where(may_link).select(*members.columns))
+
     def _verified(self, placed: DataFrame) -> DataFrame:
         """A forest over the similar documents of each ``tile`` of each ``pool``."""
         shingle_words, threshold = self._shingle_words, self._threshold
@@ -209,6 +235,19 @@ class _PoolSearch:
         )
 
 
+def _group_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct ``shingle`` of each text, with the text's ``group``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.portions(batch["text"], _PORTION_BYTES):
+                shingles, bounds = superminhash.shingle_sets(batch["text"][part], shingle_words)
+                groups = np.repeat(batch["group"][part].to_numpy(), np.diff(bounds))
+                yield pa.record_batch({"shingle": shingles.view(np.int64), "group": groups})
+
+    return texts.mapInArrow(listed, "shingle long, group long")
+
+
 def _forest(tile: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> dict[str, np.ndarray]:
     shingles, bounds = superminhash.shingle_sets(tile["text"], shingle_words)
     common, sizes = superminhash.overlaps(shingles, bounds), np.diff(bounds)

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from scrubline.llm import near_dedup, pools
 from scrubline.llm.kernels import arrays, superminhash
 from scrubline.llm.kernels.superminhash import SIGNATURE_SIZE
 from scrubline.llm.near_dedup import group_near_duplicates
@@ -71,6 +72,27 @@ def test_groups_are_those_of_comparing_all_pairs(spark, size, percent, block_wei
     }
 
 
+def test_pages_of_one_template_are_settled_without_meeting_each_other(spark, monkeypatch):
+    template = prose("template", 150)
+    pages = [f"{template} {prose(n, 45)}" for n in range(150)]
+    twins = [f"{page} again" for page in pages[:30]]
+    barely_filled = [f"{template} {prose(n, 12 + n % 6)}" for n in range(200, 230)]
+    rows = list(enumerate(pages + twins + barely_filled))
+    tiled = set()
+
+    def open_tiles(members, *layout):
+        tiled.update(row.id for row in members.collect())
+        return pools.open_tiles(members, *layout)
+
+    monkeypatch.setattr(near_dedup, "open_tiles", open_tiles)
+    found = group_near_duplicates(docs_of(spark, rows), 3, 0.85, block_weight=9_000).collect()
+    groups = brute_force.jaccard_components(rows, 3, 85)
+    assert {row.doc_id: row.component_id for row in found} == groups
+    # Only a page that leads a pool may have to meet its twin there.
+    assert tiled and tiled.isdisjoint(range(len(twins), len(pages)))
+    assert len(tiled.intersection(range(len(twins)))) < len(twins) / 2
+
+
 def test_odd_rows_have_defined_results(spark):
     def numbered(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count))
