@@ -19,7 +19,7 @@ from scrubline.operators.criteria import CRITERIA_SCHEMA, require_valid
 from scrubline.operators.matching import Matcher
 from scrubline.sources import files
 from scrubline.sources.scratch import scratch_scope
-from scrubline.sources.text import read_lines, write_lines
+from scrubline.sources.text import PLAIN, compression_of, read_lines, write_lines
 
 MATCHING = "matching"
 QUARANTINE = "quarantine"
@@ -141,6 +141,7 @@ def split_lines(
     outputs: Mapping[str, str],
     maximum: float,
     count_unjudged: bool = False,
+    compression: str = PLAIN,
 ) -> ErasureReport:
     """Write the lines of each side in ``outputs`` to its folder, unchanged and as flat text.
 
@@ -150,16 +151,18 @@ def split_lines(
         report, sides = guarded_split(lines, Matcher(criteria), outputs, maximum, count_unjudged)
         require_new_folders(lines.sparkSession, outputs.values())
         for side, folder in outputs.items():
-            write_lines(sides[side], folder)
+            write_lines(sides[side], folder, compression)
     return report
 
 
 def run_erasure(spark: SparkSession, config: ErasureConfig) -> ErasureReport:
     """Erase from a text archive by a criteria file, which is validated before any event is read.
 
-    Raises a subclass of :class:`ErasureError`, with nothing written, if the job is refused.
+    The outputs are compressed the way most input files are. Raises a subclass of
+    :class:`ErasureError`, with nothing written, if the job is refused.
     """
     require_outside_input(spark, config)
     criteria = require_valid(read_lines(spark, config.removal_criteria), *config.criteria_schemas)
     lines, maximum = read_lines(spark, config.input_directory), config.maximum_matching_proportion
-    return split_lines(lines, criteria, config.outputs, maximum, config.count_unjudged)
+    compression = compression_of(lines)
+    return split_lines(lines, criteria, config.outputs, maximum, config.count_unjudged, compression)

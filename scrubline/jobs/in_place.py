@@ -16,10 +16,7 @@ from scrubline.operators.matching import Matcher
 from scrubline.sources import files
 from scrubline.sources.partitioned import PartitionedTable
 from scrubline.sources.scratch import scratch_scope
-from scrubline.sources.text import RUN_FOLDER_KEY
-
-# Spark's names for the compressions that file extensions stand for.
-_CODECS = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate", "lz4": "lz4", "snappy": "snappy"}
+from scrubline.sources.text import CODECS, RUN_FOLDER_KEY
 
 
 @dataclass(frozen=True)
@@ -63,7 +60,7 @@ class _RunFolders(PartitionedTable):
                     kept = f"{journal}/markers/{folder.rpartition('/')[2]}/{name}"
                     files.copy(self.spark, f"{folder}/{name}", kept)
                 else:
-                    codecs[run_id] = _CODECS.get(name.rpartition(".")[2], codecs[run_id])
+                    codecs[run_id] = CODECS.get(name.rpartition(".")[2], codecs[run_id])
         return {"codecs": codecs}
 
     def _publish(self, journal: str, rows: DataFrame, change: dict) -> None:

@@ -27,7 +27,7 @@ from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.scratch import session_folder
 from scrubline.sources.tables import Warehouse
-from scrubline.sources.text import write_lines
+from scrubline.sources.text import SCRATCH_COMPRESSION, write_lines
 
 
 def _new_outputs(spark: SparkSession, *sides: str) -> dict[str, str]:
@@ -170,7 +170,7 @@ def erase_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs = _new_outputs(spark, MATCHING, QUARANTINE, NON_MATCHING)
     criteria = valid_criteria(warehouse.criteria_list("extended"))
     with suppress(GuardViolationError):
-        split_lines(warehouse.archive, criteria, outputs, 0.5)
+        split_lines(warehouse.archive, criteria, outputs, 0.5, compression=SCRATCH_COMPRESSION)
     return read_sides(spark, outputs)
 
 

@@ -11,7 +11,12 @@ from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.scratch import temporary_folder
 from scrubline.sources.tables import Warehouse
-from scrubline.sources.text import read_lines, write_lines, write_runs
+from scrubline.sources.text import SCRATCH_COMPRESSION, read_lines, write_lines, write_runs
+
+
+def stage_runs(lines: DataFrame, archive: str) -> None:
+    """Write event lines to run folders. As plain text they would be many times their table."""
+    write_runs(lines, archive, SCRATCH_COMPRESSION)
 
 
 class TextCopies:
@@ -28,15 +33,15 @@ class TextCopies:
 
     def archive(self) -> str:
         """The path of the archive, in run folders."""
-        return self._copy(("events", "archive"), write_runs, self.warehouse.archive)
+        return self._copy(("events", "archive"), stage_runs, self.warehouse.archive)
 
     def incoming(self) -> str:
         """The path of the feed, one line per delivery, in run folders."""
-        return self._copy(("events", "incoming"), write_runs, self.warehouse.incoming)
+        return self._copy(("events", "incoming"), stage_runs, self.warehouse.incoming)
 
     def empty_archive(self) -> str:
         """The path of a folder without event lines."""
-        return self._copy(("events", "none"), write_runs, self.warehouse.archive.where("false"))
+        return self._copy(("events", "none"), stage_runs, self.warehouse.archive.where("false"))
 
     def _copy(self, key: tuple[str, str], write: Callable, lines: DataFrame) -> str:
         if key not in self._paths:

@@ -1,5 +1,7 @@
 """Event archives and criteria files as text: one ``raw_line`` per line, never re-serialised."""
 
+from statistics import mode
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,14 @@ from scrubline.sources.literals import literal_rows
 
 RUN_FOLDER_KEY = "run"
 
+PLAIN = "none"
+# For text that only Spark reads back: several times smaller, and cheap to write and to read.
+SCRATCH_COMPRESSION = "lz4"
+# Spark's names for the compressions that file extensions stand for.
+CODECS = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate", "lz4": "lz4", "snappy": "snappy"}
+
+_LINES_PER_COMPRESSED_FILE = 100_000
+
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     # Spark skips marker files by itself, except those with "=" in their name.
@@ -30,9 +40,22 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.select("path", "length", "modificationTime")
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
+def compression_of(lines: DataFrame) -> str:
+    """The most common compression among the text files that ``lines`` are read from."""
+    codecs = [CODECS.get(path.rpartition(".")[2], PLAIN) for path in lines.inputFiles()]
+    return mode(sorted(codecs) or [PLAIN])
+
+
+def text_options(compression: str) -> dict[str, str]:
+    """A text writer's options. A compressed file is read by one task, and so is kept short."""
+    limit = {} if compression == PLAIN else {"maxRecordsPerFile": str(_LINES_PER_COMPRESSED_FILE)}
+    return {"compression": compression, **limit}
+
+
+def write_lines(lines: DataFrame, folder: str, compression: str = PLAIN) -> None:
     """Write ``raw_line`` as text files directly inside a folder, which must not exist yet."""
-    lines.select("raw_line").write.mode("errorifexists").text(folder)
+    writer = lines.select("raw_line").write.options(**text_options(compression))
+    writer.mode("errorifexists").text(folder)
 
 
 def list_runs(spark: SparkSession, archive: str) -> dict[str, str]:
@@ -51,7 +74,8 @@ def read_runs(spark: SparkSession, archive: str, folders: list[str] | None = Non
     return lines.select(F.coalesce(RUN_FOLDER_KEY, F.lit("")).alias("run_id"), "raw_line")
 
 
-def write_runs(lines: DataFrame, archive: str) -> None:
+def write_runs(lines: DataFrame, archive: str, compression: str = PLAIN) -> None:
     """Write ``raw_line`` as a new text archive with one ``run=<run_id>`` folder per run."""
     by_run = lines.select("raw_line", F.col("run_id").alias(RUN_FOLDER_KEY))
-    by_run.write.mode("errorifexists").partitionBy(RUN_FOLDER_KEY).text(archive)
+    writer = by_run.write.options(**text_options(compression))
+    writer.mode("errorifexists").partitionBy(RUN_FOLDER_KEY).text(archive)
