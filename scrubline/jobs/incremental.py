@@ -11,7 +11,7 @@ from scrubline.operators.matching import Matcher
 from scrubline.sources import files
 from scrubline.sources.batches import BatchLog
 from scrubline.sources.literals import literal_rows
-from scrubline.sources.text import list_runs, read_runs
+from scrubline.sources.text import compression_of, list_runs, read_runs, text_options
 
 _LEDGER_SCHEMA = "source_name string, run_id string, pass_no int"
 _OUTPUT_SCHEMA = "raw_line string, side string, source_name string, run_id string"
@@ -21,7 +21,8 @@ class IncrementalErasure:
     """A ledger of finished runs, and their lines in ``side=/source_name=/run_id=`` text folders.
 
     A run enters the ledger only after both its sides are written. A pass that stops before then
-    is simply repeated: it replaces the folders of its runs, so no line is doubled.
+    is simply repeated: it replaces the folders of its runs, so no line is doubled. A pass
+    compresses its outputs the way most of its input files are.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -51,6 +52,7 @@ class IncrementalErasure:
         side = F.when(F.col("matched"), MATCHING).otherwise(NON_MATCHING)
         writer = matcher.flag(lines).withColumn("side", side).drop("matched").write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
+        writer = writer.options(**text_options(compression_of(lines)))
         writer.partitionBy("side", "source_name", "run_id").text(self._lines_folder)
 
         entries = literal_rows(self._spark, [(*run, pass_no) for run in new_runs], _LEDGER_SCHEMA)

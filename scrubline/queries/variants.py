@@ -17,12 +17,12 @@ from scrubline.jobs.widened import erase_selected, match_with_hashes, match_with
 from scrubline.operators.criteria import valid_criteria
 from scrubline.operators.deliveries import distinct_records
 from scrubline.operators.matching import Matcher
-from scrubline.queries.staging import text_copies
+from scrubline.queries.staging import stage_runs, text_copies
 from scrubline.session import side_by_side
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.scratch import checkpoint, session_folder, temporary_folder
 from scrubline.sources.tables import Warehouse
-from scrubline.sources.text import read_runs, write_runs
+from scrubline.sources.text import read_runs
 
 
 def erase_runs_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def erase_new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         archive_only = {"archive": text.archive()}
         both = {**archive_only, "incoming": f"{text.folder}/records"}
         records = distinct_records(text.warehouse.incoming)
-        write_runs(records.hint("rebalance", "run_id"), both["incoming"])
+        stage_runs(records.hint("rebalance", "run_id"), both["incoming"])
 
         matcher = Matcher(valid_criteria(text.warehouse.criteria_list("extended")))
         erasure = IncrementalErasure(spark, f"{text.folder}/erased")

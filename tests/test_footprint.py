@@ -18,6 +18,7 @@ WORDY = [event_line(event_id=f"wordy-{n}", page_title="lorem ipsum " * 500) for
 TEXT_QUERIES = [
     "erase_configured_runs",
     "erase_with_quarantine",
+    "erase_new_runs",
 ]
 
 
