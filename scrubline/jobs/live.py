@@ -20,7 +20,7 @@ from scrubline.operators.matching import Matcher
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.scratch import scratch_scope
-from scrubline.sources.text import list_runs
+from scrubline.sources.text import PLAIN, compression_of, list_runs, text_options
 
 _REPLACED = "_replaced.json"
 _SCHEMA = "raw_line string, edition int, load_name string, run string"
@@ -50,11 +50,12 @@ class LiveArchive:
         self._path = path
         self._written: list[files.OwnFolder] = []
 
-    def load(self, lines: DataFrame, load_name: str) -> None:
+    def load(self, lines: DataFrame, load_name: str, compression: str = PLAIN) -> None:
         """Add the ``raw_line`` values of any number of runs under a new name."""
         folder = f"{self._path}/edition=0/load_name={quote(load_name, safe='')}"
         with self._appearing(folder) as draft:
             writer = lines.selectExpr("raw_line", "run_id AS run").write
+            writer = writer.options(**text_options(compression))
             writer.mode("append").partitionBy("run").text(draft)
 
     def snapshot(self) -> Snapshot:
@@ -75,10 +76,12 @@ class LiveArchive:
         """Publish the next edition, without the matching lines of the snapshot's folders.
 
         What is loaded meanwhile is left alone; catch up with :meth:`Snapshot.since`. If another
-        erasure was published after the snapshot, this one fails instead of undoing it.
+        erasure was published after the snapshot, this one fails instead of undoing it. The new
+        folders are compressed the way most of the snapshot's files are.
         """
         with scratch_scope(self._spark):
-            flagged = matcher.flag(self.read(snapshot))
+            lines = self.read(snapshot)
+            flagged = matcher.flag(lines)
             folder = F.array("load_name", "run_id")
             total, matching, affected = flagged.agg(
                 F.count("*"), F.count_if("matched"), F.collect_set(F.when(F.col("matched"), folder))
@@ -87,6 +90,7 @@ class LiveArchive:
             if affected:
                 retained = flagged.where(folder.isin([*map(F.lit, affected)])).where("NOT matched")
                 writer = retained.selectExpr("raw_line", "load_name", "run_id AS run").write
+                writer = writer.options(**text_options(compression_of(lines)))
                 with self._appearing(f"{self._path}/edition={snapshot.edition + 1}") as draft:
                     writer.mode("append").partitionBy("load_name", "run").text(draft)
                     files.write_note(self._spark, f"{draft}/{_REPLACED}", affected)

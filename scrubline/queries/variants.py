@@ -22,7 +22,7 @@ from scrubline.session import side_by_side
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.scratch import checkpoint, session_folder, temporary_folder
 from scrubline.sources.tables import Warehouse
-from scrubline.sources.text import read_runs
+from scrubline.sources.text import SCRATCH_COMPRESSION, read_runs
 
 
 def erase_runs_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,9 +71,12 @@ def erase_during_live_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
             with suppress(GuardViolationError):
                 archive.erase(snapshot, matcher, 0.5)
 
-        archive.load(warehouse.archive, "archive")
+        def load(lines: DataFrame, load_name: str) -> None:
+            archive.load(lines, load_name, SCRATCH_COMPRESSION)
+
+        load(warehouse.archive, "archive")
         at_start = archive.snapshot()
-        side_by_side(spark, [lambda: erase(at_start), lambda: archive.load(records, "incoming")])
+        side_by_side(spark, [lambda: erase(at_start), lambda: load(records, "incoming")])
         loaded_meanwhile = archive.snapshot().since(at_start)
         erase(loaded_meanwhile)
 

@@ -19,6 +19,7 @@ TEXT_QUERIES = [
     "erase_configured_runs",
     "erase_with_quarantine",
     "erase_new_runs",
+    "erase_during_live_loads",
 ]
 
 
