@@ -20,6 +20,7 @@ TEXT_QUERIES = [
     "erase_with_quarantine",
     "erase_new_runs",
     "erase_during_live_loads",
+    "erase_archive",
 ]
 
 
