@@ -23,6 +23,7 @@ TEXT_QUERIES = [
     "erase_archive",
     "erase_archive_retained_only",
     "erase_archive_long_list",
+    "erase_mixed_schema_criteria",
 ]
 
 
