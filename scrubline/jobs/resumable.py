@@ -20,7 +20,7 @@ from scrubline.operators.matching import Matcher
 from scrubline.sources import files
 from scrubline.sources.publishing import is_complete, write_once
 from scrubline.sources.scratch import scratch_scope
-from scrubline.sources.text import list_files, read_lines, write_lines
+from scrubline.sources.text import compression_of, list_files, read_lines, write_lines
 
 
 def _fingerprint(rows: DataFrame) -> str:
@@ -30,11 +30,15 @@ def _fingerprint(rows: DataFrame) -> str:
 
 
 def _write_in_turn(
-    sides: Mapping[str, DataFrame], folders: Mapping[str, str], stop_after: str | None
+    sides: Mapping[str, DataFrame],
+    folders: Mapping[str, str],
+    compression: str,
+    stop_after: str | None,
 ) -> list[str]:
     written = []
     for side, folder in folders.items():
-        write_once(sides[side].sparkSession, folder, partial(write_lines, sides[side]))
+        write = partial(write_lines, sides[side], compression=compression)
+        write_once(sides[side].sparkSession, folder, write)
         written.append(side)
         if side == stop_after:
             break
@@ -77,4 +81,4 @@ def resume_erasure(
             _, sides = guarded_split(lines, matcher, outputs, config.maximum_matching_proportion)
             require_new_folders(spark, outputs.values())
             files.write_note(spark, progress_file, launch)
-        return _write_in_turn(sides, pending, stop_after)
+        return _write_in_turn(sides, pending, compression_of(lines), stop_after)

@@ -24,6 +24,7 @@ TEXT_QUERIES = [
     "erase_archive_retained_only",
     "erase_archive_long_list",
     "erase_mixed_schema_criteria",
+    "erase_archive_restart",
 ]
 
 
