@@ -25,6 +25,7 @@ TEXT_QUERIES = [
     "erase_archive_long_list",
     "erase_mixed_schema_criteria",
     "erase_archive_restart",
+    "erase_archive_no_overwrite",
 ]
 
 
