@@ -7,7 +7,14 @@ from scrubline.functions import fields
 from scrubline.functions.sql import let
 from scrubline.layout import FIELD_BY_NAME
 from scrubline.sources import files, publishing
-from scrubline.sources.text import RUN_FOLDER_KEY, list_runs, read_lines, read_runs, write_runs
+from scrubline.sources.text import (
+    RUN_FOLDER_KEY,
+    compression_of,
+    list_runs,
+    read_lines,
+    read_runs,
+    write_runs,
+)
 
 UNKNOWN_RUN = "unknown"
 
@@ -30,6 +37,7 @@ def republish(
     The lines are first sorted into a hidden draft, without a shuffle. Its files are then moved one
     by one, and a folder is marked complete after its last file. A call that was stopped, or that
     has moved ``max_files``, is continued by the next one, which leaves complete folders alone.
+    The archive is compressed the way most of the flat files are.
     """
     if files.is_inside(spark, archive, flat_folder):
         raise BadArgumentsError(f"the archive {archive} lies inside the input folder")
@@ -37,7 +45,8 @@ def republish(
         return True
 
     def sort_into_runs(draft: str) -> None:
-        write_runs(with_run_id(read_lines(spark, flat_folder)), draft)
+        lines = read_lines(spark, flat_folder)
+        write_runs(with_run_id(lines), draft, compression_of(lines))
 
     with publishing.finished_draft(spark, archive, sort_into_runs) as draft:
         moved = 0

@@ -14,7 +14,7 @@ from scrubline.operators.criteria import valid_criteria
 from scrubline.operators.matching import Matcher
 from scrubline.sources.scratch import checkpoint, scratch_scope, session_folder, temporary_folder
 from scrubline.sources.tables import Warehouse
-from scrubline.sources.text import write_lines
+from scrubline.sources.text import SCRATCH_COMPRESSION, write_lines
 
 
 def erase_derived_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def republish_retained_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     matcher = Matcher(valid_criteria(warehouse.criteria_list("extended")))
     archive = f"{session_folder(spark)}/archive"
     with temporary_folder(spark) as folder:
-        write_lines(matcher.flag(warehouse.archive).where("NOT matched"), f"{folder}/flat")
+        retained = matcher.flag(warehouse.archive).where("NOT matched")
+        write_lines(retained, f"{folder}/flat", SCRATCH_COMPRESSION)
         for max_files in (3, None):
             republish(spark, f"{folder}/flat", archive, max_files)
     return (

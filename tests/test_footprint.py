@@ -26,6 +26,7 @@ TEXT_QUERIES = [
     "erase_mixed_schema_criteria",
     "erase_archive_restart",
     "erase_archive_no_overwrite",
+    "republish_retained_runs",
 ]
 
 
