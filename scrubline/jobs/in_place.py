@@ -16,7 +16,7 @@ from scrubline.operators.matching import Matcher
 from scrubline.sources import files
 from scrubline.sources.partitioned import PartitionedTable
 from scrubline.sources.scratch import scratch_scope
-from scrubline.sources.text import CODECS, RUN_FOLDER_KEY
+from scrubline.sources.text import CODECS, PLAIN, RUN_FOLDER_KEY, text_options
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class _RunFolders(PartitionedTable):
     def _before_replacement(self, journal: str, partitions: Collection[str]) -> dict:
         folders, codecs = self.folders(), {}
         for run_id in partitions:
-            folder, codecs[run_id] = folders[run_id], "none"
+            folder, codecs[run_id] = folders[run_id], PLAIN
             for name in files.list_names(self.spark, folder):
                 if name.startswith(("_", ".")):
                     kept = f"{journal}/markers/{folder.rpartition('/')[2]}/{name}"
@@ -66,7 +66,7 @@ class _RunFolders(PartitionedTable):
     def _publish(self, journal: str, rows: DataFrame, change: dict) -> None:
         for codec in set(change["codecs"].values()):
             runs = [run_id for run_id in change["filled"] if change["codecs"][run_id] == codec]
-            self._overwrite(rows, runs, compression=codec)
+            self._overwrite(rows, runs, **text_options(codec))
         self.clear(change["emptied"])
         markers = f"{journal}/markers"
         for folder in files.list_names(self.spark, markers):

@@ -27,6 +27,7 @@ TEXT_QUERIES = [
     "erase_archive_restart",
     "erase_archive_no_overwrite",
     "republish_retained_runs",
+    "erase_runs_in_place",
 ]
 
 
