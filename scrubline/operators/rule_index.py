@@ -18,10 +18,15 @@ from scrubline.operators.events import sighting_rows
 from scrubline.operators.lookup import Lookup
 from scrubline.operators.sieve import ListedTexts, Sieve
 from scrubline.session import max_inline_criteria
+from scrubline.sources.scratch import checkpoint
 
 _IS_HIT = f"kind = 'pojo' OR {schema_keys.accepts('schema_criterion', 'schema_key')} IS TRUE"
 
 
+def _as_it_is(text: str) -> str:
+    return text
+
+
 class RuleIndex:
     """Rules prepared for joining to event lines.
 
@@ -37,7 +42,7 @@ class RuleIndex:
     def __init__(
         self,
         rules: DataFrame,
-        fold: Callable[[str], str] = lambda text: text,
+        fold: Callable[[str], str] = _as_it_is,
         also_sought: str = "false",
     ):
         self._fold = fold
@@ -52,6 +57,10 @@ class RuleIndex:
         if self._rules.is_small and self._rules.count <= max_inline_criteria(rules.sparkSession):
             self._sieve = ListedTexts([row.cue for row in cues.collect()])
         else:
+            if fold is not _as_it_is:
+                # Spark may take a fold for nondeterministic, and with it the filter that is built
+                # from it. It would then copy the whole filter into every line.
+                cues = checkpoint(cues)
             self._sieve = Sieve(cues, self._rules.count)
 
     def hits(self, lines: DataFrame, *columns: str, **derived: str) -> DataFrame:
@@ -85,14 +94,19 @@ class RuleIndex:
     def with_cue_test(self, lines: DataFrame, flag: str) -> DataFrame:
         """``lines`` with the boolean column ``flag`` turned false where no rule can hit."""
         cues = sightings.cues(sightings.cue_text("raw_line", self.fields))
-        has_cue = f"exists({cues}, cue -> {self._sieve.holds(self._fold('cue'))}) IS NOT FALSE"
+        has_cue = f"exists({cues}, cue -> {self._is_sought('cue')}) IS NOT FALSE"
         tested = self._sieve.with_column(lines, "has_sought_cue", f"IF({flag}, {has_cue}, false)")
         return tested.withColumn(flag, F.col("has_sought_cue")).drop("has_sought_cue")
 
+    def _is_sought(self, cue: str) -> str:
+        if self._fold is _as_it_is:
+            return self._sieve.holds(cue)
+        return let("folded", self._fold(cue), self._sieve.holds("folded"))
+
     def _cued(self, lines: DataFrame, searched: Collection[Field]) -> DataFrame:
         """The lines with ``cues`` that pass the sieve; null stands for all texts of a line."""
         cues = sightings.cues(sightings.cue_text("raw_line", searched))
-        passing = f"array_distinct(filter({cues}, cue -> {self._sieve.holds(self._fold('cue'))}))"
+        passing = f"array_distinct(filter({cues}, cue -> {self._is_sought('cue')}))"
         sieved = self._sieve.with_column(lines, "passing", passing)
         cued = sieved.selectExpr(*lines.columns, once("passing", "cues"))
         return cued.where("cues IS NULL OR size(cues) > 0")

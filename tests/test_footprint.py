@@ -6,10 +6,23 @@ from collections import Counter
 
 import pytest
 
+from scrubline.functions.text import fold
 from scrubline.jobs.erasure import ErasureConfig, run_erasure
+from scrubline.operators.rule_index import RuleIndex
 from scrubline.queries.catalog import QUERIES
 from scrubline.sources import text
-from tests.support import event_line, lines_of, pojo_criterion, visible_files, write_text
+from scrubline.sources.scratch import stored
+from tests.support import (
+    AS_IF_LONG,
+    criteria_of,
+    event_line,
+    lines_of,
+    plan_nodes,
+    pojo_criterion,
+    settings,
+    visible_files,
+    write_text,
+)
 from tests.warehouses import odd_tables, write_warehouse
 
 ADA, BOB = event_line(user_id="ada"), event_line(user_id="bob")
@@ -72,3 +85,12 @@ def test_compressed_files_are_short_and_keep_every_line(spark, tmp_path, monkeyp
     text.write_lines(lines_of(spark, lines).coalesce(1), str(folder), text.SCRATCH_COMPRESSION)
     found = Counter(row.raw_line for row in text.read_lines(spark, str(folder)).collect())
     assert found == Counter(lines) and len(visible_files(folder)) == 3
+
+
+def test_a_folding_index_does_not_copy_its_filter_into_the_rows(spark, tmp_path):
+    lines = stored(lines_of(spark, [event_line(user_id=" ZOE\u0308"), BOB]), f"{tmp_path}/lines")
+    criteria = criteria_of(spark, pojo_criterion("user_id", "zoë")).drop("raw_line")
+    with settings(spark, AS_IF_LONG | {"spark.sql.adaptive.enabled": "false"}):
+        hits = RuleIndex(criteria, fold).hits(lines, "line_id")
+        assert [hit.found_text for hit in hits.collect()] == [" ZOE\u0308"]
+    assert not any("sieve" in str(node.output()) for node in plan_nodes(hits))
