@@ -18,6 +18,10 @@ from scrubline.sources.partitioned import PartitionedTable
 from scrubline.sources.scratch import scratch_scope
 from scrubline.sources.text import CODECS, PLAIN, RUN_FOLDER_KEY, text_options
 
+# Spark cannot split what one task sends to a shuffle partition, and a task may read a single day.
+# So each day is dealt out in slices, which keep neighbouring lines together to compress well.
+_SLICE_OF_DAY = "pmod(xxhash64(line_id DIV 1024), 16)"
+
 
 @dataclass(frozen=True)
 class RewriteReport:
@@ -116,7 +120,8 @@ class TypedEventTable(PartitionedTable):
         """Add the well-formed lines, under the UTC date of their ``collector_tstamp``."""
         events = well_formed_events(lines, "line_id", *(field.name for field in FIELDS))
         dated = events.withColumn("event_day", F.expr(utc_date("collector_tstamp")))
-        self.append(self.clustered(dated))
+        sliced = dated.withColumn("day_slice", F.expr(_SLICE_OF_DAY))
+        self.append(sliced.hint("rebalance", "event_day", "day_slice"))
 
     def erase(self, criteria: DataFrame, maximum: float) -> RewriteReport:
         """Delete the rows whose raw line the criteria would match.

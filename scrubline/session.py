@@ -1,6 +1,6 @@
 """The Spark session: the settings that the library needs or reads, and concurrent actions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -62,6 +62,17 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some other settings, which concurrent actions do not see."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        is_for_hadoop = not key.startswith("spark.")
+        if inherited.get(key) != value and (is_for_hadoop or spark.conf.isModifiable(key)):
+            session.conf.set(key, value)
+    return session
+
+
 def max_inline_criteria(spark: SparkSession) -> int:
     """The longest criteria list whose values are written into the query plan."""
     return int(spark.conf.get(INLINE_CRITERIA_KEY, "2000"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scrubline.functions.sql import literal
-from scrubline.session import prepare_session, side_by_side
+from scrubline.session import prepare_session, session_with, side_by_side
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.scratch import measured, temporary_folder
@@ -27,6 +27,9 @@ _JOURNAL_PREFIX = "_journal"
 _PENDING = "pending.json"
 _PUBLISHED = "published.json"
 
+# A task that writes partitions first sorts its rows, which take ten times their size in Parquet.
+_PUBLISHED_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 class PartitionedTable:
     """Rows in ``<partition_column>=<value>`` folders, as Parquet or as text.
@@ -98,7 +101,9 @@ class PartitionedTable:
             with self._journal() as journal:
                 written = Observation()
                 rows = rows.observe(written, F.expr(f"{self.partition_set} AS partitions"))
-                rows.selectExpr(*self.schema.names).write.parquet(f"{journal}/rows")
+                writer = rows.selectExpr(*self.schema.names).write
+                writer = writer.option("parquet.block.size", _PUBLISHED_BYTES_PER_TASK // 2)
+                writer.parquet(f"{journal}/rows")
                 filled = written.get["partitions"]
                 change = {"filled": filled, "emptied": sorted(set(partitions).difference(filled))}
                 change |= self._before_replacement(journal, partitions)
@@ -149,7 +154,9 @@ class PartitionedTable:
                 files.move_missing(self.spark, f"{journal}/files/{name}", f"{self.path}/{name}")
             files.touch(self.spark, self._mark(change["added"]))
         else:
-            rows = self.spark.read.schema(self.schema).parquet(files.verbatim(f"{journal}/rows"))
+            portions = {"spark.sql.files.maxPartitionBytes": str(_PUBLISHED_BYTES_PER_TASK)}
+            reader = session_with(self.spark, portions).read.schema(self.schema)
+            rows = reader.parquet(files.verbatim(f"{journal}/rows"))
             self._publish(journal, rows, change)
         files.rename(self.spark, f"{journal}/{_PENDING}", f"{journal}/{_PUBLISHED}")
 

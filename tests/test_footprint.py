@@ -4,13 +4,15 @@ import gzip
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from scrubline.functions.text import fold
 from scrubline.jobs.erasure import ErasureConfig, run_erasure
+from scrubline.jobs.in_place import TypedEventTable
 from scrubline.operators.rule_index import RuleIndex
 from scrubline.queries.catalog import QUERIES
-from scrubline.sources import text
+from scrubline.sources import partitioned, text
 from scrubline.sources.scratch import stored
 from tests.support import (
     AS_IF_LONG,
@@ -94,3 +96,24 @@ def test_a_folding_index_does_not_copy_its_filter_into_the_rows(spark, tmp_path)
         hits = RuleIndex(criteria, fold).hits(lines, "line_id")
         assert [hit.found_text for hit in hits.collect()] == [" ZOE\u0308"]
     assert not any("sieve" in str(node.output()) for node in plan_nodes(hits))
+
+
+def rows_per_file(folder):
+    return [pq.read_metadata(folder / path).num_rows for path in visible_files(folder)]
+
+
+def test_a_day_that_one_task_reads_is_sorted_and_written_by_several(spark, tmp_path):
+    lines = spark.range(0, 8000, 1, 1).selectExpr("id AS line_id", f"'{BOB}' AS raw_line")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        TypedEventTable(spark, str(tmp_path)).load(lines)
+    assert sum(rows_per_file(tmp_path)) == 8000 and max(rows_per_file(tmp_path)) < 5000
+
+
+def test_a_replaced_partition_is_published_in_bounded_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "_PUBLISHED_BYTES_PER_TASK", 64 * 1024)
+    table = partitioned.PartitionedTable(spark, str(tmp_path), "text string, day int", "day")
+    rows = spark.range(0, 8000, 1, 1).selectExpr("sha2(string(id), 256) AS text", "1 AS day")
+    before = spark.conf.getAll
+    table.replace(["1"], rows)
+    assert sum(rows_per_file(tmp_path)) == 8000 and max(rows_per_file(tmp_path)) < 2000
+    assert spark.conf.getAll == before and spark.getActiveSession() is spark
