@@ -49,18 +49,21 @@ class SessionTable:
 
         Only the ``retained`` lines of those sessions are parsed. Only the days on which a session
         changes are rewritten, with no copy of the old rows left, and so a repeat writes nothing.
+        The touched sessions grow with the archive, so they are sieved and shuffled, not broadcast.
         """
         table = self._table
         table.recover()
         with scratch_scope(table.spark):
-            touched = Lookup(well_formed_events(erased, _KEY).dropna().distinct(), [_KEY])
+            touched = well_formed_events(erased, _KEY).dropna().distinct()
+            touched = Lookup(touched, [_KEY], may_broadcast=False)
             keyed = retained.withColumn(_KEY, F.expr(cut_field("raw_line", FIELD_BY_NAME[_KEY])))
             remainders = _sessions(touched.candidates(keyed).select("raw_line"), corrected=True)
             remainders = checkpoint(touched.join(remainders, "left_semi"))
 
             stored = touched.join(table.read(), "left_semi")
-            outdated = stored.join(remainders, [_KEY, "line_count"], "left_anti")
-            outdated = Lookup(outdated.select(_KEY, "start_day"), [_KEY], [table.partition_set])
+            outdated = stored.join(remainders.hint("merge"), [_KEY, "line_count"], "left_anti")
+            outdated = outdated.select(_KEY, "start_day")
+            outdated = Lookup(outdated, [_KEY], [table.partition_set], may_broadcast=False)
             corrections = outdated.join(remainders, "left_semi")
             days = set(*outdated.summary).union(table.partitions_of(corrections))
             revised = outdated.unpartnered(table.read(days)).unionByName(corrections)

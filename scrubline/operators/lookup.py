@@ -34,16 +34,24 @@ class Lookup:
     the right side is an aggregate that is already partitioned.
 
     The keys must have the same types on both sides. ``summaries`` are further aggregate
-    expressions to compute while measuring; their values are in ``summary``.
+    expressions to compute while measuring; their values are in ``summary``. A broadcast passes
+    through the application anew for each action, so turn ``may_broadcast`` off for a table that
+    grows with the archive and is joined by many.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], summaries: Sequence[str] = ()):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        summaries: Sequence[str] = (),
+        may_broadcast: bool = True,
+    ):
         spark = prepare_session(rows.sparkSession)
         self.keys = list(keys)
         total_bytes = f"coalesce(sum({_row_bytes(rows.schema)}), 0)"
         self.rows, measures = measured(rows, "count(*)", total_bytes, *summaries)
         self.count, size, *self.summary = measures
-        self.is_small = size <= max_broadcast_bytes(spark)
+        self.is_small = may_broadcast and size <= max_broadcast_bytes(spark)
 
     def hinted(self, rows: DataFrame) -> DataFrame:
         """``rows``, which must be no larger than this table, with the join strategy for it."""

@@ -44,13 +44,19 @@ class Matcher:
         self._index = None if self._predicate else RuleIndex(distinct_rules(criteria))
         self.fields = (self._predicate or self._index).fields
 
-    def flag(self, lines: DataFrame) -> DataFrame:
-        """``lines`` with the boolean ``matched``: for jobs that pass whole lines on."""
+    def flag(self, lines: DataFrame, may_broadcast: bool = True) -> DataFrame:
+        """``lines`` with the boolean ``matched``: for jobs that pass whole lines on.
+
+        Turn ``may_broadcast`` off if many actions read the result. Each would otherwise collect
+        the digests of all lines that a long list matches.
+        """
         if self._predicate:
             return lines.selectExpr("*", f"{self._predicate.matches_line('raw_line')} AS matched")
-        return self.census(lines).flagged
+        return self.census(lines, may_broadcast=may_broadcast).flagged
 
-    def census(self, lines: DataFrame, count_malformed: bool = False) -> Census:
+    def census(
+        self, lines: DataFrame, count_malformed: bool = False, may_broadcast: bool = True
+    ) -> Census:
         """Judge and count the lines in one pass: for jobs that decide first and write afterwards.
 
         Only digests of the matching lines are kept, never their text. Later passes recognise the
@@ -65,6 +71,7 @@ class Matcher:
             per_hash.agg(digests, F.count("*").alias("line_copies")),
             ["line_hash"],
             ["coalesce(sum(line_copies), 0)"],
+            may_broadcast,
         )
         total_lines, malformed_lines = counts.get.values()
         return Census(

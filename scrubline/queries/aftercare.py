@@ -23,7 +23,8 @@ def erase_derived_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     sessions = SessionTable(spark, session_folder(spark))
     sessions.build(warehouse.archive)
     with scratch_scope(spark):
-        flagged = Matcher(valid_criteria(warehouse.backlog)).flag(warehouse.archive)
+        matcher = Matcher(valid_criteria(warehouse.backlog))
+        flagged = matcher.flag(warehouse.archive, may_broadcast=False)
         for _ in range(2):
             sessions.apply_erasure(flagged.where("matched"), flagged.where("NOT matched"))
     return sessions.read()

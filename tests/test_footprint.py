@@ -3,6 +3,7 @@
 import gzip
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from scrubline.functions.text import fold
 from scrubline.jobs.erasure import ErasureConfig, run_erasure
 from scrubline.jobs.in_place import TypedEventTable
+from scrubline.operators import lookup
 from scrubline.operators.rule_index import RuleIndex
 from scrubline.queries.catalog import QUERIES
 from scrubline.sources import partitioned, text
@@ -117,3 +119,11 @@ def test_a_replaced_partition_is_published_in_bounded_portions(spark, tmp_path,
     table.replace(["1"], rows)
     assert sum(rows_per_file(tmp_path)) == 8000 and max(rows_per_file(tmp_path)) < 2000
     assert spark.conf.getAll == before and spark.getActiveSession() is spark
+
+
+def test_correcting_sessions_broadcasts_neither_line_digests_nor_sessions(spark, odd_warehouse):
+    with patch.object(lookup.F, "broadcast", wraps=lookup.F.broadcast) as broadcast:
+        sessions = QUERIES["erase_derived_sessions"](spark, odd_warehouse).collect()
+    assert any(session.corrected for session in sessions)
+    sent = {name for call in broadcast.call_args_list for name in call.args[0].columns}
+    assert not sent & {"line_digests", "domain_sessionid"}
