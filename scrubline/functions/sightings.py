@@ -34,16 +34,19 @@ def cue_text(line: str, searched: Collection[Field]) -> str:
 
     It is null for the rare line whose texts cannot be told without parsing it.
     """
-    plain_texts, json_texts = [], []
+    strings, typed_texts, json_texts = [], [], []
     for field in searched:
         is_cut_alone = field is _LAST_JSON_FIELD
         text = fields.cut_field(line, field) if is_cut_alone else fields.raw_text(field)
         if field.type is FieldType.JSON:
             json_texts.append(let("text", text, documents.without_escapes("text")))
+        elif field.type is FieldType.STRING:
+            strings.append(text)
         else:
-            plain_texts.append(fields.compared_text(field.type, text))
+            typed_texts.append(fields.compared_text(field.type, text))
     # The blank keeps a line without any text from having the empty text as a cue.
-    plain = f"concat_ws({_QUOTE}, {', '.join([*plain_texts, literal(' ')])})"
+    non_empty = f"array_remove({array([*strings, literal(' ')])}, '')"
+    plain = f"concat_ws({_QUOTE}, {', '.join([*typed_texts, non_empty])})"
     together = f"concat({', '.join([plain, *json_texts])})"
     last = max((field.position for field in searched if field is not _LAST_JSON_FIELD), default=0)
     return let("fields", fields.split_line(line, last + 2), together)

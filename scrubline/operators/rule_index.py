@@ -16,7 +16,7 @@ from scrubline.layout import Field, fields_named
 from scrubline.operators.criteria import with_steps
 from scrubline.operators.events import sighting_rows
 from scrubline.operators.lookup import Lookup
-from scrubline.operators.sieve import ListedTexts, Sieve
+from scrubline.operators.sieve import ListedTexts, TextSieve
 from scrubline.session import max_inline_criteria
 from scrubline.sources.scratch import checkpoint
 
@@ -52,7 +52,11 @@ class RuleIndex:
         self.rules = self._rules.rows.selectExpr(*rules.columns)
         self.fields = fields_named(*self._rules.summary)
 
-        sought = self._rules.rows.where(f"steps IS NOT NULL OR {also_sought}")
+        can_hit = "steps IS NOT NULL"
+        if fold is _as_it_is:
+            # Empty fields are never hit, and every JSON text would seem to hold the empty cue.
+            can_hit += " AND (kind = 'json' OR match_value <> '')"
+        sought = self._rules.rows.where(f"{can_hit} OR {also_sought}")
         cues = sought.selectExpr(f"{fold(sightings.cue_of('match_value'))} AS cue")
         if self._rules.is_small and self._rules.count <= max_inline_criteria(rules.sparkSession):
             self._sieve = ListedTexts([row.cue for row in cues.collect()])
@@ -61,7 +65,7 @@ class RuleIndex:
                 # Spark may take a fold for nondeterministic, and with it the filter that is built
                 # from it. It would then copy the whole filter into every line.
                 cues = checkpoint(cues)
-            self._sieve = Sieve(cues, self._rules.count)
+            self._sieve = TextSieve(cues, self._rules.count)
 
     def hits(self, lines: DataFrame, *columns: str, **derived: str) -> DataFrame:
         """One row per rule and field, or rule and entity, that it hits.

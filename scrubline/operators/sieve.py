@@ -66,6 +66,21 @@ class Sieve:
         return self.with_column(rows, "passes", self.holds(*key)).where("NOT passes").drop("passes")
 
 
+class TextSieve(Sieve):
+    """A :class:`Sieve` of texts. One of a length that none of them has is not even hashed."""
+
+    def __init__(self, texts: DataFrame, count: int):
+        super().__init__(texts, count)
+        self._lengths = sorted(texts.agg(F.collect_set(F.octet_length(*texts.columns))).first()[0])
+
+    def holds(self, text: str) -> str:
+        """Whether a text passes; only for the expression given to :meth:`with_column`."""
+        if not self._lengths:
+            return "false"
+        lengths = ", ".join(map(str, self._lengths))
+        return f"(octet_length({text}) IN ({lengths}) AND {super().holds(text)})"
+
+
 class ListedTexts:
     """Stands in for the :class:`Sieve` of a few texts by naming them in the plan.
 

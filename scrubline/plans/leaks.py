@@ -52,13 +52,10 @@ def _residual_sightings(lines: DataFrame, criteria: DataFrame, is_sought: str) -
     index = RuleIndex(distinct_rules(criteria), also_sought=is_sought)
     searched = fields_named([*_TEXT_FIELDS, *(field.name for field in index.fields)])
     seen = checkpoint(index.sightings(lines, searched, "line_id"))
-    retained = (
-        seen.where(is_in("field_name", _TEXT_FIELDS))
-        .join(index.meet(seen).where("is_hit").select("line_id"), "line_id", "left_anti")
-        .withColumnRenamed("found_text", "match_value")
-    )
-    sought = index.rules.select("match_value").where(is_sought)
-    return Lookup(sought, ["match_value"]).join(retained, "left_semi")
+    texts = seen.where(is_in("field_name", _TEXT_FIELDS))
+    sought = Lookup(index.rules.select("match_value").where(is_sought), ["match_value"])
+    found = sought.join(texts.withColumnRenamed("found_text", "match_value"), "left_semi")
+    return found.join(index.meet(seen).where("is_hit").select("line_id"), "line_id", "left_anti")
 
 
 def find_residual_identifiers(lines: DataFrame, criteria: DataFrame) -> DataFrame:

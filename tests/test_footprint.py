@@ -11,20 +11,27 @@ import pytest
 from scrubline.functions.text import fold
 from scrubline.jobs.erasure import ErasureConfig, run_erasure
 from scrubline.jobs.in_place import TypedEventTable
+from scrubline.layout import fields_named
 from scrubline.operators import lookup
 from scrubline.operators.rule_index import RuleIndex
+from scrubline.operators.sieve import TextSieve
 from scrubline.queries.catalog import QUERIES
 from scrubline.sources import partitioned, text
 from scrubline.sources.scratch import stored
 from tests.support import (
+    ACCOUNT,
+    AS_IF_LARGE,
     AS_IF_LONG,
     criteria_of,
+    entity,
     event_line,
+    json_criterion,
     lines_of,
     plan_nodes,
     pojo_criterion,
     settings,
     visible_files,
+    wrapped,
     write_text,
 )
 from tests.warehouses import odd_tables, write_warehouse
@@ -127,3 +134,24 @@ def test_correcting_sessions_broadcasts_neither_line_digests_nor_sessions(spark,
     assert any(session.corrected for session in sessions)
     sent = {name for call in broadcast.call_args_list for name in call.args[0].columns}
     assert not sent & {"line_digests", "domain_sessionid"}
+
+
+def test_a_line_is_not_parsed_for_values_that_it_cannot_hold(spark):
+    blank_note = event_line(contexts=wrapped([entity(f"{ACCOUNT}/1-0-0", note="")]))
+    lines = lines_of(spark, [event_line(user_id="ada-lovelace"), blank_note])
+    rules = [pojo_criterion("user_id", "ada-lovelace"), pojo_criterion("user_id", "")]
+    with settings(spark, AS_IF_LONG):
+        index = RuleIndex(criteria_of(spark, *rules).drop("raw_line"))
+        seen = index.sightings(lines, fields_named(["user_id", "contexts"]), "line_id")
+        assert [sighting.line_id for sighting in seen.collect()] == [0]
+        rules.append(json_criterion("contexts", f"{ACCOUNT}/1-0-0", "$.note", ""))
+        hits = RuleIndex(criteria_of(spark, *rules).drop("raw_line")).hits(lines, "line_id")
+        assert sorted(hit.line_id for hit in hits.collect()) == [0, 1]
+
+
+def test_even_a_full_sieve_stops_texts_of_other_lengths(spark):
+    texts = spark.range(1100).selectExpr("string(id) AS text")
+    with settings(spark, AS_IF_LARGE):
+        sieve = TextSieve(texts.where("length(text) = 3"), 900)
+    passed = sieve.passed(texts, ["text"]).collect()
+    assert sorted(int(row.text) for row in passed) == [*range(100, 1000)]
