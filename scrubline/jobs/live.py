@@ -20,7 +20,7 @@ from scrubline.operators.matching import Matcher
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
 from scrubline.sources.scratch import scratch_scope
-from scrubline.sources.text import PLAIN, compression_of, list_runs, text_options
+from scrubline.sources.text import PLAIN, compression_of, folder_writer, list_runs, text_options
 
 _REPLACED = "_replaced.json"
 _SCHEMA = "raw_line string, edition int, load_name string, run string"
@@ -54,9 +54,8 @@ class LiveArchive:
         """Add the ``raw_line`` values of any number of runs under a new name."""
         folder = f"{self._path}/edition=0/load_name={quote(load_name, safe='')}"
         with self._appearing(folder) as draft:
-            writer = lines.selectExpr("raw_line", "run_id AS run").write
-            writer = writer.options(**text_options(compression))
-            writer.mode("append").partitionBy("run").text(draft)
+            by_run = lines.selectExpr("raw_line", "run_id AS run")
+            folder_writer(by_run, "run", compression).mode("append").text(draft)
 
     def snapshot(self) -> Snapshot:
         """The current state, which later loads and erasures do not disturb."""

@@ -1,12 +1,13 @@
 """The Spark session: the settings that the library needs or reads, and concurrent actions."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -73,6 +74,17 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a copy of their session, so that some settings hold for their actions alone."""
+    spark, view = rows.sparkSession, f"scrubline_{uuid.uuid4().hex}"
+    shared_views = spark.conf.get("spark.sql.globalTempDatabase")
+    rows.createGlobalTempView(view)
+    try:
+        return session_with(spark, settings).table(f"{shared_views}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def max_inline_criteria(spark: SparkSession) -> int:
     """The longest criteria list whose values are written into the query plan."""
     return int(spark.conf.get(INLINE_CRITERIA_KEY, "2000"))

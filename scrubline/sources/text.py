@@ -2,10 +2,10 @@
 
 from statistics import mode
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.session import prepare_session
+from scrubline.session import prepare_session, with_settings
 from scrubline.sources import files
 from scrubline.sources.literals import literal_rows
 
@@ -18,6 +18,7 @@ SCRATCH_COMPRESSION = "lz4"
 CODECS = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate", "lz4": "lz4", "snappy": "snappy"}
 
 _LINES_PER_COMPRESSED_FILE = 100_000
+_OPEN_FILES_PER_TASK = 100
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -52,6 +53,17 @@ def text_options(compression: str) -> dict[str, str]:
     return {"compression": compression, **limit}
 
 
+def folder_writer(rows: DataFrame, key: str, compression: str = PLAIN) -> DataFrameWriter:
+    """A text writer that streams each row into the folder for its value of the column ``key``.
+
+    By default a task first sorts its rows by folder, which spills one more copy of the text. This
+    keeps a file open per folder instead; only a task that meets too many folders sorts the rest.
+    """
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)}
+    writer = with_settings(rows, open_files).write
+    return writer.options(**text_options(compression)).partitionBy(key)
+
+
 def write_lines(lines: DataFrame, folder: str, compression: str = PLAIN) -> None:
     """Write ``raw_line`` as text files directly inside a folder, which must not exist yet."""
     writer = lines.select("raw_line").write.options(**text_options(compression))
@@ -77,5 +89,4 @@ def read_runs(spark: SparkSession, archive: str, folders: list[str] | None = Non
 def write_runs(lines: DataFrame, archive: str, compression: str = PLAIN) -> None:
     """Write ``raw_line`` as a new text archive with one ``run=<run_id>`` folder per run."""
     by_run = lines.select("raw_line", F.col("run_id").alias(RUN_FOLDER_KEY))
-    writer = by_run.write.options(**text_options(compression))
-    writer.mode("errorifexists").partitionBy(RUN_FOLDER_KEY).text(archive)
+    folder_writer(by_run, RUN_FOLDER_KEY, compression).mode("errorifexists").text(archive)

@@ -163,6 +163,23 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def without_spills(spark, rows_per_sort):
+    """Fail if any task of the block spills, while a sort has room for only so many rows."""
+    context, listener = spark.sparkContext._jsc.sc(), spark._jvm.org.apache.spark.SpillListener()
+    threshold = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    context.conf().set(threshold, str(rows_per_sort))
+    try:
+        yield
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.conf().remove(threshold)
+        context.removeSparkListener(listener)
+    assert listener.numSpilledStages() == 0, "a task spilled"
+
+
 def crash_before(owner, step):
     """A context in which calling a function or method crashes the job instead."""
     return patch.object(owner, step, side_effect=SimulatedCrash)

@@ -29,8 +29,10 @@ from tests.support import (
     lines_of,
     plan_nodes,
     pojo_criterion,
+    rows_of,
     settings,
     visible_files,
+    without_spills,
     wrapped,
     write_text,
 )
@@ -54,6 +56,11 @@ TEXT_QUERIES = [
     "erase_runs_in_place",
 ]
 
+RUN_WRITING_QUERIES = [
+    "erase_archive",
+    "erase_during_live_loads",
+]
+
 
 def bytes_written(spark):
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
@@ -74,6 +81,23 @@ def test_a_query_writes_less_than_one_plain_copy_of_the_archive(spark, wordy_war
     assert 0 < bytes_written(spark) - before < sum(map(len, WORDY)) / 2
 
 
+@pytest.mark.parametrize("name", RUN_WRITING_QUERIES)
+def test_an_archive_too_large_to_sort_is_not_spilled(spark, wordy_warehouse, name):
+    with without_spills(spark, rows_per_sort=len(WORDY) // 3):
+        assert QUERIES[name](spark, wordy_warehouse).collect()
+
+
+@pytest.mark.parametrize("open_files", [2, 10])
+def test_interleaved_runs_keep_their_lines(spark, tmp_path, monkeypatch, open_files):
+    monkeypatch.setattr(text, "_OPEN_FILES_PER_TASK", open_files)
+    lines = spark.range(0, 90, 1, 1).selectExpr("string(id % 5) run_id", "string(id % 7) raw_line")
+    before = spark.conf.getAll
+    text.write_runs(lines, f"{tmp_path}/runs", text.SCRATCH_COMPRESSION)
+    assert rows_of(text.read_runs(spark, f"{tmp_path}/runs")) == rows_of(lines)
+    assert spark.conf.getAll == before
+    assert not spark.catalog.listTables("global_temp", "scrubline_*")
+
+
 def test_a_compressed_archive_gives_outputs_that_are_compressed_alike(spark, tmp_path):
     (tmp_path / "events.gz").write_bytes(gzip.compress(f"{ADA}\n{BOB}\n".encode()))
     config = ErasureConfig(
