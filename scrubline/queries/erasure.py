@@ -76,7 +76,7 @@ def erase_archive_long_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs = _new_outputs(spark)
     with text_copies(spark, tables_dir) as text:
         criteria_files = f"{text.folder}/backlog"
-        write_lines(valid_criteria(text.warehouse.backlog), criteria_files)
+        write_lines(valid_criteria(text.warehouse.backlog), criteria_files, SCRATCH_COMPRESSION)
         launch(spark, **_arguments(criteria_files, text.archive(), outputs, 0.5))
     return _copies_by_digest(read_sides(spark, outputs))
 

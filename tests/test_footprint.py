@@ -22,6 +22,7 @@ from tests.support import (
     ACCOUNT,
     AS_IF_LARGE,
     AS_IF_LONG,
+    MARCH,
     criteria_of,
     entity,
     event_line,
@@ -60,6 +61,11 @@ RUN_WRITING_QUERIES = [
     "erase_archive",
     "erase_during_live_loads",
     "erase_archive_retained_only",
+    "erase_archive_long_list",
+]
+
+BACKLOG_QUERIES = [
+    "erase_archive_long_list",
 ]
 
 
@@ -99,6 +105,17 @@ def test_interleaved_runs_keep_their_lines(spark, tmp_path, monkeypatch, open_fi
     assert not spark.catalog.listTables("global_temp", "scrubline_*")
 
 
+@pytest.mark.parametrize("name", BACKLOG_QUERIES)
+def test_a_query_writes_less_than_one_plain_copy_of_the_backlog(spark, tmp_path, name):
+    line = pojo_criterion("user_id", "ada")
+    backlog = [(n, n, MARCH, line) for n in range(5000)]
+    archive = [(n, "r1", "part-0", event) for n, event in enumerate([ADA, BOB, BOB])]
+    warehouse = write_warehouse(tmp_path, {"criteria_backlog": backlog, "archive_lines": archive})
+    before = bytes_written(spark)
+    assert len(QUERIES[name](spark, warehouse).collect()) == 2
+    assert 0 < bytes_written(spark) - before < len(backlog) * len(line) / 2
+
+
 def test_a_compressed_archive_gives_outputs_that_are_compressed_alike(spark, tmp_path):
     (tmp_path / "events.gz").write_bytes(gzip.compress(f"{ADA}\n{BOB}\n".encode()))
     config = ErasureConfig(
