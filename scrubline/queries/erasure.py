@@ -93,7 +93,7 @@ def erase_mixed_schema_criteria(spark: SparkSession, tables_dir: str) -> DataFra
         sources = (text.warehouse.backlog, text.warehouse.criteria_list("draft"))
         filed = reduce(DataFrame.union, (source.select("raw_line") for source in sources))
         criteria, criteria_file = valid_criteria(filed, *schemas), f"{text.folder}/mixed"
-        write_lines(criteria, criteria_file)
+        write_lines(criteria, criteria_file, SCRATCH_COMPRESSION)
         arguments = _arguments(criteria_file, text.archive(), outputs, 0.5)
         config = ErasureConfig.from_arguments(**arguments)
         report = run_erasure(spark, replace(config, criteria_schemas=schemas, count_unjudged=True))
